@@ -1,4 +1,4 @@
-"""Schemas of the tables that the warehouse starts from, and of the loader's own records."""
+"""Schemas of the tables that the warehouse starts from, and of its own operating records."""
 
 from collections.abc import Sequence
 
@@ -30,6 +30,10 @@ SCHEMAS = {
         source_filename string, file_row_number bigint, stage_name string, reason string,
         size_bytes bigint, raw_bundle string, load_id string, datetime_loaded timestamp
     """,
+    "run_log": """
+        run_id string, attempt int, step_number int, step string, status string, amount bigint,
+        details string, logged_at timestamp
+    """,
     "stage_files": "file_name string, content string, arrived_at timestamp",
     "terminology_files": "file_name string, content string",
     "ref_value_sets": "value_set_oid string, value_set_name string, code string, code_system_oid string",
