@@ -23,11 +23,19 @@ class PlainSql:
             self.connection.read_parquet(str(file)).create_view(file.stem)
 
     def result(self, name: str) -> pa.Table:
-        for step in (*plain_sql.prerequisites(name, self._known), name):
+        return self.query(f"SELECT * FROM {name}")
+
+    def query(self, statement: str) -> pa.Table:
+        for step in plain_sql.prerequisites(statement, self._known):
             if step not in self._done:
                 self.connection.execute(f"CREATE TABLE {step} AS {self._known[step]}")
                 self._done.add(step)
-        return self.connection.table(name).to_arrow_table()
+        return self.connection.sql(statement).to_arrow_table()
+
+
+def records(rows: DataFrame) -> list[dict]:
+    """The rows as dictionaries, with times in UTC."""
+    return rows.toArrow().to_pylist()
 
 
 def _canonical_json(text: str | None) -> str | None:

@@ -7,8 +7,8 @@ ALL_LABEL = "(all)"
 
 
 def quoted(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. The dollar sign is escaped too, or Spark would expand `${...}` in it."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def one_of(expression: str, values: Iterable[str]) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.functions.sql import first_label, quoted
 from wardhouse.operators.frames import last_per_key, stack, summarize
-from wardhouse.sources.files import list_files, write_files
+from wardhouse.sources.files import copy_files, list_files, write_files
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.tables import Tables, clone_tables
 from wardhouse.sources.warehouse import Warehouse
@@ -60,15 +60,23 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return summarize(deliveries, ["file_name"], content="min_by(content, arrived_at)")
 
 
+def _folder_of_file(spark: SparkSession, folders: Mapping[Stage, str]) -> str:
+    return first_label({Folder(spark, path).uri: f"{STAGE_OF_FILE} = '{it.name}'" for it, path in folders.items()})
+
+
+def copy_to_stages(spark: SparkSession, export_folder: str, folders: Mapping[Stage, str]) -> int:
+    """Copy the JSON files under `export_folder` to their stages, and return how many were new there."""
+    files = list_files(spark, [export_folder]).where(IS_JSON_FILE).selectExpr("*", f"{STAGE_OF_FILE} AS stage_name")
+    return copy_files(oldest_per_name(files), _folder_of_file(spark, folders))
+
+
 def put_files(deliveries: DataFrame, folders: Mapping[Stage, str]) -> int:
     """Upload rows of (file_name, content, arrived_at) to their stages, and return how many were new.
 
     Only JSON files are taken, and a name keeps the content that it was first delivered with.
     """
-    spark = deliveries.sparkSession
-    by_stage = {Folder(spark, path).uri: f"{STAGE_OF_FILE} = '{stage.name}'" for stage, path in folders.items()}
-    routed = first_deliveries(deliveries.where(IS_JSON_FILE)).selectExpr("*", f"{first_label(by_stage)} AS folder")
-    return write_files(routed)
+    folder = f"{_folder_of_file(deliveries.sparkSession, folders)} AS folder"
+    return write_files(first_deliveries(deliveries.where(IS_JSON_FILE)).selectExpr("*", folder))
 
 
 def receive_export(export: Tables, warehouse: Warehouse) -> dict[Stage, str]:

@@ -15,6 +15,7 @@ from wardhouse.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.wardhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
+_STORED_BYTES_PER_ROW = 128
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -22,14 +23,23 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that `rows` is computed from. An input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys, with the number of `_tasks` that each deserves, or None if there are none.
 
     The list is small enough to broadcast: it holds the `MAX_HOT_KEYS` heaviest. Any key beyond
     those has less than one part in `MAX_HOT_KEYS` of the rows and is handled like a cold one.
+    Inputs of a few megabytes are not searched, since the search would cost more than any key.
     """
     spark = rows.sparkSession
     limit = hot_key_rows(spark)
+    if _input_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
+        return None
     heaviest = (
         summarize(rows, keys, _rows="count(*)")
         .where(f"_rows > {limit}")

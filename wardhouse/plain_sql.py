@@ -17,17 +17,18 @@ def statements(*more_roots: Path) -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
 
 
-def prerequisites(name: str, known: dict[str, str]) -> list[str]:
-    """The statements that `name` builds on, each after those that it needs itself."""
+def prerequisites(statement: str, known: dict[str, str]) -> list[str]:
+    """The statements that `statement` builds on, each after those that it needs itself."""
     ordered: list[str] = []
-    for relation in _RELATION.findall(known[name]):
+    for relation in _RELATION.findall(statement):
         if relation in known and relation not in ordered:
-            ordered += [*prerequisites(relation, known), relation]
+            ordered += [*prerequisites(known[relation], known), relation]
     return list(dict.fromkeys(ordered))
 
 
 def standalone(name: str, known: dict[str, str] | None = None) -> str:
     """One statement that needs nothing but the input tables, registered under their names."""
     known = known or statements()
-    steps = [f"{step} AS MATERIALIZED (\n{known[step]}\n)" for step in (*prerequisites(name, known), name)]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    select = f"SELECT * FROM {name}"
+    steps = [f"{step} AS MATERIALIZED (\n{known[step]}\n)" for step in prerequisites(select, known)]
+    return "WITH " + ",\n".join(steps) + f"\n{select}"

@@ -46,6 +46,14 @@ def staging_views(warehouse: Warehouse) -> Staged:
     return staged
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Offer every table of the warehouse, and the staging models if they are built, to SQL by name."""
+    for table in warehouse.tables():
+        warehouse.read(table).createOrReplaceTempView(table)
+    if STAGED_TABLE in warehouse.tables():
+        staging_views(warehouse)
+
+
 def _mart_rows(mart: str, built: Mapping[str, DataFrame], terminology: Terminology, period: Period) -> DataFrame:
     match mart:
         case "dim_patient":
@@ -126,6 +134,20 @@ def _test(names: Collection[str], built: Mapping[str, DataFrame], report: BuildR
         report.outcomes.append(ModelOutcome(name, worst, dict(counts)[name], *map(statuses.count, ("fail", "warn"))))
 
 
+def _test_value_sets(terminology: Terminology) -> BuildReport:
+    is_clean = value_set_conflicts(terminology.value_sets).isEmpty()
+    return BuildReport([], [] if is_clean else [f"one_to_one({VALUE_SETS})"])
+
+
+def check_models(warehouse: Warehouse) -> BuildReport:
+    """Test the value sets, the staging models and the marts as they were last written."""
+    report = _test_value_sets(Terminology.of(warehouse))
+    built = {model.name: rows for model, rows in staging_views(warehouse).items()}
+    built |= {mart: warehouse.read(mart) for mart in MARTS if mart in warehouse.tables()}
+    _test(list(built), built, report)
+    return report
+
+
 def write_and_test_marts(
     staged: Staged, terminology: Terminology, warehouse: Warehouse, period: Period, strict: bool = True
 ) -> BuildReport:
@@ -134,12 +156,9 @@ def write_and_test_marts(
     When `strict`, a mart is not built if something that it is built from has failed an error-level
     check or was itself skipped, and its earlier table stays. Otherwise failures are only reported.
     """
-    report = BuildReport([], [])
+    report = _test_value_sets(terminology)
+    unusable = {VALUE_SETS} if report.errors else set()
     built = {model.name: rows for model, rows in staged.items()}
-    unusable = set()
-    if not value_set_conflicts(terminology.value_sets).isEmpty():
-        report.errors.append(f"one_to_one({VALUE_SETS})")
-        unusable.add(VALUE_SETS)
     _test(list(built), built, report)
     with warehouse.commit() as commit:
         for layer in LAYERS:

@@ -9,7 +9,8 @@ import hashlib
 import io
 import math
 import re
-from collections.abc import Iterable, Iterator
+import shutil
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -52,16 +53,16 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def write_files(files: DataFrame) -> int:
-    """Write rows of (folder, file_name, content) as files, and return how many were new.
+def _create_files(files: DataFrame, fill: Callable[[pa.NativeFile, dict, Callable], None]) -> int:
+    """Create a file per row of (folder, file_name), and return how many were new.
 
     `folder` is a full URI. A file goes to a subfolder picked by its name, so that the folder can
     be listed in parallel. It appears whole or not at all and never replaces an existing one,
     which makes a repeated task harmless.
     """
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connect, written = cache(_connect), 0
+    def create(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect, created = cache(_connect), 0
         for file in _records(batches):
             system, root = connect(file["folder"])
             shard = f"{root}/{hashlib.sha256(file['file_name'].encode()).hexdigest()[0]}"
@@ -69,13 +70,30 @@ def write_files(files: DataFrame) -> int:
             if system.get_file_info(path).type == fs.FileType.NotFound:
                 system.create_dir(shard)
                 with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(file["content"])
+                    fill(stream, file, connect)
                 system.move(draft, path)
-                written += 1
-        yield pa.record_batch({"written": [written]})
+                created += 1
+        yield pa.record_batch({"created": [created]})
+
+    return files.mapInArrow(create, "created bigint").selectExpr("coalesce(sum(created), 0)").collect()[0][0]
 
+
+def write_files(files: DataFrame) -> int:
+    """Write rows of (folder, file_name, content) as files, skipping existing ones. Returns how many were new."""
     encoded = files.selectExpr("folder", "file_name", "CAST(content AS BINARY) AS content")
-    return encoded.mapInArrow(write, "written bigint").selectExpr("coalesce(sum(written), 0)").first()[0]
+    return _create_files(encoded, lambda stream, file, _: stream.write(file["content"]))
+
+
+def copy_files(listed: DataFrame, to_folder: str) -> int:
+    """Like `write_files`, for listed files of any size. `to_folder` is an SQL expression."""
+
+    def copy(stream: pa.NativeFile, file: dict, connect: Callable) -> None:
+        system, root = connect(file["origin"])
+        with system.open_input_file(f"{root}/{file['path']}") as original:
+            shutil.copyfileobj(original, stream)
+
+    files = listed.selectExpr("folder AS origin", "path", "file_name", f"{to_folder} AS folder")
+    return _create_files(files.repartition(listed.sparkSession.sparkContext.defaultParallelism, "file_name"), copy)
 
 
 def list_files(spark: SparkSession, folders: Iterable[str]) -> DataFrame:

@@ -8,7 +8,7 @@ SELECT raw_bundle_id, entry_index, is_superseded,
        r ->> '$.code.coding[0].display' AS condition_display,
        r ->> '$.code.coding[0].system' AS condition_code_system,
        r ->> '$.code.text' AS condition_text,
-       r ->> '$.code.coding' AS condition_codings_json,
+       nullif(CAST(r -> '$.code.coding' AS VARCHAR), 'null') AS condition_codings_json,
        coalesce(moments['onsetDateTime'], moments['onsetPeriod.start']) AS onset_datetime,
        coalesce(moments['abatementDateTime'], moments['abatementPeriod.start']) AS abatement_datetime,
        moments['recordedDate'] AS recorded_date,
@@ -18,7 +18,7 @@ SELECT raw_bundle_id, entry_index, is_superseded,
        (verification_status = 'confirmed' AND clinical_status IN ('active', 'recurrence', 'relapse')) IS TRUE
            AS is_active_confirmed,
        condition_codings_json AS codings_json,
-       r ->> 'category' AS categories_json,
+       nullif(CAST(r -> 'category' AS VARCHAR), 'null') AS categories_json,
        source_filename, loaded_at
 FROM typed_resources
 WHERE resource_type = 'Condition'

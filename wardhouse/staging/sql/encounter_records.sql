@@ -11,7 +11,7 @@ SELECT raw_bundle_id, entry_index, is_superseded,
        r ->> '$.type[0].coding[0].code' AS type_code,
        r ->> '$.type[0].coding[0].display' AS type_display,
        r ->> '$.type[0].coding[0].system' AS type_system,
-       r ->> '$.type[0].coding' AS type_codings_json,
+       nullif(CAST(r -> '$.type[0].coding' AS VARCHAR), 'null') AS type_codings_json,
        moments['period.start'] AS encounter_start,
        written_days['period.start'] AS encounter_start_local_date,
        moments['period.end'] AS encounter_end,
@@ -31,11 +31,11 @@ SELECT raw_bundle_id, entry_index, is_superseded,
        r ->> '$.diagnosis[0].use.coding[0].code' AS primary_diagnosis_use_code,
        encounter_class_code IS NOT DISTINCT FROM 'EMER' AS is_ed_encounter,
        encounter_class_code IS NOT DISTINCT FROM 'IMP' AS is_inpatient_encounter,
-       r ->> 'type' AS types_json,
-       r ->> 'reasonCode' AS reason_codes_json,
-       r ->> 'participant' AS participants_json,
-       r ->> 'location' AS locations_json,
-       r ->> 'diagnosis' AS diagnoses_json,
+       nullif(CAST(r -> 'type' AS VARCHAR), 'null') AS types_json,
+       nullif(CAST(r -> 'reasonCode' AS VARCHAR), 'null') AS reason_codes_json,
+       nullif(CAST(r -> 'participant' AS VARCHAR), 'null') AS participants_json,
+       nullif(CAST(r -> 'location' AS VARCHAR), 'null') AS locations_json,
+       nullif(CAST(r -> 'diagnosis' AS VARCHAR), 'null') AS diagnoses_json,
        source_filename, loaded_at
 FROM (
     SELECT *,

@@ -8,7 +8,7 @@ SELECT raw_bundle_id, entry_index, is_superseded,
        r ->> '$.code.coding[0].display' AS observation_display,
        r ->> '$.code.coding[0].system' AS observation_code_system,
        r ->> '$.code.text' AS observation_text,
-       r ->> '$.code.coding' AS observation_codings_json,
+       nullif(CAST(r -> '$.code.coding' AS VARCHAR), 'null') AS observation_codings_json,
        r ->> '$.category[0].coding[0].code' AS category_code,
        r ->> '$.category[0].coding[0].display' AS category_display,
        coalesce(moments['effectiveDateTime'], moments['effectivePeriod.start']) AS effective_datetime,

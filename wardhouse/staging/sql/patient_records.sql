@@ -30,7 +30,7 @@ SELECT raw_bundle_id, entry_index, is_superseded, source_system,
        list_max([try_cast(e ->> 'valueDecimal' AS DOUBLE) FOR e IN geo IF (e ->> 'url') = 'longitude']) AS longitude,
        list_max([t ->> 'value' FOR t IN json_extract(r, '$.telecom[*]') IF (t ->> 'system') = 'phone']) AS phone,
        r ->> '$.meta.profile[0]' AS fhir_profile,
-       r ->> 'identifier' AS identifiers_json,
+       nullif(CAST(r -> 'identifier' AS VARCHAR), 'null') AS identifiers_json,
        source_filename, loaded_at
 FROM (
     SELECT *,

@@ -7,7 +7,7 @@ SELECT resource_id AS medication_request_id,
        r ->> '$.medicationCodeableConcept.coding[0].display' AS medication_display,
        r ->> '$.medicationCodeableConcept.coding[0].system' AS medication_code_system,
        r ->> '$.medicationCodeableConcept.text' AS medication_text,
-       r ->> '$.medicationCodeableConcept.coding' AS medication_codings_json,
+       nullif(CAST(r -> '$.medicationCodeableConcept.coding' AS VARCHAR), 'null') AS medication_codings_json,
        moments['authoredOn'] AS authored_on,
        split_part(r ->> '$.requester.reference', '|', 2) AS requester_npi,
        r ->> '$.requester.display' AS requester_display,
@@ -25,8 +25,8 @@ SELECT resource_id AS medication_request_id,
        r ->> '$.reasonCode[0].coding[0].code' AS reason_code,
        r ->> '$.reasonCode[0].coding[0].display' AS reason_display,
        r ->> '$.reasonCode[0].coding[0].system' AS reason_system,
-       r ->> 'dosageInstruction' AS dosage_instructions_json,
-       r ->> 'reasonCode' AS reason_codes_json,
+       nullif(CAST(r -> 'dosageInstruction' AS VARCHAR), 'null') AS dosage_instructions_json,
+       nullif(CAST(r -> 'reasonCode' AS VARCHAR), 'null') AS reason_codes_json,
        source_filename, loaded_at
 FROM typed_resources
 WHERE resource_type = 'MedicationRequest' AND NOT is_superseded

@@ -21,10 +21,13 @@ def read_release(spark: SparkSession, folder: str) -> Terminology:
 
     def read(table: str) -> DataFrame:
         reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{table}.csv")
-        rows = reader.csv(folder, schema=SCHEMAS[table], header=True, multiLine=True, escape='"')
+        rows = reader.csv(folder, schema=SCHEMAS[table], header=True, multiLine=True, escape='"', lineSep="\n")
         if not rows.inputFiles():
             raise FileNotFoundError(f"{folder} holds no {table}.csv")
-        return rows
+        # Spark's own detection of CRLF would also rewrite the line breaks inside quoted fields.
+        first, *_, last = rows.columns
+        records = rows.where(rf"{first} IS DISTINCT FROM '\r'")
+        return records.withColumn(last, F.expr(rf"nullif(regexp_replace({last}, r'\r\z', ''), '')"))
 
     return Terminology(read("ref_value_sets"), read("ref_code_system_map"))
 

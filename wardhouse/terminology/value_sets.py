@@ -14,6 +14,7 @@ DIABETES = "2.16.840.1.113883.3.464.1003.103.12.1001"
 HBA1C = "2.16.840.1.113883.3.464.1003.198.12.1013"
 ED_VISIT = "2.16.840.1.113883.3.464.1003.101.12.1010"
 GLUCOSE_LOWERING_DRUGS = "2.999.7.1"
+COMMON_SETS = (DIABETES, HBA1C, ED_VISIT, GLUCOSE_LOWERING_DRUGS)
 
 MAX_INLINE_CODES = 10_000
 
@@ -34,8 +35,8 @@ class Terminology:
     def members(self) -> DataFrame:
         """Each value_set_oid, code_system (as a FHIR URI) and code once."""
         systems = self.crosswalk.selectExpr("vsac_oid AS code_system_oid", "fhir_uri AS code_system")
-        joined = self.value_sets.where("code IS NOT NULL").join(systems, "code_system_oid")
-        return joined.select("value_set_oid", "code_system", "code").distinct()
+        joined = self.value_sets.join(systems, "code_system_oid")
+        return joined.select("value_set_oid", "code_system", "code").dropna().distinct()
 
     def flag(self, rows: DataFrame, name: str, oid: str, code: str, system: str) -> DataFrame:
         """Add the boolean `name`: whether the `code` and `system` columns are in the value set.
@@ -44,7 +45,7 @@ class Terminology:
         however common a code is. A larger one is joined.
         """
         if oid not in self._inline:
-            self.prefetch([oid, DIABETES, HBA1C, ED_VISIT, GLUCOSE_LOWERING_DRUGS])
+            self.prefetch([oid, *COMMON_SETS])
         if self._inline[oid] is None:
             members = self.members().where(f"value_set_oid = {quoted(oid)}")
             marked = members.selectExpr(f"code AS {code}", f"code_system AS {system}", f"true AS {name}")
@@ -56,7 +57,7 @@ class Terminology:
         """The rows whose `code` and `system` columns are in the value set."""
         return self.flag(rows, "_is_member", oid, code, system).where("_is_member").drop("_is_member")
 
-    def prefetch(self, oids: Iterable[str]) -> None:
+    def prefetch(self, oids: Iterable[str] = COMMON_SETS) -> None:
         """Find out with one job, rather than one each, which sets can be inlined and what they hold."""
         wanted = set(oids) - set(self._inline)
         if not wanted:
