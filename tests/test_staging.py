@@ -143,7 +143,7 @@ def test_a_filtered_view_still_parses_each_document_once(spark, data_dir, view):
 def test_the_store_keeps_every_resource_whole_and_replaces_itself(spark, awkward_dir, warehouse):
     for _ in range(2):
         raw_layer.write_resource_store(open_tables(spark, awkward_dir).read("raw_bundles"), warehouse)
-    stored = warehouse.read("resource_store").collect()
+    stored = warehouse.read("resource_store").selectExpr("*", "to_json(resource) AS resource_json").collect()
     expected = {
         (row["raw_bundle_id"], index): resource
         for row in m.read_rows(awkward_dir, "raw_bundles")

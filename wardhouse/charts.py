@@ -1,10 +1,7 @@
 """The common first step of the clinical reports."""
 
-from operator import call
-
 from pyspark.sql import SparkSession
 
-from wardhouse.session import in_parallel
 from wardhouse.sources.tables import open_tables
 from wardhouse.staging import Model, Staged, live_bundles, stage
 from wardhouse.terminology.value_sets import Terminology
@@ -14,5 +11,4 @@ def open_charts(spark: SparkSession, data_dir: str, *models: Model) -> tuple[Sta
     """Stage the given models from the live bundles in `data_dir`, and open its terminology."""
     tables = open_tables(spark, data_dir)
     terminology = Terminology.of(tables)
-    staged, _ = in_parallel(spark, call, [lambda: stage(live_bundles(tables), *models), terminology.prefetch])
-    return staged, terminology
+    return stage(live_bundles(tables), *map(terminology.narrow, models)), terminology

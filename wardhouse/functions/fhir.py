@@ -51,6 +51,14 @@ def has_element(path: str) -> str:
     return flag(f"array_size({items(path, '')}) > 0")
 
 
+def is_given(path: str) -> str:
+    """Whether there is a value. FHIR takes a JSON null or an empty array for none."""
+    if not path.isidentifier():
+        return flag(f"{text(path)} <> '[]'")
+    is_empty = f"is_variant_null(resource.{path}) OR array_size({items(path, '')}) <=> 0"
+    return f"(resource.{path} IS NOT NULL AND NOT ({is_empty}))"
+
+
 def subtree(path: str) -> str:
     """A value as JSON text with sorted keys, so that equal subtrees give equal text."""
     return f"IF({is_string(path)}, to_json({node(path)}), {text(path)})"

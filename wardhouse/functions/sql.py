@@ -12,7 +12,8 @@ def quoted(value: str) -> str:
 
 
 def one_of(expression: str, values: Iterable[str]) -> str:
-    return f"({expression} IN ({', '.join(map(quoted, values))}))"
+    listed = ", ".join(map(quoted, values))
+    return f"({expression} IN ({listed}))" if listed else "false"
 
 
 def flag(condition: str) -> str:

@@ -1,7 +1,5 @@
 """CMS122 as a table that follows late, corrected and withdrawn charts."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from wardhouse.functions.sql import first_label
@@ -27,7 +25,7 @@ _SUBJECTS = Model(
     },
     drop_rules={"no_id": "resource_id IS NULL"},
 )
-_INPUTS = (_SUBJECTS, *(replace(model, wanted=(*model.wanted, "raw_bundle_id")) for model in cms122.EVIDENCE_INPUTS))
+_INPUTS = (_SUBJECTS, *(model.plus("raw_bundle_id") for model in cms122.EVIDENCE_INPUTS))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ class MeasureTable:
 
     def merge_into(self, commit: Commit, bundles: DataFrame) -> DataFrame:
         """Like `merge`, as part of the caller's commit."""
-        staged = stage(bundles, *_INPUTS)
+        staged = stage(bundles, *map(self._terminology.narrow, _INPUTS))
         keys = ["raw_bundle_id", "patient_id"]
         pieces = cms122.evidence_pieces(staged, self._terminology, self._period, keys)
         evidence = commit.append(self._evidence, cms122.merge_evidence(pieces, keys))

@@ -36,14 +36,16 @@ _REJECT_REASONS = {
 
 @dataclass(frozen=True)
 class Load:
-    """One stage's load. The file figures cover the stage's whole listing, old files included."""
+    """One stage's load. file_count and total_bytes cover the whole listing, old files included."""
 
     load_id: str
     stage: Stage
-    files: DataFrame
-    file_count: int
-    total_bytes: int
     loaded_at: datetime
+    new_files: DataFrame
+    file_count: int = 0
+    total_bytes: int = 0
+    new_count: int = 0
+    new_bytes: int = 0
 
 
 class Loader:
@@ -83,27 +85,31 @@ class Loader:
 
     def plan(self, files: DataFrame, load_id: str | None = None) -> list[Load]:
         """A load per stage for a listing such as `list_stages` gives."""
-        files = materialize(files)
-        stored = raw_rows(self.warehouse).select("stage_name", "datetime_loaded")
+        name = ["stage_name", "file_name"]
+        stored = raw_rows(self.warehouse).withColumnRenamed("source_filename", "file_name")
+        handled = stack([stored.select(name), self.warehouse.read("file_history").select(name)]).distinct()
+        files = materialize(files.join(handled.selectExpr("*", "true AS is_handled"), name, "left"))
         figures = summarize(
-            stack([files, stored]),
+            stack([files, stored.select("stage_name", "datetime_loaded")]),
             ["stage_name"],
+            newest="max(datetime_loaded)",
             file_count="count(file_name)",
             total_bytes="coalesce(sum(size_bytes), 0)",
-            newest="max(datetime_loaded)",
+            new_count="count(file_name) - count(is_handled)",
+            new_bytes="coalesce(sum(size_bytes) FILTER (WHERE is_handled IS NULL), 0)",
         )
-        by_stage = {row["stage_name"]: row for row in figures.toArrow().to_pylist()}
+        by_stage = {row.pop("stage_name"): row for row in figures.toArrow().to_pylist()}
         # Supersession goes by load time, so a clock that runs behind must not backdate a load.
-        after_stored = [row["newest"] + timedelta(microseconds=1) for row in by_stage.values() if row["newest"]]
-        loaded_at = max([datetime.now(UTC), *after_stored])
+        newest = filter(None, [row.pop("newest") for row in by_stage.values()])
+        loaded_at = max([datetime.now(UTC), *(time + timedelta(microseconds=1) for time in newest)])
+        new_files = files.where("is_handled IS NULL").select(*name, "folder", "path", "size_bytes")
         return [
             Load(
-                load_id=load_id or str(uuid4()),
-                stage=stage,
-                files=files.where(f"stage_name = '{stage.name}'"),
-                file_count=by_stage.get(stage.name, {}).get("file_count", 0),
-                total_bytes=by_stage.get(stage.name, {}).get("total_bytes", 0),
-                loaded_at=loaded_at,
+                load_id or str(uuid4()),
+                stage,
+                loaded_at,
+                new_files.where(f"stage_name = '{stage.name}'"),
+                **by_stage.get(stage.name, {}),
             )
             for stage in STAGES
         ]
@@ -128,20 +134,11 @@ class Loader:
 
     def write_documents(self, commit: Commit, load: Load) -> tuple[int, int]:
         """Add the new files' documents to `commit`, and return how many loaded and were rejected."""
-        handled = stack(
-            [
-                self.warehouse.read(load.stage.table).selectExpr("source_filename AS file_name"),
-                self.warehouse.read("file_history").where(f"stage_name = '{load.stage.name}'").select("file_name"),
-            ]
-        )
-        unhandled = load.files.join(handled.distinct(), "file_name", "left_anti").selectExpr(
-            "stage_name", "file_name", "folder", "path", "size_bytes", f"{quoted(load.load_id)} AS load_id"
-        )
-        new_files = commit.append("file_history", unhandled)
-        new_bytes = new_files.selectExpr("sum(size_bytes)").collect()[0][0]
-        if new_bytes is None:
+        if not load.new_count:
             return 0, 0
-        texts = read_texts(new_files.selectExpr("*", f"endswith(file_name, '{LINES_SUFFIX}') AS by_line"), new_bytes)
+        commit.append("file_history", load.new_files.withColumn("load_id", F.lit(load.load_id)))
+        by_line = f"endswith(file_name, '{LINES_SUFFIX}') AS by_line"
+        texts = read_texts(load.new_files.selectExpr("*", by_line), load.new_bytes)
         counts = Observation()
         documents = self._documents(texts, load).observe(
             counts, F.expr("count_if(reason IS NULL) AS loaded"), F.expr("count(reason) AS rejected")

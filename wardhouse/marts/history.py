@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from wardhouse.functions import fhir
+from wardhouse.functions.documents import with_document
 from wardhouse.operators.frames import last_per_key, summarize
 from wardhouse.operators.timeline import Timeline, highest, lowest, total
 from wardhouse.sources.scratch import materialize
-from wardhouse.staging import whole_resources
+from wardhouse.staging import subjects
 from wardhouse.staging.patient import patient_records
 
 TRACKED = ("last_name", "address_line_1", "city", "state", "postal_code", "is_deceased")
@@ -36,39 +38,43 @@ def patient_versions(bundles: DataFrame) -> DataFrame:
 
 
 def _contents(bundles: DataFrame) -> DataFrame:
-    """Per bundle that has a patient: its patients, and two digests for each of its resources.
+    """Per bundle: the `names` (type and id) of its resources, and their `versions`, a digest of each.
 
-    `names` identify a resource by type and id, and `versions` by its JSON with sorted keys. The
-    arrays are no longer than the bundle, so two bundles can be compared within one row.
+    Of resources with one name the first counts, and nameless ones, which sort first, drop out.
+    The digest is of the JSON with sorted keys. The arrays are no longer than the bundle, so two
+    bundles can be compared within one row.
     """
-    identified = whole_resources(bundles).where("resource_type IS NOT NULL AND resource_id IS NOT NULL")
-    first_entries = summarize(
-        identified.selectExpr("* EXCEPT (whole)", "unhex(sha2(CAST(whole AS STRING), 256)) AS version"),
-        ["raw_bundle_id", "loaded_at", "resource_type", "resource_id"],
-        version="min_by(version, entry_index)",
+    kind, own_id = fhir.text("item.resourceType", ""), fhir.text("item.id", "")
+    described = f"""transform(document.entry.resource, (item, place) -> struct(
+        concat(length({kind}), ':', {kind}, {own_id}) AS name, place, sha2(CAST(item AS STRING), 256) AS version
+    ))"""
+    firsts = "filter(ordered, (item, place) -> item.name IS DISTINCT FROM get(ordered, place - 1).name)"
+    return (
+        with_document(bundles, "raw_bundle", "entry array<struct<resource variant>>")
+        .selectExpr("raw_bundle_id", f"sort_array({described}) AS ordered")
+        .selectExpr("raw_bundle_id", f"{firsts} AS firsts")
+        .selectExpr("raw_bundle_id", "firsts.name AS names", "firsts.version AS versions")
     )
-    return summarize(
-        first_entries,
-        ["raw_bundle_id", "loaded_at"],
-        patient_ids="collect_list(IF(resource_type = 'Patient', resource_id, NULL))",
-        names="collect_list(concat(length(resource_type), ':', resource_type, resource_id))",
-        versions="collect_list(base64(version))",
-    ).where("array_size(patient_ids) > 0")
 
 
 def chart_differences(bundles: DataFrame) -> DataFrame:
-    """Per patient and resent chart: the resources added, removed, changed and unchanged in it."""
-    contents = materialize(_contents(bundles))
+    """Per patient and resent chart: the resources added, removed, changed and unchanged in it.
+
+    A cheap first pass pairs the charts, so that only those with a partner need to be digested.
+    """
     charts = summarize(
-        contents.selectExpr("explode(patient_ids) AS patient_id", "raw_bundle_id", "loaded_at"),
+        subjects(bundles).selectExpr("subject_id AS patient_id", "raw_bundle_id", "datetime_loaded AS loaded_at"),
         ["patient_id", "loaded_at"],
         raw_bundle_id="max(raw_bundle_id)",
     )
-    pairs = (
+    pairs = materialize(
         Timeline.of(charts, ["patient_id"], ["loaded_at"])
         .before(previous=highest("struct(loaded_at, raw_bundle_id)"))
-        .rows.selectExpr("patient_id", "raw_bundle_id", "previous.raw_bundle_id AS previous_bundle_id")
+        .rows.where("previous IS NOT NULL")
+        .selectExpr("patient_id", "raw_bundle_id", "loaded_at", "previous.raw_bundle_id AS previous_bundle_id")
     )
+    paired = pairs.selectExpr("explode(array(raw_bundle_id, previous_bundle_id)) AS raw_bundle_id")
+    contents = materialize(_contents(bundles.join(paired, "raw_bundle_id", "left_semi")))
     older = contents.selectExpr("raw_bundle_id AS previous_bundle_id", "names AS old_names", "versions AS old_versions")
     compared = (
         pairs.join(older, "previous_bundle_id")

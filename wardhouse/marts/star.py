@@ -8,7 +8,7 @@ from wardhouse.staging import CONDITION, ENCOUNTER, MEDICATION_REQUEST, OBSERVAT
 from wardhouse.staging.model import LINEAGE
 from wardhouse.terminology.value_sets import DIABETES, Terminology
 
-DIAGNOSIS_INPUT = CONDITION.only("patient_id", "is_active_confirmed", *CONDITION.code_columns)
+DIAGNOSIS_INPUT = CONDITION.only("patient_id", "is_active_confirmed", *CONDITION.code_columns).coded_in(DIABETES)
 
 FACT_SOURCES = {
     "fact_encounter": ENCOUNTER,

@@ -30,7 +30,7 @@ _RESULT_FIELDS = ("effective_datetime", "observation_id", "value_quantity", "dat
 
 RESULT_INPUT = OBSERVATION.only(
     "patient_id", "status", "effective_local_date", *OBSERVATION.code_columns, *_RESULT_FIELDS
-)
+).coded_in(HBA1C)
 EVIDENCE_INPUTS = (
     PATIENT.only("patient_id", "birth_date", "is_deceased", repeats_matter=False),
     DIAGNOSIS_INPUT,

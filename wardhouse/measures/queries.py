@@ -11,7 +11,7 @@ from wardhouse.measures import backfill, cms111, cms122, distribution, published
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.quality.gates import PLAUSIBLE_HBA1C
 from wardhouse.sources.tables import open_tables, open_target
-from wardhouse.staging import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, flatten, live_bundles
+from wardhouse.staging import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, flatten, live_bundles, stage
 from wardhouse.terminology.releases import unpack_release
 from wardhouse.terminology.value_sets import Terminology
 
@@ -140,9 +140,10 @@ def measures_by_year(
 
 def value_set_release_impact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The patients whose diabetic flag or measure outcome the delivered terminology release would change."""
-    staged, loaded = open_charts(spark, data_dir, *cms122.EVIDENCE_INPUTS)
-    delivered = unpack_release(open_tables(spark, data_dir).read("terminology_files"))
-    return reports.release_impact(staged, loaded, delivered, period)
+    tables = open_tables(spark, data_dir)
+    releases = Terminology.of(tables), unpack_release(tables.read("terminology_files"))
+    inputs = [release.narrow(model) for release in releases for model in cms122.EVIDENCE_INPUTS]
+    return reports.release_impact(stage(live_bundles(tables), *inputs), *releases, period)
 
 
 def cql_measure_validation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

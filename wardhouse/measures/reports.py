@@ -9,12 +9,13 @@ from wardhouse.measures import cms122
 from wardhouse.measures.period import Period
 from wardhouse.operators.frames import summarize
 from wardhouse.staging import ENCOUNTER, OBSERVATION, Staged
+from wardhouse.staging.observation import HBA1C_CODES
 from wardhouse.terminology.value_sets import Terminology
 
 # The national poor-control rate that CMS published for 2024, in percent.
 BENCHMARK_PCT = 27.3
 
-AUDIT_INPUT = OBSERVATION.only("is_hba1c")
+AUDIT_INPUT = OBSERVATION.only("is_hba1c").coded_as(HBA1C_CODES)
 ATTRIBUTION_INPUT = ENCOUNTER.only("encounter_id", "encounter_start", "practitioner_npi", repeats_matter=False)
 
 _RATE = {

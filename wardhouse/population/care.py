@@ -5,7 +5,7 @@ Each kind of record is reduced to one row per patient before anything is joined.
 
 from pyspark.sql import DataFrame
 
-from wardhouse.functions.sql import flag, one_of
+from wardhouse.functions.sql import one_of
 from wardhouse.marts.star import DIAGNOSIS_INPUT, active_diagnoses
 from wardhouse.measures import cms122
 from wardhouse.measures.period import Period
@@ -19,10 +19,12 @@ TAKEN_STATUSES = ("active", "completed", "stopped")
 BASELINE_DAYS = (-365, 0)
 FOLLOW_UP_DAYS = (60, 365)
 
-_DRUG_INPUT = MEDICATION_REQUEST.only("patient_id", "status", *MEDICATION_REQUEST.code_columns)
+_DRUG_INPUT = MEDICATION_REQUEST.only("patient_id", "status", *MEDICATION_REQUEST.code_columns).coded_in(
+    GLUCOSE_LOWERING_DRUGS
+)
 
 CARE_GAP_INPUTS = (*cms122.EVIDENCE_INPUTS, PATIENT.only("phone", repeats_matter=False), _DRUG_INPUT)
-TREATMENT_INPUTS = (cms122.RESULT_INPUT, _DRUG_INPUT, MEDICATION_REQUEST.only("authored_on"))
+TREATMENT_INPUTS = (cms122.RESULT_INPUT, _DRUG_INPUT.plus("authored_on"))
 SUMMARY_INPUTS = (
     PATIENT.only("patient_id", repeats_matter=False),
     DIAGNOSIS_INPUT,

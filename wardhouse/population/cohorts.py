@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 
 from wardhouse.marts.star import DIAGNOSIS_INPUT, active_diagnoses
 from wardhouse.operators.frames import summarize
-from wardhouse.staging import CONDITION, PATIENT, Staged
+from wardhouse.staging import CONDITION, PATIENT, Model, Staged
 from wardhouse.terminology.value_sets import Terminology
 
-_COMMON_INPUTS = (PATIENT.only("patient_id", repeats_matter=False), DIAGNOSIS_INPUT)
-REGISTRY_INPUTS = (*_COMMON_INPUTS, CONDITION.only("condition_id", "onset_datetime"))
-SECONDARY_INPUTS = (*_COMMON_INPUTS, CONDITION.only("condition_id", "codings_json"))
+_PATIENT_IDS = PATIENT.only("patient_id", repeats_matter=False)
+SECONDARY_INPUTS = (_PATIENT_IDS, CONDITION.only("patient_id", "condition_id", "is_active_confirmed", "codings_json"))
+
+
+def registry_inputs(oid: str) -> tuple[Model, ...]:
+    return _PATIENT_IDS, DIAGNOSIS_INPUT.plus("condition_id", "onset_datetime").coded_in(oid)
 
 
 def _with_is_staged(cohort: DataFrame, patients: DataFrame) -> DataFrame:

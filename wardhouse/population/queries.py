@@ -13,7 +13,7 @@ from wardhouse.terminology.value_sets import DIABETES
 
 def diabetic_cohort(spark: SparkSession, data_dir: str, oid: str = DIABETES) -> DataFrame:
     """The registry of patients with an active, confirmed condition in the diabetes value set, or another."""
-    return cohorts.registry(*open_charts(spark, data_dir, *cohorts.REGISTRY_INPUTS), oid)
+    return cohorts.registry(*open_charts(spark, data_dir, *cohorts.registry_inputs(oid)), oid)
 
 
 def secondary_coding_cohort(spark: SparkSession, data_dir: str, oid: str = DIABETES) -> DataFrame:

@@ -34,13 +34,7 @@ class Rule(NamedTuple):
 
 
 def _given(*paths: str) -> str:
-    """Whether any of the paths has a value. FHIR takes an empty array for no value."""
-    tests = (
-        f"coalesce(array_size({fhir.items(path, '')}) > 0, NOT is_variant_null({fhir.node(path)})"
-        f" AND {fhir.node(path)} IS NOT NULL)"
-        for path in paths
-    )
-    return f"({' OR '.join(tests)})"
+    return f"({' OR '.join(map(fhir.is_given, paths))})"
 
 
 def _matches(path: str, pattern: str) -> str:

@@ -38,7 +38,9 @@ DEFAULT_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Make an existing session fit for this library. Calling it again changes nothing."""
     chosen = spark.conf.getAll
-    missing = {key: value for key, value in DEFAULT_SETTINGS.items() if key not in chosen}
+    # Left alone, Spark starts one task per landed file just to look up its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism)}
+    missing = {key: value for key, value in (DEFAULT_SETTINGS | listing).items() if key not in chosen}
     for key, value in (missing | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
     # The few helpers that run inside tasks travel with them; executors need no installation.

@@ -18,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -53,7 +57,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/wardhouse-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.create()
         self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:

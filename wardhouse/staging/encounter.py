@@ -57,5 +57,17 @@ ENCOUNTER = Model(
         "no_participant": f"NOT {fhir.has_element('participant')}",
     },
     collapses=True,
+    implied=(
+        *(f"{concept}_{field}" for concept in ("type", "reason") for field in ("code", "display", "system")),
+        "type_codings_json",
+        "encounter_duration_minutes",
+        "practitioner_npi",
+        "practitioner_display",
+        "location_display",
+        "primary_diagnosis_reference",
+        "primary_diagnosis_use_code",
+        "is_ed_encounter",
+        "is_inpatient_encounter",
+    ),
     code_columns=("type_code", "type_system"),
 )

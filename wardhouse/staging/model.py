@@ -27,8 +27,10 @@ class Model:
     columns: the SQL of each column, as `select_resources` takes it. The first one is the id.
     drop_rules: conditions under which a resource is left out, by the reason that is reported.
     collapses: whether fully equal rows count once.
+    implied: columns that follow from others, and so need not be compared to find equal rows.
     fan_out: an array column that gives one row per element.
     code_columns: the columns that hold the row's clinical code and its system.
+    wanted, value_set, codes: how the model has been narrowed by `only`, `coded_in` and `coded_as`.
     """
 
     name: str
@@ -36,9 +38,12 @@ class Model:
     columns: Mapping[str, str] = field(compare=False, repr=False)
     drop_rules: Mapping[str, str] = field(default_factory=dict, compare=False, repr=False)
     collapses: bool = field(default=False, compare=False)
+    implied: tuple[str, ...] = field(default=(), repr=False)
     fan_out: str | None = None
     code_columns: tuple[str, ...] = ()
     wanted: tuple[str, ...] = field(default=(), compare=False)
+    value_set: str | None = field(default=None, compare=False)
+    codes: frozenset[str] | None = field(default=None, compare=False, repr=False)
 
     @property
     def id_column(self) -> str:
@@ -56,16 +61,37 @@ class Model:
         """
         return replace(self, wanted=columns, collapses=self.collapses and repeats_matter)
 
+    def plus(self, *columns: str) -> Self:
+        """The model as narrowed so far, with these columns too."""
+        return replace(self, wanted=tuple(dict.fromkeys(self.output_columns + columns)))
+
+    def coded_as(self, codes: Iterable[str]) -> Self:
+        """The model for a job that ignores rows with other codes, which are then not even computed."""
+        return replace(self, codes=frozenset(codes))
+
+    def coded_in(self, value_set: str) -> Self:
+        """Like `coded_as` for a value set's codes, once `Terminology.narrow` has filled them in."""
+        return replace(self, value_set=value_set)
+
+    def union(self, other: Self) -> Self:
+        """The narrowing that serves the jobs of both."""
+        codes = None if self.codes is None or other.codes is None else self.codes | other.codes
+        return replace(self.plus(*other.output_columns), collapses=self.collapses or other.collapses, codes=codes)
+
     def accepts(self) -> str:
         """The condition under which a resource becomes a row of this model."""
-        is_kept = f" AND ({first_label(self.drop_rules)}) IS NULL" if self.drop_rules else ""
-        return f"resource_type = '{self.resource_type}'{is_kept}"
+        conditions = [f"resource_type = '{self.resource_type}'"]
+        if self.codes is not None:
+            conditions.append(one_of(self.columns[self.code_columns[0]], sorted(self.codes)))
+        if self.drop_rules:
+            conditions.append(f"({first_label(self.drop_rules)}) IS NULL")
+        return " AND ".join(conditions)
 
     def select_list(self) -> list[str]:
         """What is computed from each accepted resource."""
         names = [*self.output_columns, *filter(None, [self.fan_out])]
         selected = {name: self.columns.get(name, name) for name in names}
-        omitted = {name: sql for name, sql in self.columns.items() if name not in selected}
+        omitted = {name: sql for name, sql in self.columns.items() if name not in (*selected, *self.implied)}
         if self.collapses and omitted:
             exact_times = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
             selected["_digest"] = f"unhex(sha2(to_json(struct({', '.join(aliased(omitted))}), {exact_times}), 256))"
@@ -107,15 +133,10 @@ def split_models(combined: DataFrame, models: Iterable[Model]) -> Staged:
 def stage(bundles: DataFrame, *models: Model) -> Staged:
     """Compute the models in one pass over the bundles and store them, divided by resource type.
 
-    A model may be named several times, narrowed in different ways; it then has all their columns.
+    A model may be named several times, narrowed in different ways; it then serves all of them.
     """
     merged: dict[str, Model] = {}
     for model in models:
-        first = merged.get(model.name, model)
-        merged[model.name] = replace(
-            first,
-            wanted=tuple(dict.fromkeys(first.output_columns + model.output_columns)),
-            collapses=first.collapses or model.collapses,
-        )
+        merged[model.name] = merged.get(model.name, model).union(model)
     distinct_models = list(merged.values())
     return split_models(materialize(combined_rows(bundles, distinct_models), "resource_type"), distinct_models)

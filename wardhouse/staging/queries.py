@@ -42,7 +42,7 @@ def resource_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all resources singly by type, so that one type can be reprocessed alone, and list them."""
     store = raw_layer.write_resource_store(open_tables(spark, data_dir).read("raw_bundles"), open_target(spark, target))
-    return store.drop("load_id", "source_system", "resource_json", "type_folder")
+    return store.drop("load_id", "source_system", "resource", "type_folder")
 
 
 def resolve_references(spark: SparkSession, data_dir: str) -> DataFrame:

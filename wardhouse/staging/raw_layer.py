@@ -32,7 +32,7 @@ def count_by_type(bundles: DataFrame) -> DataFrame:
 
 
 def write_resource_store(bundles: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the `resource_store` table: every resource as JSON with its lineage, divided by type.
+    """Replace the `resource_store` table: every resource as a VARIANT with its lineage, divided by type.
 
     Filter on `type_folder` to read one type alone. It equals resource_type, except that types
     which are missing or no FHIR type name share the folder `other`.
@@ -49,7 +49,7 @@ def write_resource_store(bundles: DataFrame, warehouse: Warehouse) -> DataFrame:
         "loaded_at",
         "load_id",
         "source_system",
-        "CAST(whole AS STRING) AS resource_json",
+        "whole AS resource",
         r"IF(resource_type RLIKE r'^[A-Z][A-Za-z]{1,63}\z', resource_type, 'other') AS type_folder",
     )
     return warehouse.replace("resource_store", rows, partition_by="type_folder")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardhouse.sources.folders import Folder
 from wardhouse.sources.keyed_table import KeyedTable
 from wardhouse.sources.schemas import SCHEMAS
 from wardhouse.sources.scratch import scratch_scope
@@ -21,6 +22,7 @@ class Feed:
         self._options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
 
     def read(self, table: str = "raw_bundles") -> DataFrame:
+        Folder(self.spark, *self.parts(table)).create()
         return self.spark.readStream.schema(SCHEMAS[table]).options(**self._options).parquet(*self.parts(table))
 
     def parts(self, table: str) -> list[str]:

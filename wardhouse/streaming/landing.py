@@ -28,6 +28,7 @@ class FileIngestion(StreamJob):
 
     def source(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The paths of the JSON files in the landing folder, oldest first."""
+        Folder(self.warehouse.spark, self.landing_folder).create()
         reader = self.warehouse.spark.readStream.format("binaryFile")
         reader.schema("path string, modificationTime timestamp, length bigint, content binary")
         if max_files_per_batch:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from wardhouse.functions.sql import flag, one_of, quoted
 from wardhouse.sources.tables import Tables
+from wardhouse.staging import Model
 
 # OIDs of the value sets that the measures and reports use.
 DIABETES = "2.16.840.1.113883.3.464.1003.103.12.1001"
@@ -44,20 +45,28 @@ class Terminology:
         A set of up to `max_inline_codes` codes becomes a plain predicate, which needs no shuffle
         however common a code is. A larger one is joined.
         """
-        if oid not in self._inline:
-            self.prefetch([oid, *COMMON_SETS])
-        if self._inline[oid] is None:
+        if (inlined := self._inlined(oid)) is None:
             members = self.members().where(f"value_set_oid = {quoted(oid)}")
             marked = members.selectExpr(f"code AS {code}", f"code_system AS {system}", f"true AS {name}")
             return rows.join(marked, [code, system], "left").selectExpr(*rows.columns, f"{flag(name)} AS {name}")
-        tests = [f"{system} = {quoted(uri)} AND {one_of(code, sorted(codes))}" for uri, codes in self._inline[oid].items()]
+        tests = [f"{system} = {quoted(uri)} AND {one_of(code, sorted(codes))}" for uri, codes in inlined.items()]
         return rows.selectExpr("*", f"{flag(' OR '.join(sorted(tests)) or 'false')} AS {name}")
 
     def keep(self, rows: DataFrame, oid: str, code: str, system: str) -> DataFrame:
         """The rows whose `code` and `system` columns are in the value set."""
         return self.flag(rows, "_is_member", oid, code, system).where("_is_member").drop("_is_member")
 
-    def prefetch(self, oids: Iterable[str] = COMMON_SETS) -> None:
+    def narrow(self, model: Model) -> Model:
+        """Push a model's `coded_in` value set down to the parsing pass, if the set is small enough."""
+        inlined = self._inlined(model.value_set) if model.value_set else None
+        return model if inlined is None else model.coded_as(set().union(*inlined.values()))
+
+    def _inlined(self, oid: str) -> dict[str, set[str]] | None:
+        """The set's codes by code system, or None if it has too many."""
+        self.prefetch([oid, *COMMON_SETS])
+        return self._inline[oid]
+
+    def prefetch(self, oids: Iterable[str]) -> None:
         """Find out with one job, rather than one each, which sets can be inlined and what they hold."""
         wanted = set(oids) - set(self._inline)
         if not wanted:
