@@ -45,7 +45,8 @@ class _Charts:
         return anchor + timedelta(hours=12 * self.random.randrange(6), microseconds=self.pick(0, 1, 59_500_000))
 
     def common(self, patient_id: str, kind: str) -> dict:
-        references = [f"Patient/{patient_id}", f"https://ehr.test/Patient/{patient_id}/_history/1", "Group/1", "urn:uuid:p0"]
+        relative = f"Patient/{patient_id}"
+        references = [relative, f"https://ehr.test/{relative}/_history/1", "Group/1", "urn:uuid:p0"]
         return {
             "id": self.pick(f"{kind}{self.random.randrange(400)}", None, ..., odds=0.05),
             "subject": self.pick({"reference": self.pick(f"urn:uuid:{patient_id}", *references)}, ..., "p1", odds=0.04),
@@ -53,10 +54,13 @@ class _Charts:
 
     def patient(self, patient_id: str) -> dict:
         mrn = m.identifier(f"MRN-{patient_id}")
-        shared = m.identifier(self.pick(f"S{self.random.randrange(12)}", "", "UNKNOWN", None), "urn:test:national", "SS")
+        number = self.pick(f"S{self.random.randrange(12)}", "", "UNKNOWN", None)
+        shared = m.identifier(number, "urn:test:national", "SS")
         family = self.pick("Smith", "Smyth", "SMÍTH", "Smit", "O'Smith", "Smiths", "Jones", "--", None, odds=0.7)
         changes = {
-            "identifier": self.pick([mrn], [mrn, shared], [shared, mrn, m.identifier("B")], [mrn, mrn], [shared], odds=0.3),
+            "identifier": self.pick(
+                [mrn], [mrn, shared], [shared, mrn, m.identifier("B")], [mrn, mrn], [shared], odds=0.3
+            ),
             "name": [{"given": [self.pick("Zoë", "zoe", "Ann")], "family": family}],
             "gender": self.pick("female", "male", "Male", None),
             "birthDate": self.pick("1970-06-15", "1949-01-01", "1948-12-31", "2006-12-31", "2007-01-01", "1961-04"),
@@ -85,7 +89,9 @@ class _Charts:
             status=self.pick("finished", "cancelled", "Finished", ..., odds=0.1),
             type=[self.pick(m.concept("visit"), m.concept("emergency"), m.concept("emergency", system="x"), odds=0.4)],
             participant=performers,
-            serviceProvider=self.pick({"reference": "org|north"}, {"reference": "org|south"}, {"reference": "x"}, ..., odds=0.5),
+            serviceProvider=self.pick(
+                {"reference": "org|north"}, {"reference": "org|south"}, {"reference": "x"}, ..., odds=0.5
+            ),
             **self.common(patient_id, "e"),
         )
 
@@ -173,7 +179,8 @@ def _deliveries(charts: _Charts, loaded_name: str) -> list[dict]:
 
 
 def _manifest(charts: _Charts) -> list[dict]:
-    messages = ['{"error_type": "Timeout"}', '{"error_type": 7}', '{"error_type": "Cut', '["x"]', "", '{"error_type":"A"}x']
+    unreadable = ['{"error_type": 7}', '{"error_type": "Cut', '["x"]', "", '{"error_type":"A"}x']
+    messages = ['{"error_type": "Timeout"}', *unreadable]
     rows = [
         {
             "load_id": charts.pick(f"load {charts.random.choice(_LOAD_TIMES)}", "lost load"),
@@ -200,9 +207,9 @@ def _release() -> list[dict]:
             f"{ED_VISIT},back\\slash,emergency,1.1",
             '9.9,"#new",NA,1.9\n#9,null,,\n9.9,"two\r\nlines", ,1.1',
         ],
-        "ref_code_system_map.csv": [f"{m.CLINICAL_SYSTEM},1.1,", f"{LAB_SYSTEM},1.2,Lab", "a:alias,1.1,Alias", ",1.2,x"],
+        "ref_code_system_map.csv": [f"{m.CLINICAL_SYSTEM},1.1,", f"{LAB_SYSTEM},1.2,Lab", "a:alias,1.1,A", ",1.2,x"],
     }
-    return [{"file_name": name, "content": m.RELEASE_HEADERS[name] + "\n".join(lines)} for name, lines in records.items()]
+    return [m.delivery(name, m.RELEASE_HEADERS[name] + "\n".join(lines)) for name, lines in records.items()]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:

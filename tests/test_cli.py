@@ -35,7 +35,8 @@ def test_from_an_export_folder_to_a_report(spark, tmp_path, release, capsys):
     output = str(tmp_path / "rate")
     assert main(["job", "cms122_rate", warehouse, "--year", "2024", "--output", output]) == 0
     assert spark.read.parquet(output).first().poor_control == 1
-    assert main(["sql", warehouse, "SELECT count(*) + 41 AS n FROM cms122_measure JOIN stg_patient USING (patient_id)"]) == 0
+    statement = "SELECT count(*) + 41 AS n FROM cms122_measure JOIN stg_patient USING (patient_id)"
+    assert main(["sql", warehouse, statement]) == 0
     assert "42" in capsys.readouterr().out
 
 

@@ -21,6 +21,10 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def plain_letters(name):
+    return re.sub(r"[\W\d_]", "", unicodedata.normalize("NFD", name or "")).lower()
+
+
 def all_matching_pairs(folder):
     newest = PlainSql(folder).query(
         """SELECT patient_id, birth_date, first_name, last_name FROM patient_records
@@ -29,7 +33,7 @@ def all_matching_pairs(folder):
                PARTITION BY patient_id ORDER BY loaded_at DESC, raw_bundle_id DESC, entry_index DESC) = 1"""
     )
     people = [
-        (patient_id, born, *(re.sub(r"[\W\d_]", "", unicodedata.normalize("NFD", name or "")).lower() for name in names))
+        (patient_id, born, *map(plain_letters, names))
         for patient_id, born, *names in map(dict.values, newest.to_pylist())
     ]
     return [
@@ -64,7 +68,7 @@ def test_identifiers_link_through_chains_but_placeholders_do_not(spark, tmp_path
     }
     people = [m.patient(key, identifier=[m.identifier(v, s) for s, v in pairs]) for key, pairs in held.items()]
     index = queries.master_patient_index(spark, m.write_tables(tmp_path, raw_bundles=[m.raw_row(*people)]))
-    assert {row.patient_id: row.global_patient_id for row in index.collect()} == dict(zip("abcde", "abbbe", strict=True))
+    assert [row.global_patient_id for row in index.orderBy("patient_id").collect()] == ["a", "b", "b", "b", "e"]
 
 
 def test_every_natural_key_gets_its_own_surrogate_key(spark, awkward_dir, awkward_sql):
@@ -82,7 +86,7 @@ def test_every_natural_key_gets_its_own_surrogate_key(spark, awkward_dir, awkwar
 def test_surrogate_keys_depend_on_the_natural_key_alone(spark, tmp_path):
     rows = [m.raw_row(m.patient("Patient1"), source_system="a"), m.raw_row(m.patient("1"), source_system="aPatient")]
     both, alone = (
-        {row.surrogate_key for row in queries.surrogate_keys(spark, m.write_tables(tmp_path / name, raw_bundles=it)).collect()}
+        {row[-1] for row in queries.surrogate_keys(spark, m.write_tables(tmp_path / name, raw_bundles=it)).collect()}
         for name, it in (("both", rows), ("alone", rows[1:]))
     )
     assert len(both) == 2

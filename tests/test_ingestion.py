@@ -24,7 +24,7 @@ def folders(tmp_path):
     contents = {
         ORGANIZATION: {"hospitals.json": m.document({"resourceType": "Organization", "id": "o"})},
         PRACTITIONER: {"doctors.json": m.document({"resourceType": "Practitioner", "id": "d"}), "cut.json": "{"},
-        PATIENT: {"charts.lines.json": m.document(m.patient("a")) + "\n" + m.document(m.patient("b")), "notes.txt": "x"},
+        PATIENT: {"charts.lines.json": "\n".join(m.document(m.patient(name)) for name in "ab"), "notes.txt": "x"},
     }
     for stage, files in contents.items():
         Path(folders[stage]).mkdir(parents=True)
@@ -79,6 +79,7 @@ def test_a_load_id_can_be_resumed_without_losing_its_counts(spark, warehouse, fo
     with pytest.raises(ConnectionError):
         BrokenLoader(warehouse).ingest_as("run 1", list_stages(spark, folders))
     assert [status for _, status, *_ in outcomes(warehouse)] == ["LOADED", "PENDING", "FAILED"]
+    warehouse.replace("load_manifest", warehouse.read("load_manifest"))
     Loader(warehouse).ingest_as("run 1", list_stages(spark, folders))
     assert outcomes(warehouse) == [
         ("organization", "LOADED", 1, 0),
@@ -118,7 +119,8 @@ def test_documents_land_unchanged_with_their_lineage(spark, request, warehouse,
     assert loaded.select("raw_id").dropna().distinct().count() == expected.num_rows
 
     warehouse.refresh()
-    assert loaded.join(warehouse.read("load_manifest"), ["load_id", "stage_name", "datetime_loaded"], "left_anti").isEmpty()
+    manifest = warehouse.read("load_manifest")
+    assert loaded.join(manifest, ["load_id", "stage_name", "datetime_loaded"], "left_anti").isEmpty()
     earlier = open_tables(spark, folder).read("raw_bundles")
     assert earlier.exceptAll(warehouse.read("raw_bundles")).isEmpty()
     added = warehouse.read("raw_bundles").exceptAll(earlier).dropna().collect()
@@ -141,7 +143,8 @@ def test_supersession_sets_flags_and_nothing_else(spark, awkward_dir, warehouse)
 def test_two_newest_loads_decide_what_is_outdated(spark, awkward_dir, hot_and_cold):
     found = outdated_bundle_ids(materialize(subjects(open_tables(spark, awkward_dir).read("raw_bundles"))))
     flagged = brute_force.with_fresh_flags(m.read_rows(awkward_dir, "raw_bundles"))
-    assert sorted(row[0] for row in found.collect()) == sorted(r["raw_bundle_id"] for r in flagged if r["is_superseded"])
+    expected = [row["raw_bundle_id"] for row in flagged if row["is_superseded"]]
+    assert sorted(row.raw_bundle_id for row in found.collect()) == sorted(expected)
 
 
 def test_reclustering_keeps_all_rows_in_files_of_disjoint_ranges(spark, data_dir, sql, warehouse):

@@ -35,13 +35,15 @@ def test_key_order_and_escaping_are_no_change_but_array_order_is(spark, tmp_path
     before = [person, m.condition("a", "x", "y", id="c")]
     after = json.loads(m.document(m.condition("a", "y", "x", id="c"), person))
     respelled = json.dumps(after, sort_keys=True, ensure_ascii=False, indent=2).replace("/", "\\/")
-    folder = m.write_tables(tmp_path, raw_bundles=[m.raw_row(*before), m.raw_row(raw_bundle=respelled, loaded="2025-02-01")])
+    charts = [m.raw_row(*before), m.raw_row(raw_bundle=respelled, loaded="2025-02-01")]
+    folder = m.write_tables(tmp_path, raw_bundles=charts)
     assert queries.bundle_version_diff(spark, folder).first()[4:] == (0, 0, 1, 1)
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark, tmp_path):
     cities = ["Here", "Here", None, None, "Here"]
-    rows = [m.raw_row(m.patient("a", address=[{"city": city}]), loaded=f"2025-01-0{n}") for n, city in enumerate(cities, 1)]
+    people = [m.patient("a", address=[{"city": city}]) for city in cities]
+    rows = [m.raw_row(person, loaded=f"2025-01-0{day}") for day, person in enumerate(people, 1)]
     versions = records(queries.patient_history(spark, m.write_tables(tmp_path, raw_bundles=rows)).orderBy("version"))
     assert [(row["version"], row["city"], row["valid_from"].day, row["valid_to"]) for row in versions] == [
         (1, "Here", 1, m.at("2025-01-03")),

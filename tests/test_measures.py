@@ -79,7 +79,8 @@ def test_rerunning_a_year_replaces_only_that_year(spark, tmp_path, warehouse):
 
 def test_the_mixture_equals_textbook_expectation_maximization(spark, data_dir, sql):
     values = sql.query(
-        "SELECT hba1c_value FROM latest_hba1c JOIN diabetic_cohort USING (patient_id) WHERE hba1c_value BETWEEN 3 AND 20"
+        """SELECT hba1c_value FROM latest_hba1c JOIN diabetic_cohort USING (patient_id)
+           WHERE hba1c_value BETWEEN 3 AND 20"""
     )["hba1c_value"].to_numpy()[:, None]
     weight, mean, std_dev = np.array([[0.7, 0.3], [7.0, 10.5], [0.8, 1.5]])
     for _ in range(20):
@@ -104,7 +105,8 @@ def test_each_departure_from_the_published_definitions_is_found_and_explained(sp
     resolved = {"clinicalStatus": m.concept("resolved"), "abatementDateTime": "2024-02-01"}
     folder = write_charts(
         tmp_path,
-        [*m.eligible("agrees"), m.hba1c("agrees", 7), *emergency_then_stay("agrees", "2024-03-01T13:00:00Z", **by_code)],
+        [*m.eligible("agrees"), m.hba1c("agrees", 7)],
+        emergency_then_stay("agrees", "2024-03-01T13:00:00Z", **by_code),
         m.eligible("died", deceasedBoolean=True),
         m.eligible("no phone", telecom=...),
         [m.patient("second code"), m.condition("second code", "local", "diabetes"), m.encounter("second code")],
@@ -119,7 +121,8 @@ def test_each_departure_from_the_published_definitions_is_found_and_explained(sp
         emergency_then_stay("alone", "2024-03-01T12:30:00Z", participant=[], **by_code),
         ref_value_sets=[*m.VALUE_SETS, m.member(published.CONDITION_SETS["hospice"], "hospice care")],
     )
-    assert {row.patient_id: (row.measure, *row[2:]) for row in queries.cql_measure_validation(spark, folder).collect()} == {
+    differences = queries.cql_measure_validation(spark, folder).collect()
+    assert {row.patient_id: (row.measure, *row[2:]) for row in differences} == {
         "died": ("CMS122", "not_in_population", "numerator", "death"),
         "no phone": ("CMS122", "not_in_population", "numerator", "dropped_by_staging"),
         "second code": ("CMS122", "not_in_population", "numerator", "diagnosis"),

@@ -10,6 +10,7 @@ from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.stages import PATIENT, stage_folders
 from wardhouse.measures.period import DEFAULT_PERIOD
 from wardhouse.plans import build, queries
+from wardhouse.plans.checked_build import write_checked_marts
 from wardhouse.plans.scheduled import ScheduledRun
 from wardhouse.quality.checks import ChecksFailed
 from wardhouse.quality.gates import GateFailed
@@ -22,7 +23,8 @@ from wardhouse.terminology.value_sets import Terminology
 def after_loading(tmp_path, folder) -> PlainSql:
     """The tables as they should be once the landing files are loaded and older charts are flagged."""
     bundles = m.read_rows(folder, "raw_bundles") + brute_force.new_patient_rows(folder)
-    return PlainSql(m.write_tables(tmp_path, folder, raw_bundles=brute_force.with_fresh_flags(bundles, keep_stored=True)))
+    flagged = brute_force.with_fresh_flags(bundles, keep_stored=True)
+    return PlainSql(m.write_tables(tmp_path, folder, raw_bundles=flagged))
 
 
 def test_a_build_replaces_all_tables_and_offers_the_views(spark, data_dir, awkward_dir, awkward_sql, warehouse):
@@ -65,7 +67,7 @@ def test_strict_mode_skips_exactly_what_follows_a_failure(spark, tmp_path, wareh
     bundles = [m.raw_row(*m.eligible("a"), *extra)]
     tables = open_tables(spark, m.write_tables(tmp_path, raw_bundles=bundles, ref_value_sets=m.VALUE_SETS + value_sets))
     staged = build.write_staging(live_bundles(tables), warehouse)
-    report = build.write_and_test_marts(staged, Terminology.of(tables), warehouse, DEFAULT_PERIOD)
+    report = write_checked_marts(staged, Terminology.of(tables), warehouse, DEFAULT_PERIOD)
     assert {outcome.model for outcome in report.outcomes if outcome.status == "skipped"} == skipped
     assert set(build.MARTS) - set(warehouse.tables()) == skipped
     if skipped:

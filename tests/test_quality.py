@@ -77,7 +77,9 @@ def test_each_violation_is_counted_and_located(spark, tmp_path):
         tmp_path,
         raw_bundles=[m.raw_row(*broken.values(), id="chart")],
         raw_organizations=[
-            m.raw_row({"resourceType": "Organization", "id": "o", "active": True, "identifier": [{}]}, source_system="hr")
+            m.raw_row(
+                {"resourceType": "Organization", "id": "o", "active": True, "identifier": [{}]}, source_system="hr"
+            )
         ],
     )
     found = {(r.resource_type, r.element, r.rule): r for r in queries.profile_conformance(spark, folder).collect()}
@@ -85,4 +87,5 @@ def test_each_violation_is_counted_and_located(spark, tmp_path):
     assert {key: (row.violation_count, row.example_raw_id, row.example_entry_index) for key, row in found.items()} == {
         key: (1, "chart", index) for index, key in enumerate(broken)
     }
-    assert (found["Encounter", "period", "per-1"].resource_count, found["Encounter", "period", "per-1"].violation_pct) == (2, 50)
+    reversed_period = found["Encounter", "period", "per-1"]
+    assert (reversed_period.resource_count, reversed_period.violation_pct) == (2, 50)

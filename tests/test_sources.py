@@ -11,7 +11,7 @@ from wardhouse.sources.keyed_table import KeyedTable
 from wardhouse.sources.schemas import literal_rows
 from wardhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from wardhouse.sources.tables import clone_tables, open_tables
-from wardhouse.sources.warehouse import Warehouse
+from wardhouse.sources.warehouse import ConcurrentChange, Warehouse
 
 
 def ids(rows):
@@ -48,11 +48,19 @@ def test_a_failed_commit_changes_no_table(spark, warehouse):
 def test_a_second_writer_cannot_undo_the_first(spark, warehouse):
     other = Warehouse(spark, warehouse.root)
     warehouse.replace("numbers", spark.range(1))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(ConcurrentChange):
         other.replace("numbers", spark.range(2))
     assert ids(Warehouse(spark, warehouse.root).read("numbers")) == [0]
 
 
+def test_writers_of_different_tables_share_a_warehouse(spark, warehouse):
+    other = Warehouse(spark, warehouse.root)
+    with warehouse.commit() as commit:
+        commit.replace("first", spark.range(1))
+        other.replace("second", spark.range(2))
+    assert Warehouse(spark, warehouse.root).tables() == ["first", "second"]
+
+
 def test_unwritten_tables_are_empty_or_unknown(warehouse):
     assert warehouse.read("raw_bundles").count() == 0
     with pytest.raises(LookupError):

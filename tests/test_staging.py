@@ -73,7 +73,8 @@ def test_a_document_is_exactly_one_json_value(spark):
     objects = ["{}", ' {"entry": 1}\n', '{"a": 1, "a": 2}', '{"entry": [1], "entry": "x"}']
     other_values = ["[]", "null", "7", '"x"', "[{}]"]
     # Deliberately corrupted text.
-    malformed = ["", "{} {}", "{},{}", "{}]}", '{},"x":1', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a":"\t"}']
+    malformed = ["", "{} {}", "{},{}", "{}]}", '{},"x":1']
+    malformed += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a":"\t"}']
     texts = spark.createDataFrame([(text,) for text in objects + other_values + malformed], "text string")
     found = {row.text: (row.is_json, row.is_object) for row in with_entry_count(texts, "text").collect()}
     assert found == (
@@ -115,7 +116,8 @@ def test_duration_counts_minute_marks(spark):
 
 
 def test_the_laboratory_system_is_a_parameter(spark):
-    raw = bundles(spark, m.raw_row(m.hba1c("a", 7), m.hba1c("b", 7, code=m.concept("4548-4", system="http://loinc.org"))))
+    under_loinc = m.hba1c("b", 7, code=m.concept("4548-4", system="http://loinc.org"))
+    raw = bundles(spark, m.raw_row(m.hba1c("a", 7), under_loinc))
     flags = flatten(raw, observation_model("http://loinc.org")).select("patient_id", "is_hba1c").collect()
     assert dict(flags) == {"a": False, "b": True}
 

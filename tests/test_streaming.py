@@ -86,7 +86,8 @@ def test_a_visit_and_its_stay_may_arrive_in_either_order(sender, terminology):
     assert waits() == {}
     sender.deliver([m.raw_row(stay("a", "2024-03-02T01:00:00Z"), visit("b"), visit("c"))])
     assert waits() == {"a": 7200, "b": 86400}
-    sender.deliver([m.raw_row(stay("a", "2024-03-01T23:00:30.9Z")), m.raw_row(stay("b", "2024-03-02"), is_superseded=True)])
+    withdrawn = m.raw_row(stay("b", "2024-03-02"), is_superseded=True)
+    sender.deliver([m.raw_row(stay("a", "2024-03-01T23:00:30.9Z")), withdrawn])
     assert waits() == {"a": 30, "b": 86400}
 
 

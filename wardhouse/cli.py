@@ -15,6 +15,7 @@ from wardhouse.ingestion.loader import DEFAULT_SOURCE_SYSTEM, Loader
 from wardhouse.ingestion.supersession import supersede
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.plans import build
+from wardhouse.plans.checked_build import BuildReport, check_models, write_checked_marts
 from wardhouse.plans.scheduled import GATES, ScheduledRun
 from wardhouse.quality import gates
 from wardhouse.quality.checks import ChecksFailed
@@ -61,7 +62,7 @@ def _follow(job: StreamJob, source: DataFrame, args: Namespace) -> None:
         job.catch_up(source)
 
 
-def _finish(report: build.BuildReport) -> None:
+def _finish(report: BuildReport) -> None:
     for outcome in report.outcomes:
         print(f"{outcome.model:25} {outcome.status:8} {'' if outcome.row_count is None else outcome.row_count}")
     report.raise_on_errors()
@@ -99,12 +100,12 @@ def build_models(args: Namespace) -> None:
     warehouse = _warehouse(args)
     terminology = Terminology.of(warehouse)
     staged = build.write_staging(live_bundles(warehouse), warehouse, args.lab_system)
-    _finish(build.write_and_test_marts(staged, terminology, warehouse, _period(args) or DEFAULT_PERIOD, args.strict))
+    _finish(write_checked_marts(staged, terminology, warehouse, _period(args) or DEFAULT_PERIOD, args.strict))
 
 
 def test_models(args: Namespace) -> None:
     """Run the declared checks on the models as last built."""
-    _finish(build.check_models(_warehouse(args)))
+    _finish(check_models(_warehouse(args)))
 
 
 def run(args: Namespace) -> None:

@@ -54,8 +54,9 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
         for side, keys in (("a", replaced), ("b", f"concat({replaced}, {inserted})"))
     )
     each_pair_once = "length(name_a) > length(name_b) OR name_a < name_b"
-    pairs = a.join(b, [*_BLOCK, "pattern"]).where(f"({each_pair_once}) AND levenshtein(name_a, name_b, 1) = 1")
-    return pairs.drop("pattern").distinct()
+    # Spark's size estimate ignores the explode, so without the hint it might broadcast millions of patterns.
+    pairs = a.join(b.hint("merge"), [*_BLOCK, "pattern"])
+    return pairs.where(f"({each_pair_once}) AND levenshtein(name_a, name_b, 1) = 1").drop("pattern").distinct()
 
 
 def candidate_pairs(records: DataFrame, tile_records: int = TILE_RECORDS) -> DataFrame:

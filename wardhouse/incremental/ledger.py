@@ -39,3 +39,7 @@ class Ledger:
         found = outdated_bundle_ids(new.unionByName(related))
         newly = commit.append(self._outdated, found.join(earlier, "raw_bundle_id", "left_anti"))
         return Outdated(newly, earlier.unionByName(newly))
+
+    def compact(self) -> None:
+        self.warehouse.compact(self._subjects)
+        self.warehouse.compact(self._outdated)

@@ -87,6 +87,8 @@ class MeasureTable:
 
     def compact(self) -> None:
         self._rows.compact()
+        self._ledger.compact()
+        self.warehouse.compact(self._evidence)
 
     def read(self) -> DataFrame:
         return self._rows.read()

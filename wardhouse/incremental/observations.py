@@ -46,6 +46,7 @@ class ObservationTable:
             self._rows.merge(commit, rows.withColumn("batch_number", F.lit(batch_number)), outdated.newly)
             commit.mark(TABLE, batch_number)
         self._rows.compact()
+        self._ledger.compact()
 
     def read(self) -> DataFrame:
         return self._rows.read()

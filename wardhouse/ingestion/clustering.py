@@ -27,7 +27,7 @@ def recluster(warehouse: Warehouse, stage: Stage) -> DataFrame:
 
 def layout_report(raw: DataFrame) -> DataFrame:
     """Per source file of a stored raw table: its rows, its bytes and the data files that hold it."""
-    located = raw.selectExpr("* EXCEPT (raw_bundle)", "octet_length(raw_bundle) AS size", "_metadata.file_path AS data_file")
+    located = raw.selectExpr("*", "octet_length(raw_bundle) AS size", "_metadata.file_path AS data_file")
     return summarize(
         located,
         ["source_filename"],

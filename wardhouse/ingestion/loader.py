@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from wardhouse.functions.documents import with_entry_count
 from wardhouse.functions.sql import first_label, quoted
 from wardhouse.ingestion.manifest import STATUS_BY_COUNTS, error_payload
-from wardhouse.ingestion.stages import LINES_SUFFIX, PATIENT, STAGES, Stage, list_stages, raw_rows
+from wardhouse.ingestion.stages import (
+    LINES_SUFFIX,
+    ORGANIZATION,
+    PATIENT,
+    PRACTITIONER,
+    STAGES,
+    Stage,
+    list_stages,
+    raw_rows,
+)
 from wardhouse.operators.frames import stack, summarize
 from wardhouse.session import in_parallel
 from wardhouse.sources.files import read_texts
@@ -73,14 +82,16 @@ class Loader:
 
         Called again with the same id, it loads only the stages that have not succeeded under it.
         """
-        succeeded = self.warehouse.read("load_manifest").where(
-            f"load_id = {quoted(load_id)} AND load_status <> 'PENDING' AND error_message IS NULL"
-        )
-        done = {row.stage_name for row in succeeded.select("stage_name").head(len(STAGES))}
-        loads = [load for load in self.plan(files, load_id) if load.stage.name not in done]
+        manifest, is_own = self.warehouse.read("load_manifest"), f"load_id = {quoted(load_id)}"
+        has_succeeded = "load_status <> 'PENDING' AND error_message IS NULL"
+        tried = dict(summarize(manifest.where(is_own), ["stage_name"], done=f"bool_or({has_succeeded})").collect())
+        loads = [load for load in self.plan(files, load_id) if not tried.get(load.stage.name)]
+        if not all(tried.values()):
+            # Compaction may have folded the unfinished rows in with others, where `_record` cannot replace them.
+            self.warehouse.replace("load_manifest", manifest.where(f"NOT {is_own} OR {has_succeeded}"))
         self.begin(loads)
-        for patients in (False, True):
-            in_parallel(self.warehouse.spark, self.finish, [it for it in loads if (it.stage == PATIENT) == patients])
+        for together in ((ORGANIZATION, PRACTITIONER), (PATIENT,)):
+            in_parallel(self.warehouse.spark, self.finish, [load for load in loads if load.stage in together])
         self._tidy_up()
 
     def plan(self, files: DataFrame, load_id: str | None = None) -> list[Load]:

@@ -66,8 +66,7 @@ def _folder_of_file(spark: SparkSession, folders: Mapping[Stage, str]) -> str:
 
 def copy_to_stages(spark: SparkSession, export_folder: str, folders: Mapping[Stage, str]) -> int:
     """Copy the JSON files under `export_folder` to their stages, and return how many were new there."""
-    files = list_files(spark, [export_folder]).where(IS_JSON_FILE).selectExpr("*", f"{STAGE_OF_FILE} AS stage_name")
-    return copy_files(oldest_per_name(files), _folder_of_file(spark, folders))
+    return copy_files(list_routed(spark, export_folder), _folder_of_file(spark, folders))
 
 
 def put_files(deliveries: DataFrame, folders: Mapping[Stage, str]) -> int:
@@ -90,22 +89,28 @@ def receive_export(export: Tables, warehouse: Warehouse) -> dict[Stage, str]:
     return folders
 
 
-def oldest_per_name(files: DataFrame) -> DataFrame:
+def _oldest_per_name(files: DataFrame) -> DataFrame:
     """Of listed files that share a stage_name and a file_name, the one that landed first."""
-    return last_per_key(files, ["stage_name", "file_name"], ["-modified_ns", "path"]).drop("modified_ns")
+    return last_per_key(files, ["stage_name", "file_name"], ["-modified_ns", "path"])
+
+
+def list_routed(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON files of one mixed folder as `list_files` gives them, with the stage_name that each name implies."""
+    files = list_files(spark, [folder]).where(IS_JSON_FILE)
+    return _oldest_per_name(files.selectExpr("*", f"{STAGE_OF_FILE} AS stage_name"))
 
 
 def list_stages(spark: SparkSession, folders: Mapping[Stage, str]) -> DataFrame:
-    """The JSON files in the stage folders: stage_name, file_name, folder, path and size_bytes."""
+    """The JSON files of the stage folders as `list_files` gives them, with their folder's stage_name."""
     by_folder = {stage.name: f"folder = {quoted(Folder(spark, path).uri)}" for stage, path in folders.items()}
     files = list_files(spark, folders.values()).where(IS_JSON_FILE)
-    return oldest_per_name(files.selectExpr("*", f"{first_label(by_folder)} AS stage_name"))
+    return _oldest_per_name(files.selectExpr("*", f"{first_label(by_folder)} AS stage_name"))
 
 
 def routing_report(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
     """Per delivered name: its stage, its first delivery, its repeats and what a load would do with it."""
     names = summarize(
-        deliveries.selectExpr("file_name", "arrived_at", "octet_length(content) AS size", "sha2(content, 256) AS digest"),
+        deliveries.selectExpr("*", "octet_length(content) AS size", "sha2(content, 256) AS digest"),
         ["file_name"],
         stage_name=STAGE_OF_FILE,
         arrived_at="min(arrived_at)",

@@ -26,7 +26,7 @@ def _fact(spark: SparkSession, data_dir: str, target: str | None, table: str) ->
     context = PATIENT.only("patient_id", *(name for name in star.PATIENT_CONTEXT[model] if name in PATIENT.columns))
     staged, terminology = open_charts(spark, data_dir, model, context, star.DIAGNOSIS_INPUT)
     dimension = materialize(star.patient_dimension(staged[PATIENT], staged[CONDITION], terminology))
-    return open_target(spark, target).replace(table, star.fact_table(model, staged[model], dimension))
+    return open_target(spark, target).replace(table, star.fact_table(staged, model, dimension))
 
 
 def fact_encounter(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

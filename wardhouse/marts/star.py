@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wardhouse.functions.sql import flag
 from wardhouse.operators.skew import lookup
-from wardhouse.staging import CONDITION, ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, Model
+from wardhouse.staging import CONDITION, ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, Model, Staged
 from wardhouse.staging.model import LINEAGE
 from wardhouse.terminology.value_sets import DIABETES, Terminology
 
@@ -42,13 +42,13 @@ def patient_dimension(patients: DataFrame, conditions: DataFrame, terminology: T
     )
 
 
-def fact_table(model: Model, rows: DataFrame, dimension: DataFrame) -> DataFrame:
+def fact_table(staged: Staged, model: Model, dimension: DataFrame) -> DataFrame:
     """A model's rows with patient context: once per dimension row of the patient, or once with nulls.
 
     Facts stay free of measure logic, so the staging flag is_hba1c is left out.
     """
     context = dimension.select("patient_id", *PATIENT_CONTEXT[model])
-    facts = lookup(rows.drop("is_hba1c"), context, ["patient_id"])
+    facts = lookup(staged[model].drop("is_hba1c"), context, ["patient_id"], count_in=staged.stored[model])
     if model == ENCOUNTER:
         return facts.selectExpr("*", "year(encounter_start_local_date) - year(birth_date) AS age_at_encounter")
     return facts

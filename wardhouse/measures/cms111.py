@@ -80,7 +80,8 @@ def measure(encounters: DataFrame, terminology: Terminology, period: Period) ->
     """The measure table: each admitted visit with the exact median overall and of its facility."""
     # Visits without a facility form a group of their own, apart from any id and from the whole.
     group = "coalesce('facility ' || service_provider_id, 'unknown') AS median_group"
-    admitted = materialize(emergency_visits(encounters, terminology, period).where("admitted").selectExpr(*VISIT, group))
+    visits = emergency_visits(encounters, terminology, period)
+    admitted = materialize(visits.where("admitted").selectExpr(*VISIT, group))
     in_both_groups = admitted.selectExpr("explode(array('overall', median_group)) AS median_group", "ed_time_minutes")
     medians = describe(in_both_groups, ["median_group"], "ed_time_minutes", {"median": 0.5})
     medians = materialize(medians.select("median_group", "median"))

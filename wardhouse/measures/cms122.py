@@ -8,7 +8,7 @@ All that the measure needs to know about a patient fits one row of `evidence`. S
 associatively, so the same logic serves a full build, an incremental refresh and merged identities.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +17,12 @@ from wardhouse.marts.star import DIAGNOSIS_INPUT, active_diagnoses
 from wardhouse.measures.period import Period
 from wardhouse.operators.frames import stack, summarize
 from wardhouse.operators.skew import lookup
-from wardhouse.staging import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Staged
+from wardhouse.staging import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Model
 from wardhouse.terminology.value_sets import HBA1C, Terminology
 
+# The staging models, or the marts that stand in for them.
+type Records = Mapping[Model, DataFrame]
+
 # The measure's parameters: encounter classes that qualify, the age range and the HbA1c limit in %.
 QUALIFYING_CLASSES = ("AMB", "EMER", "IMP", "OBSENC")
 MIN_AGE, MAX_AGE = 18, 75
@@ -91,11 +94,11 @@ def merge_evidence(pieces: DataFrame, keys: Sequence[str], **more: str) -> DataF
 
 
 def evidence_pieces(
-    staged: Staged, terminology: Terminology, period: Period, keys: Sequence[str] = ("patient_id",)
+    staged: Records, terminology: Terminology, period: Period, keys: Sequence[str] = ("patient_id",)
 ) -> DataFrame:
     """What each relevant record contributes to the evidence, with its `keys` columns.
 
-    Marts can stand in for the staging models. The diagnosis is then the dimension's is_diabetic.
+    Where the patients are the dimension, the diagnosis is its is_diabetic and conditions are not read.
     """
     patients = staged[PATIENT]
     if "is_diabetic" in patients.columns:
@@ -112,7 +115,7 @@ def evidence_pieces(
     return stack(pieces).where("patient_id IS NOT NULL")
 
 
-def evidence(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
+def evidence(staged: Records, terminology: Terminology, period: Period) -> DataFrame:
     """One row of evidence per patient_id that any relevant record names."""
     return merge_evidence(evidence_pieces(staged, terminology, period), ["patient_id"])
 
@@ -127,12 +130,12 @@ def outcomes(merged: DataFrame, keys: Sequence[str] = ("patient_id",)) -> DataFr
     )
 
 
-def patient_outcomes(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
+def patient_outcomes(staged: Records, terminology: Terminology, period: Period) -> DataFrame:
     """The measure with one row per patient_id and no demographics. It needs `EVIDENCE_INPUTS`."""
     return outcomes(evidence(staged, terminology, period))
 
 
-def measure(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
+def measure(staged: Records, terminology: Terminology, period: Period) -> DataFrame:
     """The measure table, with one row per eligible patient row. It needs `INPUTS`."""
     patients = staged[PATIENT].where(is_living_adult(period)).select(*DEMOGRAPHICS)
     return lookup(patients, patient_outcomes(staged, terminology, period), ["patient_id"], "inner").selectExpr(
@@ -148,7 +151,7 @@ def measure(staged: Staged, terminology: Terminology, period: Period) -> DataFra
     )
 
 
-def eligibility(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
+def eligibility(staged: Records, terminology: Terminology, period: Period) -> DataFrame:
     """Every patient row with its age, qualifying_encounters and outcome: the first rule it fails."""
     known = evidence(staged, terminology, period).select("patient_id", "is_diabetic", "qualifying_encounters")
     exclusions = {

@@ -102,7 +102,8 @@ def cms122_criteria(staged: Staged, terminology: Terminology, period: Period) ->
     )
     is_visit = f"""{one_of("encounter_class_code", cms122.QUALIFYING_CLASSES)}
         AND {_during(period, "encounter_start")} AND {_during(period, "encounter_end")}"""
-    tests = staged[_OBSERVATIONS].where(f"{one_of('status', RESULT_STATUSES)} AND {_during(period, 'effective_datetime')}")
+    is_result = one_of("status", RESULT_STATUSES)
+    tests = staged[_OBSERVATIONS].where(f"{is_result} AND {_during(period, 'effective_datetime')}")
     pieces = [
         staged[_PATIENTS].selectExpr("patient_id", f"timestampdiff(YEAR, birth_date, DATE '{period.end}') AS age"),
         _per_coding(prevailing, terminology, CONDITION_SETS).select("patient_id", *CONDITION_SETS),
@@ -186,5 +187,5 @@ def _cms111_differences(staged: Staged, terminology: Terminology, period: Period
 def differences(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
     """One row per measure and patient whose two results differ, with the first criterion that does."""
     terminology.prefetch([HBA1C, *CONDITION_SETS.values(), *ENCOUNTER_SETS.values()])
-    compared = stack([_cms122_differences(staged, terminology, period), _cms111_differences(staged, terminology, period)])
+    compared = stack(compare(staged, terminology, period) for compare in (_cms122_differences, _cms111_differences))
     return compared.where("warehouse_result <> published_result")

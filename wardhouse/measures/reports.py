@@ -109,7 +109,9 @@ def by_practitioner(outcomes: DataFrame, encounters: DataFrame, practitioners: D
         last_visit="max(unix_micros(encounter_start))",
     )
     attributed = summarize(
-        seen, ["patient_id"], practitioner_npi="min_by(practitioner_npi, struct(-visits, -last_visit, practitioner_npi))"
+        seen,
+        ["patient_id"],
+        practitioner_npi="min_by(practitioner_npi, struct(-visits, -last_visit, practitioner_npi))",
     )
     patients = outcomes.join(attributed, "patient_id", "left").fillna({"practitioner_npi": NONE_LABEL})
     rates = summarize(patients, ["practitioner_npi"], **_RATE)

@@ -23,10 +23,14 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of all the files that `rows` is computed from. An input of unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size()))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -51,14 +55,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if found.num_rows else None
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def _will_be_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", count_in: DataFrame | None = None
+) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
 
     `how` is inner, left, left_semi or left_anti. A hot key's rows are salted and its table rows
-    repeated for each salt; whether to broadcast the table is left to Spark's measure of its size.
-    The keys of `rows` are read once more to find the hot ones, so `rows` should be stored.
+    repeated for each salt, unless the table is within the size that Spark broadcasts anyway.
+    Finding the hot keys reads them once more, so either `rows` or their source `count_in` should be stored.
     """
-    hot = hot_keys(rows, keys)
+    hot = None if _will_be_broadcast(table) else hot_keys(rows if count_in is None else count_in, keys)
     if hot is None:
         joined = rows.join(table, list(keys), how)
     else:

@@ -1,7 +1,6 @@
 """Building the five staging views and the seven marts, in dependency order."""
 
 from collections.abc import Collection, Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,13 +8,11 @@ from wardhouse.marts import star
 from wardhouse.measures import cms111, cms122
 from wardhouse.measures.period import Period
 from wardhouse.operators.frames import stack, summarize
-from wardhouse.quality.checks import ChecksFailed, run_checks
-from wardhouse.quality.declared import MART_CHECKS, STAGING_CHECKS, value_set_conflicts
 from wardhouse.session import in_parallel
 from wardhouse.sources.schemas import literal_rows
 from wardhouse.sources.warehouse import Commit, Warehouse
-from wardhouse.staging import ENCOUNTER, MODELS, OBSERVATION, PATIENT, Staged, observation_model
-from wardhouse.staging.model import combined_rows, split_models
+from wardhouse.staging import CONDITION, ENCOUNTER, MODELS, OBSERVATION, PATIENT, Staged, observation_model
+from wardhouse.staging.model import combined_rows
 from wardhouse.staging.observation import LAB_SYSTEM
 from wardhouse.terminology.value_sets import Terminology
 
@@ -40,9 +37,9 @@ def write_staging(bundles: DataFrame, warehouse: Warehouse, lab_system: str = LA
 
 def staging_views(warehouse: Warehouse) -> Staged:
     """The five staging models as last written, each also offered to SQL as a view of its name."""
-    staged = split_models(warehouse.read(STAGED_TABLE), MODELS)
-    for model, rows in staged.items():
-        rows.createOrReplaceTempView(model.name)
+    staged = Staged(warehouse.read(STAGED_TABLE), MODELS)
+    for name, rows in staged.by_name().items():
+        rows.createOrReplaceTempView(name)
     return staged
 
 
@@ -54,37 +51,41 @@ def register_views(warehouse: Warehouse) -> None:
         staging_views(warehouse)
 
 
-def _mart_rows(mart: str, built: Mapping[str, DataFrame], terminology: Terminology, period: Period) -> DataFrame:
-    match mart:
-        case "dim_patient":
-            return star.patient_dimension(built["stg_patient"], built["stg_condition"], terminology)
-        case "cms122_measure":
-            marts = {PATIENT: "dim_patient", ENCOUNTER: "fact_encounter", OBSERVATION: "fact_observation"}
-            return cms122.measure({model: built[name] for model, name in marts.items()}, terminology, period)
-        case "cms111_measure":
-            return cms111.measure(built["fact_encounter"], terminology, period)
-    model = star.FACT_SOURCES[mart]
-    return star.fact_table(model, built[model.name], built["dim_patient"])
+class MartBuild:
+    """A build in progress. `models` has the staging models and the marts written so far, by name."""
 
+    def __init__(self, staged: Staged, terminology: Terminology, period: Period):
+        self._staged = staged
+        self._terminology = terminology
+        self._period = period
+        self.models = staged.by_name()
 
-def _write_layer(
-    commit: Commit, marts: Collection[str], built: Mapping[str, DataFrame], terminology: Terminology, period: Period
-) -> dict[str, DataFrame]:
-    def write(mart: str) -> DataFrame:
-        return commit.replace(mart, _mart_rows(mart, built, terminology, period))
+    def write(self, commit: Commit, marts: Collection[str]) -> None:
+        """Write marts of one layer, side by side."""
+        written = in_parallel(commit.spark, lambda mart: commit.replace(mart, self._rows(mart)), marts)
+        self.models |= dict(zip(marts, written, strict=True))
 
-    return dict(zip(marts, in_parallel(terminology.value_sets.sparkSession, write, marts), strict=True))
+    def _rows(self, mart: str) -> DataFrame:
+        if mart in star.FACT_SOURCES:
+            return star.fact_table(self._staged, star.FACT_SOURCES[mart], self.models["dim_patient"])
+        if mart == "dim_patient":
+            return star.patient_dimension(self._staged[PATIENT], self._staged[CONDITION], self._terminology)
+        if mart == "cms111_measure":
+            return cms111.measure(self.models["fact_encounter"], self._terminology, self._period)
+        parents = {PATIENT: "dim_patient", ENCOUNTER: "fact_encounter", OBSERVATION: "fact_observation"}
+        records = {model: self.models[name] for model, name in parents.items()}
+        return cms122.measure(records, self._terminology, self._period)
 
 
 def write_marts(
     staged: Staged, terminology: Terminology, warehouse: Warehouse, period: Period, marts: Collection[str] = MARTS
 ) -> dict[str, DataFrame]:
     """Replace the marts, all in one step, and return every model by name."""
-    built = {model.name: rows for model, rows in staged.items()}
+    build = MartBuild(staged, terminology, period)
     with warehouse.commit() as commit:
         for layer in LAYERS:
-            built |= _write_layer(commit, [mart for mart in layer if mart in marts], built, terminology, period)
-    return built
+            build.write(commit, [mart for mart in layer if mart in marts])
+    return build.models
 
 
 def model_sizes(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -98,73 +99,3 @@ def model_sizes(models: Mapping[str, DataFrame]) -> DataFrame:
         row_count="count(is_row)",
         patient_count="count(DISTINCT patient_id)",
     )
-
-
-class ModelOutcome(NamedTuple):
-    """How a model fared: 'pass', 'warn', 'fail' or 'skipped'. A skipped model has no counts."""
-
-    model: str
-    status: str
-    row_count: int | None = None
-    failed_error_checks: int | None = None
-    failed_warn_checks: int | None = None
-
-
-class BuildReport(NamedTuple):
-    """The outcome of all twelve models, and the names of the error-level checks that failed."""
-
-    outcomes: list[ModelOutcome]
-    errors: list[str]
-
-    def raise_on_errors(self) -> None:
-        if self.errors:
-            raise ChecksFailed(self.errors)
-
-
-def _test(names: Collection[str], built: Mapping[str, DataFrame], report: BuildReport) -> None:
-    checks = [check for check in (*STAGING_CHECKS, *MART_CHECKS) if check.model in names]
-    if not checks:
-        return
-    sizes = model_sizes({name: built[name] for name in names}).select("model", "row_count")
-    results, counts = in_parallel(sizes.sparkSession, lambda rows: rows.collect(), [run_checks(built, checks), sizes])
-    report.errors.extend(f"{row.test}({row.model}.{row.column_name})" for row in results if row.status == "fail")
-    for name in names:
-        statuses = [row.status for row in results if row.model == name]
-        worst = min(statuses, key=("fail", "warn", "pass").index)
-        report.outcomes.append(ModelOutcome(name, worst, dict(counts)[name], *map(statuses.count, ("fail", "warn"))))
-
-
-def _test_value_sets(terminology: Terminology) -> BuildReport:
-    is_clean = value_set_conflicts(terminology.value_sets).isEmpty()
-    return BuildReport([], [] if is_clean else [f"one_to_one({VALUE_SETS})"])
-
-
-def check_models(warehouse: Warehouse) -> BuildReport:
-    """Test the value sets, the staging models and the marts as they were last written."""
-    report = _test_value_sets(Terminology.of(warehouse))
-    built = {model.name: rows for model, rows in staging_views(warehouse).items()}
-    built |= {mart: warehouse.read(mart) for mart in MARTS if mart in warehouse.tables()}
-    _test(list(built), built, report)
-    return report
-
-
-def write_and_test_marts(
-    staged: Staged, terminology: Terminology, warehouse: Warehouse, period: Period, strict: bool = True
-) -> BuildReport:
-    """Test every model before its children are built.
-
-    When `strict`, a mart is not built if something that it is built from has failed an error-level
-    check or was itself skipped, and its earlier table stays. Otherwise failures are only reported.
-    """
-    report = _test_value_sets(terminology)
-    unusable = {VALUE_SETS} if report.errors else set()
-    built = {model.name: rows for model, rows in staged.items()}
-    _test(list(built), built, report)
-    with warehouse.commit() as commit:
-        for layer in LAYERS:
-            unusable |= {outcome.model for outcome in report.outcomes if outcome.status in ("fail", "skipped")}
-            ready = [mart for mart, parents in layer.items() if not strict or unusable.isdisjoint(parents)]
-            report.outcomes.extend(ModelOutcome(mart, "skipped") for mart in layer if mart not in ready)
-            built |= _write_layer(commit, ready, built, terminology, period)
-            _test(ready, built, report)
-    return report

@@ -12,6 +12,7 @@ from wardhouse.marts.star import DIAGNOSIS_INPUT
 from wardhouse.measures import cms111, cms122
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.plans import build
+from wardhouse.plans.checked_build import write_checked_marts
 from wardhouse.plans.scheduled import ScheduledRun
 from wardhouse.quality import gates
 from wardhouse.quality.checks import run_checks
@@ -42,7 +43,7 @@ def build_with_tests(
 
     def run(mode: str) -> list[tuple]:
         warehouse = open_target(spark, target and f"{target}/{mode}")
-        report = build.write_and_test_marts(staged, terminology, warehouse, period, strict=mode == "strict")
+        report = write_checked_marts(staged, terminology, warehouse, period, strict=mode == "strict")
         return [(mode, *outcome) for outcome in report.outcomes]
 
     strict, lenient = in_parallel(spark, run, ["strict", "report"])
@@ -85,6 +86,7 @@ def scheduled_run(
     tables = open_tables(spark, data_dir)
     warehouse = clone_tables(tables, open_target(spark, target), "ref_value_sets", "ref_code_system_map")
     folders = receive_export(tables, warehouse)
-    run = ScheduledRun(Loader(warehouse), folders, run_id or str(uuid4()), period, raw_row_bounds, observation_row_bounds)
+    run_id = run_id or str(uuid4())
+    run = ScheduledRun(Loader(warehouse), folders, run_id, period, raw_row_bounds, observation_row_bounds)
     run.finish_despite_gates()
     return run.log().select("attempt", "step_number", "step", "status", "amount")

@@ -50,7 +50,14 @@ TYPED_PATHS = {
     },
 }
 
-_RESULT_COLUMNS = ("observation_id", "patient_id", "effective_datetime", "value_quantity", "value_unit", "source_filename")
+_RESULT_COLUMNS = (
+    "observation_id",
+    "patient_id",
+    "effective_datetime",
+    "value_quantity",
+    "value_unit",
+    "source_filename",
+)
 
 DUPLICATE_INPUTS = tuple(model.only(model.id_column, "source_filename", "loaded_at") for model in MODELS)
 ORPHAN_INPUTS = (

@@ -1,10 +1,10 @@
 """Declared checks on the columns of models, all answered by one scan per model and one shuffle."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from wardhouse.functions.sql import one_of
 from wardhouse.operators.frames import stack, summarize
@@ -108,13 +108,18 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         f"coalesce(sum(IF(family = {family}, {_failures(check, f'n{member}', 'n0')}, 0)), 0)"
         for check, (family, member) in zip(checks, places, strict=True)
     )
-    return counts.selectExpr(f"stack({len(checks)}, {results}) AS (model, column_name, test, severity, failures)").selectExpr(
+    failures = counts.selectExpr(f"stack({len(checks)}, {results}) AS (model, column_name, test, severity, failures)")
+    return failures.selectExpr(
         "*", f"CASE WHEN failures = 0 THEN 'pass' WHEN severity = '{ERROR}' THEN 'fail' ELSE 'warn' END AS status"
     )
 
 
+def failed_errors(results: Iterable[Row]) -> list[str]:
+    """The names of the error-level checks that failed, among the rows of `run_checks`."""
+    return [f"{row.test}({row.model}.{row.column_name})" for row in results if row.status == "fail"]
+
+
 def raise_on_errors(results: DataFrame) -> None:
     """Raise `ChecksFailed` if `run_checks` found an error. Warnings never raise."""
-    failed = [f"{row.test}({row.model}.{row.column_name})" for row in results.where("status = 'fail'").collect()]
-    if failed:
+    if failed := failed_errors(results.collect()):
         raise ChecksFailed(failed)

@@ -4,7 +4,7 @@ Rules cover cardinality, required bindings, primitive formats and invariants of
 the warehouse or its measures depend on. Resources of any other type get the rules for all resources.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -59,11 +59,8 @@ def _status(codes: Sequence[str]) -> list[Rule]:
     return [_required(R4, "status"), _bound("status", codes)]
 
 
-def _date_times(*paths: str) -> list[Rule]:
-    return [
-        Rule(R4, path, "format", f"{fhir.instant(path)} IS NULL AND NOT {_matches(path, _PARTIAL_DATE)}")
-        for path in paths
-    ]
+def _date_times(*paths: str, read: Callable[[str], str] = fhir.instant) -> list[Rule]:
+    return [Rule(R4, path, "format", f"{read(path)} IS NULL AND NOT {_matches(path, _PARTIAL_DATE)}") for path in paths]
 
 
 def _about_a_patient(element: str, profile: str) -> list[Rule]:
@@ -88,6 +85,7 @@ _HAS_VALUE = _given(
     "valueQuantity", "valueCodeableConcept", "valueString", "valueBoolean", "valueInteger", "valueRange",
     "valueRatio", "valueSampledData", "valueTime", "valueDateTime", "valuePeriod",
 )
+_NEEDS_NO_VALUE = _given("dataAbsentReason", "component", "hasMember")
 
 COMMON_RULES = (
     Rule(R4, "resourceType", "required", "resource_type IS NULL"),
@@ -101,7 +99,7 @@ RULES = {
         _required(QI_CORE, "gender"),
         _bound("gender", bindings.GENDERS),
         _expected("birthDate"),
-        Rule(R4, "birthDate", "format", f"{fhir.date('birthDate')} IS NULL AND NOT {_matches('birthDate', _PARTIAL_DATE)}"),
+        *_date_times("birthDate", read=fhir.date),
         *_date_times("deceasedDateTime"),
         Rule(R4, "deceased[x]", "one_choice", f"{_given('deceasedBoolean')} AND {_given('deceasedDateTime')}"),
         _expected_extension("us-core-race"),
@@ -125,7 +123,8 @@ RULES = {
         _expected("clinicalStatus"),
         _bound("clinicalStatus", bindings.CLINICAL_STATUSES, "clinicalStatus.coding[0].code"),
         _bound("verificationStatus", bindings.VERIFICATION_STATUSES, "verificationStatus.coding[0].code"),
-        *_date_times("onsetDateTime", "onsetPeriod.start", "abatementDateTime", "abatementPeriod.start", "recordedDate"),
+        *_date_times("onsetDateTime", "onsetPeriod.start", "abatementDateTime", "abatementPeriod.start"),
+        *_date_times("recordedDate"),
         Rule(
             R4,
             "abatement[x]",
@@ -150,7 +149,7 @@ RULES = {
         *_date_times("effectiveDateTime", "effectivePeriod.start", "issued"),
         Rule(R4, "valueQuantity.value", "format", fhir.is_string("valueQuantity.value")),
         Rule(R4, "dataAbsentReason", "obs-6", f"{_given('dataAbsentReason')} AND {_HAS_VALUE}"),
-        Rule(QI_CORE, "value[x]", "us-core-2", f"NOT ({_HAS_VALUE} OR {_given('dataAbsentReason', 'component', 'hasMember')})"),
+        Rule(QI_CORE, "value[x]", "us-core-2", f"NOT ({_HAS_VALUE} OR {_NEEDS_NO_VALUE})"),
     ),
     "MedicationRequest": (
         *_status(bindings.MEDICATION_REQUEST_STATUSES),
@@ -197,7 +196,7 @@ def violations(raw: DataFrame) -> DataFrame:
     """
     rule_sets = {name: (*COMMON_RULES, *rules) for name, rules in RULES.items()}
 
-    def per_type(describe) -> str:
+    def per_type(describe: Callable[[Sequence[Rule]], str]) -> str:
         branches = " ".join(f"WHEN '{name}' THEN {describe(rules)}" for name, rules in rule_sets.items())
         return f"CASE resource_type {branches} ELSE {describe(COMMON_RULES)} END"
 
@@ -206,8 +205,8 @@ def violations(raw: DataFrame) -> DataFrame:
 
     def labels(rules: Sequence[Rule]) -> str:
         structs = (
-            f"struct('{r.profile}' AS profile, '{r.element}' AS element, '{r.kind}' AS rule, '{r.severity}' AS severity)"
-            for r in rules
+            f"struct('{profile}' AS profile, '{element}' AS element, '{kind}' AS rule, '{severity}' AS severity)"
+            for profile, element, kind, _, severity in rules
         )
         return f"array({', '.join(structs)})"
 

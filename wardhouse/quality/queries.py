@@ -33,8 +33,7 @@ def staging_tests(spark: SparkSession, data_dir: str, checks: Sequence[Check] =
     """The declared checks on the staging models. `checks.raise_on_errors` turns them into a failure."""
     targets = [target.split(".") for check in checks for target in (check.target, check.parent) if target]
     inputs = [model.only(column) for model in MODELS for name, column in targets if name == model.name]
-    staged = stage(live_bundles(open_tables(spark, data_dir)), *inputs)
-    return run_checks({model.name: rows for model, rows in staged.items()}, checks)
+    return run_checks(stage(live_bundles(open_tables(spark, data_dir)), *inputs).by_name(), checks)
 
 
 def value_set_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "262144",
     # One bundle can take megabytes, and a reader batch has to fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Stored resources are read back whole, and splitting them into columns doubles the cost of writing.
+    "spark.sql.variant.inferShreddingSchema": "false",
     # Tables divided by resource type are written without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches for the common clinical codes stay in a hash table instead of being sorted.
@@ -35,12 +36,23 @@ DEFAULT_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one machine's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _defaults(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    # Left alone, a file stream starts one task per landed file just to look up its size.
+    by_size = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(2 * cores, 16))}
+    if is_local(spark):
+        by_size["spark.sql.shuffle.partitions"] = str(cores)
+    return DEFAULT_SETTINGS | by_size
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Make an existing session fit for this library. Calling it again changes nothing."""
-    chosen = spark.conf.getAll
-    # Left alone, Spark starts one task per landed file just to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism)}
-    missing = {key: value for key, value in (DEFAULT_SETTINGS | listing).items() if key not in chosen}
+    missing = {key: value for key, value in _defaults(spark).items() if spark.conf.get(key, None) is None}
     for key, value in (missing | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
     # The few helpers that run inside tasks travel with them; executors need no installation.
@@ -50,7 +62,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("wardhouse").config(map=settings or {})
+    # Unlike the legacy default, this type has statistics, so filters on time skip data.
+    parquet_times = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    builder = SparkSession.builder.appName("wardhouse").config(map=parquet_times | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

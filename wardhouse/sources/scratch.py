@@ -12,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.session import is_local
 from wardhouse.sources.folders import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -23,7 +24,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-"))
     return context.getCheckpointDir()

@@ -2,8 +2,8 @@
 
 Spark writes every change to a new folder. A small catalog file then names the folders, or parts,
 that make up each table, and creating the next catalog file is what publishes the change. A job
-that stops earlier leaves all tables as they were. Nothing is overwritten or deleted, and one
-application writes to a warehouse at a time.
+that stops earlier leaves all tables as they were. Nothing is overwritten or deleted. Several
+applications may share a warehouse, as long as each table has one writer at a time.
 """
 
 import json
@@ -24,16 +24,22 @@ CATALOG_FOLDER = "_catalog"
 MAX_PARTS = 32
 
 
+class ConcurrentChange(RuntimeError):
+    """Raised instead of replacing a table that someone else has changed in the meantime."""
+
+
 class Commit:
     """Changes to any number of tables, written at once but published together."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+        self.spark = spark
         self._root = root
         self.edits: list[Callable[[dict], None]] = []
+        self.replaced: set[str] = set()
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
+        self.replaced.add(table)
         self.edits.append(lambda catalog: catalog["tables"].pop(table, None))
         return self._write(table, rows, None, partition_by)
 
@@ -45,14 +51,14 @@ class Commit:
         """In one pass, add each row to the standard table that its `table_column` names."""
         path = f"{self._root}/loads/{uuid4().hex}"
         rows.write.parquet(path, partitionBy=table_column)
-        for name in Folder(self._spark, path).names():
+        for name in Folder(self.spark, path).names():
             column, _, table = name.partition("=")
             if column == table_column:
                 self.adopt(table, f"{path}/{name}")
 
     def adopt(self, table: str, path: str) -> None:
         """Add existing Parquet data to a standard table. It is read in place and never changed."""
-        uri = Folder(self._spark, path).uri
+        uri = Folder(self.spark, path).uri
         self._register(table, StructType.fromDDL(SCHEMAS[table]), uri, uri)
 
     def mark(self, job: str, progress: int) -> None:
@@ -64,7 +70,7 @@ class Commit:
         path = f"{self._root}/{table}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
         self._register(table, rows.schema, part or folder, path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _register(self, table: str, schema: StructType, part: str, path: str) -> None:
         def edit(catalog: dict) -> None:
@@ -119,13 +125,18 @@ class Warehouse:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Publish the block's changes when it ends, or none of them if it raises."""
-        commit = Commit(self.spark, self.root)
+        commit, before = Commit(self.spark, self.root), self._catalog["tables"]
         yield commit
         with self._lock:
+            if self._catalog_folder.has(self._next_catalog()):
+                self.refresh()
+            for table in commit.replaced:
+                if self._catalog["tables"].get(table) != before.get(table):
+                    raise ConcurrentChange(f"{table} in {self.root} changed while it was being replaced")
             catalog = deepcopy(self._catalog)
             for edit in commit.edits:
                 edit(catalog)
-            self._catalog_folder.create_text(f"{self._version + 1:012}.json", json.dumps(catalog))
+            self._catalog_folder.create_text(self._next_catalog(), json.dumps(catalog))
             self._version, self._catalog = self._version + 1, catalog
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -137,3 +148,6 @@ class Warehouse:
         """Rewrite a table as one part once many small appends have piled up."""
         if len(self.parts(table)) > MAX_PARTS:
             self.replace(table, self.read(table))
+
+    def _next_catalog(self) -> str:
+        return f"{self._version + 1:012}.json"

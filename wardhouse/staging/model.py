@@ -17,8 +17,6 @@ from wardhouse.staging.resources import select_resources
 
 LINEAGE = {"source_filename": "source_filename", "loaded_at": "loaded_at"}
 
-type Staged = dict[Model, DataFrame]
-
 
 @dataclass(frozen=True)
 class Model:
@@ -118,16 +116,21 @@ def combined_rows(bundles: DataFrame, models: Sequence[Model]) -> DataFrame:
     return select_resources(bundles, *structs, "resource_type", where=is_staged)
 
 
-def split_models(combined: DataFrame, models: Iterable[Model]) -> Staged:
-    """Each model as a view of stored `combined_rows`."""
-    return {
-        model: model.finish(
-            combined.where(f"resource_type = '{model.resource_type}' AND {model.name} IS NOT NULL").select(
-                f"{model.name}.*"
-            )
-        )
-        for model in models
-    }
+class Staged(dict[Model, DataFrame]):
+    """Each model's rows, as a view of stored `combined_rows`.
+
+    `stored` has the rows before repeats collapse. One column of those can be read without the rest.
+    """
+
+    def __init__(self, combined: DataFrame, models: Iterable[Model]):
+        self.stored = {
+            m: combined.where(f"resource_type = '{m.resource_type}' AND {m.name} IS NOT NULL").select(f"{m.name}.*")
+            for m in models
+        }
+        super().__init__({model: model.finish(rows) for model, rows in self.stored.items()})
+
+    def by_name(self) -> dict[str, DataFrame]:
+        return {model.name: rows for model, rows in self.items()}
 
 
 def stage(bundles: DataFrame, *models: Model) -> Staged:
@@ -139,4 +142,4 @@ def stage(bundles: DataFrame, *models: Model) -> Staged:
     for model in models:
         merged[model.name] = merged.get(model.name, model).union(model)
     distinct_models = list(merged.values())
-    return split_models(materialize(combined_rows(bundles, distinct_models), "resource_type"), distinct_models)
+    return Staged(materialize(combined_rows(bundles, distinct_models), "resource_type"), distinct_models)

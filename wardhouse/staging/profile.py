@@ -29,13 +29,14 @@ def _leaves(resource: dict) -> Iterator[tuple[str, str]]:
 def _resources(document: str) -> list[dict]:
     try:
         # NaN and Infinity are not JSON, and int() refuses them.
-        bundle = json.loads(document, parse_constant=int)
+        bundle = json.loads(document, parse_int=float, parse_constant=int)
     except (ValueError, TypeError, RecursionError):
         return []
     entries = bundle.get("entry") if isinstance(bundle, dict) else None
     if not isinstance(entries, list):
         return []
-    return [entry["resource"] for entry in entries if isinstance(entry, dict) and isinstance(entry.get("resource"), dict)]
+    members = [entry.get("resource") for entry in entries if isinstance(entry, dict)]
+    return [member for member in members if isinstance(member, dict)]
 
 
 def _count_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

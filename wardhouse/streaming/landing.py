@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.manifest import STATUS_BY_COUNTS
-from wardhouse.ingestion.stages import IS_JSON_FILE, JSON_SUFFIX, STAGE_OF_FILE, oldest_per_name, raw_rows
+from wardhouse.ingestion.stages import JSON_SUFFIX, list_routed, raw_rows
 from wardhouse.operators.frames import stack, summarize
-from wardhouse.sources.files import list_files
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.warehouse import Commit
 from wardhouse.streaming.job import StreamJob
@@ -15,8 +14,8 @@ from wardhouse.streaming.job import StreamJob
 class FileIngestion(StreamJob):
     """Loads each file name once, from its earliest delivery, and leaves the files in place.
 
-    The stream carries only paths. Each batch is one load of the batch `Loader`, with a manifest
-    row per stage, under an id that is the same if the batch has to be repeated.
+    The stream reads no content. Each of its batches starts one load of the `Loader`, for the new
+    files up to the batch's latest arrival, under an id that is the same if the batch is repeated.
     """
 
     name = "file_ingestion"
@@ -27,7 +26,7 @@ class FileIngestion(StreamJob):
         self.landing_folder = Folder(loader.warehouse.spark, landing_folder).uri
 
     def source(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The paths of the JSON files in the landing folder, oldest first."""
+        """The arrival times of the JSON files in the landing folder, oldest first."""
         Folder(self.warehouse.spark, self.landing_folder).create()
         reader = self.warehouse.spark.readStream.format("binaryFile")
         reader.schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -35,15 +34,14 @@ class FileIngestion(StreamJob):
             reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A file that is moved in keeps its old time stamp, and must not be passed over for its age.
         reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}", maxFileAge="36500d")
-        return reader.load(self.landing_folder).select("path")
+        return reader.load(self.landing_folder).select("modificationTime")
 
     def apply(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
+        spark = self.warehouse.spark
+        newest = batch.selectExpr("coalesce(max(unix_seconds(modificationTime)), -1)").collect()[0][0]
         # The listing supplies what the stream hides: empty files, and other deliveries of a name.
-        listed = list_files(self.warehouse.spark, [self.landing_folder]).where(IS_JSON_FILE)
-        first = oldest_per_name(listed.selectExpr("*", f"{STAGE_OF_FILE} AS stage_name"))
-        arrived = batch.selectExpr("path AS uri", "true AS has_arrived")
-        files = first.selectExpr("*", "folder || '/' || path AS uri").join(arrived, "uri", "left")
-        due = files.where("has_arrived OR size_bytes = 0").select(first.columns)
+        files = list_routed(spark, self.landing_folder)
+        due = files.where(f"modified_ns DIV 1000000000 <= {newest} OR size_bytes = 0")
         self.loader.ingest_as(f"{self.name}-{batch_id}", due)
 
     def result(self) -> DataFrame:
@@ -55,6 +53,10 @@ class FileIngestion(StreamJob):
             self.warehouse.read("quarantine").select(*file, "reason"),
         ]
         counted = summarize(
-            stack(records), file, loads="count(load_id)", rows_loaded="count(is_superseded)", rows_rejected="count(reason)"
+            stack(records),
+            file,
+            loads="count(load_id)",
+            rows_loaded="count(is_superseded)",
+            rows_rejected="count(reason)",
         )
         return counted.where("loads > 0").selectExpr("* EXCEPT (loads)", f"{STATUS_BY_COUNTS} AS file_status")

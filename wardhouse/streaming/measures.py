@@ -57,7 +57,12 @@ class EdAdmissions(UpsertJob):
             cms111.with_emergency_flags(encounters, self.terminology)
             .where("is_ed_visit OR is_inpatient_encounter")
             .select(
-                "patient_id", "encounter_id", "encounter_start", "encounter_end", "is_ed_visit", "is_inpatient_encounter"
+                "patient_id",
+                "encounter_id",
+                "encounter_start",
+                "encounter_end",
+                "is_ed_visit",
+                "is_inpatient_encounter",
             )
         )
 

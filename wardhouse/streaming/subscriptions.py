@@ -89,7 +89,8 @@ class TopicSubscriptions(StreamJob):
         previous = "earlier"
         if self._known.exists():
             known = self._known.read().withColumnRenamed("current", "known")
-            versions = lookup(materialize(versions), known, _RESOURCE).where("known IS NULL OR loaded_at > known.loaded_at")
+            versions = lookup(materialize(versions), known, _RESOURCE)
+            versions = versions.where("known IS NULL OR loaded_at > known.loaded_at")
             previous = "coalesce(earlier, known)"
         timeline = Timeline.of(versions, _RESOURCE, ["loaded_at"])
         events = (
