@@ -10,12 +10,18 @@ from wardhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from wardhouse.session import build_session
 from wardhouse.sources.warehouse import Warehouse
 
+HOT_SETTINGS = {HOT_KEY_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs end before the optimizing compiler or large memory pages would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -62,14 +68,22 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def everything_hot(spark):
     """Take the paths meant for large data: any key with a few rows is split, and no join is broadcast."""
-    settings = {HOT_KEY_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
+    for key, value in HOT_SETTINGS.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in HOT_SETTINGS:
         spark.conf.unset(key)
 
 
+@pytest.fixture(scope="session")
+def hot_spark(spark):
+    """A second session in which `everything_hot` always holds."""
+    session = spark.newSession()
+    for key, value in HOT_SETTINGS.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture(params=["cold", "hot"])
 def hot_and_cold(request):
     if request.param == "hot":

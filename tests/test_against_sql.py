@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import PlainSql, assert_same_rows
@@ -25,21 +27,43 @@ WITH_FIXED_ROWS = [
 ]
 
 
+def run_all(spark, folder, names):
+    """Start the jobs a few at a time, since each mostly waits on its own small steps."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_samples(spark, data_dir):
+    yield from run_all(spark, data_dir, STATED)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(hot_spark, awkward_dir):
+    yield from run_all(hot_spark, awkward_dir, STATED)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(spark, empty_dir):
+    yield from run_all(spark, empty_dir, WITH_FIXED_ROWS)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, sql, name):
-    assert_same_rows(JOBS[name](spark, data_dir), sql.result(name))
+def test_on_the_sample_tables(on_samples, sql, name):
+    assert_same_rows(on_samples[name].result(), sql.result(name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_every_key_hot(spark, awkward_dir, awkward_sql, everything_hot, name):
+def test_on_awkward_rows_with_every_key_hot(on_awkward_rows, awkward_sql, name):
     expected = awkward_sql.result(name)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    assert_same_rows(on_awkward_rows[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITH_FIXED_ROWS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), PlainSql(empty_dir).result(name))
+def test_on_empty_tables(on_nothing, empty_dir, name):
+    assert_same_rows(on_nothing[name].result(), PlainSql(empty_dir).result(name))
 
 
 def test_a_standalone_statement_needs_only_the_input_tables(data_dir, sql):

@@ -1,12 +1,13 @@
 import json
 from collections import Counter
 from datetime import date
+from random import Random
 
 import pytest
 
 from tests import brute_force
 from tests import made_up as m
-from tests.comparison import assert_same_rows, records
+from tests.comparison import PlainSql, assert_same_rows, records
 from wardhouse.functions import fhir
 from wardhouse.functions.documents import with_entry_count
 from wardhouse.sources.tables import open_tables
@@ -181,3 +182,22 @@ def test_the_field_profile_follows_nested_arrays(spark, tmp_path):
     folder = m.write_tables(tmp_path, raw_bundles=[m.raw_row({"a": [[1, 2], [], [{"b": None}]], "c": {}})])
     found = queries.field_profile(spark, folder).select("path", "json_type", "leaf_count", "resource_count")
     assert sorted(map(tuple, found.collect())) == [("a[][]", "number", 2, 1), ("a[][].b", "null", 1, 1)]
+
+
+def misshapen(value, random):
+    """A copy in which a few values, at any depth, are deliberately of the wrong kind."""
+    if random.random() < 0.03:
+        return random.choice([None, "", "x", 5, True, [], {}, [[]], [None], {"coding": 1}, [value], {"value": value}])
+    if isinstance(value, dict):
+        return {key: misshapen(member, random) for key, member in sorted(value.items())}
+    return [misshapen(element, random) for element in value] if isinstance(value, list) else value
+
+
+def test_values_of_the_wrong_kind_spoil_nothing_else(spark, tmp_path):
+    random = Random(11)
+    charts = [json.loads(m.document(*m.eligible(f"p{n}"), m.hba1c("p", 7), m.prescription("p"))) for n in range(1500)]
+    texts = [json.dumps(misshapen(chart, random), sort_keys=True) for chart in charts]
+    folder = m.write_tables(tmp_path, raw_bundles=[m.raw_row(raw_bundle=text) for text in texts])
+    statements = PlainSql(folder)
+    for model in MODELS:
+        assert_same_rows(flatten(live_bundles(open_tables(spark, folder)), model), statements.result(model.name))

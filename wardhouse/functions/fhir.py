@@ -17,28 +17,46 @@ _DECIMAL = "-?[0-9]+(?:[.][0-9]+)?"
 # The type to give a concept in `items` when only the codes of its codings are needed.
 CODES = "struct<coding array<struct<code string>>>"
 
+# Common fields that have one shape throughout FHIR. Parsing them straight into structs is the fastest.
+_SHAPES = {
+    **dict.fromkeys(("subject", "encounter"), "struct<reference string>"),
+    **dict.fromkeys(("serviceProvider", "requester"), "struct<reference string, display string>"),
+    **dict.fromkeys(("period", "effectivePeriod", "onsetPeriod"), "struct<start string, end string>"),
+    **dict.fromkeys(("clinicalStatus", "verificationStatus"), CODES),
+    "valueQuantity": "struct<value variant, unit string, system string, code string>",
+}
+
 
 def resource_fields(*expressions: str) -> str:
     """The fields that the `resource` struct needs for these expressions, as a column list.
 
-    A field that is only read as text is a string. All others are VARIANTs, since one name can have
-    different shapes in different resource types, and senders do not always keep to those.
+    A field without a fixed shape is a string if it is only read as text, and else a VARIANT,
+    since one name can stand for different things in different resource types.
     """
     sql = " ".join(expressions)
-    variants = set(re.findall(r"try_variant_get\(resource\.(\w+)", sql))
+    types = dict.fromkeys(re.findall(r"try_variant_get\(resource\.(\w+)", sql), "variant") | _SHAPES
     names = dict.fromkeys(re.findall(r"\bresource\.(\w+)", sql))
-    return ", ".join(f"{name} {'variant' if name in variants else 'string'}" for name in names)
+    return ", ".join(f"{name} {types.get(name, 'string')}" for name in names)
+
+
+def _locate(path: str, of: str) -> tuple[str, str]:
+    """The parsed field that a path leads to or into, and the rest of the path inside it."""
+    field, rest = re.fullmatch(r"(\w+)(.*)", path).groups()
+    if of == "resource" and field in _SHAPES:
+        return re.sub(r"(.*)\[(\d+)]", r"get(\1, \2)", f"resource.{path}"), ""
+    return f"{of}.{field}" if of else field, rest
 
 
 def node(path: str, of: str = "resource", as_type: str = "variant") -> str:
     """The value at `path` cast to `as_type`. With `of=''` the path starts at a VARIANT column."""
-    field, rest = re.fullmatch(r"(\w+)(.*)", path).groups()
-    return f"try_variant_get({of and of + '.'}{field}, '${rest}', '{as_type}')"
+    field, rest = _locate(path, of)
+    return f"try_variant_get({field}, '${rest}', '{as_type}')"
 
 
 def text(path: str, of: str = "resource") -> str:
     """A string's content, or the JSON text of any other value."""
-    return f"CAST({of}.{path} AS STRING)" if of and path.isidentifier() else node(path, of, "string")
+    field, rest = _locate(path, of)
+    return node(path, of, "string") if rest else f"CAST({field} AS STRING)"
 
 
 def is_string(path: str, of: str = "resource") -> str:
@@ -53,6 +71,8 @@ def has_element(path: str) -> str:
 
 def is_given(path: str) -> str:
     """Whether there is a value. FHIR takes a JSON null or an empty array for none."""
+    if path in _SHAPES:
+        return f"(resource.{path} IS NOT NULL)"
     if not path.isidentifier():
         return flag(f"{text(path)} <> '[]'")
     is_empty = f"is_variant_null(resource.{path}) OR array_size({items(path, '')}) <=> 0"

@@ -84,7 +84,7 @@ def measure(encounters: DataFrame, terminology: Terminology, period: Period) ->
     admitted = materialize(visits.where("admitted").selectExpr(*VISIT, group))
     in_both_groups = admitted.selectExpr("explode(array('overall', median_group)) AS median_group", "ed_time_minutes")
     medians = describe(in_both_groups, ["median_group"], "ed_time_minutes", {"median": 0.5})
-    medians = materialize(medians.select("median_group", "median"))
+    medians = medians.select("median_group", "median")
     return lookup(admitted, medians, ["median_group"]).select(
         *VISIT,
         *map(F.expr, period.columns()),
