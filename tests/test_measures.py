@@ -50,6 +50,12 @@ def test_any_period_can_be_measured(spark, tmp_path):
         Period(date(2024, 2, 1), date(2024, 1, 1))
 
 
+def test_the_distribution_follows_the_laboratory_system(spark, tmp_path):
+    under_loinc = m.hba1c("a", 11, code=m.concept("17856-6", system="http://loinc.org"))
+    folder = write_charts(tmp_path, [*m.eligible("a"), m.hba1c("a", 6, "2024-12-01"), under_loinc])
+    assert queries.hba1c_summary(spark, folder, lab_system="http://loinc.org").first().median_value == 11
+
+
 def emergency_then_stay(patient_id, stay_start, **changes):
     visit = m.encounter(patient_id, "2024-03-01T10:00:00Z", "2024-03-01T12:00:00Z", "EMER", **changes)
     return [visit, m.encounter(patient_id, stay_start, "2024-03-05T12:00:00Z", "IMP")]

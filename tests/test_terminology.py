@@ -62,6 +62,11 @@ def test_windows_line_ends_are_kept_only_inside_quotes(spark, tmp_path):
     ]
 
 
+def test_a_warehouse_without_terminology_says_so(warehouse):
+    with pytest.raises(LookupError, match="no terminology"):
+        Terminology.of(warehouse)
+
+
 def test_a_missing_file_is_no_empty_release(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_release(spark, str(tmp_path))

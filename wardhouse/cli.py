@@ -144,7 +144,7 @@ def sql(args: Namespace) -> None:
 def run_job(args: Namespace) -> None:
     """Run one of the ready-made jobs on a warehouse or on a folder of Parquet tables."""
     job = jobs()[args.name]
-    given = {"period": _period(args), "target": args.target, "model_path": args.model_path}
+    given = {name: getattr(args, name) for name in ("target", "model_path", "lab_system")} | {"period": _period(args)}
     options = {name: value for name, value in given.items() if value}
     if unknown := set(options) - set(inspect.signature(job).parameters):
         sys.exit(f"{args.name} takes no {', '.join(sorted(unknown))}")
@@ -194,6 +194,7 @@ def _parser() -> ArgumentParser:
     single.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
     single.add_argument("--target", help="the warehouse that the job's tables go to")
     single.add_argument("--model-path", help="a new folder for the fitted model")
+    single.add_argument("--lab-system", help="the code system of laboratory tests")
     add("jobs", list_jobs)
 
     for command in (ingesting, running, watching):

@@ -19,6 +19,9 @@ from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Commit, Warehouse
 from wardhouse.staging import subjects
 
+# Up to this many newly outdated ids are sent to every task, which spares shuffling the documents.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def _first_two(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each group's first two rows with their `place`. Spark applies this limit before it shuffles."""
@@ -91,16 +94,18 @@ def flag_superseded(warehouse: Warehouse, commit: Commit) -> DataFrame:
             superseded_by_load_id="min(successor).load_id",
         )
     )
+    counts = dict(changes.groupBy("stage_name").count().collect())
 
     def rewrite(stage: Stage) -> None:
         raw = warehouse.read(stage.table)
         outdated = changes.where(f"stage_name = '{stage.name}'").select("raw_id")
+        if counts[stage.name] <= MAX_BROADCAST_IDS:
+            outdated = F.broadcast(outdated)
         marked = raw.join(outdated, F.expr(f"{stage.id_column} = raw_id"), "left")
         flagged = marked.withColumn("is_superseded", F.expr("is_superseded OR raw_id IS NOT NULL"))
         commit.replace(stage.table, flagged.drop("raw_id"))
 
-    changed = {row.stage_name for row in changes.select("stage_name").distinct().collect()}
-    in_parallel(warehouse.spark, rewrite, [stage for stage in STAGES if stage.name in changed])
+    in_parallel(warehouse.spark, rewrite, [stage for stage in STAGES if stage.name in counts])
     return changes
 
 

@@ -12,6 +12,7 @@ from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.quality.gates import PLAUSIBLE_HBA1C
 from wardhouse.sources.tables import open_tables, open_target
 from wardhouse.staging import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, flatten, live_bundles, stage
+from wardhouse.staging.observation import LAB_SYSTEM
 from wardhouse.terminology.releases import unpack_release
 from wardhouse.terminology.value_sets import Terminology
 
@@ -20,8 +21,8 @@ def _cms122(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     return cms122.measure(*open_charts(spark, data_dir, *cms122.INPUTS), period)
 
 
-def _latest_values(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    staged, terminology = open_charts(spark, data_dir, *cms122.INPUTS, reports.AUDIT_INPUT)
+def _latest_values(spark: SparkSession, data_dir: str, period: Period, lab_system: str) -> DataFrame:
+    staged, terminology = open_charts(spark, data_dir, *cms122.INPUTS, reports.flag_input(lab_system))
     return distribution.latest_values(cms122.measure(staged, terminology, period), staged[OBSERVATION], period)
 
 
@@ -62,9 +63,11 @@ def cms122_numerator_breakdown(spark: SparkSession, data_dir: str, period: Perio
     return reports.numerator_breakdown(_cms122(spark, data_dir, period))
 
 
-def cms122_pathway_audit(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def cms122_pathway_audit(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, lab_system: str = LAB_SYSTEM
+) -> DataFrame:
     """Each measure patient's pathway, checked against an independent count of their HbA1c tests."""
-    staged, terminology = open_charts(spark, data_dir, *cms122.EVIDENCE_INPUTS, reports.AUDIT_INPUT)
+    staged, terminology = open_charts(spark, data_dir, *cms122.EVIDENCE_INPUTS, reports.flag_input(lab_system))
     return reports.pathway_audit(cms122.patient_outcomes(staged, terminology, period), staged[OBSERVATION], period)
 
 
@@ -99,14 +102,18 @@ def latest_hba1c(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PE
     return cms122.latest_results(flatten(live_bundles(tables), cms122.RESULT_INPUT), Terminology.of(tables), period)
 
 
-def hba1c_summary(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def hba1c_summary(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, lab_system: str = LAB_SYSTEM
+) -> DataFrame:
     """Count, mean, median, range and share above 9 % of the denominator patients' latest HbA1c."""
-    return distribution.summary(_latest_values(spark, data_dir, period))
+    return distribution.summary(_latest_values(spark, data_dir, period, lab_system))
 
 
-def hba1c_histogram(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def hba1c_histogram(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, lab_system: str = LAB_SYSTEM
+) -> DataFrame:
     """A density histogram of the denominator patients' latest HbA1c values."""
-    return distribution.histogram(_latest_values(spark, data_dir, period))
+    return distribution.histogram(_latest_values(spark, data_dir, period, lab_system))
 
 
 def hba1c_mixture_fit(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

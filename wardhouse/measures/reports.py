@@ -8,14 +8,13 @@ from wardhouse.marts.providers import with_provider_name
 from wardhouse.measures import cms122
 from wardhouse.measures.period import Period
 from wardhouse.operators.frames import summarize
-from wardhouse.staging import ENCOUNTER, OBSERVATION, Staged
+from wardhouse.staging import ENCOUNTER, Model, Staged, observation_model
 from wardhouse.staging.observation import HBA1C_CODES
 from wardhouse.terminology.value_sets import Terminology
 
 # The national poor-control rate that CMS published for 2024, in percent.
 BENCHMARK_PCT = 27.3
 
-AUDIT_INPUT = OBSERVATION.only("is_hba1c").coded_as(HBA1C_CODES)
 ATTRIBUTION_INPUT = ENCOUNTER.only("encounter_id", "encounter_start", "practitioner_npi", repeats_matter=False)
 
 _RATE = {
@@ -70,6 +69,11 @@ def funnel(eligibility: DataFrame, measure: DataFrame, period: Period) -> DataFr
     )
 
 
+def flag_input(lab_system: str) -> Model:
+    """What `flagged_hba1c` needs beyond the measure's own inputs."""
+    return observation_model(lab_system).only("is_hba1c").coded_as(HBA1C_CODES)
+
+
 def flagged_hba1c(observations: DataFrame, period: Period) -> DataFrame:
     """The period's HbA1c tests of any status by the staging flag, which ignores the value sets."""
     return observations.where(f"is_hba1c AND {period.contains('effective_local_date')}")

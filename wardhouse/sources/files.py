@@ -65,7 +65,7 @@ def _create_files(files: DataFrame, fill: Callable[[pa.NativeFile, dict, Callabl
         connect, created = cache(_connect), 0
         for file in _records(batches):
             system, root = connect(file["folder"])
-            shard = f"{root}/{hashlib.sha256(file['file_name'].encode()).hexdigest()[0]}"
+            shard = f"{root}/{hashlib.sha256(file['file_name'].encode()).hexdigest()[:2]}"
             path, draft = f"{shard}/{stored_name(file['file_name'])}", f"{shard}/.{uuid4().hex}.draft"
             if system.get_file_info(path).type == fs.FileType.NotFound:
                 system.create_dir(shard)

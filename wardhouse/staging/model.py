@@ -72,9 +72,12 @@ class Model:
         return replace(self, value_set=value_set)
 
     def union(self, other: Self) -> Self:
-        """The narrowing that serves the jobs of both."""
+        """The narrowing that serves the jobs of both. A column is defined by the first that asks for it."""
         codes = None if self.codes is None or other.codes is None else self.codes | other.codes
-        return replace(self.plus(*other.output_columns), collapses=self.collapses or other.collapses, codes=codes)
+        added = {name: sql for name, sql in other.columns.items() if name not in self.output_columns}
+        widened = self.plus(*other.output_columns)
+        collapses = self.collapses or other.collapses
+        return replace(widened, columns={**self.columns, **added}, collapses=collapses, codes=codes)
 
     def accepts(self) -> str:
         """The condition under which a resource becomes a row of this model."""

@@ -8,7 +8,7 @@ from wardhouse.sources.files import write_files
 from wardhouse.sources.schemas import SCHEMAS
 from wardhouse.sources.scratch import scratch_path
 from wardhouse.sources.warehouse import Warehouse
-from wardhouse.terminology.value_sets import Terminology
+from wardhouse.terminology.value_sets import TABLES, Terminology
 
 _MEMBER = ["value_set_oid", "code_system_oid", "code"]
 
@@ -29,7 +29,7 @@ def read_release(spark: SparkSession, folder: str) -> Terminology:
         records = rows.where(rf"{first} IS DISTINCT FROM '\r'")
         return records.withColumn(last, F.expr(rf"nullif(regexp_replace({last}, r'\r\z', ''), '')"))
 
-    return Terminology(read("ref_value_sets"), read("ref_code_system_map"))
+    return Terminology(*map(read, TABLES))
 
 
 def unpack_release(terminology_files: DataFrame) -> Terminology:

@@ -17,6 +17,7 @@ ED_VISIT = "2.16.840.1.113883.3.464.1003.101.12.1010"
 GLUCOSE_LOWERING_DRUGS = "2.999.7.1"
 COMMON_SETS = (DIABETES, HBA1C, ED_VISIT, GLUCOSE_LOWERING_DRUGS)
 
+TABLES = ("ref_value_sets", "ref_code_system_map")
 MAX_INLINE_CODES = 10_000
 
 
@@ -31,7 +32,10 @@ class Terminology:
 
     @classmethod
     def of(cls, tables: Tables) -> Self:
-        return cls(tables.read("ref_value_sets"), tables.read("ref_code_system_map"))
+        """The loaded release. Without one every measure would silently be empty, so that is an error."""
+        if not all(map(tables.parts, TABLES)):
+            raise LookupError("no terminology release has been loaded")
+        return cls(*map(tables.read, TABLES))
 
     def members(self) -> DataFrame:
         """Each value_set_oid, code_system (as a FHIR URI) and code once."""
