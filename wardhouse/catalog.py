@@ -1,10 +1,9 @@
 """The ready-made jobs by name: the public functions of each package's `queries` module."""
 
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
-from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +11,7 @@ from pyspark.sql import DataFrame
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job. Each takes a session and the folder of its tables, then options of its own."""
     packages = sorted(file.parent.name for file in Path(__file__).parent.glob("*/queries.py"))
-    return jobs_of(import_module(f"wardhouse.{package}.queries") for package in packages)
-
-
-def jobs_of(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    modules = [import_module(f"wardhouse.{package}.queries") for package in packages]
     return {
         name: job
         for module in modules

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.documents import with_entry_count
@@ -150,12 +150,8 @@ class Loader:
         commit.append("file_history", load.new_files.withColumn("load_id", F.lit(load.load_id)))
         by_line = f"endswith(file_name, '{LINES_SUFFIX}') AS by_line"
         texts = read_texts(load.new_files.selectExpr("*", by_line), load.new_bytes)
-        counts = Observation()
-        documents = self._documents(texts, load).observe(
-            counts, F.expr("count_if(reason IS NULL) AS loaded"), F.expr("count(reason) AS rejected")
-        )
-        commit.append_routed(documents, "destination")
-        return counts.get["loaded"], counts.get["rejected"]
+        counts = commit.append_routed(self._documents(texts, load), "destination")
+        return counts[load.stage.table], counts["quarantine"]
 
     def _lineage(self, load: Load) -> list[str]:
         return [

@@ -7,6 +7,7 @@ applications may share a warehouse, as long as each table has one writer at a ti
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -47,14 +48,15 @@ class Commit:
         """Add `rows`, and return them as written. A named part replaces the part of that name."""
         return self._write(table, rows, part, None)
 
-    def append_routed(self, rows: DataFrame, table_column: str) -> None:
-        """In one pass, add each row to the standard table that its `table_column` names."""
+    def append_routed(self, rows: DataFrame, table_column: str) -> Counter[str]:
+        """In one pass, add each row to the standard table that its `table_column` names. Returns their counts."""
         path = f"{self._root}/loads/{uuid4().hex}"
         rows.write.parquet(path, partitionBy=table_column)
-        for name in Folder(self.spark, path).names():
-            column, _, table = name.partition("=")
-            if column == table_column:
-                self.adopt(table, f"{path}/{name}")
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        counts = Counter(dict(written.groupBy(table_column).count().collect()))
+        for table in counts:
+            self.adopt(table, f"{path}/{table_column}={table}")
+        return counts
 
     def adopt(self, table: str, path: str) -> None:
         """Add existing Parquet data to a standard table. It is read in place and never changed."""

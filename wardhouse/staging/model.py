@@ -113,10 +113,16 @@ def flatten(bundles: DataFrame, model: Model) -> DataFrame:
 
 
 def combined_rows(bundles: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """All models from one pass: a row per resource, with its values in the struct of its model."""
-    structs = [f"IF({m.accepts()}, struct({', '.join(m.select_list())}), NULL) AS {m.name}" for m in models]
-    is_staged = one_of("resource_type", (model.resource_type for model in models))
-    return select_resources(bundles, *structs, "resource_type", where=is_staged)
+    """All models from one pass: a row per accepted resource, with its values in the struct of its model."""
+    types = [model.resource_type for model in models]
+
+    def values(model: Model) -> str:
+        is_alone = types.count(model.resource_type) == 1
+        applies = f"resource_type = '{model.resource_type}'" if is_alone else model.accepts()
+        return f"IF({applies}, struct({', '.join(model.select_list())}), NULL) AS {model.name}"
+
+    is_accepted = " OR ".join(model.accepts() for model in models)
+    return select_resources(bundles, *map(values, models), "resource_type", where=is_accepted)
 
 
 class Staged(dict[Model, DataFrame]):
