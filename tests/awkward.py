@@ -157,6 +157,21 @@ class _Charts:
         return self.raw_row(*map(provider, self.random.choices(identifiers, k=2)))
 
 
+def _surgical_chart() -> dict:
+    references = ["urn:uuid:twice", "urn:uuid:nowhere", "Condition/twice", None]
+    listed = [{"condition": {"reference": target}, "use": m.concept("billing")} for target in references]
+    stay = m.encounter("p1", kind="IMP", diagnosis=[*listed, 5])
+    procedure = {"resourceType": "Procedure", "subject": stay["subject"], "code": m.concept("surgery")}
+    return m.raw_row(
+        stay,
+        stay,
+        m.condition("p1", "cold", id="twice"),
+        m.condition("p1", "flu", id="twice"),
+        procedure | {"id": "once", "performedDateTime": "2024-12-31T23:00:00-08:00"},
+        procedure | {"performedDateTime": "unknown", "performedPeriod": {"start": "2024-03-01", "end": "2024-03-02"}},
+    )
+
+
 def _deliveries(charts: _Charts, loaded_name: str) -> list[dict]:
     def chart() -> str:
         return charts.chart()["raw_bundle"]
@@ -216,6 +231,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     charts = _Charts(seed)
     bundles = [charts.chart() for _ in range(90)]
     bundles += [charts.raw_row(raw_bundle=text, is_superseded=False) for text in BROKEN_DOCUMENTS]
+    bundles.append(_surgical_chart())
     bundles += [row | {"raw_bundle_id": f"copy of {row['raw_bundle_id']}"} for row in bundles[:8]]
     odd_members = [
         m.member(DIABETES, "007", name="Diabetes "),

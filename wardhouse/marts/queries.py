@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.charts import open_charts
 from wardhouse.ingestion.stages import ORGANIZATION, PRACTITIONER
-from wardhouse.marts import history, providers, star
+from wardhouse.marts import diagnoses, history, providers, star
 from wardhouse.operators.frames import stack
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import open_tables, open_target
-from wardhouse.staging import CONDITION, PATIENT
+from wardhouse.staging import CONDITION, PATIENT, live_bundles, stage
 
 
 def dim_patient(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -49,10 +49,16 @@ def fact_medication_request(spark: SparkSession, data_dir: str, target: str | No
     return _fact(spark, data_dir, target, "fact_medication_request")
 
 
+def encounter_diagnoses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every diagnosis of every encounter, not just the first, with its role and its condition's code."""
+    staged = stage(live_bundles(open_tables(spark, data_dir)), *diagnoses.INPUTS)
+    return open_target(spark, target).replace("encounter_diagnoses", diagnoses.bridge(staged))
+
+
 def provider_directory(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every organization and practitioner as last sent, and whether a live document still holds it."""
     tables = open_tables(spark, data_dir)
-    both = stack(providers.directory(tables.read(stage.table), stage) for stage in (ORGANIZATION, PRACTITIONER))
+    both = stack(providers.directory(tables.read(kind.table), kind) for kind in (ORGANIZATION, PRACTITIONER))
     return open_target(spark, target).replace("provider_directory", both)
 
 

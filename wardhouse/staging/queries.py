@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.sources.tables import open_tables, open_target
 from wardhouse.staging import CONDITION, ENCOUNTER, MEDICATION_REQUEST, PATIENT, flatten, observation_model, raw_layer
 from wardhouse.staging.observation import LAB_SYSTEM
+from wardhouse.staging.procedure import PROCEDURE
 from wardhouse.staging.profile import profile_fields
 from wardhouse.staging.resources import live_bundles
 
@@ -34,6 +35,11 @@ def stg_medication_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(live_bundles(open_tables(spark, data_dir)), MEDICATION_REQUEST)
 
 
+def stg_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedures of the live bundles, with their code and when they were performed."""
+    return flatten(live_bundles(open_tables(spark, data_dir)), PROCEDURE)
+
+
 def resource_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many resources of each type the raw layer holds, including types that are not staged."""
     return raw_layer.count_by_type(open_tables(spark, data_dir).read("raw_bundles"))

@@ -25,6 +25,7 @@ FROM (
             ('Observation', 'time', ['effectiveDateTime', 'effectivePeriod.start', 'issued']),
             ('Observation', 'number', ['valueQuantity.value', 'referenceRange[0].low.value',
                                        'referenceRange[0].high.value']),
+            ('Procedure', 'time', ['performedDateTime', 'performedPeriod.start', 'performedPeriod.end']),
             ('MedicationRequest', 'time', ['authoredOn', 'dispenseRequest.validityPeriod.start',
                                            'dispenseRequest.validityPeriod.end']),
             ('MedicationRequest', 'number', ['dispenseRequest.quantity.value',
