@@ -14,8 +14,7 @@ from wardhouse import plain_sql
 class PlainSql:
     """Runs statements on the tables of one folder, keeping each result for those that build on it."""
 
-    def __init__(self, data_dir: str, known: dict[str, str] | None = None):
-        self._known = known or plain_sql.statements()
+    def __init__(self, data_dir: str):
         self._done: set[str] = set()
         self.connection = duckdb.connect()
         self.connection.execute("SET TimeZone = 'UTC'")
@@ -26,9 +25,9 @@ class PlainSql:
         return self.query(f"SELECT * FROM {name}")
 
     def query(self, statement: str) -> pa.Table:
-        for step in plain_sql.prerequisites(statement, self._known):
+        for step in plain_sql.prerequisites(statement):
             if step not in self._done:
-                self.connection.execute(f"CREATE TABLE {step} AS {self._known[step]}")
+                self.connection.execute(f"CREATE TABLE {step} AS {plain_sql.statements()[step]}")
                 self._done.add(step)
         return self.connection.sql(statement).to_arrow_table()
 

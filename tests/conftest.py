@@ -22,6 +22,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "2m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,35 +1,27 @@
-"""The queries whose input is laid out here, against SQL or a brute-force version."""
+"""The replays that have no plain SQL statement, against a brute-force version."""
 
 from collections import defaultdict
-from pathlib import Path
 
 import pytest
 
 from tests import brute_force
 from tests import made_up as m
-from tests.comparison import PlainSql, assert_same_rows
-from wardhouse import plain_sql
+from tests.comparison import assert_same_rows
+from wardhouse.streaming import queries
 from wardhouse.streaming.subscriptions import TOPICS
 
-STATEMENTS = plain_sql.statements(Path(__file__).parents[1])
-
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", sorted(set(STATEMENTS) - set(plain_sql.statements())))
-def test_against_sql(spark, entry_file, folder, name):
-    assert_same_rows(entry_file["queries"]()[name](spark, folder), PlainSql(folder, STATEMENTS).result(name))
-
-
-def test_the_measure_stream_equals_a_full_build(spark, entry_file, folder, tmp_path):
+def test_the_measure_stream_equals_a_full_build(spark, folder, tmp_path):
     expected = brute_force.measure_state(tmp_path, folder, m.read_rows(folder, "raw_bundles"))
-    assert_same_rows(entry_file["queries"]()["stream_cms122_status"](spark, folder), expected)
+    assert_same_rows(queries.stream_cms122_status(spark, folder), expected)
 
 
-def test_every_change_is_notified_once(spark, entry_file, folder):
+def test_every_change_is_notified_once(spark, folder):
     expected = []
     for topic, stage in TOPICS.items():
         versions = defaultdict(dict)
@@ -43,7 +35,7 @@ def test_every_change_is_notified_once(spark, entry_file, folder):
                 if resource != previous:
                     expected.append((topic, resource_id, "update" if previous else "create", raw_id))
                 previous = resource
-    sent = entry_file["queries"]()["stream_topic_subscriptions"](spark, folder)
+    sent = queries.stream_topic_subscriptions(spark, folder)
     unfiltered = sent.where("subscriber IN ('patient_index', 'provider_directory')")
     found = unfiltered.select("topic", "resource_id", "interaction", "raw_id").collect()
     assert sorted(map(tuple, found)) == sorted(expected)

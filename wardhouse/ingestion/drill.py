@@ -1,11 +1,13 @@
-"""The restart drill. It forces a failure only to give the loader something to recover from."""
+"""A recovery drill, to show on a deployment's own storage that a failed load is made up for exactly once."""
+
+from collections.abc import Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.ingestion.loader import Load, Loader
-from wardhouse.ingestion.stages import PRACTITIONER, raw_rows, receive_export
+from wardhouse.ingestion.stages import PRACTITIONER, Stage, raw_rows
 from wardhouse.operators.frames import stack, summarize
-from wardhouse.sources.tables import open_tables, open_target
 from wardhouse.sources.warehouse import Commit, Warehouse
 
 
@@ -13,7 +15,7 @@ class ForcedFailure(RuntimeError):
     """The drill's own error."""
 
 
-class FailingLoader(Loader):
+class _FailingLoader(Loader):
     """Fails at the worst moment: the practitioner documents are written but not yet committed."""
 
     def write_documents(self, commit: Commit, load: Load) -> tuple[int, int]:
@@ -23,19 +25,18 @@ class FailingLoader(Loader):
         return counts
 
 
-def ingest_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest three times, failing the first run midway, and return each run's manifest rows."""
-    warehouse = open_target(spark)
-    folders = receive_export(open_tables(spark, sf_dir), warehouse)
+def restart_drill(spark: SparkSession, warehouse_root: str, folders: Mapping[Stage, str]) -> DataFrame:
+    """Ingest three times: the first run fails midway, the second recovers, the third finds nothing to do.
+
+    Returns the manifest rows that each run added, with the size of the stage's raw table after it.
+    """
     manifests, raw = [], []
-    for run_number, loader in enumerate((FailingLoader, Loader, Loader), 1):
+    for run_number, loader in enumerate((_FailingLoader, Loader, Loader), 1):
         # Each run opens the warehouse anew, so it knows only what is on storage.
-        warehouse = Warehouse(spark, warehouse.root)
+        warehouse = Warehouse(spark, warehouse_root)
         earlier = warehouse.read("load_manifest").select("load_id")
-        try:
+        with suppress(ForcedFailure):
             loader(warehouse).ingest(folders)
-        except ForcedFailure:
-            pass
         added = warehouse.read("load_manifest").join(earlier, "load_id", "left_anti")
         manifests.append(added.selectExpr(f"{run_number} AS run_number", "*"))
         raw.append(raw_rows(warehouse).selectExpr(f"{run_number} AS run_number", "stage_name"))

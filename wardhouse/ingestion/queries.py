@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.functions.documents import with_entry_count
 from wardhouse.functions.sql import one_of
 from wardhouse.ingestion import clustering, manifest, stages
+from wardhouse.ingestion.drill import restart_drill
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.supersession import supersede
 from wardhouse.sources.tables import clone_tables, open_tables, open_target
@@ -28,6 +29,12 @@ def ingest_stages(spark: SparkSession, data_dir: str, target: str | None = None)
     return rows.select("stage_name", "file_count", "total_bytes", "rows_loaded", "rows_rejected", "load_status")
 
 
+def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a restart on a scratch copy: a load fails midway, and no document is lost or loaded twice."""
+    warehouse = open_target(spark)
+    return restart_drill(spark, warehouse.root, stages.receive_export(open_tables(spark, data_dir), warehouse))
+
+
 def load_raw_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the new landing files, and return the lineage of each raw row that this has added."""
     warehouse, of_this_run = _ingest(spark, data_dir, target)

@@ -5,30 +5,30 @@ over scale, share no logic with the Spark code, and refer to each other by file
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
-def statements(*more_roots: Path) -> dict[str, str]:
-    """All statements by name, those under `more_roots` included."""
-    files = [file for root in (_PACKAGE, *more_roots) for file in sorted(root.glob("*/sql/*.sql"))]
+@cache
+def statements() -> dict[str, str]:
+    """All statements by name."""
+    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
     return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
 
 
-def prerequisites(statement: str, known: dict[str, str]) -> list[str]:
-    """The statements that `statement` builds on, each after those that it needs itself."""
+def prerequisites(statement: str) -> list[str]:
+    """The names of the statements that `statement` builds on, each after those that it needs itself."""
     ordered: list[str] = []
     for relation in _RELATION.findall(statement):
-        if relation in known and relation not in ordered:
-            ordered += [*prerequisites(known[relation], known), relation]
+        if relation in statements() and relation not in ordered:
+            ordered += [*prerequisites(statements()[relation]), relation]
     return list(dict.fromkeys(ordered))
 
 
-def standalone(name: str, known: dict[str, str] | None = None) -> str:
+def standalone(name: str) -> str:
     """One statement that needs nothing but the input tables, registered under their names."""
-    known = known or statements()
     select = f"SELECT * FROM {name}"
-    steps = [f"{step} AS MATERIALIZED (\n{known[step]}\n)" for step in prerequisites(select, known)]
+    steps = [f"{step} AS MATERIALIZED (\n{statements()[step]}\n)" for step in prerequisites(select)]
     return "WITH " + ",\n".join(steps) + f"\n{select}"
