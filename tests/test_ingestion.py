@@ -19,7 +19,7 @@ from wardhouse.staging import subjects
 
 @pytest.fixture
 def folders(tmp_path):
-    """Stage folders into which a sender has dropped files directly."""
+    """Stage folders into which a sender has dropped made-up files directly. One is deliberately cut off."""
     folders = stage_folders(str(tmp_path / "stages"))
     contents = {
         ORGANIZATION: {"hospitals.json": m.document({"resourceType": "Organization", "id": "o"})},

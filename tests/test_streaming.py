@@ -126,6 +126,7 @@ def test_landing_files_are_loaded_once_from_their_first_delivery(spark, tmp_path
         job.catch_up(job.source(max_files_per_batch=3))
         return sorted(map(tuple, job.result().collect()))
 
+    # Made-up deliveries, some deliberately broken.
     chart = m.document(m.patient("a"))
     land({"mon/O'Neil b.json": chart, "mon/blank.lines.json": "", "mon/notes.txt": chart, "tue/O'Neil b.json": "{"})
     land({"tue/hospitalInformation.lines.json": f"{chart}\n\n[]\n"})

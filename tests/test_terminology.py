@@ -31,6 +31,7 @@ def test_membership_is_the_same_inlined_or_joined(spark, tmp_path, max_inline_co
     ]
     rows = literal_rows(spark, expected, "c string, s string, hit boolean")
     assert_same_rows(terminology.flag(rows.drop("hit"), "hit", DIABETES, "c", "s"), rows)
+    assert_same_rows(terminology.keep(rows, DIABETES, "c", "s"), rows.where("hit"))
     assert terminology.keep(rows, "unknown set", "c", "s").isEmpty()
 
 

@@ -11,7 +11,7 @@ from wardhouse.sources.warehouse import Commit, Warehouse
 
 
 class Outdated(NamedTuple):
-    """Ids of outdated bundles: those that the present batch has added, and all of them."""
+    """Ids of outdated bundles: those that the present batch outdates or itself holds, and all of them."""
 
     newly: DataFrame
     every: DataFrame
@@ -37,7 +37,8 @@ class Ledger:
         related = materialize(lookup(self.warehouse.read(self._subjects), patients, ["subject_id"], "left_semi"))
         earlier = self.warehouse.read(self._outdated)
         found = outdated_bundle_ids(new.unionByName(related))
-        newly = commit.append(self._outdated, found.join(earlier, "raw_bundle_id", "left_anti"))
+        settled = earlier.join(new, "raw_bundle_id", "left_anti")
+        newly = commit.append(self._outdated, found.join(settled, "raw_bundle_id", "left_anti"))
         return Outdated(newly, earlier.unionByName(newly))
 
     def compact(self) -> None:

@@ -42,7 +42,7 @@ class ObservationTable:
             return
         with self.warehouse.commit() as commit:
             outdated = self._ledger.add(commit, subjects(bundles))
-            rows = flatten(bundles, self._model).join(outdated.every, "raw_bundle_id", "left_anti")
+            rows = flatten(bundles, self._model).join(outdated.newly, "raw_bundle_id", "left_anti")
             self._rows.merge(commit, rows.withColumn("batch_number", F.lit(batch_number)), outdated.newly)
             commit.mark(TABLE, batch_number)
         self._rows.compact()

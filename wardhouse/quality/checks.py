@@ -3,10 +3,11 @@
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from wardhouse.functions.sql import one_of
+from wardhouse.functions.sql import first_label, one_of
 from wardhouse.operators.frames import stack, summarize
 
 ERROR, WARN = "error", "warn"
@@ -73,44 +74,68 @@ def _failures(check: Check, own: str, parent: str) -> str:
     raise ValueError(f"unknown test {check.test}")
 
 
-def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row of (model, column_name, test, severity, failures, status) per check.
+class _Slot(NamedTuple):
+    """Where a column's values are counted. Member 0 of a family is the column that the others refer to."""
 
-    Every test is a question about how often each value occurs. The values of a parent column and
-    of the columns that refer to it are counted side by side, as one family, which spares the joins.
-    """
-    families: dict[str, list[str]] = {}
-    places: list[tuple[int, int]] = []
+    family: int
+    member: int
+
+
+def _assign_slots(checks: Sequence[Check]) -> tuple[dict[_Slot, str], list[_Slot]]:
+    """The column counted in each slot, and the slot that answers each check."""
     parents = {check.target: check.parent for check in checks if check.parent}
+    families: dict[str, list[str]] = {}
+    answers = []
     for check in checks:
         head = check.parent or parents.get(check.target, check.target)
         members = families.setdefault(head, [head])
         if check.target not in members:
             members.append(check.target)
-        places.append((list(families).index(head), members.index(check.target)))
+        answers.append(_Slot(list(families).index(head), members.index(check.target)))
+    columns = {
+        _Slot(family, member): target
+        for family, members in enumerate(families.values())
+        for member, target in enumerate(members)
+    }
+    return columns, answers
+
 
-    needs_values = {check.target for check in checks if check.test != "not_null"} | {check.parent for check in checks}
+def _value_counts(models: Mapping[str, DataFrame], columns: Mapping[_Slot, str], compared: set[str]) -> DataFrame:
+    """Per family and value, how often each member holds it, as n0, n1 and so on.
+
+    Of a column that is not `compared` only null or not null matters, so its values are not shuffled.
+    """
     cells = defaultdict(list)
-    for family, members in enumerate(families.values()):
-        for member, target in enumerate(members):
-            model, _, column = target.partition(".")
-            value = f"CAST({column} AS STRING)" if target in needs_values else f"nvl2({column}, '', NULL)"
-            cells[model].append(f"{family}, {member}, {value}")
+    for slot, target in columns.items():
+        model, _, column = target.partition(".")
+        value = f"CAST({column} AS STRING)" if target in compared else f"nvl2({column}, '', NULL)"
+        cells[model].append(f"{slot.family}, {slot.member}, {value}")
     values = stack(
         models[model].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (family, member, value)")
         for model, rows in cells.items()
     )
-    widest = max(map(len, families.values()))
-    counts = summarize(values, ["family", "value"], **{f"n{i}": f"count_if(member = {i})" for i in range(widest)})
+    per_member = {f"n{slot.member}": f"count_if(member = {slot.member})" for slot in columns}
+    return summarize(values, ["family", "value"], **per_member)
+
 
+def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row of (model, column_name, test, severity, failures, status) per check.
+
+    Every test is a question about how often each value occurs. The values of a parent column and
+    of the columns that refer to it are counted side by side, as one family, which spares the joins.
+    """
+    columns, answers = _assign_slots(checks)
+    compared = {name for check in checks if check.test != "not_null" for name in (check.target, check.parent) if name}
     results = ", ".join(
         f"'{check.model}', '{check.column}', '{check.test}', '{check.severity}', "
-        f"coalesce(sum(IF(family = {family}, {_failures(check, f'n{member}', 'n0')}, 0)), 0)"
-        for check, (family, member) in zip(checks, places, strict=True)
+        f"coalesce(sum(IF(family = {slot.family}, {_failures(check, f'n{slot.member}', 'n0')}, 0)), 0)"
+        for check, slot in zip(checks, answers, strict=True)
     )
-    failures = counts.selectExpr(f"stack({len(checks)}, {results}) AS (model, column_name, test, severity, failures)")
-    return failures.selectExpr(
-        "*", f"CASE WHEN failures = 0 THEN 'pass' WHEN severity = '{ERROR}' THEN 'fail' ELSE 'warn' END AS status"
+    status = first_label({"pass": "failures = 0", "fail": f"severity = '{ERROR}'"}, "warn")
+    return (
+        _value_counts(models, columns, compared)
+        .selectExpr(f"stack({len(checks)}, {results}) AS (model, column_name, test, severity, failures)")
+        .selectExpr("*", f"{status} AS status")
     )
 
 

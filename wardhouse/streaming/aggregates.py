@@ -1,5 +1,8 @@
 """Streams of bundles that are running aggregates. Tasks pre-aggregate, so a hot key is one row of state."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardhouse.functions.sql import or_none_label
@@ -55,6 +58,12 @@ class LatestHba1c(UpsertJob):
         )
 
 
+def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's dropDuplicates does not pre-aggregate, and would send all copies of a row to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 class DailyEncounters(UpsertJob):
     """Encounters per day, facility and class. The ids seen are kept for good, so a resent one counts once."""
 
@@ -69,7 +78,8 @@ class DailyEncounters(UpsertJob):
             f"{or_none_label('service_provider_id')} AS facility_id",
             f"{or_none_label('encounter_class_code')} AS class_code",
         )
-        return summarize(visits.dropna().dropDuplicates(), self.keys, encounter_count="count(*)")
+        unseen = visits.dropna().mapInArrow(_drop_nearby_copies, visits.schema).dropDuplicates()
+        return summarize(unseen, self.keys, encounter_count="count(*)")
 
 
 class LoadQuality(UpsertJob):

@@ -67,7 +67,7 @@ class EdAdmissions(UpsertJob):
         )
 
     def apply(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
-        new = commit.append(self._ENCOUNTERS, batch)
+        new = commit.append(self._ENCOUNTERS, batch.distinct())
         known = new.unionByName(self.warehouse.read(self._ENCOUNTERS, new.schema))
 
         def visits(encounters: DataFrame) -> DataFrame:

@@ -22,7 +22,11 @@ MAX_INLINE_CODES = 10_000
 
 
 class Terminology:
-    """One release of the value sets, with the crosswalk from FHIR system URIs to code system OIDs."""
+    """One release of the value sets, with the crosswalk from FHIR system URIs to code system OIDs.
+
+    A set of up to `max_inline_codes` codes becomes a plain predicate, which reaches the scan and
+    needs no shuffle however common a code is. A larger one is joined.
+    """
 
     def __init__(self, value_sets: DataFrame, crosswalk: DataFrame, max_inline_codes: int = MAX_INLINE_CODES):
         self.value_sets = value_sets
@@ -44,32 +48,23 @@ class Terminology:
         return joined.select("value_set_oid", "code_system", "code").dropna().distinct()
 
     def flag(self, rows: DataFrame, name: str, oid: str, code: str, system: str) -> DataFrame:
-        """Add the boolean `name`: whether the `code` and `system` columns are in the value set.
-
-        A set of up to `max_inline_codes` codes becomes a plain predicate, which needs no shuffle
-        however common a code is. A larger one is joined.
-        """
-        if (inlined := self._inlined(oid)) is None:
-            members = self.members().where(f"value_set_oid = {quoted(oid)}")
-            marked = members.selectExpr(f"code AS {code}", f"code_system AS {system}", f"true AS {name}")
-            return rows.join(marked, [code, system], "left").selectExpr(*rows.columns, f"{flag(name)} AS {name}")
-        tests = [f"{system} = {quoted(uri)} AND {one_of(code, sorted(codes))}" for uri, codes in inlined.items()]
-        return rows.selectExpr("*", f"{flag(' OR '.join(sorted(tests)) or 'false')} AS {name}")
+        """Add the boolean `name`: whether the `code` and `system` columns are in the value set."""
+        if predicate := self._predicate(oid, code, system):
+            return rows.selectExpr("*", f"{flag(predicate)} AS {name}")
+        marked = self._members_as(oid, code, system).selectExpr("*", f"true AS {name}")
+        return rows.join(marked, [code, system], "left").selectExpr(*rows.columns, f"{flag(name)} AS {name}")
 
     def keep(self, rows: DataFrame, oid: str, code: str, system: str) -> DataFrame:
         """The rows whose `code` and `system` columns are in the value set."""
-        return self.flag(rows, "_is_member", oid, code, system).where("_is_member").drop("_is_member")
+        if predicate := self._predicate(oid, code, system):
+            return rows.where(predicate)
+        return rows.join(self._members_as(oid, code, system), [code, system], "left_semi").select(rows.columns)
 
     def narrow(self, model: Model) -> Model:
         """Push a model's `coded_in` value set down to the parsing pass, if the set is small enough."""
         inlined = self._inlined(model.value_set) if model.value_set else None
         return model if inlined is None else model.coded_as(set().union(*inlined.values()))
 
-    def _inlined(self, oid: str) -> dict[str, set[str]] | None:
-        """The set's codes by code system, or None if it has too many."""
-        self.prefetch([oid, *COMMON_SETS])
-        return self._inline[oid]
-
     def prefetch(self, oids: Iterable[str]) -> None:
         """Find out with one job, rather than one each, which sets can be inlined and what they hold."""
         wanted = set(oids) - set(self._inline)
@@ -86,3 +81,18 @@ class Terminology:
         else:
             for oid in wanted:
                 self.prefetch([oid])
+
+    def _inlined(self, oid: str) -> dict[str, set[str]] | None:
+        """The set's codes by code system, or None if it has too many."""
+        self.prefetch([oid, *COMMON_SETS])
+        return self._inline[oid]
+
+    def _predicate(self, oid: str, code: str, system: str) -> str | None:
+        if (inlined := self._inlined(oid)) is None:
+            return None
+        tests = [f"{system} = {quoted(uri)} AND {one_of(code, sorted(codes))}" for uri, codes in inlined.items()]
+        return " OR ".join(sorted(tests)) or "false"
+
+    def _members_as(self, oid: str, code: str, system: str) -> DataFrame:
+        members = self.members().where(f"value_set_oid = {quoted(oid)}")
+        return members.selectExpr(f"code AS {code}", f"code_system AS {system}")
