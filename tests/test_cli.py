@@ -2,6 +2,7 @@ import pytest
 
 from tests import made_up as m
 from wardhouse.cli import main
+from wardhouse.sources.tables import open_tables
 from wardhouse.terminology.value_sets import DIABETES, HBA1C
 
 
@@ -29,6 +30,8 @@ def test_from_an_export_folder_to_a_report(spark, tmp_path, release, capsys):
     assert main(run) == 1
     assert "staging_gate failed its checks: row_count" in capsys.readouterr().err
     assert main([*run, "--waive", "staging_gate"]) == 0
+    assert main(["gate", warehouse, "staging_gate", "--rows", "1", "1"]) == 0
+    assert '"evaluated": 3, "successful": 3' in capsys.readouterr().out
     assert main(["test", warehouse]) == 1
     assert "not_null(stg_observation.observation_id)" in capsys.readouterr().err
 
@@ -40,6 +43,30 @@ def test_from_an_export_folder_to_a_report(spark, tmp_path, release, capsys):
     assert "42" in capsys.readouterr().out
 
 
+def test_the_single_steps_and_streams(spark, tmp_path, release, capsys):
+    landing, feed, warehouse = tmp_path / "stages" / "patient", tmp_path / "feed", str(tmp_path / "warehouse")
+    landing.mkdir(parents=True)
+    (landing / "old.json").write_text(m.document(*m.eligible("a"), m.hba1c("a", 11)))
+    assert main(["watch", warehouse, str(landing)]) == 0
+    (landing / "new.json").write_text(m.document(*m.eligible("a"), m.hba1c("a", 6)))
+    assert main(["ingest", warehouse, str(landing.parent)]) == 0
+    assert "1 documents superseded" in capsys.readouterr().out
+    for command in (["recluster", warehouse], ["load-terminology", warehouse, release], ["build", warehouse]):
+        assert main(command) == 0
+    tables = open_tables(spark, warehouse)
+    assert tables.read("cms122_measure").first().hba1c_value == 6
+
+    tables.read("raw_bundles").write.parquet(str(feed / "raw_bundles"))
+    assert main(["stream", warehouse, str(feed), "latest_hba1c"]) == 0
+    assert main(["sql", warehouse, "SELECT * FROM latest_hba1c"]) == 0
+    assert "_merge" not in capsys.readouterr().out
+
+
+def test_an_option_that_a_job_lacks_is_refused(data_dir):
+    with pytest.raises(SystemExit, match="stg_patient takes no oid"):
+        main(["job", "stg_patient", data_dir, "--oid", "5.5"])
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "national benchmark" in capsys.readouterr().out

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from wardhouse.session import configure, in_parallel
 from wardhouse.sources.files import list_files, read_texts, write_files
 from wardhouse.sources.folders import Folder
-from wardhouse.sources.keyed_table import KeyedTable
+from wardhouse.sources.keyed_table import KeyedTable, current_rows
 from wardhouse.sources.schemas import literal_rows
 from wardhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from wardhouse.sources.tables import clone_tables, open_tables
@@ -89,7 +89,7 @@ def test_a_keyed_table_replaces_and_deletes_by_key(spark, warehouse):
             keys = literal_rows(spark, [(key,) for key in deleted], "key string")
             table.merge(commit, literal_rows(spark, rows, "key string, x int"), keys)
         table.compact(max_merges=2)
-        assert sorted(map(tuple, table.read().collect())) == expected
+        assert sorted(map(tuple, current_rows(warehouse, "keyed").collect())) == expected
     assert len(warehouse.parts("keyed")) == 2
 
 

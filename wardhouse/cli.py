@@ -1,6 +1,7 @@
 """The command line: `python -m wardhouse --help`. A failed gate or check gives exit status 1."""
 
 import inspect
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -21,7 +22,7 @@ from wardhouse.quality import gates
 from wardhouse.quality.checks import ChecksFailed
 from wardhouse.session import build_session
 from wardhouse.sources.warehouse import Warehouse
-from wardhouse.staging import live_bundles
+from wardhouse.staging import flatten, live_bundles
 from wardhouse.staging.observation import LAB_SYSTEM
 from wardhouse.streaming import aggregates, measures
 from wardhouse.streaming.job import Feed, StreamJob
@@ -32,6 +33,16 @@ from wardhouse.terminology.value_sets import Terminology
 
 SHOWN_ROWS = 60
 
+# Options that some of the ready-made jobs take, by the name of their parameter.
+JOB_OPTIONS = {
+    "target": {"help": "the warehouse that the job's tables go to"},
+    "model_path": {"help": "a new folder for the fitted model"},
+    "lab_system": {"help": "the code system of laboratory tests"},
+    "oid": {"help": "the value set of a registry"},
+    "years": {"help": "the years to backfill", "nargs": "+", "type": int},
+    "strict": {"help": "fail on any unreadable value", "action": "store_true"},
+}
+
 STREAMS: dict[str, Callable[[Warehouse], StreamJob]] = {
     "current_bundles": aggregates.CurrentBundles,
     "daily_encounters": aggregates.DailyEncounters,
@@ -88,6 +99,17 @@ def ingest(args: Namespace) -> None:
     print(f"{supersede(warehouse).count()} documents superseded")
 
 
+def gate(args: Namespace) -> None:
+    """Apply one quality gate to the warehouse as it is."""
+    warehouse = _warehouse(args)
+    if args.name == "raw_gate":
+        checks = gates.check_raw(warehouse.read("raw_bundles"), args.rows or gates.RAW_ROW_BOUNDS)
+    else:
+        observations = flatten(live_bundles(warehouse), gates.STAGING_INPUT)
+        checks = gates.check_staging(observations, args.rows or gates.OBSERVATION_ROW_BOUNDS)
+    print(json.dumps(gates.enforce(args.name, checks)))
+
+
 def recluster(args: Namespace) -> None:
     """Rewrite the raw tables clustered by source file."""
     warehouse = _warehouse(args)
@@ -144,7 +166,7 @@ def sql(args: Namespace) -> None:
 def run_job(args: Namespace) -> None:
     """Run one of the ready-made jobs on a warehouse or on a folder of Parquet tables."""
     job = jobs()[args.name]
-    given = {name: getattr(args, name) for name in ("target", "model_path", "lab_system")} | {"period": _period(args)}
+    given = {name: getattr(args, name) for name in JOB_OPTIONS} | {"period": _period(args)}
     options = {name: value for name, value in given.items() if value}
     if unknown := set(options) - set(inspect.signature(job).parameters):
         sys.exit(f"{args.name} takes no {', '.join(sorted(unknown))}")
@@ -175,6 +197,9 @@ def _parser() -> ArgumentParser:
     add("put", put, "export", "stages")
     add("load-terminology", load_terminology, "warehouse", "release")
     ingesting = add("ingest", ingest, "warehouse", "stages")
+    gating = add("gate", gate, "warehouse")
+    gating.add_argument("name", choices=GATES)
+    gating.add_argument("--rows", nargs=2, type=int, metavar=("MIN", "MAX"))
     add("recluster", recluster, "warehouse")
     building = add("build", build_models, "warehouse")
     building.add_argument("--keep-going", dest="strict", action="store_false", help="also build what follows a failure")
@@ -192,9 +217,8 @@ def _parser() -> ArgumentParser:
     single.add_argument("name", choices=jobs(), metavar="name")
     single.add_argument("tables", help="a warehouse, or a folder of <table>.parquet")
     single.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
-    single.add_argument("--target", help="the warehouse that the job's tables go to")
-    single.add_argument("--model-path", help="a new folder for the fitted model")
-    single.add_argument("--lab-system", help="the code system of laboratory tests")
+    for name, declaration in JOB_OPTIONS.items():
+        single.add_argument(f"--{name.replace('_', '-')}", **declaration)
     add("jobs", list_jobs)
 
     for command in (ingesting, running, watching):

@@ -14,6 +14,9 @@ _CLOCK = "T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})"
 _MIDNIGHT = "T00:00:00Z"
 _DECIMAL = "-?[0-9]+(?:[.][0-9]+)?"
 
+# The `of` for a path that starts at a VARIANT column or lambda variable rather than in a struct.
+ROW = ""
+
 # The type to give a concept in `items` when only the codes of its codings are needed.
 CODES = "struct<coding array<struct<code string>>>"
 
@@ -44,11 +47,11 @@ def _locate(path: str, of: str) -> tuple[str, str]:
     field, rest = re.fullmatch(r"(\w+)(.*)", path).groups()
     if of == "resource" and field in _SHAPES:
         return re.sub(r"(.*)\[(\d+)]", r"get(\1, \2)", f"resource.{path}"), ""
-    return f"{of}.{field}" if of else field, rest
+    return field if of == ROW else f"{of}.{field}", rest
 
 
 def node(path: str, of: str = "resource", as_type: str = "variant") -> str:
-    """The value at `path` cast to `as_type`. With `of=''` the path starts at a VARIANT column."""
+    """The value at `path` cast to `as_type`."""
     field, rest = _locate(path, of)
     return f"try_variant_get({field}, '${rest}', '{as_type}')"
 

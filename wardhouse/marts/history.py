@@ -44,7 +44,7 @@ def _contents(bundles: DataFrame) -> DataFrame:
     The digest is of the JSON with sorted keys. The arrays are no longer than the bundle, so two
     bundles can be compared within one row.
     """
-    kind, own_id = fhir.text("item.resourceType", ""), fhir.text("item.id", "")
+    kind, own_id = fhir.text("item.resourceType", fhir.ROW), fhir.text("item.id", fhir.ROW)
     described = f"""transform(document.entry.resource, (item, place) -> struct(
         concat(length({kind}), ':', {kind}, {own_id}) AS name, place, sha2(CAST(item AS STRING), 256) AS version
     ))"""

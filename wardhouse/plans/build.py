@@ -9,6 +9,7 @@ from wardhouse.measures import cms111, cms122
 from wardhouse.measures.period import Period
 from wardhouse.operators.frames import stack, summarize
 from wardhouse.session import in_parallel
+from wardhouse.sources.keyed_table import current_rows
 from wardhouse.sources.schemas import literal_rows
 from wardhouse.sources.warehouse import Commit, Warehouse
 from wardhouse.staging import CONDITION, ENCOUNTER, MODELS, OBSERVATION, PATIENT, Staged, observation_model
@@ -46,7 +47,7 @@ def staging_views(warehouse: Warehouse) -> Staged:
 def register_views(warehouse: Warehouse) -> None:
     """Offer every table of the warehouse, and the staging models if they are built, to SQL by name."""
     for table in warehouse.tables():
-        warehouse.read(table).createOrReplaceTempView(table)
+        current_rows(warehouse, table).createOrReplaceTempView(table)
     if STAGED_TABLE in warehouse.tables():
         staging_views(warehouse)
 

@@ -28,7 +28,8 @@ class KeyedTable:
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        commit.append(self.name, changes.withColumn("_merge", F.lit(self._merges())))
+        number = F.lit(self._merges()).alias("_merge", metadata={"keys": self.keys})
+        commit.append(self.name, changes.select("*", number))
 
     def read(self) -> DataFrame:
         changes = self.warehouse.read(self.name)
@@ -43,7 +44,16 @@ class KeyedTable:
     def compact(self, max_merges: int = MAX_PARTS) -> None:
         """Once there are more than `max_merges` merges, rewrite the table without its hidden rows."""
         if self._merges() > max_merges:
-            self.warehouse.replace(self.name, self.read().selectExpr("*", "false AS _deleted", "0 AS _merge"))
+            folded = self.read().selectExpr("*", "false AS _deleted", "0 AS _merge")
+            self.warehouse.replace(self.name, folded.withMetadata("_merge", {"keys": self.keys}))
 
     def _merges(self) -> int:
         return len(self.warehouse.parts(self.name))
+
+
+def current_rows(warehouse: Warehouse, table: str) -> DataFrame:
+    """Any table as its users should see it. A keyed one is recognised by the keys noted in its schema."""
+    stored = warehouse.read(table)
+    if "_merge" not in stored.columns:
+        return stored
+    return KeyedTable(warehouse, table, stored.schema["_merge"].metadata["keys"]).read()

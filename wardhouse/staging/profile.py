@@ -1,7 +1,7 @@
 """A profile of every JSON path in use, to show schema drift and fields that staging ignores."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -10,20 +10,7 @@ from pyspark.sql import DataFrame
 from wardhouse.operators.frames import summarize
 
 _KEYS = ["source_system", "resource_type", "path", "json_type"]
-_JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
-
-
-def _leaves(resource: dict) -> Iterator[tuple[str, str]]:
-    """The path and JSON type of every leaf, at any depth."""
-    pending = list(resource.items())
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict):
-            pending += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]
-        else:
-            yield path, _JSON_TYPES[type(value)]
+_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
 def _resources(document: str) -> list[dict]:
@@ -39,29 +26,36 @@ def _resources(document: str) -> list[dict]:
     return [member for member in members if isinstance(member, dict)]
 
 
+def _leaves(resource: dict) -> Iterator[tuple[str, str]]:
+    """The path and JSON type of every leaf, at any depth."""
+    pending = list(resource.items())
+    while pending:
+        path, value = pending.pop()
+        if isinstance(value, dict):
+            pending += [(f"{path}.{key}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", element) for element in value]
+        else:
+            yield path, _JSON_TYPES[type(value)]
+
+
 def _count_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([*((key, pa.string()) for key in _KEYS), ("leaves", pa.int64()), ("holders", pa.int64())])
     for batch in batches:
-        counts: dict[tuple, tuple[Counter, Counter]] = {}
+        leaf_counts, holder_counts = defaultdict(Counter), defaultdict(Counter)
         for source, document in zip(batch["source_system"].to_pylist(), batch["raw_bundle"], strict=True):
             for resource in _resources(document.as_py()):
                 kind = resource.get("resourceType")
                 group = (source, kind if kind is None or isinstance(kind, str) else json.dumps(kind))
-                if group not in counts:
-                    counts[group] = (Counter(), Counter())
                 leaves = list(_leaves(resource))
-                counts[group][0].update(leaves)
-                counts[group][1].update(set(leaves))
+                leaf_counts[group].update(leaves)
+                holder_counts[group].update(set(leaves))
         rows = [
-            dict(zip(_KEYS, group + leaf, strict=True), leaves=count, holders=holders[leaf])
-            for group, (leaf_counts, holders) in counts.items()
-            for leaf, count in leaf_counts.items()
+            (*group, *leaf, count, holder_counts[group][leaf])
+            for group, counts in leaf_counts.items()
+            for leaf, count in counts.items()
         ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, _partial_schema())
-
-
-def _partial_schema() -> pa.Schema:
-    return pa.schema([*((key, pa.string()) for key in _KEYS), ("leaves", pa.int64()), ("holders", pa.int64())])
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
 def profile_fields(bundles: DataFrame) -> DataFrame:

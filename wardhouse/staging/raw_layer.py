@@ -37,7 +37,7 @@ def write_resource_store(bundles: DataFrame, warehouse: Warehouse) -> DataFrame:
     Filter on `type_folder` to read one type alone. It equals resource_type, except that types
     which are missing or no FHIR type name share the folder `other`.
     """
-    owner = f"coalesce({fhir.uuid_target('whole.subject', '')}, {fhir.uuid_target('whole.patient', '')})"
+    owner = f"coalesce({fhir.uuid_target('whole.subject', fhir.ROW)}, {fhir.uuid_target('whole.patient', fhir.ROW)})"
     rows = whole_resources(bundles).selectExpr(
         "raw_bundle_id",
         "entry_index",

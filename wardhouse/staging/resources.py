@@ -44,8 +44,10 @@ def select_resources(raw: DataFrame, *select_list: str, where: str = "true", kee
 def whole_resources(raw: DataFrame) -> DataFrame:
     """Every resource as the VARIANT `whole`, with the columns that `select_resources` offers."""
     entries = _entries(raw, "variant").withColumnRenamed("resource", "whole")
-    return entries.where(f"{fhir.node('whole', '', 'struct<>')} IS NOT NULL").selectExpr(
-        "*", f"{fhir.text('whole.resourceType', '')} AS resource_type", f"{fhir.text('whole.id', '')} AS resource_id"
+    return entries.where(f"{fhir.node('whole', fhir.ROW, 'struct<>')} IS NOT NULL").selectExpr(
+        "*",
+        f"{fhir.text('whole.resourceType', fhir.ROW)} AS resource_type",
+        f"{fhir.text('whole.id', fhir.ROW)} AS resource_id",
     )
 
 

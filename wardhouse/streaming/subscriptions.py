@@ -70,11 +70,11 @@ class TopicSubscriptions(StreamJob):
         topic = first_label(
             {name: f"stage_name = '{it.name}' AND resource_type = '{it.resource_type}'" for name, it in TOPICS.items()}
         )
-        died_on, has_died = (fhir.text(f"whole.deceased{form}", "") for form in ("DateTime", "Boolean"))
+        died_on, has_died = (fhir.text(f"whole.deceased{form}", fhir.ROW) for form in ("DateTime", "Boolean"))
         current = f"""struct(
             loaded_at,
             sha2(CAST(whole AS STRING), 256) AS digest,
-            {fhir.text("whole.address[0].state", "")} AS state,
+            {fhir.text("whole.address[0].state", fhir.ROW)} AS state,
             {flag(f"{died_on} IS NOT NULL OR {has_died} = 'true'")} AS is_deceased
         )"""
         lineage = ("loaded_at", "load_id", "source_system", "raw_id", "entry_index")
