@@ -27,7 +27,7 @@ def test_observation_merges_resume_and_can_be_repeated(spark, warehouse):
     late = m.raw_row(m.patient("a"), m.hba1c("a", 1, id="stale"), loaded="2024-12-01")
     ObservationTable(warehouse).merge(1, batch(spark, first))
 
-    resumed = ObservationTable(Warehouse(spark, warehouse.root))
+    resumed = ObservationTable(Warehouse(spark, warehouse.root, max_parts=1))
     for number, rows in [(1, [first]), (2, [second]), (2, [second]), (3, [late, first, second])]:
         resumed.merge(number, batch(spark, *rows))
     assert [(row.observation_id, row.value_quantity) for row in resumed.read().collect()] == [("kept", 8.5)]
@@ -61,6 +61,7 @@ def test_the_refresh_reports_the_difference_of_two_full_builds(spark, request, t
 def test_any_order_of_merges_gives_the_full_build(spark, awkward_dir, warehouse, tmp_path, everything_hot):
     bundles = m.read_rows(awkward_dir, "raw_bundles")
     Random(9).shuffle(bundles)
+    warehouse.max_parts = 2
     table = MeasureTable(warehouse, Terminology.of(open_tables(spark, awkward_dir)), DEFAULT_PERIOD)
     for start in range(3):
         table.merge(batch(spark, *bundles[start::3]))

@@ -64,7 +64,7 @@ def test_a_failed_load_leaves_no_rows_and_the_next_run_makes_up_for_it(spark, wa
     assert "timestamp" in payload
     assert (raw_rows(warehouse).count(), warehouse.read("quarantine").count()) == (1, 0)
 
-    warehouse = Warehouse(spark, warehouse.root)
+    warehouse = Warehouse(spark, warehouse.root, max_parts=1)
     assert outcomes(warehouse, Loader(warehouse).ingest(folders)) == [
         ("organization", "SKIPPED", 0, 0),
         ("patient", "LOADED", 2, 0),

@@ -77,6 +77,7 @@ def test_changing_a_clone_leaves_its_source_alone(spark, data_dir, warehouse):
 
 
 def test_a_keyed_table_replaces_and_deletes_by_key(spark, warehouse):
+    warehouse.max_parts = 2
     table = KeyedTable(warehouse, "keyed", ["key"])
     merges = [
         ([("a", 1), ("a", 2), ("b", 3), ("c", 4)], [], [("a", 1), ("a", 2), ("b", 3), ("c", 4)]),
@@ -88,7 +89,7 @@ def test_a_keyed_table_replaces_and_deletes_by_key(spark, warehouse):
         with warehouse.commit() as commit:
             keys = literal_rows(spark, [(key,) for key in deleted], "key string")
             table.merge(commit, literal_rows(spark, rows, "key string, x int"), keys)
-        table.compact(max_merges=2)
+        table.compact()
         assert sorted(map(tuple, current_rows(warehouse, "keyed").collect())) == expected
     assert len(warehouse.parts("keyed")) == 2
 

@@ -35,7 +35,7 @@ class Sender:
         pq.write_table(m.arrow_table(table, rows), self.folder / "feed" / table / f"{next(self.serial)}.parquet")
 
     def run(self, job_class, *arguments, source=Feed.read):
-        job = job_class(Warehouse(self.spark, str(self.folder / "warehouse")), *arguments)
+        job = job_class(Warehouse(self.spark, str(self.folder / "warehouse"), max_parts=2), *arguments)
         job.catch_up(source(self.feed))
         return job
 

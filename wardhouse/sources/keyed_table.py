@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.sources.warehouse import MAX_PARTS, Commit, Warehouse
+from wardhouse.sources.warehouse import Commit, Warehouse
 
 
 class KeyedTable:
@@ -41,9 +41,9 @@ class KeyedTable:
             rows = rows.alias("old").join(later.alias("later"), F.expr(" AND ".join(hidden)), "left_anti")
         return rows.drop("_deleted", "_merge")
 
-    def compact(self, max_merges: int = MAX_PARTS) -> None:
-        """Once there are more than `max_merges` merges, rewrite the table without its hidden rows."""
-        if self._merges() > max_merges:
+    def compact(self) -> None:
+        """Once many merges have piled up, rewrite the table without its hidden rows."""
+        if self._merges() > self.warehouse.max_parts:
             folded = self.read().selectExpr("*", "false AS _deleted", "0 AS _merge")
             self.warehouse.replace(self.name, folded.withMetadata("_merge", {"keys": self.keys}))
 

@@ -83,10 +83,11 @@ class Commit:
 
 
 class Warehouse:
-    """The tables kept under one root folder."""
+    """The tables kept under one root folder. Jobs compact a table that has more than `max_parts`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = MAX_PARTS):
         self.spark = configure(spark)
+        self.max_parts = max_parts
         self.root = Folder(spark, root).uri
         self._catalog_folder = Folder(spark, f"{self.root}/{CATALOG_FOLDER}")
         self._lock = RLock()
@@ -148,7 +149,7 @@ class Warehouse:
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one part once many small appends have piled up."""
-        if len(self.parts(table)) > MAX_PARTS:
+        if len(self.parts(table)) > self.max_parts:
             self.replace(table, self.read(table))
 
     def _next_catalog(self) -> str:
