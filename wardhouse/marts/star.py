@@ -48,7 +48,7 @@ def fact_table(staged: Staged, model: Model, dimension: DataFrame) -> DataFrame:
     Facts stay free of measure logic, so the staging flag is_hba1c is left out.
     """
     context = dimension.select("patient_id", *PATIENT_CONTEXT[model])
-    facts = lookup(staged[model].drop("is_hba1c"), context, ["patient_id"], count_in=staged.stored[model])
+    facts = lookup(staged[model].drop("is_hba1c"), context, ["patient_id"])
     if model == ENCOUNTER:
         return facts.selectExpr("*", "year(encounter_start_local_date) - year(birth_date) AS age_at_encounter")
     return facts

@@ -4,37 +4,48 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 never adds edges, and a chain of n nodes takes about log n steps rather than n.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from wardhouse.operators.frames import summarize
-from wardhouse.operators.skew import lookup
+from wardhouse.operators.skew import hot_key_rows, hot_keys, salted_join
 from wardhouse.sources.scratch import materialize
 
 
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return summarize(edges, ["node"], least_parent="min(parent)")
+class _Shape(NamedTuple):
+    """Whether some node is both child and parent, has several parents, or has very many edges."""
+
+    has_chains: bool
+    has_forks: bool
+    has_hubs: bool
+
+
+def _shape(edges: DataFrame) -> _Shape:
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
+    nodes = summarize(ends, ["node"], parents="count_if(is_child)", children="count_if(NOT is_child)")
+    tests = ("parents > 0 AND children > 0", "parents > 1", f"parents + children > {hot_key_rows(edges.sparkSession)}")
+    return _Shape(*nodes.selectExpr(*(f"count_if({test}) > 0" for test in tests)).first())
+
+
+def _with_least_parent(edges: DataFrame, end: str, has_hubs: bool) -> DataFrame:
+    """Add the least parent of the node at one `end` of each edge."""
+    least = summarize(edges, ["node"], least_parent="min(parent)").withColumnRenamed("node", end)
+    return salted_join(edges, least, [end], "left", hot_keys(edges, [end]) if has_hubs else None)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move every edge up from its parent to that parent's least parent."""
-    grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    return lookup(edges, grandparents, ["parent"]).selectExpr("node", "coalesce(least_parent, parent) AS parent")
+def _large_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
+    """Move every edge up from its parent to that parent's least parent. No node gains parents by this."""
+    return _with_least_parent(edges, "parent", has_hubs).selectExpr("node", "coalesce(least_parent, parent) AS parent")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Leave every node with its least parent only, and hang its other parents under that one."""
-    return lookup(edges, _least_parents(edges), ["node"], "inner").selectExpr(
+    return _with_least_parent(edges, "node", has_hubs).selectExpr(
         "IF(parent = least_parent, node, parent) AS node", "least_parent AS parent"
     )
 
 
-def _remaining_work(edges: DataFrame) -> tuple[bool, bool]:
-    """Whether some node is both a child and a parent, and whether some node has several parents."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    nodes = summarize(ends, ["node"], parents="count_if(is_child)", children="count_if(NOT is_child)")
-    return tuple(nodes.selectExpr("count_if(parents > 0 AND children > 0) > 0", "count_if(parents > 1) > 0").first())
-
-
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Rows of (node, component), the least node that it is linked to by any path.
 
@@ -45,10 +56,10 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     )
     while True:
         edges = materialize(edges.distinct())
-        has_chains, has_forks = _remaining_work(edges)
-        if not has_chains and not has_forks:
+        shape = _shape(edges)
+        if not shape.has_chains and not shape.has_forks:
             return edges.withColumnRenamed("parent", "component")
-        if has_chains:
-            edges = _large_star(edges)
-        if has_forks:
-            edges = _small_star(materialize(edges) if has_chains else edges)
+        if shape.has_chains:
+            edges = _large_star(edges, shape.has_hubs)
+        if shape.has_forks:
+            edges = _small_star(materialize(edges) if shape.has_chains else edges, shape.has_hubs)

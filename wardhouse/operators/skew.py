@@ -15,7 +15,8 @@ from wardhouse.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.wardhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
-_STORED_BYTES_PER_ROW = 128
+# Salts are hashed to tasks, so it takes several for each task to fill the tasks evenly.
+SALTS_PER_TASK = 8
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -23,61 +24,61 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all the files that `rows` is computed from. An input of unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size()))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys, with the number of `_tasks` that each deserves, or None if there are none.
+def hot_among(counts: DataFrame, keys: Sequence[str], row_count: str) -> DataFrame | None:
+    """From one row per key with its `row_count`: the hot keys with the `_salts` that each deserves, if any.
 
     The list is small enough to broadcast: it holds the `MAX_HOT_KEYS` heaviest. Any key beyond
     those has less than one part in `MAX_HOT_KEYS` of the rows and is handled like a cold one.
-    Inputs of a few megabytes are not searched, since the search would cost more than any key.
     """
-    spark = rows.sparkSession
+    spark = counts.sparkSession
     limit = hot_key_rows(spark)
-    if _input_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
-        return None
+    tasks = f"least(ceil({row_count} / {limit}), {shuffle_partitions(spark)})"
     heaviest = (
-        summarize(rows, keys, _rows="count(*)")
-        .where(f"_rows > {limit}")
-        .orderBy(F.desc("_rows"))
+        counts.where(f"{row_count} > {limit}")
+        .orderBy(F.desc(row_count))
         .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"CAST(least(ceil(_rows / {limit}), {shuffle_partitions(spark)}) AS INT) AS _tasks")
+        .selectExpr(*keys, f"CAST({SALTS_PER_TASK} * {tasks} AS INT) AS _salts")
     )
     found = heaviest.toArrow()
     return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if found.num_rows else None
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys of `rows`, as `hot_among` gives them. Only the key columns are read."""
+    return hot_among(summarize(rows, keys, _rows="count(*)"), keys, "_rows")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", count_in: DataFrame | None = None
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: DataFrame | None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
+    """Join with the rows of each `hot` key salted, and its `table` rows repeated for each salt.
 
-    `how` is inner, left, left_semi or left_anti. A hot key's rows are salted and its table rows
-    repeated for each salt, unless the table is within the size that Spark broadcasts anyway.
-    Finding the hot keys reads them once more, so either `rows` or their source `count_in` should be stored.
+    The salt hashes the columns `spread_by`, by default all, and the number of the row's partition,
+    which parts exact copies. Unlike a random salt, it is the same when a lost task runs again.
     """
-    hot = None if _will_be_broadcast(table) else hot_keys(rows if count_in is None else count_in, keys)
     if hot is None:
         joined = rows.join(table, list(keys), how)
     else:
-        # A partition holds the same rows when it is recomputed, so unlike a random salt this one
-        # survives a lost executor, and unlike a hash of the row it separates exact copies.
-        salt = F.expr("coalesce(spark_partition_id() % _tasks, 0)")
-        every_salt = F.expr("explode(sequence(0, coalesce(_tasks, 1) - 1))")
-        salted = join_null_safe(rows, hot, keys, "left").withColumn("_salt", salt).drop("_tasks")
-        repeated = table.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_tasks")
+        spread = F.xxhash64(*(spread_by or rows.columns), F.spark_partition_id())
+        salt = F.coalesce(F.pmod(spread, "_salts").cast("int"), F.lit(0))
+        every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+        salted = join_null_safe(rows, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+        repeated = table.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_salts")
         joined = salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
     return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
+
+    `how` is inner, left, left_semi or left_anti. Finding the hot keys reads the key columns once
+    more, so `rows` should be stored.
+    """
+    return salted_join(rows, table, keys, how, hot_keys(rows, keys), spread_by)
