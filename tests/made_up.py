@@ -17,6 +17,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
+    "array<string>": pa.list_(pa.string()),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 _serial = count(1)
@@ -156,6 +157,11 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns]))
 
 
+def write_charts(folder: Path, *charts: list[dict], **tables: list[dict]) -> str:
+    """Write all input tables, with one bundle per list of resources."""
+    return write_tables(folder, raw_bundles=[raw_row(*chart) for chart in charts], **tables)
+
+
 def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
@@ -169,7 +175,7 @@ def write_tables(folder: Path, like: str | None = None, **tables: list[dict]) ->
         "terminology_files": [{"file_name": name, "content": header} for name, header in RELEASE_HEADERS.items()],
     }
     folder.mkdir(parents=True, exist_ok=True)
-    for table, default in defaults.items():
+    for table, default in (defaults | tables).items():
         rows = tables[table] if table in tables else read_rows(like, table) if like else default
         pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")
     return str(folder)

@@ -1,4 +1,5 @@
 import json
+import re
 from collections import Counter
 from datetime import date
 from random import Random
@@ -8,6 +9,7 @@ import pytest
 from tests import brute_force
 from tests import made_up as m
 from tests.comparison import PlainSql, assert_same_rows, records
+from wardhouse.catalog import jobs
 from wardhouse.functions import fhir
 from wardhouse.functions.documents import with_entry_count
 from wardhouse.sources.tables import open_tables
@@ -74,7 +76,7 @@ def test_a_document_is_exactly_one_json_value(spark):
     objects = ["{}", ' {"entry": 1}\n', '{"a": 1, "a": 2}', '{"entry": [1], "entry": "x"}']
     other_values = ["[]", "null", "7", '"x"', "[{}]"]
     # Deliberately corrupted text.
-    malformed = ["", "{} {}", "{},{}", "{}]}", '{},"x":1']
+    malformed = ["", "{} {}", "{},{}", "{}]}", '{},"x":1', '{}],"items":[{"entry":[]}']
     malformed += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a":"\t"}']
     texts = spark.createDataFrame([(text,) for text in objects + other_values + malformed], "text string")
     found = {row.text: (row.is_json, row.is_object) for row in with_entry_count(texts, "text").collect()}
@@ -92,6 +94,28 @@ def test_an_entry_of_the_wrong_shape_costs_no_other_entry(spark):
     assert sorted(map(tuple, found)) == [(0, "a", 7.0), (4, None, 8.0)]
 
 
+@pytest.mark.parametrize("stray_entry", [[], [5]], ids=["misshapen field", "misshapen entry"])
+def test_a_huge_attachment_in_an_irregular_chart_loses_nothing(spark, tmp_path, stray_entry):
+    account = {"resourceType": "Account", "subject": [{"reference": "urn:uuid:a"}]}
+    attachment = {"resourceType": "Binary", "data": "A" * 21_000_000}
+    chart = json.loads(m.document(account, attachment, *m.eligible("a"), m.hba1c("a", 11), m.prescription("a")))
+    row = m.raw_row(raw_bundle=json.dumps({"entry": stray_entry + chart["entry"]}))
+    folder = m.write_tables(tmp_path, raw_bundles=[row])
+    raw = live_bundles(open_tables(spark, folder))
+    assert [flatten(raw, model).count() for model in MODELS] == [1] * 5
+    assert jobs()["dim_patient"](spark, folder).first().is_diabetic
+    assert jobs()["cms122_measure"](spark, folder).first().hba1c_value == 11
+    assert queries.resource_store(spark, folder).count() == 7
+
+
+def test_a_well_formed_document_that_cannot_be_read_is_an_error(spark):
+    text = """'{"entry":[{"resource":{"id":"a","data":["' || repeat(repeat('A', 999997) || '","', n) || '"]}}]}'"""
+    raw = spark.range(140, 141, numPartitions=1).selectExpr("int(id) AS n").selectExpr(f"{text} AS raw_bundle")
+    assert select_resources(raw, "resource_id").collect() == [("a",)]
+    with pytest.raises(Exception, match="too large"):
+        whole_resources(raw).count()
+
+
 def test_copies_collapse_whatever_their_key_order(spark):
     resources = [m.patient("a"), m.encounter("a")]
     resorted = json.dumps(json.loads(m.document(*resources)), sort_keys=True, indent=1)
@@ -139,8 +163,10 @@ def test_one_pass_gives_the_same_models_as_one_pass_each(spark, awkward_dir):
     ],
 )
 def test_a_filtered_view_still_parses_each_document_once(spark, data_dir, view):
+    """The exact reading and each of its fallbacks occurs once in the plan."""
     plan = view(live_bundles(open_tables(spark, data_dir)))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(") == 1
+    parsed_schemas = re.findall(r"from_json\((StructField.*?), \(", plan)
+    assert parsed_schemas and len(parsed_schemas) == len(set(parsed_schemas))
 
 
 def test_the_store_keeps_every_resource_whole_and_replaces_itself(spark, awkward_dir, warehouse):
@@ -184,6 +210,13 @@ def test_the_field_profile_follows_nested_arrays(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [("a[][]", "number", 2, 1), ("a[][].b", "null", 1, 1)]
 
 
+def test_the_field_profile_reaches_any_depth_without_python(spark, tmp_path):
+    deep = '{"entry":[{"resource":' + '{"a":' * 300 + "true" + "}" * 300 + "}]}"
+    found = queries.field_profile(spark, m.write_tables(tmp_path, raw_bundles=[m.raw_row(raw_bundle=deep)]))
+    assert [(row.path, row.json_type) for row in found.collect()] == [(".".join("a" * 300), "boolean")]
+    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
+
+
 def misshapen(value, random):
     """A copy in which a few values, at any depth, are deliberately of the wrong kind."""
     if random.random() < 0.03:

@@ -2,42 +2,71 @@
 
 Spark's parsers stop after the first value and accept whatever follows, so two documents run
 together would pass as one. Here the text is parsed as the first element of an array whose second
-element has a key that no sender can know. It lands there only if the text is exactly one value.
+element marks the end. No sender can know the key of either, so that mark lands in second place
+only if the text is exactly one value. Nesting deeper than 1,000 levels counts as malformed.
 """
 
+from collections.abc import Mapping, Sequence
 from secrets import token_hex
 
 from pyspark.sql import DataFrame
 
-_END_KEY = f"end_{token_hex(8)}"
+_START_KEY, _END_KEY = (f"{end}_{token_hex(8)}" for end in ("start", "end"))
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'irregular'
 )"""
+_ANY_ENTRIES = "entry array<variant>"
+_TOO_LARGE = "a well-formed document cannot be read, because a wanted part of it is too large for a VARIANT"
 
 
-def with_document(rows: DataFrame, text: str, fields: str) -> DataFrame:
+def with_document(rows: DataFrame, text: str, fields: str, looser: Sequence[str] = ()) -> DataFrame:
     """Parse the SQL expression `text`, and add two columns.
 
     is_json tells whether the text is one well-formed JSON value. document is a struct of the
     declared `fields` if that value is an object, and null otherwise. A member of another shape
-    than declared is null and leaves the others intact: the fast parser, which skips all undeclared
-    members, does not guarantee that, so the rare irregular document is read again as a VARIANT.
+    than declared is null and leaves the others intact. The parser does not guarantee that, so the
+    rare irregular document is read again with each of the `looser` declarations, which take parts
+    of it as VARIANTs, until one fits. A well-formed document that none fits is an error.
     """
-    wrapped = f"""concat('{{"items":[', {text}, ',{{"{_END_KEY}":1}}]}}')"""
-    shape = f"array<struct<{fields}, {_END_KEY} int>>"
-    reread = f"try_variant_get(try_parse_json({wrapped}), '$.items', '{shape}')"
-    is_json = f"get(_items, 1).{_END_KEY} IS NOT NULL"
-    return (
-        rows.selectExpr("*", f"from_json({wrapped}, 'items {shape}, irregular string', {_STRICT_JSON}) AS _fast")
-        .selectExpr("* EXCEPT (_fast)", f"IF(_fast.irregular IS NULL, _fast.items, {reread}) AS _items")
-        .selectExpr("* EXCEPT (_items)", f"{is_json} AS is_json", f"IF({is_json}, get(_items, 0), NULL) AS document")
-    )
+    wrapped = f"""concat('{{"{_START_KEY}":[', {text}, ',{{"{_END_KEY}":1}}]}}')"""
+
+    def outcome(element: str) -> str:
+        return f"struct<{_START_KEY} array<{element}>, irregular string>"
+
+    def parsed(element: str) -> str:
+        return f"from_json({wrapped}, '{outcome(element)}', {_STRICT_JSON})"
+
+    exact, *fallbacks = [*(f"struct<{each}, {_END_KEY} int>" for each in (fields, *looser)), "variant"]
+    is_well_formed = f"contains(get({parsed('string')}.{_START_KEY}, 1), '{_END_KEY}')"
+    retries = [f"try_cast({parsed(element)} AS {outcome(exact)})" for element in fallbacks]
+    retries.append(f"IF({is_well_formed}, raise_error('{_TOO_LARGE}'), NULL)")
+    # Each attempt is a step of its own, so that it is computed once and only where the last one failed.
+    rows = rows.selectExpr("*", f"{parsed(exact)} AS _read")
+    for retry in retries:
+        rows = rows.selectExpr("* EXCEPT (_read)", f"IF(_read.irregular IS NULL, _read, {retry}) AS _read")
+    is_json = f"get(_read.{_START_KEY}, 1).{_END_KEY} IS NOT NULL"
+    document = f"IF({is_json}, get(_read.{_START_KEY}, 0), NULL)"
+    return rows.selectExpr("* EXCEPT (_read)", f"{is_json} AS is_json", f"{document} AS document")
+
+
+def with_bundle(rows: DataFrame, text: str, resource: Mapping[str, str] | None = None) -> DataFrame:
+    """`with_document` for a bundle: document.entry.resource has the fields and types `resource`, or is a VARIANT.
+
+    A misshapen field or entry costs only itself, and unwanted fields may have any size.
+    """
+
+    def entries(types: Mapping[str, str]) -> str:
+        return f"entry array<struct<resource struct<{', '.join(map(' '.join, types.items()))}>>>"
+
+    if resource is None:
+        return with_document(rows, text, "entry array<struct<resource variant>>", [_ANY_ENTRIES])
+    return with_document(rows, text, entries(resource), [entries(dict.fromkeys(resource, "variant")), _ANY_ENTRIES])
 
 
 def with_entry_count(rows: DataFrame, text: str) -> DataFrame:
     """Add is_json, is_object and entry_count, the length of the document's entry array or 0."""
-    return with_document(rows, text, "entry array<struct<>>").selectExpr(
+    return with_document(rows, text, "entry array<struct<>>", [_ANY_ENTRIES]).selectExpr(
         "* EXCEPT (document)",
         "document IS NOT NULL AS is_object",
         "coalesce(array_size(document.entry), 0L) AS entry_count",

@@ -7,7 +7,7 @@ null, so that one bad field never fails a job; `wardhouse.quality.audits` report
 
 import re
 
-from wardhouse.functions.sql import flag
+from wardhouse.functions.sql import first_label, flag
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})"
@@ -30,16 +30,15 @@ _SHAPES = {
 }
 
 
-def resource_fields(*expressions: str) -> str:
-    """The fields that the `resource` struct needs for these expressions, as a column list.
+def resource_fields(*expressions: str) -> dict[str, str]:
+    """The fields that the `resource` struct needs for these expressions, with their types.
 
     A field without a fixed shape is a string if it is only read as text, and else a VARIANT,
     since one name can stand for different things in different resource types.
     """
     sql = " ".join(expressions)
     types = dict.fromkeys(re.findall(r"try_variant_get\(resource\.(\w+)", sql), "variant") | _SHAPES
-    names = dict.fromkeys(re.findall(r"\bresource\.(\w+)", sql))
-    return ", ".join(f"{name} {types.get(name, 'string')}" for name in names)
+    return {name: types.get(name, "string") for name in re.findall(r"\bresource\.(\w+)", sql)}
 
 
 def _locate(path: str, of: str) -> tuple[str, str]:
@@ -67,6 +66,24 @@ def is_string(path: str, of: str = "resource") -> str:
     return f"({node(path, of, 'binary')} IS NOT NULL)"
 
 
+def members(value: str) -> str:
+    """The keys and values of a VARIANT that is an object, as an array of structs; null for anything else."""
+    return f"map_entries(try_variant_get({value}, '$', 'map<string, variant>'))"
+
+
+def elements(value: str) -> str:
+    """The elements of a VARIANT that is an array; null for anything else."""
+    return f"try_variant_get({value}, '$', 'array<variant>')"
+
+
+def json_kind(value: str) -> str:
+    """What a VARIANT is in JSON: string, object, array, null, boolean or number."""
+    casts = {"string": "binary", "object": "struct<>", "array": "array<struct<>>"}
+    tests = {kind: f"try_variant_get({value}, '$', '{target}') IS NOT NULL" for kind, target in casts.items()}
+    tests |= {"null": f"is_variant_null({value})", "boolean": f"schema_of_variant({value}) = 'BOOLEAN'"}
+    return first_label(tests, "number")
+
+
 def has_element(path: str) -> str:
     """Whether the value is an array with at least one element."""
     return flag(f"array_size({items(path, '')}) > 0")
@@ -103,17 +120,17 @@ def integer(path: str) -> str:
     return f"IF({number(path)} % 1 = 0, try_cast({node(path, as_type='double')} AS INT), NULL)"
 
 
-def date(path: str) -> str:
+def date(path: str, of: str = "resource") -> str:
     """A full calendar date. A year or month alone is not readable."""
-    return rf"try_cast(regexp_extract({text(path)}, r'^{_DAY}\z', 0) AS DATE)"
+    return rf"try_cast(regexp_extract({text(path, of)}, r'^{_DAY}\z', 0) AS DATE)"
 
 
-def instant(*paths: str) -> str:
+def instant(*paths: str, of: str = "resource") -> str:
     """The first readable time among `paths`: a time with its offset, or a date at midnight UTC."""
     # Midnight is appended to every value. It completes a bare date, and is left over after a time.
     pattern = rf"^({_DAY}{_CLOCK})(?:{_MIDNIGHT})?\z"
     choices = [
-        f"try_cast(regexp_extract({text(path)} || '{_MIDNIGHT}', r'{pattern}', 1) AS TIMESTAMP)" for path in paths
+        f"try_cast(regexp_extract({text(path, of)} || '{_MIDNIGHT}', r'{pattern}', 1) AS TIMESTAMP)" for path in paths
     ]
     return f"coalesce({', '.join(choices)})"
 
@@ -134,6 +151,26 @@ def uuid_target(path: str, of: str = "resource") -> str:
     return f"split_part({text(f'{path}.reference', of)}, 'urn:uuid:', 2)"
 
 
+def reference_form(reference: str) -> str:
+    """How a reference's text names a patient: missing, uuid, relative, absolute or other."""
+    forms = {
+        "missing": f"{reference} IS NULL",
+        "uuid": f"startswith({reference}, 'urn:uuid:')",
+        "relative": f"startswith({reference}, 'Patient/')",
+        "absolute": f"{reference} RLIKE '^https?://' AND contains({reference}, '/Patient/')",
+    }
+    return first_label(forms, "other")
+
+
+def patient_target(reference: str) -> str:
+    """The patient id in a reference's text of the uuid, relative or absolute form, and else null."""
+    return f"""CASE {reference_form(reference)}
+        WHEN 'uuid' THEN substr({reference}, length('urn:uuid:') + 1)
+        WHEN 'other' THEN NULL
+        ELSE regexp_extract({reference}, '(?:^|/)Patient/([^/]*)')
+    END"""
+
+
 def identifier_target(reference: str) -> str:
     """The value in the text `<Type>?identifier=<system>|<value>`, or '' for another form."""
     return f"split_part({reference}, '|', 2)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardhouse.functions import fhir
-from wardhouse.functions.documents import with_document
+from wardhouse.functions.documents import with_bundle
 from wardhouse.operators.frames import last_per_key, summarize
 from wardhouse.operators.timeline import Timeline, highest, lowest, total
 from wardhouse.sources.scratch import materialize
@@ -50,7 +50,7 @@ def _contents(bundles: DataFrame) -> DataFrame:
     ))"""
     firsts = "filter(ordered, (item, place) -> item.name IS DISTINCT FROM get(ordered, place - 1).name)"
     return (
-        with_document(bundles, "raw_bundle", "entry array<struct<resource variant>>")
+        with_bundle(bundles, "raw_bundle")
         .selectExpr("raw_bundle_id", f"sort_array({described}) AS ordered")
         .selectExpr("raw_bundle_id", f"{firsts} AS firsts")
         .selectExpr("raw_bundle_id", "firsts.name AS names", "firsts.version AS versions")

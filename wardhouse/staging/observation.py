@@ -13,6 +13,10 @@ _CODE_SYSTEM = fhir.coding("code", "system")
 _EFFECTIVE = ("effectiveDateTime", "effectivePeriod.start")
 
 
+def is_hba1c(code: str, system: str, lab_system: str) -> str:
+    return flag(f"{one_of(code, HBA1C_CODES)} AND {system} = {quoted(lab_system)}")
+
+
 def observation_model(lab_system: str = LAB_SYSTEM) -> Model:
     """The model for senders whose laboratory codes are under `lab_system`, such as http://loinc.org."""
     return Model(
@@ -47,7 +51,7 @@ def observation_model(lab_system: str = LAB_SYSTEM) -> Model:
             "interpretation_display": fhir.coding("interpretation[0]", "display"),
             "reference_range_low": fhir.number("referenceRange[0].low.value"),
             "reference_range_high": fhir.number("referenceRange[0].high.value"),
-            "is_hba1c": flag(f"{one_of(_CODE, HBA1C_CODES)} AND {_CODE_SYSTEM} = {quoted(lab_system)}"),
+            "is_hba1c": is_hba1c(_CODE, _CODE_SYSTEM, lab_system),
             **LINEAGE,
         },
         code_columns=("observation_code", "observation_code_system"),

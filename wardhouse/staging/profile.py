@@ -1,69 +1,50 @@
 """A profile of every JSON path in use, to show schema drift and fields that staging ignores."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wardhouse.functions import fhir
 from wardhouse.operators.frames import summarize
+from wardhouse.staging.resources import whole_resources
 
-_KEYS = ["source_system", "resource_type", "path", "json_type"]
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-
-def _resources(document: str) -> list[dict]:
-    try:
-        # NaN and Infinity are not JSON, and int() refuses them.
-        bundle = json.loads(document, parse_int=float, parse_constant=int)
-    except (ValueError, TypeError, RecursionError):
-        return []
-    entries = bundle.get("entry") if isinstance(bundle, dict) else None
-    if not isinstance(entries, list):
-        return []
-    members = [entry.get("resource") for entry in entries if isinstance(entry, dict)]
-    return [member for member in members if isinstance(member, dict)]
+# Two nested loops of this length reach every depth that the parser accepts, and end early.
+_LOOP = "sequence(1, 32)"
 
 
-def _leaves(resource: dict) -> Iterator[tuple[str, str]]:
-    """The path and JSON type of every leaf, at any depth."""
-    pending = list(resource.items())
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict):
-            pending += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]
-        else:
-            yield path, _JSON_TYPES[type(value)]
+def _descend(level: str) -> str:
+    """One level down: the `level`'s open containers are replaced by their children, and scalars become leaves."""
+    of_object = f"""transform({fhir.members("node.value")}, member ->
+        struct(concat_ws('.', node.path, member.key) AS path, member.value AS value, {fhir.json_kind("member.value")} AS kind))"""
+    of_array = f"""transform({fhir.elements("node.value")}, element ->
+        struct(node.path || '[]' AS path, element AS value, {fhir.json_kind("element")} AS kind))"""
+    children = f"flatten(transform({level}.open, node -> IF(node.kind = 'object', {of_object}, {of_array})))"
+    is_container = "child.kind IN ('object', 'array')"
+    leaves = f"transform(filter(children, child -> NOT {is_container}), child -> child.kind || ' ' || child.path)"
+    parted = f"struct(filter(children, child -> {is_container}) AS open, concat({level}.leaves, {leaves}) AS leaves)"
+    return f"transform(array({children}), children -> {parted})[0]"
 
 
-def _count_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([*((key, pa.string()) for key in _KEYS), ("leaves", pa.int64()), ("holders", pa.int64())])
-    for batch in batches:
-        leaf_counts, holder_counts = defaultdict(Counter), defaultdict(Counter)
-        for source, document in zip(batch["source_system"].to_pylist(), batch["raw_bundle"], strict=True):
-            for resource in _resources(document.as_py()):
-                kind = resource.get("resourceType")
-                group = (source, kind if kind is None or isinstance(kind, str) else json.dumps(kind))
-                leaves = list(_leaves(resource))
-                leaf_counts[group].update(leaves)
-                holder_counts[group].update(set(leaves))
-        rows = [
-            (*group, *leaf, count, holder_counts[group][leaf])
-            for group, counts in leaf_counts.items()
-            for leaf, count in counts.items()
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+def _leaves(resource: str) -> str:
+    """The JSON type and path of every leaf of a VARIANT object, each as one text."""
+    state = "struct<open array<struct<path string, value variant, kind string>>, leaves array<string>>"
+    start = f"CAST(struct(array(struct(NULL, {resource}, 'object')), array()) AS {state})"
+    inner = f"aggregate({_LOOP}, upper, (level, step) -> IF(size(level.open) = 0, level, {_descend('level')}))"
+    return f"aggregate({_LOOP}, {start}, (upper, round) -> IF(size(upper.open) = 0, upper, {inner})).leaves"
 
 
 def profile_fields(bundles: DataFrame) -> DataFrame:
     """Per source system, resource type, path and JSON type: the leaves, and the resources with one.
 
-    No Spark expression recurses to an unknown depth, so tasks walk their documents in Python and
-    send on one row per path and batch rather than one per leaf.
+    Each resource is expanded level by level inside its row, so tasks send on only their counts per path.
     """
-    schema = ", ".join(f"{key} string" for key in _KEYS) + ", leaves bigint, holders bigint"
-    partial = bundles.select("source_system", "raw_bundle").mapInArrow(_count_leaves, schema)
-    return summarize(partial, _KEYS, leaf_count="sum(leaves)", resource_count="sum(holders)")
+    group = ["source_system", "resource_type"]
+    walked = whole_resources(bundles).selectExpr(*group, f"sort_array({_leaves('whole')}) AS leaves")
+    marked = "transform(leaves, (leaf, place) -> struct(leaf, leaf IS DISTINCT FROM get(leaves, place - 1)))"
+    each_leaf = walked.selectExpr(*group, f"inline_outer({marked}) AS (leaf, is_first)").where("leaf IS NOT NULL")
+    counted = summarize(each_leaf, [*group, "leaf"], leaf_count="count(*)", resource_count="count_if(is_first)")
+    return counted.selectExpr(
+        *group,
+        "substr(leaf, instr(leaf, ' ') + 1) AS path",
+        "substring_index(leaf, ' ', 1) AS json_type",
+        "leaf_count",
+        "resource_count",
+    )

@@ -3,21 +3,13 @@
 from pyspark.sql import DataFrame
 
 from wardhouse.functions import fhir
-from wardhouse.functions.sql import first_label, one_of
+from wardhouse.functions.sql import one_of
 from wardhouse.operators.frames import summarize
 from wardhouse.operators.skew import lookup
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.staging import MODELS, select_resources, whole_resources
 
-# The forms of a patient reference, in the order in which they are tried.
-_REFERENCE_FORMS = {
-    "missing": "reference IS NULL",
-    "uuid": "startswith(reference, 'urn:uuid:')",
-    "relative": "startswith(reference, 'Patient/')",
-    "absolute": "reference RLIKE '^https?://' AND contains(reference, '/Patient/')",
-}
-
 
 def count_by_type(bundles: DataFrame) -> DataFrame:
     """Per resource type: its resources and the bundles that hold them, in all and among the live."""
@@ -64,12 +56,8 @@ def resolve_patient_references(bundles: DataFrame) -> DataFrame:
             "raw_bundle_id",
             "entry_index",
             "resource_type",
-            f"{first_label(_REFERENCE_FORMS, 'other')} AS reference_form",
-            """CASE
-                WHEN resource_type = 'Patient' THEN resource_id
-                WHEN reference_form = 'uuid' THEN substr(reference, length('urn:uuid:') + 1)
-                WHEN reference_form IN ('relative', 'absolute') THEN regexp_extract(reference, '(?:^|/)Patient/([^/]*)')
-            END AS patient_id""",
+            f"{fhir.reference_form('reference')} AS reference_form",
+            f"IF(resource_type = 'Patient', resource_id, {fhir.patient_target('reference')}) AS patient_id",
         )
     )
     known = targets.where("resource_type = 'Patient'").selectExpr("patient_id", "true AS resolved").distinct()

@@ -6,7 +6,7 @@ A document that is malformed or has no entry array holds no resources.
 from pyspark.sql import DataFrame
 
 from wardhouse.functions import fhir
-from wardhouse.functions.documents import with_document
+from wardhouse.functions.documents import with_bundle
 from wardhouse.sources.tables import Tables
 
 
@@ -15,8 +15,8 @@ def live_bundles(tables: Tables) -> DataFrame:
     return tables.read("raw_bundles").where("NOT is_superseded")
 
 
-def _entries(raw: DataFrame, resource_shape: str) -> DataFrame:
-    parsed = with_document(raw, "raw_bundle", f"entry array<struct<resource {resource_shape}>>")
+def _entries(raw: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
+    parsed = with_bundle(raw, "raw_bundle", fields)
     lineage = [
         "datetime_loaded AS loaded_at" if column == "datetime_loaded" else column
         for column in raw.columns
@@ -35,7 +35,7 @@ def select_resources(raw: DataFrame, *select_list: str, where: str = "true", kee
     without entries, whose entry_index is null too.
     """
     identity = [f"{fhir.text('resourceType')} AS resource_type", f"{fhir.text('id')} AS resource_id"]
-    entries = _entries(raw, f"struct<{fhir.resource_fields(*identity, *select_list, where)}>")
+    entries = _entries(raw, fhir.resource_fields(*identity, *select_list, where))
     if not keep_empty:
         where = f"resource IS NOT NULL AND ({where})"
     return entries.selectExpr("*", *identity).where(where).selectExpr(*select_list)
@@ -43,7 +43,7 @@ def select_resources(raw: DataFrame, *select_list: str, where: str = "true", kee
 
 def whole_resources(raw: DataFrame) -> DataFrame:
     """Every resource as the VARIANT `whole`, with the columns that `select_resources` offers."""
-    entries = _entries(raw, "variant").withColumnRenamed("resource", "whole")
+    entries = _entries(raw).withColumnRenamed("resource", "whole")
     return entries.where(f"{fhir.node('whole', fhir.ROW, 'struct<>')} IS NOT NULL").selectExpr(
         "*",
         f"{fhir.text('whole.resourceType', fhir.ROW)} AS resource_type",
@@ -56,7 +56,7 @@ def subjects(raw: DataFrame, resource_type: str = "Patient") -> DataFrame:
 
     The raw row's columns are kept, except for its document.
     """
-    parsed = with_document(raw, "raw_bundle", "entry array<struct<resource struct<resourceType string, id string>>>")
+    parsed = with_bundle(raw, "raw_bundle", {"resourceType": "string", "id": "string"})
     ids = fhir.pick("document.entry.resource", f"item.resourceType = '{resource_type}'", "item.id")
     lineage = [column for column in raw.columns if column != "raw_bundle"]
     return parsed.selectExpr(*lineage, f"explode(array_distinct(array_compact({ids}))) AS subject_id")
