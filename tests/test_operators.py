@@ -38,6 +38,17 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, everything_hot):
     assert max(sizes) <= 4000
 
 
+def test_a_hot_key_in_one_small_file_is_spread_at_the_default_threshold(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = materialize(session.range(400_000, numPartitions=1).selectExpr("id", "'hot' AS key"))
+    joined = lookup(rows, literal_rows(session, [("hot", 1)], "key string, x int"), ["key"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(sizes), len(sizes)) == (400_000, 8)
+    assert max(sizes) <= 100_000
+
+
 def test_no_key_is_hot_among_distinct_ones(spark, everything_hot):
     assert hot_keys(materialize(spark.range(1000)), ["id"]) is None
 
@@ -45,6 +56,7 @@ def test_no_key_is_hot_among_distinct_ones(spark, everything_hot):
 def test_running_aggregates_match_a_scan_by_hand(spark, hot_and_cold):
     random = Random(2)
     rows = [(random.choice(KEYS), at, random.choice([None, *range(-5, 50)])) for at in range(300)]
+    rows += [("never hot", 300, 1), ("never hot", 301, 2)]
     timeline = Timeline.of(literal_rows(spark, rows, "key string, at int, x int"), ["key"], ["at"])
     found = (
         timeline.before(sum_before=total("x"), previous=highest("struct(at, x)"))

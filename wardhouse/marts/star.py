@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardhouse.functions.sql import flag
-from wardhouse.operators.skew import lookup
+from wardhouse.operators.skew import hot_keys, lookup, salted_join
 from wardhouse.staging import CONDITION, ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, Model, Staged
 from wardhouse.staging.model import LINEAGE
 from wardhouse.terminology.value_sets import DIABETES, Terminology
@@ -48,7 +48,8 @@ def fact_table(staged: Staged, model: Model, dimension: DataFrame) -> DataFrame:
     Facts stay free of measure logic, so the staging flag is_hba1c is left out.
     """
     context = dimension.select("patient_id", *PATIENT_CONTEXT[model])
-    facts = lookup(staged[model].drop("is_hba1c"), context, ["patient_id"])
+    hot = hot_keys(staged.stored[model], ["patient_id"])
+    facts = salted_join(staged[model].drop("is_hba1c"), context, ["patient_id"], "left", hot)
     if model == ENCOUNTER:
         return facts.selectExpr("*", "year(encounter_start_local_date) - year(birth_date) AS age_at_encounter")
     return facts

@@ -30,7 +30,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on equally named keys in which null matches null."""
+    """An inner, left, semi or anti join on equally named keys in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())

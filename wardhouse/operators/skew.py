@@ -44,8 +44,8 @@ def hot_among(counts: DataFrame, keys: Sequence[str], row_count: str) -> DataFra
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys of `rows`, as `hot_among` gives them. Only the key columns are read."""
-    return hot_among(summarize(rows, keys, _rows="count(*)"), keys, "_rows")
+    """The hot keys of `rows`, as `hot_among` gives them. Only the key columns are read. A stream has none."""
+    return None if rows.isStreaming else hot_among(summarize(rows, keys, _rows="count(*)"), keys, "_rows")
 
 
 def salted_join(

@@ -1,6 +1,6 @@
 """Running aggregates over each key's ordered rows, and the as-of match built on them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -46,33 +46,34 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[str], direction: str) ->
 class Timeline:
     """Rows in order within each key, where no key has to fit in one task.
 
-    While no key is hot, this is an ordinary window. Otherwise the rows are cut by range into
-    slices of equal size, windows run inside each slice, and a key that spans slices carries one
-    summary row from each to the next. Rows that tie in `order` are taken in any order.
+    For most keys this is an ordinary window. The rows of hot keys are cut by range into slices of
+    equal size, windows run inside each slice, and a key that spans slices carries one summary row
+    from each to the next. Rows that tie in `order` are taken in any order.
     """
 
-    _rows: DataFrame
+    _cold: DataFrame
+    _sliced: DataFrame | None
     _keys: Sequence[str]
     _order: Sequence[str]
-    _sliced: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         rows = materialize(rows)
-        if hot_keys(rows, keys) is None:
-            return cls(rows, keys, order, False)
-        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-        return cls(materialize(ranges.withColumn("_slice", F.spark_partition_id())), keys, order, True)
+        if (hot := hot_keys(rows, keys)) is None:
+            return cls(rows, None, keys, order)
+        cold, crowded = (join_null_safe(rows, hot, keys, how) for how in ("left_anti", "left_semi"))
+        ranges = crowded.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        return cls(cold, materialize(ranges.withColumn("_slice", F.spark_partition_id())), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_slice")
+        return self._cold if self._sliced is None else self._cold.unionByName(self._sliced.drop("_slice"))
 
     def where(self, condition: str) -> Self:
-        return replace(self, _rows=self._rows.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: str) -> Self:
-        return replace(self, _rows=self._rows.selectExpr("*", *aliased(columns)))
+        return self._map(lambda rows: rows.selectExpr("*", *aliased(columns)))
 
     def before(self, **aggregates: Running) -> Self:
         """Add the named aggregates over the key's rows that come before each row."""
@@ -82,21 +83,25 @@ class Timeline:
         """Add the named aggregates over the key's rows that come after each row."""
         return self._scan(aggregates, "DESC")
 
+    def _map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        return replace(self, _cold=step(self._cold), _sliced=None if self._sliced is None else step(self._sliced))
+
     def _scan(self, aggregates: dict[str, Running], direction: str) -> Self:
-        rows, group = self._rows, list(self._keys)
-        if self._sliced:
-            group.append("_slice")
-            # A cut between two slices goes through one key at most: under one carried row per slice.
-            rows = join_null_safe(rows, F.broadcast(self._carried(aggregates, direction)), group, "left")
-        window = _earlier_rows(group, self._order, direction)
-        results = {
-            name: running.combine.format(
-                f"{running.function}({running.value}) OVER {window}", f"_carried_{name}" if self._sliced else "NULL"
-            )
-            for name, running in aggregates.items()
-        }
-        rows = rows.selectExpr(*self._rows.columns, *aliased(results))
-        return replace(self, _rows=materialize(rows) if self._sliced else rows)
+        def results(group: Sequence[str], carried: str) -> list[str]:
+            window = _earlier_rows(group, self._order, direction)
+            return [
+                f"{each.combine.format(f'{each.function}({each.value}) OVER {window}', carried.format(name))} AS {name}"
+                for name, each in aggregates.items()
+            ]
+
+        cold = self._cold.selectExpr("*", *results(self._keys, "NULL"))
+        if self._sliced is None:
+            return replace(self, _cold=cold)
+        in_slice = [*self._keys, "_slice"]
+        # A cut between two slices goes through one key at most: under one carried row per slice.
+        continued = join_null_safe(self._sliced, F.broadcast(self._carried(aggregates, direction)), in_slice, "left")
+        sliced = continued.selectExpr(*self._sliced.columns, *results(in_slice, "_carried_{}"))
+        return replace(self, _cold=cold, _sliced=materialize(sliced))
 
     def _carried(self, aggregates: dict[str, Running], direction: str) -> DataFrame:
         """For each slice that continues a key, the aggregates over that key's earlier slices."""
@@ -104,7 +109,7 @@ class Timeline:
         window = _earlier_rows(self._keys, ["_slice"], direction)
         carried = {f"_carried_{name}": f"{each.function}({name}) OVER {window}" for name, each in aggregates.items()}
         return (
-            summarize(self._rows, [*self._keys, "_slice"], **partials)
+            summarize(self._sliced, [*self._keys, "_slice"], **partials)
             .selectExpr(*self._keys, "_slice", *aliased(carried), f"count(*) OVER {window} AS _earlier_slices")
             .where("_earlier_slices > 0")
         )

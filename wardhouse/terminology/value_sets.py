@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from wardhouse.functions.sql import flag, one_of, quoted
+from wardhouse.operators.skew import lookup
 from wardhouse.sources.tables import Tables
 from wardhouse.staging import Model
 
@@ -25,7 +26,7 @@ class Terminology:
     """One release of the value sets, with the crosswalk from FHIR system URIs to code system OIDs.
 
     A set of up to `max_inline_codes` codes becomes a plain predicate, which reaches the scan and
-    needs no shuffle however common a code is. A larger one is joined.
+    needs no shuffle however common a code is. A larger one is joined, with its common codes salted.
     """
 
     def __init__(self, value_sets: DataFrame, crosswalk: DataFrame, max_inline_codes: int = MAX_INLINE_CODES):
@@ -52,13 +53,13 @@ class Terminology:
         if predicate := self._predicate(oid, code, system):
             return rows.selectExpr("*", f"{flag(predicate)} AS {name}")
         marked = self._members_as(oid, code, system).selectExpr("*", f"true AS {name}")
-        return rows.join(marked, [code, system], "left").selectExpr(*rows.columns, f"{flag(name)} AS {name}")
+        return lookup(rows, marked, [code, system]).selectExpr(*rows.columns, f"{flag(name)} AS {name}")
 
     def keep(self, rows: DataFrame, oid: str, code: str, system: str) -> DataFrame:
         """The rows whose `code` and `system` columns are in the value set."""
         if predicate := self._predicate(oid, code, system):
             return rows.where(predicate)
-        return rows.join(self._members_as(oid, code, system), [code, system], "left_semi").select(rows.columns)
+        return lookup(rows, self._members_as(oid, code, system), [code, system], "left_semi")
 
     def narrow(self, model: Model) -> Model:
         """Push a model's `coded_in` value set down to the parsing pass, if the set is small enough."""
