@@ -14,9 +14,10 @@ HOT_SETTINGS = {HOT_KEY_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs end before the optimizing compiler or large memory pages would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -65,7 +65,9 @@ def test_any_order_of_merges_gives_the_full_build(spark, awkward_dir, warehouse,
     table = MeasureTable(warehouse, Terminology.of(open_tables(spark, awkward_dir)), DEFAULT_PERIOD)
     for start in range(3):
         table.merge(batch(spark, *bundles[start::3]))
+    stored = {name: warehouse.read(name).count() for name in warehouse.tables()}
     assert table.merge(batch(spark, *bundles[::3])).isEmpty()
+    assert {name: warehouse.read(name).count() for name in warehouse.tables()} == stored
     assert_same_rows(table.read(), brute_force.measure_state(tmp_path / "full", awkward_dir, bundles))
 
 

@@ -1,4 +1,5 @@
 import json
+import re
 from itertools import pairwise
 from pathlib import Path
 
@@ -7,10 +8,11 @@ import pytest
 from tests import brute_force
 from tests import made_up as m
 from tests.comparison import assert_same_rows, records
-from wardhouse.ingestion import queries
+from wardhouse.ingestion import flags, queries, supersession
+from wardhouse.ingestion.clustering import recluster
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.stages import ORGANIZATION, PATIENT, PRACTITIONER, list_stages, raw_rows, stage_folders
-from wardhouse.ingestion.supersession import outdated_bundle_ids, supersede
+from wardhouse.ingestion.supersession import outdated_bundle_ids, supersede, supersede_by_load
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.tables import open_tables
 from wardhouse.sources.warehouse import Warehouse
@@ -99,6 +101,30 @@ def test_bytes_that_are_no_text_are_quarantined(warehouse, folders):
     ]
 
 
+def test_empty_files_and_long_foreign_names_are_accounted_for(spark, tmp_path):
+    foreign, chart = "Карта пациента " * 8, m.document(m.patient("a"))
+    files = {f"{foreign}.json": chart, f"{foreign}.lines.json": f"{chart}\r\n\r\n7\r\n", "none.json": "", "none.lines.json": ""}
+    folder = m.write_tables(tmp_path, stage_files=[m.delivery(*file) for file in files.items()])
+    rejects = queries.rejected_documents(spark, folder, str(tmp_path / "warehouse")).collect()
+    assert sorted(map(tuple, rejects)) == [
+        ("none.json", 1, "patient", "blank", 0),
+        (f"{foreign}.lines.json", 2, "patient", "not_object", 1),
+    ]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert dict(warehouse.read("raw_bundles").select("source_filename", "raw_bundle").collect()) == {
+        f"{foreign}.json": chart,
+        f"{foreign}.lines.json": chart,
+    }
+    assert warehouse.read("load_manifest").where("stage_name = 'patient'").first().file_count == 4
+
+
+def test_a_load_reads_its_files_without_python(spark, folders):
+    source, files = list_stages(spark, folders)
+    texts = source.read_texts(files.selectExpr("*", "endswith(file_name, '.lines.json') AS by_line"))
+    assert texts.count() == 5
+    assert not re.search("Python|Arrow|Pandas", texts._jdf.queryExecution().executedPlan().toString())
+
+
 def test_a_load_is_later_than_every_stored_one(spark, warehouse, folders):
     future = m.raw_row(m.patient("a"), loaded="2999-01-01", id="future")
     warehouse.replace("raw_bundles", spark.createDataFrame(m.arrow_table("raw_bundles", [future])))
@@ -140,6 +166,50 @@ def test_supersession_sets_flags_and_nothing_else(spark, awkward_dir, warehouse)
     assert warehouse.parts("raw_bundles") == parts
 
 
+def add_load(warehouse, rows):
+    with warehouse.commit() as commit:
+        commit.append("raw_bundles", warehouse.spark.createDataFrame(m.arrow_table("raw_bundles", rows)))
+
+
+def name_ranges(table):
+    names_by_file = {}
+    for row in records(table.select("_metadata.file_path", "source_filename")):
+        names_by_file.setdefault(row["file_path"], []).append(row["source_filename"])
+    assert all(names == sorted(names) for names in names_by_file.values())
+    return sorted((names[0], names[-1]) for names in names_by_file.values())
+
+
+def test_supersession_costs_what_the_load_costs_and_keeps_the_clustering(warehouse, monkeypatch):
+    add_load(warehouse, [m.raw_row(m.patient(f"p{n}"), id=f"old {n:02}") for n in range(80)])
+    assert supersede(warehouse).isEmpty()
+    clustered = recluster(warehouse, PATIENT)
+    parsed = []
+    monkeypatch.setattr(supersession, "subjects", lambda raw, kind: parsed.append(raw.count()) or subjects(raw, kind))
+
+    add_load(warehouse, [m.raw_row(m.patient("p3"), loaded="2025-02-01")])
+    assert [row.raw_id for row in supersede(warehouse).collect()] == ["old 03"]
+    assert len(set(clustered.inputFiles()) - set(warehouse.read("raw_bundles").inputFiles())) == 1
+
+    monkeypatch.setattr(flags, "FLAGS_PER_ROUND", 12)
+    add_load(warehouse, [m.raw_row(m.patient(f"p{n}"), loaded="2025-03-01") for n in range(0, 80, 2)])
+    assert supersede(warehouse).count() == 40
+    old = warehouse.read("raw_bundles").where("startswith(raw_bundle_id, 'old')")
+    assert (parsed, old.count(), old.where("is_superseded").count()) == ([1, 40], 80, 41)
+    assert name_ranges(old) == name_ranges(clustered)
+
+
+def test_one_given_load_replaces_just_what_it_brings_again(warehouse):
+    a, b, c = map(m.patient, "abc")
+    given = [m.raw_row(a, b, id="given", loaded="2025-02-01"), m.raw_row(a, id="also given", loaded="2025-02-01")]
+    later = [m.raw_row(b, id="later", loaded="2025-03-01"), m.raw_row(c, id="unrelated", loaded="2025-03-01")]
+    add_load(warehouse, [m.raw_row(a, a, b, c, id="earlier"), m.raw_row(c, id="outdated by another"), *given, *later])
+    assert supersede_by_load(warehouse, "unknown").isEmpty()
+    flagged = supersede_by_load(warehouse, "load 2025-02-01")
+    assert dict(flagged.select("raw_id", "shared_ids").collect()) == {"earlier": 2, "later": 1}
+    assert supersede_by_load(warehouse, "load 2025-02-01").isEmpty()
+    assert {row.raw_id for row in supersede(warehouse).collect()} == {"given", "outdated by another"}
+
+
 def test_two_newest_loads_decide_what_is_outdated(spark, awkward_dir, hot_and_cold):
     found = outdated_bundle_ids(materialize(subjects(open_tables(spark, awkward_dir).read("raw_bundles"))))
     flagged = brute_force.with_fresh_flags(m.read_rows(awkward_dir, "raw_bundles"))
@@ -159,10 +229,7 @@ def test_reclustering_keeps_all_rows_in_files_of_disjoint_ranges(spark, data_dir
     warehouse.refresh()
     table = warehouse.read("raw_bundles")
     assert_same_rows(table, open_tables(spark, data_dir).read("raw_bundles"))
-    names_by_file = {}
-    for row in records(table.select("_metadata.file_path", "source_filename")):
-        names_by_file.setdefault(row["file_path"], []).append(row["source_filename"])
-    ranges = sorted((min(names), max(names)) for names in names_by_file.values())
+    ranges = name_ranges(table)
     assert len(ranges) > 1
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -5,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardhouse.session import configure, in_parallel
-from wardhouse.sources.files import list_files, read_texts, write_files
+from wardhouse.sources.files import LandedFiles
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.keyed_table import KeyedTable, current_rows
 from wardhouse.sources.schemas import literal_rows
 from wardhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from wardhouse.sources.tables import clone_tables, open_tables
+from wardhouse.sources.uploads import write_files
 from wardhouse.sources.warehouse import ConcurrentChange, Warehouse
 
 
@@ -61,6 +63,19 @@ def test_writers_of_different_tables_share_a_warehouse(spark, warehouse):
     assert Warehouse(spark, warehouse.root).tables() == ["first", "second"]
 
 
+def test_writers_that_race_all_succeed(spark, warehouse):
+    def write(name):
+        own = Warehouse(spark, warehouse.root)
+        for number in range(25):
+            with own.commit() as commit:
+                commit.mark(f"{name} {number}", number)
+
+    in_parallel(spark, write, "abcd")
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.version == 100
+    assert all(reopened.progress(f"{name} {number}") == number for name in "abcd" for number in range(25))
+
+
 def test_unwritten_tables_are_empty_or_unknown(warehouse):
     assert warehouse.read("raw_bundles").count() == 0
     with pytest.raises(LookupError):
@@ -91,7 +106,22 @@ def test_a_keyed_table_replaces_and_deletes_by_key(spark, warehouse):
             table.merge(commit, literal_rows(spark, rows, "key string, x int"), keys)
         table.compact()
         assert sorted(map(tuple, current_rows(warehouse, "keyed").collect())) == expected
-    assert len(warehouse.parts("keyed")) == 2
+        assert max(Counter(part.rpartition("/")[2] for part in warehouse.parts("keyed")).values()) <= 2
+
+
+def test_a_batch_reads_and_compacts_only_the_buckets_of_its_keys(spark, warehouse):
+    warehouse.max_parts = 1
+    table = KeyedTable(warehouse, "keyed", ["id"])
+    with warehouse.commit() as commit:
+        table.merge(commit, spark.range(200))
+    before = set(warehouse.parts("keyed"))
+    found = table.matching(spark.range(7, 8))
+    assert (ids(found), len(found.inputFiles()), len(before)) == ([7], 1, 8)
+    with warehouse.commit() as commit:
+        table.merge(commit, spark.range(7, 8))
+    table.compact()
+    assert (len(before & set(warehouse.parts("keyed"))), len(warehouse.parts("keyed"))) == (7, 8)
+    assert ids(table.read()) == list(range(200))
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_a_scope_takes_only_its_own(spark):
@@ -119,13 +149,15 @@ def upload(spark, folder, files):
 
 def test_files_of_any_name_come_back_unchanged_and_are_never_overwritten(spark, tmp_path):
     names = ["plain.json", "O'Neil a+b.json", "_under", ".dot", "a/b", "../up", "é:*%20", "%%marked", "x.gz"]
+    names += ["Пациент" * 17 + ".json", "n" * 300]
     files = {name: f"content of {name}\n" for name in names} | {"empty": ""}
     folder = str(tmp_path / "a folder")
     assert upload(spark, folder, files) == len(files)
     assert upload(spark, folder, {"plain.json": "other"}) == 0
-    listed = list_files(spark, [folder, str(tmp_path / "missing")]).withColumn("by_line", F.lit(False))
+    landed = LandedFiles(spark, [folder])
+    listed = landed.listing().withColumn("by_line", F.lit(False))
     assert {row.file_name: row.size_bytes for row in listed.collect()} == {n: len(c.encode()) for n, c in files.items()}
-    assert {row.file_name: row.content.decode() for row in read_texts(listed, 1000).collect()} == files
+    assert {row.file_name: row.content.decode() for row in landed.read_texts(listed).collect()} == files
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 7, 64, 10_000])
@@ -133,7 +165,11 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path, piece_b
     random = Random(6)
     lines = [random.choice(["", " ", "é" * random.randrange(1, 30), f"line\r{n}"]) for n in range(80)] + ["last"]
     text = "".join(line + random.choice(["\n", "\r\n"]) for line in lines[:-1]) + lines[-1]
-    (tmp_path / "big").write_bytes(text.encode())
-    listed = list_files(spark, [str(tmp_path)]).withColumn("by_line", F.lit(True))
-    found = read_texts(listed, len(text.encode()), piece_bytes).collect()
+    (tmp_path / "big [1]+{2}.json").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", piece_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 12)
+    landed = LandedFiles(session, [str(tmp_path)])
+    found = landed.read_texts(landed.listing().withColumn("by_line", F.lit(True))).collect()
+    assert {row.file_name for row in found} == {"big [1]+{2}.json"}
     assert sorted((row.position, row.content.decode()) for row in found) == list(enumerate(filter(str.strip, lines), 1))

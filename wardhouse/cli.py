@@ -13,7 +13,7 @@ from wardhouse.catalog import jobs
 from wardhouse.functions.sql import one_of
 from wardhouse.ingestion import clustering, stages
 from wardhouse.ingestion.loader import DEFAULT_SOURCE_SYSTEM, Loader
-from wardhouse.ingestion.supersession import supersede
+from wardhouse.ingestion.supersession import supersede, supersede_by_load
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.plans import build
 from wardhouse.plans.checked_build import BuildReport, check_models, write_checked_marts
@@ -99,6 +99,13 @@ def ingest(args: Namespace) -> None:
     print(f"{supersede(warehouse).count()} documents superseded")
 
 
+def flag_replaced(args: Namespace) -> None:
+    """Flag the documents that later loads have replaced, or those that one given load replaces."""
+    warehouse = _warehouse(args)
+    flagged = supersede_by_load(warehouse, args.load_id) if args.load_id else supersede(warehouse)
+    print(f"{flagged.count()} documents superseded")
+
+
 def gate(args: Namespace) -> None:
     """Apply one quality gate to the warehouse as it is."""
     warehouse = _warehouse(args)
@@ -197,6 +204,7 @@ def _parser() -> ArgumentParser:
     add("put", put, "export", "stages")
     add("load-terminology", load_terminology, "warehouse", "release")
     ingesting = add("ingest", ingest, "warehouse", "stages")
+    add("supersede", flag_replaced, "warehouse").add_argument("--load-id")
     gating = add("gate", gate, "warehouse")
     gating.add_argument("name", choices=GATES)
     gating.add_argument("--rows", nargs=2, type=int, metavar=("MIN", "MAX"))

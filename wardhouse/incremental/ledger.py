@@ -1,46 +1,62 @@
 """Supersession for bundles that come in batches and in any order."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from wardhouse.ingestion.supersession import outdated_bundle_ids
-from wardhouse.operators.skew import lookup
+from wardhouse.sources.keyed_table import BucketedTable
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Commit, Warehouse
-
-
-class Outdated(NamedTuple):
-    """Ids of outdated bundles: those that the present batch outdates or itself holds, and all of them."""
-
-    newly: DataFrame
-    every: DataFrame
+from wardhouse.staging import Model
+
+# Whom a bundle is about, as a model, so that a job can read it in the same pass as its own models.
+SUBJECTS = Model(
+    name="subjects",
+    resource_type="Patient",
+    columns={
+        "subject_id": "resource_id",
+        "raw_bundle_id": "raw_bundle_id",
+        "load_id": "load_id",
+        "datetime_loaded": "loaded_at",
+    },
+    drop_rules={"no_id": "resource_id IS NULL"},
+)
 
 
 class Ledger:
-    """Remembers whom each merged bundle is about, and which bundles have been outdated since."""
+    """Remembers which bundles have been merged, whom they are about, and which have been outdated since."""
 
     def __init__(self, warehouse: Warehouse, owner: str):
-        self.warehouse = warehouse
-        self._subjects = f"{owner}_subjects"
-        self._outdated = f"{owner}_outdated"
-
-    def add(self, commit: Commit, batch_subjects: DataFrame) -> Outdated:
-        """Take in a batch's rows as `subjects` gives them. Only its patients' bundles are looked at again."""
-        new = commit.append(
-            self._subjects, batch_subjects.select("raw_bundle_id", "load_id", "datetime_loaded", "subject_id")
-        )
-        if not self.warehouse.parts(self._subjects):
-            newly = commit.append(self._outdated, outdated_bundle_ids(new))
-            return Outdated(newly, newly)
-        patients = new.select("subject_id").distinct()
-        related = materialize(lookup(self.warehouse.read(self._subjects), patients, ["subject_id"], "left_semi"))
-        earlier = self.warehouse.read(self._outdated)
-        found = outdated_bundle_ids(new.unionByName(related))
-        settled = earlier.join(new, "raw_bundle_id", "left_anti")
-        newly = commit.append(self._outdated, found.join(settled, "raw_bundle_id", "left_anti"))
-        return Outdated(newly, earlier.unionByName(newly))
+        self._merged = BucketedTable(warehouse, f"{owner}_merged", ["raw_bundle_id"])
+        self._subjects = BucketedTable(warehouse, f"{owner}_subjects", ["subject_id"])
+        self._outdated = BucketedTable(warehouse, f"{owner}_outdated", ["raw_bundle_id"])
+
+    def admit(self, commit: Commit, bundles: DataFrame) -> DataFrame:
+        """The `bundles` that have not been merged before. With `commit`, they have."""
+        ids = bundles.select("raw_bundle_id")
+        if not self._merged.exists():
+            self._merged.append(commit, ids)
+            return bundles
+        ids = materialize(ids)
+        repeated = materialize(self._merged.matching(ids))
+        self._merged.append(commit, ids.join(repeated, "raw_bundle_id", "left_anti"))
+        return bundles if repeated.isEmpty() else bundles.join(repeated, "raw_bundle_id", "left_anti")
+
+    def add(self, commit: Commit, batch_subjects: DataFrame) -> DataFrame:
+        """Take in the `SUBJECTS` of admitted bundles, and return the ids of the bundles that are outdated from now on.
+
+        Only the bundles of the batch's own patients are looked at again.
+        """
+        related = self._subjects.append(commit, batch_subjects)
+        if self._subjects.exists():
+            related = related.unionByName(materialize(self._subjects.matching(related)))
+        return self._outdated.append(commit, self.still_counting(materialize(outdated_bundle_ids(related))))
+
+    def still_counting(self, rows: DataFrame) -> DataFrame:
+        """The stored `rows` whose raw_bundle_id no published merge has outdated."""
+        if not self._outdated.exists():
+            return rows
+        return rows.join(self._outdated.matching(rows), "raw_bundle_id", "left_anti")
 
     def compact(self) -> None:
-        self.warehouse.compact(self._subjects)
-        self.warehouse.compact(self._outdated)
+        for table in (self._merged, self._subjects, self._outdated):
+            table.compact()

@@ -3,29 +3,18 @@
 from pyspark.sql import DataFrame
 
 from wardhouse.functions.sql import first_label
-from wardhouse.incremental.ledger import Ledger
+from wardhouse.incremental.ledger import SUBJECTS, Ledger
 from wardhouse.measures import cms122
 from wardhouse.measures.period import Period
-from wardhouse.operators.skew import lookup
-from wardhouse.sources.keyed_table import KeyedTable
+from wardhouse.session import in_parallel
+from wardhouse.sources.keyed_table import BucketedTable, KeyedTable
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Commit, Warehouse
-from wardhouse.staging import Model, stage
+from wardhouse.staging import Staged, stage
 from wardhouse.terminology.value_sets import Terminology
 
 _STATE = ("numerator_reason", "hba1c_value", "hba1c_date")
-_SUBJECTS = Model(
-    name="subjects",
-    resource_type="Patient",
-    columns={
-        "subject_id": "resource_id",
-        "raw_bundle_id": "raw_bundle_id",
-        "load_id": "load_id",
-        "datetime_loaded": "loaded_at",
-    },
-    drop_rules={"no_id": "resource_id IS NULL"},
-)
-_INPUTS = (_SUBJECTS, *(model.plus("raw_bundle_id") for model in cms122.EVIDENCE_INPUTS))
+_INPUTS = (SUBJECTS, *(model.plus("raw_bundle_id") for model in cms122.EVIDENCE_INPUTS))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -44,14 +33,16 @@ class MeasureTable:
 
     What each bundle says about each patient is kept as one small row of evidence. A merge parses
     the new bundles only, and judges again just the patients that they or the bundles they outdate
-    have evidence on. The period and the terminology are fixed for the life of the table.
+    have evidence on. A bundle that has been merged before is skipped. The period and the
+    terminology are fixed for the life of the table.
     """
 
     def __init__(self, warehouse: Warehouse, terminology: Terminology, period: Period, name: str = "cms122_status"):
         self.warehouse = warehouse
         self._terminology = terminology
         self._period = period
-        self._evidence = f"{name}_evidence"
+        self._evidence = BucketedTable(warehouse, f"{name}_evidence", ["patient_id"])
+        self._mentions = BucketedTable(warehouse, f"{name}_mentions", ["raw_bundle_id"])
         self._rows = KeyedTable(warehouse, name, ["patient_id"])
         self._ledger = Ledger(warehouse, name)
 
@@ -64,19 +55,16 @@ class MeasureTable:
 
     def merge_into(self, commit: Commit, bundles: DataFrame) -> DataFrame:
         """Like `merge`, as part of the caller's commit."""
-        staged = stage(bundles, *map(self._terminology.narrow, _INPUTS))
-        keys = ["raw_bundle_id", "patient_id"]
-        pieces = cms122.evidence_pieces(staged, self._terminology, self._period, keys)
-        evidence = commit.append(self._evidence, cms122.merge_evidence(pieces, keys))
-        outdated = self._ledger.add(commit, staged[_SUBJECTS])
+        staged = stage(self._ledger.admit(commit, bundles), *map(self._terminology.narrow, _INPUTS))
+        steps = (lambda: self._record_evidence(commit, staged), lambda: self._ledger.add(commit, staged[SUBJECTS]))
+        evidence, outdated = in_parallel(commit.spark, lambda step: step(), steps)
         old = None
         if self._rows.exists():
-            stored = self.warehouse.read(self._evidence)
-            withdrawn = stored.join(outdated.newly, "raw_bundle_id", "left_semi")
-            touched = materialize(evidence.unionByName(withdrawn).select("patient_id").distinct())
-            evidence = evidence.unionByName(lookup(stored, touched, ["patient_id"], "left_semi"))
-            old = self._rows.read().join(touched, "patient_id", "left_semi")
-        counting = evidence.join(outdated.every, "raw_bundle_id", "left_anti")
+            withdrawn = self._mentions.matching(outdated)
+            touched = materialize(evidence.select("patient_id").union(withdrawn.select("patient_id")).distinct())
+            earlier = self._ledger.still_counting(materialize(self._evidence.matching(touched)))
+            evidence, old = evidence.unionByName(earlier), self._rows.matching(touched)
+        counting = evidence.join(outdated, "raw_bundle_id", "left_anti")
         new = cms122.outcomes(cms122.merge_evidence(counting, ["patient_id"]))
         changes = materialize(_differences(new.limit(0) if old is None else old, new))
         upserts = changes.where("change <> 'delete'").selectExpr(
@@ -85,10 +73,16 @@ class MeasureTable:
         self._rows.merge(commit, upserts, changes.where("change = 'delete'"))
         return changes
 
+    def _record_evidence(self, commit: Commit, staged: Staged) -> DataFrame:
+        keys = ["raw_bundle_id", "patient_id"]
+        pieces = cms122.evidence_pieces(staged, self._terminology, self._period, keys)
+        evidence = self._evidence.append(commit, cms122.merge_evidence(pieces, keys))
+        self._mentions.append(commit, evidence.select(keys))
+        return evidence
+
     def compact(self) -> None:
-        self._rows.compact()
-        self._ledger.compact()
-        self.warehouse.compact(self._evidence)
+        for table in (self._rows, self._ledger, self._evidence, self._mentions):
+            table.compact()
 
     def read(self) -> DataFrame:
         return self._rows.read()

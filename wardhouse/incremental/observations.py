@@ -7,10 +7,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.incremental.ledger import Ledger
+from wardhouse.incremental.ledger import SUBJECTS, Ledger
 from wardhouse.sources.keyed_table import KeyedTable
+from wardhouse.sources.scratch import scratch_scope
 from wardhouse.sources.warehouse import Warehouse
-from wardhouse.staging import OBSERVATION, Model, flatten, subjects
+from wardhouse.staging import OBSERVATION, Model, stage
 
 TABLE = "observations"
 
@@ -37,13 +38,15 @@ class ObservationTable:
         """Insert the batch's observations and delete those of the bundles that it outdates.
 
         Batch numbers rise. One that has been merged is skipped, so a stopped run can simply start over.
+        So is a bundle that an earlier batch has brought.
         """
         if batch_number <= self.warehouse.progress(TABLE):
             return
-        with self.warehouse.commit() as commit:
-            outdated = self._ledger.add(commit, subjects(bundles))
-            rows = flatten(bundles, self._model).join(outdated.newly, "raw_bundle_id", "left_anti")
-            self._rows.merge(commit, rows.withColumn("batch_number", F.lit(batch_number)), outdated.newly)
+        with scratch_scope(self.warehouse.spark), self.warehouse.commit() as commit:
+            staged = stage(self._ledger.admit(commit, bundles), SUBJECTS, self._model)
+            outdated = self._ledger.add(commit, staged[SUBJECTS])
+            rows = staged[self._model].join(outdated, "raw_bundle_id", "left_anti")
+            self._rows.merge(commit, rows.withColumn("batch_number", F.lit(batch_number)), outdated)
             commit.mark(TABLE, batch_number)
         self._rows.compact()
         self._ledger.compact()

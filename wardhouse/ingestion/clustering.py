@@ -22,7 +22,7 @@ def recluster(warehouse: Warehouse, stage: Stage) -> DataFrame:
     data_files = max(math.ceil(stored_bytes / DATA_FILE_BYTES), spark.sparkContext.defaultParallelism)
     order = ["source_filename", stage.id_column]
     clustered = warehouse.read(stage.table).repartitionByRange(data_files, *order).sortWithinPartitions(*order)
-    return warehouse.replace(stage.table, clustered)
+    return warehouse.rewrite(stage.table, clustered)
 
 
 def layout_report(raw: DataFrame) -> DataFrame:

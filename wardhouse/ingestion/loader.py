@@ -11,7 +11,6 @@ from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardhouse.functions.documents import with_entry_count
 from wardhouse.functions.sql import first_label, quoted
@@ -22,13 +21,13 @@ from wardhouse.ingestion.stages import (
     PATIENT,
     PRACTITIONER,
     STAGES,
+    Listing,
     Stage,
     list_stages,
-    raw_rows,
 )
 from wardhouse.operators.frames import stack, summarize
 from wardhouse.session import in_parallel
-from wardhouse.sources.files import read_texts
+from wardhouse.sources.files import LandedFiles
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Commit, Warehouse
 
@@ -36,6 +35,7 @@ from wardhouse.sources.warehouse import Commit, Warehouse
 DEFAULT_SOURCE_SYSTEM = "synthea"
 DEFAULT_ROLE = "LOADER"
 
+_FILE = ["stage_name", "file_name"]
 _REJECT_REASONS = {
     "blank": r"NOT is_json AND raw_bundle NOT RLIKE r'\S'",
     "malformed": "NOT is_json OR NOT is_valid_utf8(CAST(content AS STRING))",
@@ -50,11 +50,11 @@ class Load:
     load_id: str
     stage: Stage
     loaded_at: datetime
+    source: LandedFiles
     new_files: DataFrame
     file_count: int = 0
     total_bytes: int = 0
     new_count: int = 0
-    new_bytes: int = 0
 
 
 class Loader:
@@ -77,7 +77,7 @@ class Loader:
         self._tidy_up()
         return [load.load_id for load in loads]
 
-    def ingest_as(self, load_id: str, files: DataFrame) -> None:
+    def ingest_as(self, load_id: str, listing: Listing) -> None:
         """Load listed files under one given id: both kinds of provider together, then patients.
 
         Called again with the same id, it loads only the stages that have not succeeded under it.
@@ -85,7 +85,7 @@ class Loader:
         manifest, is_own = self.warehouse.read("load_manifest"), f"load_id = {quoted(load_id)}"
         has_succeeded = "load_status <> 'PENDING' AND error_message IS NULL"
         tried = dict(summarize(manifest.where(is_own), ["stage_name"], done=f"bool_or({has_succeeded})").collect())
-        loads = [load for load in self.plan(files, load_id) if not tried.get(load.stage.name)]
+        loads = [load for load in self.plan(listing, load_id) if not tried.get(load.stage.name)]
         if not all(tried.values()):
             # Compaction may have folded the unfinished rows in with others, where `_record` cannot replace them.
             self.warehouse.replace("load_manifest", manifest.where(f"NOT {is_own} OR {has_succeeded}"))
@@ -94,37 +94,49 @@ class Loader:
             in_parallel(self.warehouse.spark, self.finish, [load for load in loads if load.stage in together])
         self._tidy_up()
 
-    def plan(self, files: DataFrame, load_id: str | None = None) -> list[Load]:
-        """A load per stage for a listing such as `list_stages` gives."""
-        name = ["stage_name", "file_name"]
-        stored = raw_rows(self.warehouse).withColumnRenamed("source_filename", "file_name")
-        handled = stack([stored.select(name), self.warehouse.read("file_history").select(name)]).distinct()
-        files = materialize(files.join(handled.selectExpr("*", "true AS is_handled"), name, "left"))
+    def plan(self, listing: Listing, load_id: str | None = None) -> list[Load]:
+        """A load per stage, for the listed files that the file history does not know."""
+        self._seed_history()
+        history = self.warehouse.read("file_history")
+        files = materialize(listing.files.join(history.selectExpr(*_FILE, "true AS is_handled").distinct(), _FILE, "left"))
         figures = summarize(
-            stack([files, stored.select("stage_name", "datetime_loaded")]),
+            stack([files, history.select("stage_name", "datetime_loaded")]),
             ["stage_name"],
             newest="max(datetime_loaded)",
             file_count="count(file_name)",
             total_bytes="coalesce(sum(size_bytes), 0)",
             new_count="count(file_name) - count(is_handled)",
-            new_bytes="coalesce(sum(size_bytes) FILTER (WHERE is_handled IS NULL), 0)",
         )
         by_stage = {row.pop("stage_name"): row for row in figures.toArrow().to_pylist()}
         # Supersession goes by load time, so a clock that runs behind must not backdate a load.
         newest = filter(None, [row.pop("newest") for row in by_stage.values()])
         loaded_at = max([datetime.now(UTC), *(time + timedelta(microseconds=1) for time in newest)])
-        new_files = files.where("is_handled IS NULL").select(*name, "folder", "path", "size_bytes")
         return [
             Load(
                 load_id or str(uuid4()),
                 stage,
                 loaded_at,
-                new_files.where(f"stage_name = '{stage.name}'"),
+                listing.source,
+                files.where(f"is_handled IS NULL AND stage_name = '{stage.name}'"),
                 **by_stage.get(stage.name, {}),
             )
             for stage in STAGES
         ]
 
+    def _seed_history(self) -> None:
+        """Enter the files of raw rows that have come into the warehouse without a loader, such as an export's."""
+        warehouse, unknown = self.warehouse, []
+        with warehouse.commit() as commit:
+            for stage in STAGES:
+                if parts := warehouse.parts(stage.table, added_after=warehouse.progress(f"{stage.table} files")):
+                    unknown.append(warehouse.read(stage.table, paths=parts).selectExpr("*", f"'{stage.name}' AS stage_name"))
+                    commit.mark(f"{stage.table} files", warehouse.version)
+            if unknown:
+                rows = stack(unknown).withColumnRenamed("source_filename", "file_name")
+                last_load = {"load_id": "max_by(load_id, datetime_loaded)", "datetime_loaded": "max(datetime_loaded)"}
+                files = summarize(rows, _FILE, path="string(NULL)", size_bytes="bigint(NULL)", **last_load)
+                commit.append("file_history", files)
+
     def begin(self, loads: Sequence[Load]) -> None:
         """Record the loads as PENDING."""
         with self.warehouse.commit() as commit:
@@ -147,10 +159,14 @@ class Loader:
         """Add the new files' documents to `commit`, and return how many loaded and were rejected."""
         if not load.new_count:
             return 0, 0
-        commit.append("file_history", load.new_files.withColumn("load_id", F.lit(load.load_id)))
-        by_line = f"endswith(file_name, '{LINES_SUFFIX}') AS by_line"
-        texts = read_texts(load.new_files.selectExpr("*", by_line), load.new_bytes)
-        counts = commit.append_routed(self._documents(texts, load), "destination")
+        handled = [*_FILE, "path", "size_bytes", f"{quoted(load.load_id)} AS load_id", self._lineage(load)[0]]
+        chosen = load.new_files.selectExpr("*", f"endswith(file_name, '{LINES_SUFFIX}') AS by_line")
+        writes = (
+            lambda: commit.append_routed(self._documents(load.source.read_texts(chosen), load), "destination"),
+            lambda: commit.append("file_history", load.new_files.selectExpr(*handled)),
+        )
+        counts, _ = in_parallel(commit.spark, lambda write: write(), writes)
+        commit.mark(f"{load.stage.table} files")
         return counts[load.stage.table], counts["quarantine"]
 
     def _lineage(self, load: Load) -> list[str]:
@@ -196,7 +212,7 @@ class Loader:
             f"string({quoted(error_payload(error)) if error else 'NULL'}) AS error_message",
             *self._lineage(load),
         )
-        commit.append("load_manifest", row, part=f"{load.stage.name} {load.load_id}")
+        commit.log("load_manifest", row, part=f"{load.stage.name} {load.load_id}")
 
     def _tidy_up(self) -> None:
         for table in ("load_manifest", "file_history", "quarantine"):

@@ -3,6 +3,8 @@
 Those that change tables work on a copy in the warehouse at `target`, by default a scratch one.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.functions.documents import with_entry_count
@@ -10,7 +12,7 @@ from wardhouse.functions.sql import one_of
 from wardhouse.ingestion import clustering, manifest, stages
 from wardhouse.ingestion.drill import restart_drill
 from wardhouse.ingestion.loader import Loader
-from wardhouse.ingestion.supersession import supersede
+from wardhouse.ingestion.supersession import supersede, supersede_by_load
 from wardhouse.sources.tables import clone_tables, open_tables, open_target
 from wardhouse.sources.warehouse import Warehouse
 
@@ -69,6 +71,14 @@ def supersede_bundles(spark: SparkSession, data_dir: str, target: str | None = N
     return supersede(clone_tables(open_tables(spark, data_dir), open_target(spark, target), *stages.RAW_TABLES))
 
 
+def supersede_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the landing files under one id, and flag the stored documents about whom they bring again."""
+    warehouse, load_id = open_target(spark, target), str(uuid4())
+    folders = stages.receive_export(open_tables(spark, data_dir), warehouse)
+    Loader(warehouse).ingest_as(load_id, stages.list_stages(spark, folders))
+    return supersede_by_load(warehouse, load_id)
+
+
 def recluster_raw_bundles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the raw patient table clustered by source file name, and describe the new layout."""
     warehouse = clone_tables(open_tables(spark, data_dir), open_target(spark, target), stages.PATIENT.table)

@@ -1,6 +1,6 @@
 -- Every document of the first deliveries, with the reason why a load would reject it.
 SELECT stage_name, file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_number) AS file_row_number,
-       strlen(body) AS size_bytes,
+       body, strlen(body) AS size_bytes,
        CASE WHEN regexp_full_match(body, '\s*') THEN 'blank'
             WHEN NOT json_valid(body) THEN 'malformed'
             WHEN json_type(body) <> 'OBJECT' THEN 'not_object'

@@ -1,15 +1,17 @@
 """The three stages that files are delivered to, and how a file's name decides among them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.functions.sql import first_label, quoted
 from wardhouse.operators.frames import last_per_key, stack, summarize
-from wardhouse.sources.files import copy_files, list_files, write_files
+from wardhouse.sources.files import LandedFiles
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.tables import Tables, clone_tables
+from wardhouse.sources.uploads import copy_files, write_files
 from wardhouse.sources.warehouse import Warehouse
 
 
@@ -66,7 +68,7 @@ def _folder_of_file(spark: SparkSession, folders: Mapping[Stage, str]) -> str:
 
 def copy_to_stages(spark: SparkSession, export_folder: str, folders: Mapping[Stage, str]) -> int:
     """Copy the JSON files under `export_folder` to their stages, and return how many were new there."""
-    return copy_files(list_routed(spark, export_folder), _folder_of_file(spark, folders))
+    return copy_files(list_routed(spark, [export_folder]).files, _folder_of_file(spark, folders))
 
 
 def put_files(deliveries: DataFrame, folders: Mapping[Stage, str]) -> int:
@@ -89,22 +91,30 @@ def receive_export(export: Tables, warehouse: Warehouse) -> dict[Stage, str]:
     return folders
 
 
-def _oldest_per_name(files: DataFrame) -> DataFrame:
-    """Of listed files that share a stage_name and a file_name, the one that landed first."""
-    return last_per_key(files, ["stage_name", "file_name"], ["-modified_ns", "path"])
+class Listing(NamedTuple):
+    """JSON `files` as `LandedFiles.listing` gives them, each with its stage_name, and the `source` to read them from."""
 
+    source: LandedFiles
+    files: DataFrame
 
-def list_routed(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON files of one mixed folder as `list_files` gives them, with the stage_name that each name implies."""
-    files = list_files(spark, [folder]).where(IS_JSON_FILE)
-    return _oldest_per_name(files.selectExpr("*", f"{STAGE_OF_FILE} AS stage_name"))
 
+def _listing(source: LandedFiles, stage_name: str) -> Listing:
+    """Of files that share a stage and a name, the one that landed first counts. An empty one counts last."""
+    files = source.listing().where(IS_JSON_FILE).selectExpr("*", f"{stage_name} AS stage_name")
+    return Listing(source, last_per_key(files, ["stage_name", "file_name"], ["-unix_micros(modified_at)", "path"]))
 
-def list_stages(spark: SparkSession, folders: Mapping[Stage, str]) -> DataFrame:
-    """The JSON files of the stage folders as `list_files` gives them, with their folder's stage_name."""
-    by_folder = {stage.name: f"folder = {quoted(Folder(spark, path).uri)}" for stage, path in folders.items()}
-    files = list_files(spark, folders.values()).where(IS_JSON_FILE)
-    return _oldest_per_name(files.selectExpr("*", f"{first_label(by_folder)} AS stage_name"))
+
+def list_routed(spark: SparkSession, paths: Iterable[str]) -> Listing:
+    """The JSON files at or under `paths`, each in the stage that its name implies."""
+    return _listing(LandedFiles(spark, paths), STAGE_OF_FILE)
+
+
+def list_stages(spark: SparkSession, folders: Mapping[Stage, str]) -> Listing:
+    """The JSON files of the stage folders, each in its folder's stage. A folder that does not exist has none."""
+    opened = {stage: Folder(spark, path) for stage, path in folders.items()}
+    by_folder = {stage.name: f"startswith(path, {quoted(f'{folder.uri}/')})" for stage, folder in opened.items()}
+    existing = {folder.uri for folder in opened.values() if folder.exists()}
+    return _listing(LandedFiles(spark, sorted(existing)), first_label(by_folder))
 
 
 def routing_report(deliveries: DataFrame, raw: DataFrame) -> DataFrame:

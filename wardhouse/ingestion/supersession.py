@@ -3,6 +3,9 @@
 A document is outdated by any document, flagged or not, that is about one of the same patients or
 providers, belongs to another load and was loaded strictly later. One shared id outdates the whole
 document. Documents are never compared in pairs: a placeholder patient may have millions of them.
+
+Each document is parsed once, into a narrow table of whom it is about. A run matches only the ids
+that have come since the last one, and rewrites only the data files that hold a newly flagged row.
 """
 
 from collections.abc import Sequence
@@ -10,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.ingestion.flags import live_rows, set_flags
 from wardhouse.ingestion.stages import STAGES, Stage
 from wardhouse.operators.frames import stack, summarize
 from wardhouse.operators.skew import lookup
@@ -19,8 +23,10 @@ from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Commit, Warehouse
 from wardhouse.staging import subjects
 
-# Up to this many newly outdated ids are sent to every task, which spares shuffling the documents.
-MAX_BROADCAST_IDS = 2_000_000
+_JOB = "supersession"
+_SUBJECT = ["stage_name", "subject_id"]
+_ROW = ["stage_name", "raw_id"]
+_SUBJECT_SCHEMA = "raw_id string, load_id string, datetime_loaded timestamp, subject_id string"
 
 
 def _first_two(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -67,49 +73,83 @@ def outdated_bundle_ids(bundle_subjects: DataFrame) -> DataFrame:
     return matched.where(is_outdated).select("raw_bundle_id").distinct()
 
 
-def flag_superseded(warehouse: Warehouse, commit: Commit) -> DataFrame:
-    """Set is_superseded on the outdated rows of the three raw tables, as part of `commit`.
+def _subject_table(stage: Stage) -> str:
+    return f"{stage.table}_subjects"
+
+
+def _index_new_documents(warehouse: Warehouse) -> None:
+    """Bring the subject tables up to date by parsing the raw rows that have been added since they last were."""
+
+    def index(stage: Stage) -> None:
+        table = _subject_table(stage)
+        if parts := warehouse.parts(stage.table, added_after=warehouse.progress(table)):
+            raw = warehouse.read(stage.table, paths=parts).withColumnRenamed(stage.id_column, "raw_id")
+            found = subjects(raw.select("raw_id", "load_id", "datetime_loaded", "raw_bundle"), stage.resource_type)
+            write = commit.replace if parts == warehouse.parts(stage.table) else commit.append
+            write(table, found)
+            commit.mark(table, warehouse.version)
+
+    with warehouse.commit() as commit:
+        in_parallel(warehouse.spark, index, STAGES)
+
+
+def _indexed(warehouse: Warehouse, added_after: int = -1) -> DataFrame:
+    def of(stage: Stage) -> DataFrame:
+        table = _subject_table(stage)
+        rows = warehouse.read(table, _SUBJECT_SCHEMA, warehouse.parts(table, added_after))
+        return rows.withColumn("stage_name", F.lit(stage.name))
+
+    return stack(map(of, STAGES))
 
-    Returns the rows whose flag changes, with the load that outdates them. No flag is cleared, and
-    a table with nothing to flag is not rewritten.
-    """
-    documents = materialize(
-        stack(
-            subjects(warehouse.read(stage.table), stage.resource_type).selectExpr(
-                f"'{stage.name}' AS stage_name",
-                f"{stage.id_column} AS raw_id",
-                "source_filename",
-                "load_id",
-                "datetime_loaded",
-                "is_superseded",
-                "subject_id",
-            )
-            for stage in STAGES
-        )
-    )
-    changes = materialize(
-        summarize(
-            with_superseding_load(documents, ["stage_name", "subject_id"]).where("NOT is_superseded"),
-            ["stage_name", "raw_id", "source_filename", "load_id"],
-            superseded_by_load_id="min(successor).load_id",
-        )
-    )
-    counts = dict(changes.groupBy("stage_name").count().collect())
+
+def _about_the_same(documents: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup(documents, others.select(_SUBJECT).distinct(), _SUBJECT, "left_semi")
+
+
+def _flag(warehouse: Warehouse, commit: Commit, outdated: DataFrame) -> DataFrame:
+    """Flag those of the `outdated` rows that are live, and return them with their source_filename and load_id."""
+    changes = materialize(stack(live_rows(warehouse, stage) for stage in STAGES).join(outdated, _ROW))
+    # One row per data file, of which Spark's own index of the table holds more.
+    touched = changes.groupBy("stage_name", "data_file").count().collect()
 
     def rewrite(stage: Stage) -> None:
-        raw = warehouse.read(stage.table)
-        outdated = changes.where(f"stage_name = '{stage.name}'").select("raw_id")
-        if counts[stage.name] <= MAX_BROADCAST_IDS:
-            outdated = F.broadcast(outdated)
-        marked = raw.join(outdated, F.expr(f"{stage.id_column} = raw_id"), "left")
-        flagged = marked.withColumn("is_superseded", F.expr("is_superseded OR raw_id IS NOT NULL"))
-        commit.replace(stage.table, flagged.drop("raw_id"))
+        if counts := {data_file: count for name, data_file, count in touched if name == stage.name}:
+            set_flags(warehouse, commit, stage, changes.where(f"stage_name = '{stage.name}'"), counts)
+
+    in_parallel(warehouse.spark, rewrite, STAGES)
+    return changes.drop("data_file")
+
+
+def flag_superseded(warehouse: Warehouse, commit: Commit) -> DataFrame:
+    """Set is_superseded on the outdated rows of the three raw tables, as part of `commit`.
 
-    in_parallel(warehouse.spark, rewrite, [stage for stage in STAGES if stage.name in counts])
-    return changes
+    Returns the rows whose flag changes, with the load that outdates them. No flag is cleared.
+    """
+    for stage in STAGES:
+        warehouse.compact(_subject_table(stage))
+    _index_new_documents(warehouse)
+    documents, last_run = _indexed(warehouse), warehouse.progress(_JOB)
+    if last_run >= 0:
+        documents = materialize(_about_the_same(documents, _indexed(warehouse, last_run)))
+    commit.mark(_JOB, warehouse.version)
+    outdated = with_superseding_load(documents, _SUBJECT)
+    return _flag(warehouse, commit, summarize(outdated, _ROW, superseded_by_load_id="min(successor).load_id"))
 
 
 def supersede(warehouse: Warehouse) -> DataFrame:
     """Run `flag_superseded` and publish all three tables in one step."""
     with warehouse.commit() as commit:
         return flag_superseded(warehouse, commit)
+
+
+def supersede_by_load(warehouse: Warehouse, load_id: str) -> DataFrame:
+    """Let one load replace every document of another load with which it shares an id, whatever their times.
+
+    Returns the rows whose flag changes, with their number of shared_ids. All three tables change in
+    one step. The load's own rows stay as they are, and an unknown load changes nothing.
+    """
+    _index_new_documents(warehouse)
+    documents, is_given = _indexed(warehouse), F.col("load_id") == load_id
+    outdated = _about_the_same(documents.where(~is_given), documents.where(is_given))
+    with warehouse.commit() as commit:
+        return _flag(warehouse, commit, summarize(outdated, _ROW, shared_ids="count(DISTINCT subject_id)"))

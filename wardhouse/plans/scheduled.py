@@ -86,7 +86,7 @@ class ScheduledRun:
 
     def _write_log(self, commit: Commit, attempt: int, entries: list[tuple]) -> None:
         rows = [(self.run_id, attempt, STEPS.index(entry[0]) + 1, *entry, datetime.now(UTC)) for entry in entries]
-        commit.append("run_log", literal_rows(self.loader.warehouse.spark, rows, SCHEMAS["run_log"]))
+        commit.log("run_log", literal_rows(self.loader.warehouse.spark, rows, SCHEMAS["run_log"]))
 
     def _ingest(self, _: Commit) -> StepResult:
         warehouse = self.loader.warehouse

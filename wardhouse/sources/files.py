@@ -1,199 +1,102 @@
-"""Writing, listing and reading individual files from Spark tasks.
+"""Listing and reading landed files with Spark's own `binaryFile` and `text` sources.
 
-Spark's own file sources pass over empty files, index a whole folder in one process and cannot be
-limited to a DataFrame of paths. A loader has to account for every file and read only the new
-ones, so here the listing is a DataFrame too, and tasks open just the files that survive its joins.
+As everywhere in Spark, a file or folder whose stored name starts with `.` or `_` counts as hidden.
+`wardhouse.sources.uploads` stores such names, and all other awkward ones, in an encoded form.
 """
 
-import hashlib
-import io
-import math
 import re
-import shutil
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from urllib.parse import quote, unquote
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.sources.folders import Folder
+from wardhouse.operators.frames import stack, summarize
 from wardhouse.sources.schemas import literal_rows
-
-PIECE_BYTES = 64 << 20
-_ARROW_BATCH_BYTES = 8 << 20
-_MIN_TASK_BYTES = 1 << 20
-
-# Names that every file system takes as they are. Others are stored percent-encoded behind the mark.
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9 '._,()+@-]*")
-_ENCODED_MARK = "%%"
-
-
-def stored_name(file_name: str) -> str:
-    """The name under which a file is kept, given the name that its sender chose."""
-    return file_name if _PLAIN_NAME.fullmatch(file_name) else _ENCODED_MARK + quote(file_name, safe="")
-
-
-def sender_name(stored: str) -> str:
-    """The inverse of `stored_name`."""
-    return unquote(stored.removeprefix(_ENCODED_MARK)) if stored.startswith(_ENCODED_MARK) else stored
-
-
-def _connect(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
-
-
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _create_files(files: DataFrame, fill: Callable[[pa.NativeFile, dict, Callable], None]) -> int:
-    """Create a file per row of (folder, file_name), and return how many were new.
-
-    `folder` is a full URI. A file goes to a subfolder picked by its name, so that the folder can
-    be listed in parallel. It appears whole or not at all and never replaces an existing one,
-    which makes a repeated task harmless.
-    """
-
-    def create(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connect, created = cache(_connect), 0
-        for file in _records(batches):
-            system, root = connect(file["folder"])
-            shard = f"{root}/{hashlib.sha256(file['file_name'].encode()).hexdigest()[:2]}"
-            path, draft = f"{shard}/{stored_name(file['file_name'])}", f"{shard}/.{uuid4().hex}.draft"
-            if system.get_file_info(path).type == fs.FileType.NotFound:
-                system.create_dir(shard)
-                with system.open_output_stream(draft, compression=None) as stream:
-                    fill(stream, file, connect)
-                system.move(draft, path)
-                created += 1
-        yield pa.record_batch({"created": [created]})
-
-    return files.mapInArrow(create, "created bigint").selectExpr("coalesce(sum(created), 0)").collect()[0][0]
-
-
-def write_files(files: DataFrame) -> int:
-    """Write rows of (folder, file_name, content) as files, skipping existing ones. Returns how many were new."""
-    encoded = files.selectExpr("folder", "file_name", "CAST(content AS BINARY) AS content")
-    return _create_files(encoded, lambda stream, file, _: stream.write(file["content"]))
-
-
-def copy_files(listed: DataFrame, to_folder: str) -> int:
-    """Like `write_files`, for listed files of any size. `to_folder` is an SQL expression."""
-
-    def copy(stream: pa.NativeFile, file: dict, connect: Callable) -> None:
-        system, root = connect(file["origin"])
-        with system.open_input_file(f"{root}/{file['path']}") as original:
-            shutil.copyfileobj(original, stream)
-
-    files = listed.selectExpr("folder AS origin", "path", "file_name", f"{to_folder} AS folder")
-    return _create_files(files.repartition(listed.sparkSession.sparkContext.defaultParallelism, "file_name"), copy)
-
-
-def list_files(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
-    """All files at any depth of `folders`, empty ones too, with subfolders listed in parallel.
-
-    Columns: folder (its full URI), path (within it), file_name, size_bytes and modified_ns.
-    """
-    schema = "folder string, path string, file_name string, size_bytes bigint, modified_ns bigint, is_file boolean"
-
-    def entries(system: fs.FileSystem, root: str, parent: dict, recursive: bool) -> Iterator[pa.RecordBatch]:
-        selector = fs.FileSelector(f"{root}/{parent['path']}".rstrip("/"), True, recursive)
-        found = [
-            {
-                "folder": parent["folder"],
-                "path": info.path[len(root) + 1 :],
-                "file_name": sender_name(info.base_name),
-                "size_bytes": info.size or 0,
-                "modified_ns": info.mtime_ns or 0,
-                "is_file": info.is_file,
-            }
-            for info in system.get_file_info(selector)
-        ]
-        if found:
-            yield from pa.Table.from_pylist(found).to_batches(max_chunksize=10_000)
-
-    def list_top(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parent in _records(batches):
-            yield from entries(*_connect(parent["folder"]), parent, recursive=False)
-
-    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connect = cache(_connect)
-        for batch in batches:
-            yield batch
-            for parent in batch.to_pylist():
-                if not parent["is_file"]:
-                    yield from entries(*connect(parent["folder"]), parent, recursive=True)
-
-    uris = {Folder(spark, folder).uri for folder in folders}
-    return (
-        literal_rows(spark, [(uri, "") for uri in sorted(uris)], "folder string, path string")
-        .mapInArrow(list_top, schema)
-        .repartition(spark.sparkContext.defaultParallelism, "folder", "path")
-        .mapInArrow(descend, schema)
-        .where("is_file")
-        .drop("is_file")
-    )
-
-
-def _lines(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
-    """The non-blank lines that begin in bytes `start` to `end`, without their LF or CRLF."""
-    reader = io.BufferedReader(file, 1 << 20)
-    position = 0
-    if start:
-        reader.seek(start - 1)
-        position = start - 1 + len(reader.readline())
-    while position < end and (line := reader.readline()):
-        position += len(line)
-        if not line.isspace():
-            yield line[:-2] if line.endswith(b"\r\n") else line.removesuffix(b"\n")
-
-
-def _read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    connect, pending, pending_bytes = cache(_connect), [], 0
-    for piece in _records(batches):
-        system, root = connect(piece["folder"])
-        with system.open_input_file(f"{root}/{piece['path']}") as file:
-            texts = _lines(file, piece["start"], piece["end"]) if piece["by_line"] else [file.read()]
-            for position, text in enumerate(texts, piece["texts_before"] + 1):
-                pending.append(
-                    {"file_name": piece["file_name"], "start": piece["start"], "position": position, "content": text}
-                )
-                pending_bytes += len(text) + 256
-                if pending_bytes >= _ARROW_BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(pending)
-                    pending, pending_bytes = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending)
-
-
-def read_texts(files: DataFrame, total_bytes: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Read listed files of distinct names as rows of (file_name, position from 1, content bytes).
-
-    A file is one text, or one per non-blank line where its `by_line` column is true. Such a file
-    is shared among tasks in pieces of `piece_bytes`, after a counting pass that numbers its
-    lines. Only names are shuffled, never content. `total_bytes` is the size of all the files.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(total_bytes / PIECE_BYTES), min(cores, 1 + total_bytes // _MIN_TASK_BYTES))
-
-    def read(pieces: DataFrame) -> DataFrame:
-        spread = pieces.repartition(tasks, "file_name", "start").sortWithinPartitions("file_name", "start")
-        return spread.mapInArrow(_read_pieces, "file_name string, start bigint, position bigint, content binary")
-
-    starts = f"explode(sequence(0L, IF(by_line, greatest(size_bytes - 1, 0), 0), {piece_bytes})) AS start"
-    pieces = files.selectExpr("folder", "path", "file_name", "by_line", "size_bytes", starts)
-    pieces = pieces.selectExpr("*", f"least(start + {piece_bytes}, size_bytes) AS end", "0L AS texts_before")
-    if total_bytes > piece_bytes:
-        counts = read(pieces.where("by_line AND end < size_bytes")).groupBy("file_name", "start").count()
-        earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        pieces = pieces.join(counts, ["file_name", "start"], "left").withColumn(
-            "texts_before", F.coalesce(F.sum("count").over(earlier), F.lit(0))
+from wardhouse.sources.scratch import materialize
+from wardhouse.sources.uploads import sender_name
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Up to this many paths are sent to every task, which spares shuffling the files' content.
+MAX_BROADCAST_PATHS = 1_000_000
+
+
+def plain_path(uri: str) -> str:
+    """SQL for a percent-encoded URI as the path that file systems take, with one slash for no authority."""
+    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^:/]+):///', '$1:/')"
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _beside_content(table: DataFrame, row_count: int) -> DataFrame:
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_PATHS else table
+
+
+def _input_files(rows: DataFrame) -> list[str]:
+    """Like `DataFrame.inputFiles`, which makes one call to the JVM for every file."""
+    joined = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    return joined.split("\n") if joined else []
+
+
+class LandedFiles:
+    """The files at any depth of some existing `paths`, as one listing found them."""
+
+    def __init__(self, spark: SparkSession, paths: Iterable[str]):
+        self._spark = spark
+        reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+        self._files = reader.load([literal_path(path) for path in paths])
+
+    def listing(self) -> DataFrame:
+        """Rows of path, file_name, size_bytes and modified_at, which is null for an empty file."""
+        # A scan passes over empty files, so all paths are taken from the index that it has built.
+        indexed = literal_rows(self._spark, [(uri,) for uri in _input_files(self._files)], "uri string")
+        both = stack([indexed.selectExpr(f"{plain_path('uri')} AS path"), self._files.drop("content")])
+        files = summarize(both, ["path"], size_bytes="coalesce(max(length), 0)", modified_at="max(modificationTime)")
+        return files.selectExpr("*", f"{sender_name('path')} AS file_name")
+
+    def read_texts(self, chosen: DataFrame) -> DataFrame:
+        """Read the `chosen`, stored rows of the listing as rows of (file_name, position from 1, content bytes).
+
+        A file is one text, or one per non-blank line where its `by_line` column is true.
+        """
+        whole_count, oldest, line_paths = chosen.selectExpr(
+            "count_if(NOT by_line)",
+            "min(unix_micros(modified_at)) FILTER (WHERE NOT by_line)",
+            "collect_list(path) FILTER (WHERE by_line AND size_bytes > 0)",
+        ).first()
+        whole = chosen.where("NOT by_line")
+        texts = [whole.where("size_bytes = 0").selectExpr("file_name", "1L AS position", "X'' AS content")]
+        if oldest is not None:
+            # This filter is applied to the index, so that files of earlier loads are not even opened.
+            recent = self._files.where(f"_metadata.file_modification_time >= timestamp_micros({oldest})")
+            named = recent.join(_beside_content(whole.select("path", "file_name"), whole_count), "path")
+            texts.append(named.selectExpr("file_name", "1L AS position", "content"))
+        if line_paths:
+            texts.append(self._numbered_lines(line_paths))
+        return stack(texts)
+
+    def _numbered_lines(self, paths: list[str]) -> DataFrame:
+        """Spark splits large files among tasks. A first pass counts the lines of each split to number them."""
+        lines = (
+            self._spark.read.text([literal_path(path) for path in paths], lineSep="\n")
+            .where(r"value RLIKE r'\S'")
+            .selectExpr(
+                "_metadata.file_path AS uri",
+                "_metadata.file_block_start AS split",
+                "monotonically_increasing_id() AS serial",
+                "CAST(value AS BINARY) AS line",
+            )
+        )
+        counted = summarize(lines, ["uri", "split"], first_serial="min(serial)", lines="count(*)")
+        lines_before = "sum(lines) OVER (PARTITION BY uri ORDER BY split) - lines"
+        name = sender_name(plain_path("uri"))
+        splits = materialize(
+            counted.selectExpr("uri", "split", f"{lines_before} - first_serial + 1 AS shift", f"{name} AS file_name")
+        )
+        return lines.join(_beside_content(splits, splits.count()), ["uri", "split"], "left").selectExpr(
+            "file_name",
+            "serial + shift AS position",
+            "IF(endswith(line, X'0D'), substr(line, 1, length(line) - 1), line) AS content",
         )
-    return read(pieces).drop("start")

@@ -1,5 +1,6 @@
 """Small operations on a folder of any file system that Spark can write to."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,13 +23,14 @@ class Folder:
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._path)
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
     def names(self) -> list[str]:
-        if not self._fs.exists(self._path):
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
@@ -40,16 +42,22 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. An existing file is never replaced."""
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a file that readers see whole or not at all. Of writers that race for a name, one succeeds."""
         draft = self._child(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.uri}/{name} already exists")
+        try:
+            if self.uri.startswith("file:"):
+                # A local rename would replace the file of a faster writer.
+                os.link(draft.toUri().getPath(), self._child(name).toUri().getPath())
+            elif self.has(name) or not self._fs.rename(draft, self._child(name)):
+                raise FileExistsError(f"{self.uri}/{name} already exists")
+        finally:
+            self._fs.delete(draft, False)
 
 
 class TemporaryFolder(Folder):

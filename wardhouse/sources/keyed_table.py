@@ -1,26 +1,84 @@
-"""A warehouse table whose rows are replaced or deleted by key, at the cost of the change alone."""
+"""The state of incremental jobs: tables divided by a hash of their key, of which a batch reads only some buckets."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.skew import lookup
+from wardhouse.session import shuffle_partitions
 from wardhouse.sources.warehouse import Commit, Warehouse
 
+MAX_BUCKETS = 256
 
-class KeyedTable:
-    """Each merge appends its changes; reading hides the rows of keys that a later merge names.
 
-    Keys are never null. A key may own several rows, which a merge replaces together.
+class BucketedTable:
+    """Rows that are appended, and looked up by `keys`, which are never null. The first key decides the bucket.
+
+    The number of buckets is that of the session's shuffle partitions when the table is first written.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
         self.warehouse = warehouse
         self.name = name
         self.keys = list(keys)
+        recorded = warehouse.progress(f"{name} buckets")
+        self._buckets = recorded if recorded > 0 else min(shuffle_partitions(warehouse.spark), MAX_BUCKETS)
 
     def exists(self) -> bool:
-        return self._merges() > 0
+        return self.name in self.warehouse.tables()
+
+    def append(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """Add `rows` as part of `commit`, and return them as written."""
+        paths = self._write(commit, rows)
+        commit.add_parts(self.name, rows.schema, {path: path for path in paths})
+        commit.mark(f"{self.name} buckets", self._buckets)
+        return self.warehouse.read(self.name, rows.schema, paths)
+
+    def read(self) -> DataFrame:
+        return self._rows_of(self.warehouse.parts(self.name))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The published rows whose keys are among those of the stored rows `wanted`. Only their buckets are read."""
+        touched = wanted.select(F.collect_set(self._bucket())).first()[0]
+        parts = self._parts_by_bucket()
+        rows = self._rows_of([part for bucket in touched for part in parts[bucket]])
+        return lookup(rows, wanted.select(self.keys).distinct(), self.keys, "left_semi")
+
+    def compact(self) -> None:
+        """Rewrite those buckets in which many small parts have piled up."""
+        buckets = self._parts_by_bucket().values()
+        if crowded := [part for parts in buckets if len(parts) > self.warehouse.max_parts for part in parts]:
+            with self.warehouse.commit() as commit:
+                commit.swap_parts(self.name, crowded, self._write(commit, self._folded(crowded)))
+
+    def _rows_of(self, parts: list[str]) -> DataFrame:
+        return self.warehouse.read(self.name, paths=parts)
+
+    def _folded(self, parts: list[str]) -> DataFrame:
+        return self._rows_of(parts)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self._buckets))
+
+    def _write(self, commit: Commit, rows: DataFrame) -> list[str]:
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        return commit.write_divided(self.name, placed, "bucket")
+
+    def _parts_by_bucket(self) -> dict[int, list[str]]:
+        parts = defaultdict(list)
+        for part in self.warehouse.parts(self.name):
+            parts[int(part.rpartition("/bucket=")[2])].append(part)
+        return parts
+
+
+class KeyedTable(BucketedTable):
+    """Rows that are replaced or deleted by key, at the cost of the change alone.
+
+    Each merge appends its changes; reading hides the rows of keys that a later merge names. A key
+    may own several rows, which a merge replaces together.
+    """
 
     def merge(self, commit: Commit, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows` and delete the rows of `deleted_keys`, as part of `commit`."""
@@ -28,27 +86,25 @@ class KeyedTable:
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        number = F.lit(self._merges()).alias("_merge", metadata={"keys": self.keys})
-        commit.append(self.name, changes.select("*", number))
+        number = self._last_merge() + 1
+        self.append(commit, changes.select("*", F.lit(number).alias("_merge", metadata={"keys": self.keys})))
+        commit.mark(f"{self.name} merges", number)
 
-    def read(self) -> DataFrame:
-        changes = self.warehouse.read(self.name)
+    def _last_merge(self) -> int:
+        return self.warehouse.progress(f"{self.name} merges")
+
+    def _rows_of(self, parts: list[str]) -> DataFrame:
+        changes = super()._rows_of(parts)
         rows = changes.where("NOT _deleted")
-        if self._merges() > 1:
+        if self._last_merge() > 0:
             # Merge 0 holds the bulk of the table and hides nothing, so it stays out of this side.
             later = changes.where("_merge > 0").groupBy(self.keys).agg(F.max("_merge").alias("_merge"))
             hidden = [f"old.{key} = later.{key}" for key in self.keys] + ["old._merge < later._merge"]
             rows = rows.alias("old").join(later.alias("later"), F.expr(" AND ".join(hidden)), "left_anti")
         return rows.drop("_deleted", "_merge")
 
-    def compact(self) -> None:
-        """Once many merges have piled up, rewrite the table without its hidden rows."""
-        if self._merges() > self.warehouse.max_parts:
-            folded = self.read().selectExpr("*", "false AS _deleted", "0 AS _merge")
-            self.warehouse.replace(self.name, folded.withMetadata("_merge", {"keys": self.keys}))
-
-    def _merges(self) -> int:
-        return len(self.warehouse.parts(self.name))
+    def _folded(self, parts: list[str]) -> DataFrame:
+        return self._rows_of(parts).selectExpr("*", "false AS _deleted", "0 AS _merge")
 
 
 def current_rows(warehouse: Warehouse, table: str) -> DataFrame:

@@ -12,6 +12,7 @@ _RAW_COLUMNS = """
     source_system string, is_superseded boolean, datetime_loaded timestamp,
     loaded_by string, loaded_role string
 """
+_VALUE_SET_COLUMNS = "value_set_oid string, value_set_name string, code string, code_system_oid string"
 
 SCHEMAS = {
     "raw_bundles": f"raw_bundle_id string, {_RAW_COLUMNS}",
@@ -23,8 +24,8 @@ SCHEMAS = {
         datetime_loaded timestamp, loaded_by string, loaded_role string
     """,
     "file_history": """
-        stage_name string, file_name string, folder string, path string, size_bytes bigint,
-        load_id string
+        stage_name string, file_name string, path string, size_bytes bigint, load_id string,
+        datetime_loaded timestamp
     """,
     "quarantine": """
         source_filename string, file_row_number bigint, stage_name string, reason string,
@@ -36,8 +37,19 @@ SCHEMAS = {
     """,
     "stage_files": "file_name string, content string, arrived_at timestamp",
     "terminology_files": "file_name string, content string",
-    "ref_value_sets": "value_set_oid string, value_set_name string, code string, code_system_oid string",
+    "ref_value_sets": _VALUE_SET_COLUMNS,
     "ref_code_system_map": "fhir_uri string, vsac_oid string, code_system_name string",
+    "measure_value_sets": _VALUE_SET_COLUMNS,
+    "admit_decisions": "decision_id bigint, encounter_id string, decided_at timestamp",
+    "profile_elements": """
+        element_id bigint, profile string, resource_type string, path string, min_count bigint,
+        max_count bigint, is_array boolean, value_type string, allowed_codes array<string>
+    """,
+    "subscriptions": """
+        subscription_id bigint, subscriber string, topic string, status string, filter_resource_id string,
+        filter_source_system string, filter_state string, filter_event string, starts_at timestamp,
+        ends_at timestamp
+    """,
 }
 
 

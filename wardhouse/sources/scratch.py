@@ -1,13 +1,15 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
 A written table outlives any executor, can be read column by column, and tells the optimizer its
-true size. Only folders that this module has made are ever removed.
+true size. A session on a single machine that names no folder uses the temporary one. Only folders
+that this module has made are ever removed.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +22,10 @@ _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch scope",
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-"))
-    return context.getCheckpointDir()
+    return root or Path(tempfile.gettempdir()).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

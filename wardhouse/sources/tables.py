@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.session import configure
 from wardhouse.sources.folders import Folder
-from wardhouse.sources.schemas import SCHEMAS
+from wardhouse.sources.schemas import SCHEMAS, literal_rows
 from wardhouse.sources.scratch import scratch_path
 from wardhouse.sources.warehouse import CATALOG_FOLDER, Warehouse
 
@@ -42,6 +42,13 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return ParquetTables(spark, data_dir)
 
 
+def read_optional(tables: Tables, table: str) -> DataFrame:
+    """A standard table that a deployment need not have. It is empty where it is missing."""
+    if all(Folder(tables.spark, part).exists() for part in tables.parts(table)):
+        return tables.read(table)
+    return literal_rows(tables.spark, [], SCHEMAS[table])
+
+
 def open_target(spark: SparkSession, target: str | None = None) -> Warehouse:
     """The warehouse at `target`, or a new one in scratch space for a trial run."""
     return Warehouse(spark, target or scratch_path(spark, "warehouse"))

@@ -1,19 +1,21 @@
 """Named Parquet tables that change all at once or not at all.
 
-Spark writes every change to a new folder. A small catalog file then names the folders, or parts,
-that make up each table, and creating the next catalog file is what publishes the change. A job
-that stops earlier leaves all tables as they were. Nothing is overwritten or deleted. Several
-applications may share a warehouse, as long as each table has one writer at a time.
+Spark writes every change to a new folder. A small catalog file then names the folders or files,
+the parts, that make up each table, and creating the next catalog file is what publishes the
+change. A job that stops earlier leaves all tables as they were. Nothing is overwritten or deleted.
+Several applications may share a warehouse, as long as each table has one writer at a time.
 """
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from threading import RLock
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,17 +42,27 @@ class Commit:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
+        self.clear(table)
+        return self._write(table, rows, None, partition_by)
+
+    def clear(self, table: str) -> None:
         self.replaced.add(table)
         self.edits.append(lambda catalog: catalog["tables"].pop(table, None))
-        return self._write(table, rows, None, partition_by)
 
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add `rows`, and return them as written. A named part replaces the part of that name."""
         return self._write(table, rows, part, None)
 
+    def log(self, table: str, entries: DataFrame, part: str | None = None) -> None:
+        """Like `append` for a few literal rows about a job, which are not worth a distributed write."""
+        path, content = self.new_folder(table), pa.BufferOutputStream()
+        pq.write_table(entries.toArrow(), content)
+        Folder(self.spark, path).create_file("entries.parquet", content.getvalue().to_pybytes())
+        self.add_parts(table, entries.schema, {part or path: path})
+
     def append_routed(self, rows: DataFrame, table_column: str) -> Counter[str]:
         """In one pass, add each row to the standard table that its `table_column` names. Returns their counts."""
-        path = f"{self._root}/loads/{uuid4().hex}"
+        path = self.new_folder("loads")
         rows.write.parquet(path, partitionBy=table_column)
         written = self.spark.read.schema(rows.schema).parquet(path)
         counts = Counter(dict(written.groupBy(table_column).count().collect()))
@@ -61,26 +73,58 @@ class Commit:
     def adopt(self, table: str, path: str) -> None:
         """Add existing Parquet data to a standard table. It is read in place and never changed."""
         uri = Folder(self.spark, path).uri
-        self._register(table, StructType.fromDDL(SCHEMAS[table]), uri, uri)
+        self.add_parts(table, StructType.fromDDL(SCHEMAS[table]), {uri: uri})
 
-    def mark(self, job: str, progress: int) -> None:
-        """Record how far `job` has come, in the same step as the data that it wrote."""
-        self.edits.append(lambda catalog: catalog["progress"].update({job: progress}))
+    def mark(self, job: str, progress: int | None = None) -> None:
+        """Record how far `job` has come, in the same step as its data. The default is this commit's version."""
+        self.edits.append(
+            lambda catalog: catalog["progress"].update({job: catalog["version"] if progress is None else progress})
+        )
 
-    def _write(self, table: str, rows: DataFrame, part: str | None, partition_by: str | None) -> DataFrame:
-        folder = uuid4().hex
-        path = f"{self._root}/{table}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        self._register(table, rows.schema, part or folder, path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def new_folder(self, table: str) -> str:
+        return f"{self._root}/{table}/{uuid4().hex}"
+
+    def write_divided(self, table: str, rows: DataFrame, by: str) -> list[str]:
+        """Write one folder per value of the column `by`, and return those. They are no parts yet."""
+        path = self.new_folder(table)
+        rows.write.parquet(path, partitionBy=by)
+        return [f"{path}/{name}" for name in Folder(self.spark, path).names() if name.startswith(f"{by}=")]
+
+    def add_parts(self, table: str, schema: StructType, paths: dict[str, str]) -> None:
+        """Add written `paths`, by the names of the parts."""
 
-    def _register(self, table: str, schema: StructType, part: str, path: str) -> None:
         def edit(catalog: dict) -> None:
             entry = catalog["tables"].setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
-            entry["parts"][part] = path
+            entry["parts"] |= paths
+            entry["added"] = entry.get("added", {}) | dict.fromkeys(paths, catalog["version"])
 
         self.edits.append(edit)
 
+    def swap_parts(self, table: str, old: Collection[str], new: Collection[str]) -> None:
+        """Put rewritten paths in place of `old` parts. Their rows do not count as newly added."""
+        self.replaced.add(table)
+        retired = set(old)
+
+        def edit(catalog: dict) -> None:
+            entry = catalog["tables"][table]
+            gone, added = [name for name, path in entry["parts"].items() if path in retired], entry.get("added", {})
+            newest = max((added.pop(name, 0) for name in gone), default=0)
+            entry["parts"] = {name: path for name, path in entry["parts"].items() if path not in retired}
+            entry["parts"] |= {path: path for path in new}
+            entry["added"] = added | dict.fromkeys(new, newest)
+
+        self.edits.append(edit)
+
+    def _write(self, table: str, rows: DataFrame, part: str | None, partition_by: str | None) -> DataFrame:
+        path = self.new_folder(table)
+        rows.write.parquet(path, partitionBy=partition_by)
+        self.add_parts(table, rows.schema, {part or path: path})
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def _catalog_name(version: int) -> str:
+    return f"{version:012}.json"
+
 
 class Warehouse:
     """The tables kept under one root folder. Jobs compact a table that has more than `max_parts`."""
@@ -89,41 +133,45 @@ class Warehouse:
         self.spark = configure(spark)
         self.max_parts = max_parts
         self.root = Folder(spark, root).uri
+        self.version = 0
         self._catalog_folder = Folder(spark, f"{self.root}/{CATALOG_FOLDER}")
         self._lock = RLock()
-        self._version = 0
         self._catalog = {"tables": {}, "progress": {}}
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with what has been published since this object was made."""
+        """Catch up with what has been published. Versions have no gaps, so the last is found without a listing."""
         with self._lock:
-            names = [name for name in self._catalog_folder.names() if name.endswith(".json")]
-            if names:
-                self._version = int(max(names).removesuffix(".json"))
-                self._catalog = json.loads(self._catalog_folder.read_text(max(names)))
+            latest, step = self.version, 1
+            while step:
+                if self._catalog_folder.has(_catalog_name(latest + step)):
+                    latest, step = latest + step, 2 * step
+                else:
+                    step //= 2
+            if latest > self.version:
+                self.version, self._catalog = latest, json.loads(self._catalog_folder.read_text(_catalog_name(latest)))
 
     def tables(self) -> list[str]:
         return sorted(self._catalog["tables"])
 
-    def parts(self, table: str) -> list[str]:
-        """The Parquet folders that make up a table. Folders that no table lists are out of use."""
-        entry = self._catalog["tables"].get(table)
-        return list(entry["parts"].values()) if entry else []
+    def parts(self, table: str, added_after: int = -1) -> list[str]:
+        """The paths that make up a table, or those with rows newer than a version. Unlisted ones are out of use."""
+        entry = self._catalog["tables"].get(table, {"parts": {}})
+        return [path for name, path in entry["parts"].items() if entry.get("added", {}).get(name, 0) > added_after]
 
     def progress(self, job: str) -> int:
         """The last position that `job` has marked, or -1."""
         return self._catalog["progress"].get(job, -1)
 
-    def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
-        """The table as it is now. One not yet written is empty, if its schema is standard or given."""
-        entry = self._catalog["tables"].get(table)
-        if entry:
-            reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-            return reader.parquet(*entry["parts"].values())
-        if schema is None and table not in SCHEMAS:
+    def read(self, table: str, schema: str | StructType | None = None, paths: list[str] | None = None) -> DataFrame:
+        """The table as it is now, or some `paths` of it. An unwritten one is empty if its schema is standard or given."""
+        if entry := self._catalog["tables"].get(table):
+            schema = StructType.fromJson(entry["schema"])
+        elif schema is None and table not in SCHEMAS:
             raise LookupError(f"{self.root} has no table {table}")
-        return literal_rows(self.spark, [], schema or SCHEMAS[table])
+        paths = self.parts(table) if paths is None else paths
+        schema = schema or SCHEMAS[table]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -131,26 +179,41 @@ class Warehouse:
         commit, before = Commit(self.spark, self.root), self._catalog["tables"]
         yield commit
         with self._lock:
-            if self._catalog_folder.has(self._next_catalog()):
-                self.refresh()
-            for table in commit.replaced:
-                if self._catalog["tables"].get(table) != before.get(table):
-                    raise ConcurrentChange(f"{table} in {self.root} changed while it was being replaced")
-            catalog = deepcopy(self._catalog)
-            for edit in commit.edits:
-                edit(catalog)
-            self._catalog_folder.create_text(self._next_catalog(), json.dumps(catalog))
-            self._version, self._catalog = self._version + 1, catalog
+            while commit.edits and not self._publish(commit, before):
+                continue
+
+    def _publish(self, commit: Commit, before: dict) -> bool:
+        """Try to be the next version. This fails only if another writer has just succeeded."""
+        self.refresh()
+        for table in commit.replaced:
+            if self._catalog["tables"].get(table) != before.get(table):
+                raise ConcurrentChange(f"{table} in {self.root} changed while it was being replaced")
+        catalog = deepcopy(self._catalog) | {"version": self.version + 1}
+        for edit in commit.edits:
+            edit(catalog)
+        try:
+            self._catalog_folder.create_file(_catalog_name(catalog["version"]), json.dumps(catalog).encode())
+        except FileExistsError:
+            if not self._catalog_folder.has(_catalog_name(catalog["version"])):
+                raise
+            return False
+        self.version, self._catalog = catalog["version"], catalog
+        return True
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table whole, and return it as written."""
         with self.commit() as commit:
             return commit.replace(table, rows, partition_by)
 
+    def rewrite(self, table: str, same_rows: DataFrame) -> DataFrame:
+        """Store a table's own rows anew, in another layout, and return the table."""
+        if parts := self.parts(table):
+            with self.commit() as commit:
+                same_rows.write.parquet(path := commit.new_folder(table))
+                commit.swap_parts(table, parts, [path])
+        return self.read(table)
+
     def compact(self, table: str) -> None:
         """Rewrite a table as one part once many small appends have piled up."""
         if len(self.parts(table)) > self.max_parts:
-            self.replace(table, self.read(table))
-
-    def _next_catalog(self) -> str:
-        return f"{self._version + 1:012}.json"
+            self.rewrite(table, self.read(table))

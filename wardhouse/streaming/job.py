@@ -42,6 +42,10 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    @property
+    def checkpoint_folder(self) -> str:
+        return f"{self.warehouse.root}/streams/{self.name}"
+
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job."""
         return source
@@ -61,7 +65,7 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with a trigger such as `processingTime='1 minute'`."""
         writer = self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.warehouse.root}/streams/{self.name}")
+        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_folder)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived, then stop."""

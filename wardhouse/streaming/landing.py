@@ -1,4 +1,6 @@
-"""Continuous ingestion from one landing folder."""
+"""Continuous ingestion from a landing folder."""
+
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
@@ -6,49 +8,55 @@ from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.manifest import STATUS_BY_COUNTS
 from wardhouse.ingestion.stages import JSON_SUFFIX, list_routed, raw_rows
 from wardhouse.operators.frames import stack, summarize
+from wardhouse.sources.files import BINARY_FILE_SCHEMA, plain_path
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.warehouse import Commit
 from wardhouse.streaming.job import StreamJob
 
+MAX_FILES_PER_BATCH = 100_000
+
 
 class FileIngestion(StreamJob):
     """Loads each file name once, from its earliest delivery, and leaves the files in place.
 
-    The stream reads no content. Each of its batches starts one load of the `Loader`, for the new
-    files up to the batch's latest arrival, under an id that is the same if the batch is repeated.
+    Each batch is one load of the `Loader`, for just the files that the stream has found, under an id
+    that is the same if the batch is repeated. Spark lists and remembers all files of the folder,
+    so a large deployment lands them in dated folders and watches the recent ones. Every folder has
+    a stream of its own, and all share the warehouse's file history, so an old folder can be caught
+    up at any time and no late file is lost.
     """
 
-    name = "file_ingestion"
-
     def __init__(self, loader: Loader, landing_folder: str):
         super().__init__(loader.warehouse)
         self.loader = loader
         self.landing_folder = Folder(loader.warehouse.spark, landing_folder).uri
+        self.name = f"file_ingestion_{sha256(self.landing_folder.encode()).hexdigest()[:12]}"
 
-    def source(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The arrival times of the JSON files in the landing folder, oldest first."""
+    def source(self, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+        """The paths of the JSON files in the landing folder, oldest first."""
         Folder(self.warehouse.spark, self.landing_folder).create()
-        reader = self.warehouse.spark.readStream.format("binaryFile")
-        reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        if max_files_per_batch:
-            reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = self.warehouse.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}")
         # A file that is moved in keeps its old time stamp, and must not be passed over for its age.
-        reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}", maxFileAge="36500d")
-        return reader.load(self.landing_folder).select("modificationTime")
+        reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+        return reader.load(self.landing_folder).select("path")
 
     def apply(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
-        spark = self.warehouse.spark
-        newest = batch.selectExpr("coalesce(max(unix_seconds(modificationTime)), -1)").collect()[0][0]
-        # The listing supplies what the stream hides: empty files, and other deliveries of a name.
-        files = list_routed(spark, self.landing_folder)
-        due = files.where(f"modified_ns DIV 1000000000 <= {newest} OR size_bytes = 0")
-        self.loader.ingest_as(f"{self.name}-{batch_id}", due)
+        self.loader.ingest_as(f"{self.name}-{batch_id}", list_routed(self.warehouse.spark, self._paths(batch_id)))
+
+    def _paths(self, batch_id: int) -> list[str]:
+        """A batch's files as the stream has logged them. Unlike the batch's rows, the log has the empty ones."""
+        log = Folder(self.warehouse.spark, f"{self.checkpoint_folder}/sources/0")
+        name = str(batch_id) if log.has(str(batch_id)) else f"{batch_id}.compact"
+        entries = self.warehouse.spark.read.schema("path string, batchId bigint").json(f"{log.uri}/{name}")
+        return entries.where(f"batchId = {batch_id}").selectExpr(f"collect_list({plain_path('path')})").first()[0]
 
     def result(self) -> DataFrame:
-        """One row per handled file, with its documents counted in the raw tables and the quarantine."""
+        """One row per file that a load has handled, with its documents counted in the raw tables and the quarantine."""
         file = ["source_filename", "stage_name"]
+        handled = self.warehouse.read("file_history").where("path IS NOT NULL")
         records = [
-            self.warehouse.read("file_history").selectExpr("file_name AS source_filename", "stage_name", "load_id"),
+            handled.selectExpr("file_name AS source_filename", "stage_name", "load_id"),
             raw_rows(self.warehouse).select(*file, "is_superseded"),
             self.warehouse.read("quarantine").select(*file, "reason"),
         ]

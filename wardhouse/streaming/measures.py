@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wardhouse.incremental.measure import MeasureTable
 from wardhouse.measures import cms111
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
+from wardhouse.sources.keyed_table import BucketedTable
 from wardhouse.sources.warehouse import Commit, Warehouse
 from wardhouse.staging import flatten
 from wardhouse.streaming.job import StreamJob, UpsertJob
@@ -39,17 +40,18 @@ class EdAdmissions(UpsertJob):
     """Emergency visits of the live bundles with the inpatient stay that follows, whichever arrives first.
 
     A stream-to-stream join would pair all visits and stays of a patient in one task. Instead both
-    are kept in a narrow table, and a batch matches again only the visits near its own encounters.
+    are kept in a narrow table by day, and a batch reads and matches again only the days of its own
+    encounters.
     """
 
     name = "ed_admissions"
     keys = ("patient_id", "ed_encounter_id", "ed_departure")
     output_mode = "append"
-    _ENCOUNTERS = "ed_admissions_encounters"
 
     def __init__(self, warehouse: Warehouse, terminology: Terminology):
         super().__init__(warehouse)
         self.terminology = terminology
+        self._encounters = BucketedTable(warehouse, f"{self.name}_encounters", ["span", "patient_id"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         encounters = flatten(source.where("NOT is_superseded"), cms111.INPUT).where("patient_id <> ''")
@@ -67,31 +69,25 @@ class EdAdmissions(UpsertJob):
         )
 
     def apply(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
-        new = commit.append(self._ENCOUNTERS, batch.distinct())
-        known = new.unionByName(self.warehouse.read(self._ENCOUNTERS, new.schema))
-
-        def visits(encounters: DataFrame) -> DataFrame:
-            return encounters.where("is_ed_visit AND encounter_id IS NOT NULL").selectExpr(
-                "patient_id",
-                f"{_span('encounter_end')} AS span",
-                "encounter_id AS ed_encounter_id",
-                "encounter_end AS ed_departure",
-            )
-
-        def stays(encounters: DataFrame) -> DataFrame:
-            """A stay can follow the departures of its own span and of the one before."""
-            spans = f"explode(array({_span('encounter_start')} - 1, {_span('encounter_start')})) AS span"
-            return encounters.where("is_inpatient_encounter").selectExpr("*", spans)
-
-        cell = ["patient_id", "span"]
-        touched = visits(new).select(cell).union(stays(new).select(cell)).distinct()
-        matched = cms111.with_admission(
-            visits(known).join(touched, cell, "left_semi").distinct(), stays(known).join(touched, cell, "left_semi")
+        # A visit is kept under the span of its departure. A stay can follow those of its own span and the one before.
+        departed, began = _span("encounter_end"), _span("encounter_start")
+        roles = f"""stack(3,
+            IF(is_ed_visit AND encounter_id IS NOT NULL, {departed}, NULL), false,
+            IF(is_inpatient_encounter, {began}, NULL), true,
+            IF(is_inpatient_encounter, {began} - 1, NULL), true
+        ) AS (span, is_inpatient_encounter)"""
+        filed = batch.selectExpr("* EXCEPT (is_ed_visit, is_inpatient_encounter)", roles).where("span IS NOT NULL")
+        nearby = self._encounters.append(commit, filed.distinct())
+        if self._encounters.exists():
+            nearby = nearby.unionByName(self._encounters.matching(nearby))
+        visits = nearby.where("NOT is_inpatient_encounter").selectExpr(
+            "patient_id", "encounter_id AS ed_encounter_id", "encounter_end AS ed_departure"
         )
+        matched = cms111.with_admission(visits.distinct(), nearby)
         wait = "(unix_micros(admission_start) - unix_micros(ed_departure)) DIV 1000000 AS wait_seconds"
         admitted = matched.where("admission_start IS NOT NULL")
         self.table.merge(commit, admitted.selectExpr(*self.keys, "admission_start", wait))
 
     def compact(self) -> None:
         super().compact()
-        self.warehouse.compact(self._ENCOUNTERS)
+        self._encounters.compact()

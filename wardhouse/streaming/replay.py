@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.stages import first_deliveries
 from wardhouse.session import in_parallel
-from wardhouse.sources.files import write_files
 from wardhouse.sources.scratch import scratch_path
 from wardhouse.sources.tables import Tables
+from wardhouse.sources.uploads import write_files
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.streaming.job import Feed, StreamJob
 from wardhouse.streaming.landing import FileIngestion

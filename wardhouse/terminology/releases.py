@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.operators.frames import stack, summarize
-from wardhouse.sources.files import write_files
 from wardhouse.sources.schemas import SCHEMAS
 from wardhouse.sources.scratch import scratch_path
+from wardhouse.sources.uploads import write_files
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.terminology.value_sets import TABLES, Terminology
 
