@@ -12,6 +12,7 @@ from tests import made_up as m
 from tests.comparison import assert_same_rows
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.stages import RAW_TABLES, raw_rows
+from wardhouse.sources.keyed_table import current_rows
 from wardhouse.sources.tables import open_tables
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.streaming.aggregates import CurrentBundles, DailyEncounters, LatestHba1c, LoadQuality
@@ -60,10 +61,10 @@ def terminology(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("job_class", [CurrentBundles, LatestHba1c, DailyEncounters, LoadQuality])
-def test_a_running_aggregate_ends_as_if_all_had_come_at_once(spark, awkward_dir, sender, terminology, job_class):
+def test_a_running_aggregate_ends_as_its_plain_statement(awkward_dir, awkward_sql, sender, terminology, job_class):
     arguments = [terminology] if job_class is LatestHba1c else []
     job = sender.replay(m.read_rows(awkward_dir, "raw_bundles"), job_class, *arguments)
-    assert_same_rows(job.result(), job.transform(open_tables(spark, awkward_dir).read("raw_bundles")))
+    assert_same_rows(job.result(), awkward_sql.result(f"stream_{job.name}"))
 
 
 def test_the_measure_stream_ends_as_a_full_build(awkward_dir, sender, terminology, tmp_path):
@@ -144,6 +145,23 @@ def test_landing_files_are_loaded_once_from_their_first_delivery(spark, tmp_path
     assert sum(row.rows_loaded for row in manifest) == raw_rows(warehouse).count() == 2
 
 
+def test_dated_folders_share_one_history_over_many_batches(spark, tmp_path, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    for day, names in {"monday": "ab", "tuesday": "bc"}.items():
+        (tmp_path / day).mkdir()
+        for name in names:
+            (tmp_path / day / f"{name}.json").write_text(m.document(m.patient(day)))
+        job = FileIngestion(Loader(Warehouse(session, warehouse.root)), str(tmp_path / day))
+        job.catch_up(job.source(max_files_per_batch=1))
+    loaded = job.warehouse.read("raw_bundles").collect()
+    assert sorted((row.source_filename[0], "monday" in row.raw_bundle) for row in loaded) == [
+        ("a", True),
+        ("b", True),
+        ("c", False),
+    ]
+
+
 def test_subscribers_hear_of_new_and_changed_resources_only(sender):
     subscriptions = [
         Subscription("index", "patient-changes"),
@@ -174,3 +192,36 @@ def test_subscribers_hear_of_new_and_changed_resources_only(sender):
     assert len({row.notification_id for row in sent}) == len(sent)
     with pytest.raises(ValueError, match="unknown topic"):
         Subscription("anyone", "gossip")
+
+
+@pytest.mark.parametrize("batches", [["12"], ["1", "2"], ["2", "1"]])
+def test_of_versions_loaded_together_the_same_one_prevails_however_they_arrive(sender, batches):
+    for batch in batches:
+        sender.deliver([m.raw_row(m.patient("a", gender=row_id), id=row_id) for row_id in batch])
+        job = sender.run(TopicSubscriptions, [Subscription("index", "patient-changes")], source=raw_rows)
+    assert max(row.raw_id for row in job.result().collect()) == "2"
+    assert current_rows(job.warehouse, "notified_versions").first().current.version.raw_id == "2"
+
+
+def test_registered_subscriptions_filter_by_resource_sender_state_event_and_time(spark, sender):
+    filters = {
+        "everything": {},
+        "this patient": {"filter_resource_id": "a"},
+        "another patient": {"filter_resource_id": "b"},
+        "another topic": {"topic": "practitioner"},
+        "switched off": {"status": "off"},
+        "updates": {"filter_event": "update"},
+        "oregon": {"filter_state": "OR", "filter_source_system": "clinic"},
+        "another sender": {"filter_source_system": "lab"},
+        "from february": {"starts_at": m.at("2025-02-01")},
+        "until february": {"ends_at": m.at("2025-02-01")},
+    }
+    rows = [{"subscriber": name, "topic": "patient", "status": "active", **it} for name, it in filters.items()]
+    registry = spark.createDataFrame(m.arrow_table("subscriptions", rows * 2))
+    moved = m.raw_row(m.patient("a", address=...), id="moved", loaded="2025-02-01")
+    sender.deliver([m.raw_row(m.patient("a"), id="new"), moved])
+    sent = sender.run(TopicSubscriptions, [], registry, source=raw_rows).result().collect()
+    assert sorted((row.raw_id, row.subscriber) for row in sent) == [
+        *(("moved", name) for name in ("everything", "from february", "this patient", "updates")),
+        *(("new", name) for name in ("everything", "oregon", "this patient", "until february")),
+    ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.ingestion.stages import RAW_TABLES, raw_rows
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
-from wardhouse.sources.tables import open_tables
+from wardhouse.sources.tables import open_tables, read_optional
 from wardhouse.streaming.aggregates import CurrentBundles, DailyEncounters, LatestHba1c, LoadQuality
 from wardhouse.streaming.measures import Cms122Status, EdAdmissions
 from wardhouse.streaming.replay import replay_deliveries, replay_raw_rows, waves_in_time_order
@@ -56,4 +56,5 @@ def stream_topic_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notifications of new and changed patients and providers, as the loads arrive in order."""
     tables = open_tables(spark, data_dir)
     waves = waves_in_time_order(raw_rows(tables), "datetime_loaded", 2)
-    return replay_raw_rows(tables, TopicSubscriptions, waves, RAW_TABLES, raw_rows)
+    job = partial(TopicSubscriptions, registry=read_optional(tables, "subscriptions"))
+    return replay_raw_rows(tables, job, waves, RAW_TABLES, raw_rows)

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardhouse.functions import fhir
-from wardhouse.functions.sql import first_label, flag, one_of, quoted
+from wardhouse.functions.sql import first_label, flag, quoted
 from wardhouse.ingestion.stages import STAGES
-from wardhouse.operators.frames import last_per_key
+from wardhouse.operators.frames import last_per_key, stack
 from wardhouse.operators.skew import lookup
 from wardhouse.operators.timeline import Timeline, highest
 from wardhouse.sources.keyed_table import KeyedTable
@@ -22,7 +22,7 @@ from wardhouse.staging import whole_resources
 from wardhouse.streaming.job import StreamJob
 
 TOPICS = {f"{stage.name}-changes": stage for stage in STAGES}
-_RESOURCE = ["topic", "resource_id"]
+_RESOURCE = ["resource_id", "topic"]
 
 
 @dataclass(frozen=True)
@@ -56,14 +56,25 @@ class TopicSubscriptions(StreamJob):
 
     A resource is created when its id is first seen, and updated when a later load holds it with
     other JSON. Sending it again unchanged tells nobody, and neither does a version that is no
-    newer than the one that subscribers already know.
+    newer than the one that subscribers already know. Versions are ordered by load time, row id and
+    entry, so which one they know in the end does not depend on where batches are cut.
+
+    Beside the declared `subscriptions`, each batch serves the active rows of the warehouse's table
+    of that name, or of `registry`. Such a row holds from starts_at until just before ends_at, and
+    each of its filters is an exact match or null for any.
     """
 
     name = "notifications"
 
-    def __init__(self, warehouse: Warehouse, subscriptions: Sequence[Subscription] = DEFAULT_SUBSCRIPTIONS):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        subscriptions: Sequence[Subscription] = DEFAULT_SUBSCRIPTIONS,
+        registry: DataFrame | None = None,
+    ):
         super().__init__(warehouse)
         self.subscriptions = subscriptions
+        self._registry = registry
         self._known = KeyedTable(warehouse, "notified_versions", _RESOURCE)
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -72,7 +83,7 @@ class TopicSubscriptions(StreamJob):
         )
         died_on, has_died = (fhir.text(f"whole.deceased{form}", fhir.ROW) for form in ("DateTime", "Boolean"))
         current = f"""struct(
-            loaded_at,
+            struct(loaded_at, raw_id, entry_index) AS version,
             sha2(CAST(whole AS STRING), 256) AS digest,
             {fhir.text("whole.address[0].state", fhir.ROW)} AS state,
             {flag(f"{died_on} IS NOT NULL OR {has_died} = 'true'")} AS is_deceased
@@ -88,9 +99,9 @@ class TopicSubscriptions(StreamJob):
         versions = last_per_key(batch, [*_RESOURCE, "loaded_at"], ["raw_id", "entry_index"])
         previous = "earlier"
         if self._known.exists():
-            known = self._known.read().withColumnRenamed("current", "known")
-            versions = lookup(materialize(versions), known, _RESOURCE)
-            versions = versions.where("known IS NULL OR loaded_at > known.loaded_at")
+            versions = materialize(versions)
+            known = self._known.matching(versions).withColumnRenamed("current", "known")
+            versions = lookup(versions, known, _RESOURCE).where("known IS NULL OR current.version > known.version")
             previous = "coalesce(earlier, known)"
         timeline = Timeline.of(versions, _RESOURCE, ["loaded_at"])
         events = (
@@ -98,19 +109,34 @@ class TopicSubscriptions(StreamJob):
             .rows.selectExpr("*", f"{previous} AS previous", "IF(previous IS NULL, 'create', 'update') AS interaction")
             .where("current.digest IS DISTINCT FROM previous.digest")
         )
-        commit.append(self.name, self._notifications(events))
-        newest = last_per_key(timeline.rows.select(*_RESOURCE, "current"), _RESOURCE, ["current.loaded_at"])
+        commit.append(self.name, self._notifications(materialize(events)))
+        newest = last_per_key(timeline.rows.select(*_RESOURCE, "current"), _RESOURCE, ["current.version"])
         self._known.merge(commit, newest)
 
-    def _notifications(self, events: DataFrame) -> DataFrame:
+    def _declared_matches(self, events: DataFrame) -> DataFrame:
         interested = ", ".join(
             f"IF(topic = {quoted(it.topic)} AND ({it.criteria}), {quoted(it.subscriber)}, NULL)"
             for it in self.subscriptions
         )
-        subscribed = events.where(one_of("topic", {it.topic for it in self.subscriptions}))
-        return subscribed.selectExpr(
-            "*", f"explode(array_distinct(array_compact(array({interested})))) AS subscriber"
-        ).selectExpr(
+        return events.selectExpr("*", f"explode(array_compact(CAST(array({interested}) AS array<string>))) AS subscriber")
+
+    def _registered_matches(self, events: DataFrame) -> DataFrame:
+        """Each event looks up the subscriptions to its own resource and those to its whole topic."""
+        registry = self.warehouse.read("subscriptions") if self._registry is None else self._registry
+        followed = "concat_ws('/', topic || '-changes', filter_resource_id) AS followed"
+        active = registry.where("status = 'active'").selectExpr("* EXCEPT (topic)", followed)
+        addressed = events.selectExpr("*", "explode(array(topic, topic || '/' || resource_id)) AS followed")
+        return lookup(addressed, active, ["followed"], "inner").where(
+            """(filter_source_system IS NULL OR filter_source_system = source_system)
+            AND (filter_state IS NULL OR filter_state = current.state)
+            AND (filter_event IS NULL OR filter_event = interaction)
+            AND (starts_at IS NULL OR starts_at <= loaded_at) AND (ends_at IS NULL OR loaded_at < ends_at)"""
+        )
+
+    def _notifications(self, events: DataFrame) -> DataFrame:
+        """One per event and subscriber, however many of their subscriptions match."""
+        matches = stack([self._declared_matches(events), self._registered_matches(events)])
+        return matches.selectExpr(
             "sha2(to_json(array(subscriber, topic, resource_id, raw_id)), 256) AS notification_id",
             "subscriber",
             "topic",
@@ -122,7 +148,7 @@ class TopicSubscriptions(StreamJob):
             "load_id",
             "raw_id",
             "entry_index",
-        )
+        ).distinct()
 
     def result(self) -> DataFrame:
         return self.warehouse.read(self.name)
