@@ -72,6 +72,12 @@ def test_each_violation_is_counted_and_located(spark, tmp_path):
         ("Observation", "dataAbsentReason", "obs-6"): m.hba1c("a", 7, dataAbsentReason=m.concept("error")),
         ("Observation", "value[x]", "us-core-2"): m.hba1c("a", None),
         (None, "resourceType", "required"): {"id": "untyped"},
+        ("Claim", "resourceType", "unchecked"): {"resourceType": "Claim", "id": "c"},
+        ("NoSuchType", "resourceType", "binding"): {"resourceType": "NoSuchType", "id": "n"},
+        ("AllergyIntolerance", "patient", "required"): {"resourceType": "AllergyIntolerance", "id": "i", "code": {}},
+        ("Patient", "name", "json_kind"): m.patient("a", name="Bob"),
+        ("Patient", "deceasedBoolean", "json_kind"): m.patient("a", deceasedBoolean="yes"),
+        ("Observation", "value[x]", "one_choice"): m.hba1c("a", 7, valueString="seven"),
     }
     folder = m.write_tables(
         tmp_path,
@@ -84,8 +90,40 @@ def test_each_violation_is_counted_and_located(spark, tmp_path):
     )
     found = {(r.resource_type, r.element, r.rule): r for r in queries.profile_conformance(spark, folder).collect()}
     assert found.pop(("Organization", "name", "required")).source_system == "hr"
+    assert found.pop(("NoSuchType", "resourceType", "unchecked")).severity == "information"
     assert {key: (row.violation_count, row.example_raw_id, row.example_entry_index) for key, row in found.items()} == {
         key: (1, "chart", index) for index, key in enumerate(broken)
     }
     reversed_period = found["Encounter", "period", "per-1"]
     assert (reversed_period.resource_count, reversed_period.violation_pct) == (2, 50)
+
+
+def test_element_definitions_apply_to_every_parent_on_their_path(spark, tmp_path):
+    definitions = {
+        "item.code": {"min_count": 1, "max_count": 2, "is_array": True, "allowed_codes": ["a", "b"]},
+        "item.value[x]": {"max_count": 1, "value_type": "decimal"},
+        "created": {"is_array": False, "value_type": "time"},
+    }
+    claims = [
+        {"item": [{"code": ["a", None, "b"], "valueX": 1.5, "valueY": None, "values": "no choice"}]},
+        {"created": "2024-02-29"},
+        {"item": [{"code": ["a"]}, {"code": []}, {}]},
+        {"item": {"code": ["a", "a", "c"]}},
+        {"item": [{"code": "a", "valueX": "1", "valueY": 2}], "created": "2023-02-29"},
+    ]
+    folder = m.write_charts(
+        tmp_path,
+        [{"resourceType": "Claim", "id": "c", **claim} for claim in claims],
+        profile_elements=[{"profile": "own", "resource_type": "Claim", "path": path, **it} for path, it in definitions.items()],
+    )
+    found = queries.profile_conformance(spark, folder).collect()
+    assert {(row.profile, row.violation_count, row.resource_count) for row in found} == {("own", 1, 5)}
+    assert {(row.element, row.rule): row.example_entry_index for row in found} == {
+        ("item.code", "required"): 2,
+        ("item.code", "cardinality"): 3,
+        ("item.code", "binding"): 3,
+        ("item.code", "json_kind"): 4,
+        ("item.value[x]", "one_choice"): 4,
+        ("item.value[x]", "json_kind"): 4,
+        ("created", "json_kind"): 4,
+    }

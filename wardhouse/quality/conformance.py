@@ -1,7 +1,8 @@
 """Validation of resources against FHIR R4 and the QI-Core profiles used for quality reporting.
 
-Rules cover cardinality, required bindings, primitive formats and invariants of the elements that
-the warehouse or its measures depend on. Resources of any other type get the rules for all resources.
+Built-in rules cover type names, cardinality, JSON kinds, choices, required bindings, primitive
+formats and invariants of the elements that the warehouse or its measures depend on. A table of
+element definitions adds any further profiles. A type that neither covers is reported as unchecked.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +14,10 @@ from wardhouse.functions import fhir
 from wardhouse.functions.sql import one_of, percent
 from wardhouse.operators.frames import summarize
 from wardhouse.quality import bindings
-from wardhouse.staging import select_resources
+from wardhouse.quality.elements import R4, broken_definitions, definitions_by_type
+from wardhouse.staging import whole_resources
 
-R4, QI_CORE = "FHIR R4", "QI-Core"
+QI_CORE = "QI-Core"
 
 # The formats of FHIR's primitive types, where they allow more or less than staging can read.
 _ID_FORMAT = "[A-Za-z0-9.-]{1,64}"
@@ -89,6 +91,8 @@ _NEEDS_NO_VALUE = _given("dataAbsentReason", "component", "hasMember")
 
 COMMON_RULES = (
     Rule(R4, "resourceType", "required", "resource_type IS NULL"),
+    Rule(R4, "resourceType", "binding", f"NOT {one_of('resource_type', bindings.RESOURCE_TYPES)}"),
+    Rule(R4, "resourceType", "unchecked", "resource_type IS NOT NULL AND definitions IS NULL", "information"),
     Rule(QI_CORE, "id", "must_support", "resource_id IS NULL", "warning"),
     Rule(R4, "id", "format", f"NOT {_matches('id', _ID_FORMAT)}"),
 )
@@ -101,7 +105,6 @@ RULES = {
         _expected("birthDate"),
         *_date_times("birthDate", read=fhir.date),
         *_date_times("deceasedDateTime"),
-        Rule(R4, "deceased[x]", "one_choice", f"{_given('deceasedBoolean')} AND {_given('deceasedDateTime')}"),
         _expected_extension("us-core-race"),
         _expected_extension("us-core-ethnicity"),
     ),
@@ -182,47 +185,46 @@ RULES = {
         _required(R4, "occurrence[x]", "occurrenceDateTime", "occurrenceString"),
         *_date_times("occurrenceDateTime"),
     ),
+    "AllergyIntolerance": (_required(QI_CORE, "code"), *_about_a_patient("patient", R4)),
     "Organization": (_required(QI_CORE, "active"), _required(QI_CORE, "name"), _expected("identifier")),
     "Practitioner": (*_identified(), _required(QI_CORE, "name.family", "name[0].family")),
     "Location": (_required(QI_CORE, "name"),),
 }
 
 
-def violations(raw: DataFrame) -> DataFrame:
+def _broken_rules(rules: Sequence[Rule]) -> str:
+    labels = (
+        f"IF({is_broken}, struct('{profile}' AS profile, '{element}' AS element, '{kind}' AS rule,"
+        f" '{severity}' AS severity), NULL)"
+        for profile, element, kind, is_broken, severity in rules
+    )
+    return f"array_compact(array({', '.join(labels)}))"
+
+
+def violations(raw: DataFrame, profile_elements: DataFrame) -> DataFrame:
     """Per source system, resource type and broken rule: how many resources break it, and one of them.
 
-    `raw` holds raw rows of any stage, with their id as raw_id. Each resource is reduced to a bit
-    mask of the rules that it breaks, so one pass and a few counters per task serve all rules.
+    `raw` holds raw rows of any stage, with their id as raw_id. All rules are checked in one pass,
+    and tasks send on only their counts.
     """
-    rule_sets = {name: (*COMMON_RULES, *rules) for name, rules in RULES.items()}
-
-    def per_type(describe: Callable[[Sequence[Rule]], str]) -> str:
-        branches = " ".join(f"WHEN '{name}' THEN {describe(rules)}" for name, rules in rule_sets.items())
-        return f"CASE resource_type {branches} ELSE {describe(COMMON_RULES)} END"
-
-    def mask(rules: Sequence[Rule]) -> str:
-        return " + ".join(f"IF({rule.is_broken}, {1 << bit}L, 0L)" for bit, rule in enumerate(rules))
-
-    def labels(rules: Sequence[Rule]) -> str:
-        structs = (
-            f"struct('{profile}' AS profile, '{element}' AS element, '{kind}' AS rule, '{severity}' AS severity)"
-            for profile, element, kind, _, severity in rules
-        )
-        return f"array({', '.join(structs)})"
-
-    group = ["source_system", "resource_type"]
-    checked = select_resources(raw, *group, "raw_id", "entry_index", f"{per_type(mask)} AS mask")
-    per_mask = summarize(checked, [*group, "mask"], resources="count(*)", example="min(struct(raw_id, entry_index))")
-    per_rule = per_mask.selectExpr("*", f"posexplode({per_type(labels)}) AS (bit, label)").selectExpr(
-        "*", "label.*", "bit_get(mask, bit) = 1 AS is_broken"
+    by_type = " ".join(f"WHEN '{name}' THEN {_broken_rules(rules)}" for name, rules in RULES.items())
+    built_in = f"{_broken_rules(COMMON_RULES)}, CASE resource_type {by_type} ELSE array() END"
+    shape = ", ".join(map(" ".join, fhir.resource_fields(built_in).items()))
+    group, label = ["source_system", "resource_type"], ["profile", "element", "rule", "severity"]
+    resources = whole_resources(raw).join(definitions_by_type(profile_elements), "resource_type", "left")
+    # Each resource also counts under a null label, which gives the number of resources of its group.
+    labelled = resources.selectExpr(
+        "*", f"{fhir.node('whole', fhir.ROW, f'struct<{shape}>')} AS resource", f"{fhir.members('whole')} AS fields"
+    ).selectExpr(
+        *group,
+        "struct(raw_id, entry_index) AS place",
+        f"inline_outer(array_distinct(concat(array(NULL), {built_in}, {broken_definitions('fields')})))",
     )
-    broken = "sum(IF(is_broken, resources, 0))"
-    return summarize(
-        per_rule,
-        [*group, "profile", "element", "rule", "severity"],
-        violation_count=broken,
-        resource_count="sum(resources)",
-        violation_pct=percent(broken, "sum(resources)"),
-        example_raw_id="min(IF(is_broken, example, NULL)).raw_id",
-        example_entry_index="min(IF(is_broken, example, NULL)).entry_index",
-    ).where("violation_count > 0")
+    counted = summarize(labelled, [*group, *label], violation_count="count(*)", example="min(place)")
+    return counted.selectExpr(
+        "* EXCEPT (example)",
+        f"max(violation_count) OVER (PARTITION BY {', '.join(group)}) AS resource_count",
+        f"{percent('violation_count', 'resource_count')} AS violation_pct",
+        "example.raw_id AS example_raw_id",
+        "example.entry_index AS example_entry_index",
+    ).where("rule IS NOT NULL")

@@ -8,7 +8,7 @@ from wardhouse.ingestion.stages import ORGANIZATION, PRACTITIONER, raw_rows
 from wardhouse.marts.providers import provider_records
 from wardhouse.quality import audits, conformance, declared, gates
 from wardhouse.quality.checks import Check, run_checks
-from wardhouse.sources.tables import open_tables
+from wardhouse.sources.tables import open_tables, read_optional
 from wardhouse.staging import MODELS, flatten, live_bundles, stage
 
 
@@ -69,5 +69,6 @@ def unreadable_values(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def profile_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of FHIR R4 and QI-Core by source system, over all resources of the three raw tables."""
-    return conformance.violations(raw_rows(open_tables(spark, data_dir)))
+    """Violations of FHIR R4, QI-Core and any `profile_elements` by source system, over all three raw tables."""
+    tables = open_tables(spark, data_dir)
+    return conformance.violations(raw_rows(tables), read_optional(tables, "profile_elements"))
