@@ -4,15 +4,12 @@ import numpy as np
 import pytest
 
 from tests import made_up as m
-from wardhouse.measures import distribution, published, queries
+from tests.made_up import write_charts
+from wardhouse.measures import distribution, queries
 from wardhouse.measures.period import Period
 from wardhouse.sources.schemas import literal_rows
 
 
-def write_charts(tmp_path, *charts, **tables):
-    return m.write_tables(tmp_path, raw_bundles=[m.raw_row(*chart) for chart in charts], **tables)
-
-
 def test_numerator_pathways_and_their_edges(spark, tmp_path):
     absent = {"dataAbsentReason": m.concept("error")}
     folder = write_charts(
@@ -121,14 +118,20 @@ def test_each_departure_from_the_published_definitions_is_found_and_explained(sp
         [m.patient("long stay"), m.condition("long stay"), m.encounter("long stay", "2024-12-30", "2025-01-02")],
         [*m.eligible("amended"), m.hba1c("amended", 7, status="amended")],
         [*m.eligible("no value"), m.hba1c("no value", None)],
-        [*m.eligible("hospice"), m.condition("hospice", "hospice care")],
+        [*m.eligible("hospice"), m.condition("hospice", "hospice care", recordedDate="2024-05-01")],
         emergency_then_stay("waited", "2024-03-01T13:00:01Z", **by_code),
         emergency_then_stay("by class", "2024-03-01T12:30:00Z"),
         emergency_then_stay("alone", "2024-03-01T12:30:00Z", participant=[], **by_code),
-        ref_value_sets=[*m.VALUE_SETS, m.member(published.CONDITION_SETS["hospice"], "hospice care")],
+        [*m.eligible("relative"), m.hba1c("relative", 7, subject={"reference": "Patient/relative"})],
+        measure_value_sets=[m.member("9.2", "hospice care", name="hospice")],
     )
     differences = queries.cql_measure_validation(spark, folder).collect()
-    assert {row.patient_id: (row.measure, *row[2:]) for row in differences} == {
+    assert {row.cause for row in differences if row.published_result == "not_evaluated"} == {
+        *("qualifying_visit", "palliative_care", "frailty", "advanced_illness"),
+        *("long_term_care", "decision_to_admit"),
+    }
+    assert {row.patient_id: (row.measure, *row[2:5]) for row in differences if row.patient_id} == {
+        "relative": ("CMS122", "numerator", "denominator", "hba1c_result"),
         "died": ("CMS122", "not_in_population", "numerator", "death"),
         "no phone": ("CMS122", "not_in_population", "numerator", "dropped_by_staging"),
         "second code": ("CMS122", "not_in_population", "numerator", "diagnosis"),
@@ -138,7 +141,44 @@ def test_each_departure_from_the_published_definitions_is_found_and_explained(sp
         "amended": ("CMS122", "numerator", "denominator", "hba1c_result"),
         "no value": ("CMS122", "denominator", "numerator", "hba1c_result"),
         "hospice": ("CMS122", "numerator", "excluded", "exclusion"),
-        "waited": ("CMS111", "episodes: 1", "episodes: 0", "admitted_after_more_than_an_hour"),
-        "by class": ("CMS111", "episodes: 1", "episodes: 0", "emergency_by_class_only"),
-        "alone": ("CMS111", "episodes: 0", "episodes: 1", "stay_not_in_warehouse_measure"),
+        "waited": ("CMS111", "in_population", "not_in_population", "admitted_after_more_than_an_hour"),
+        "by class": ("CMS111", "in_population", "not_in_population", "emergency_by_class_only"),
+        "alone": ("CMS111", "not_in_population", "in_population", "stay_not_in_warehouse_measure"),
+    }
+
+
+def test_published_visits_and_exclusions_follow_their_value_sets(spark, tmp_path):
+    def frail_and_ill(patient_id, born):
+        walker = {"resourceType": "Procedure", "status": "completed", "code": m.concept("walker")}
+        walker |= {"subject": {"reference": f"urn:uuid:{patient_id}"}, "performedDateTime": "2024-02-01"}
+        return [*m.eligible(patient_id, birthDate=born), walker, m.prescription(patient_id)]
+
+    sets = {"qualifying_visit": "visit", "frailty": "walker", "advanced_illness": "drug"}
+    folder = write_charts(
+        tmp_path,
+        frail_and_ill("aged 66", "1958-12-31"),
+        frail_and_ill("aged 65", "1959-01-01"),
+        [m.patient("other visit"), m.condition("other visit"), m.encounter("other visit", type=[m.concept("x-ray")])],
+        measure_value_sets=[m.member(name, code, name=name) for name, code in sets.items()],
+    )
+    differences = queries.cql_measure_validation(spark, folder).where("patient_id IS NOT NULL")
+    assert dict(differences.select("patient_id", "cause").collect()) == {"aged 66": "exclusion", "other visit": "visit"}
+
+
+def test_emergency_episodes_are_compared_one_by_one_from_the_decision_to_admit(spark, tmp_path):
+    by_code, stay = {"type": [m.concept("emergency")]}, "2024-03-01T12:30:00Z"
+    times = [("decided", "10:30"), ("decided", "11:15"), ("decided", "12:01"), ("early", "09:59"), ("at once", "10:00")]
+    folder = write_charts(
+        tmp_path,
+        emergency_then_stay("a", stay, id="by class"),
+        emergency_then_stay("a", stay, id="unstaged", participant=[], **by_code),
+        *(emergency_then_stay(name, stay, id=name, **by_code) for name in ("decided", "early", "at once")),
+        admit_decisions=[{"encounter_id": name, "decided_at": m.at(f"2024-03-01T{time}")} for name, time in times],
+    )
+    differences = queries.cql_measure_validation(spark, folder).where("measure = 'CMS111'").collect()
+    assert {row.encounter_id: row[2:5] for row in differences} == {
+        "by class": ("120 minutes", "not_in_population", "emergency_by_class_only"),
+        "unstaged": ("not_in_population", "not_measured", "stay_not_in_warehouse_measure"),
+        "decided": ("120 minutes", "45 minutes", "measured_from_decision"),
+        "early": ("120 minutes", "not_measured", "no_decision_during_visit"),
     }

@@ -6,9 +6,11 @@ import pytest
 from tests import brute_force
 from tests import made_up as m
 from tests.comparison import PlainSql, assert_same_rows
+from wardhouse.catalog import jobs
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.stages import PATIENT, stage_folders
-from wardhouse.measures.period import DEFAULT_PERIOD
+from wardhouse.measures.analysis import Analysis
+from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.plans import build, queries
 from wardhouse.plans.checked_build import write_checked_marts
 from wardhouse.plans.scheduled import ScheduledRun
@@ -37,6 +39,17 @@ def test_a_build_replaces_all_tables_and_offers_the_views(spark, data_dir, awkwa
         assert_same_rows(spark.table(model.name), awkward_sql.result(model.name))
 
 
+def test_reports_on_built_marts_need_no_raw_bundles(spark, awkward_dir, awkward_sql, warehouse):
+    queries.build_marts(spark, awkward_dir, target=warehouse.root)
+    warehouse.refresh()
+    assert "raw_bundles" not in warehouse.tables()
+    reports = ["cms122_rate", "cms122_funnel", "cms122_numerator_breakdown", "cms122_pathway_audit"]
+    for name in [*reports, "cms122_stratified", "hba1c_summary", "hba1c_histogram"]:
+        assert_same_rows(jobs()[name](spark, warehouse.root), awkward_sql.result(name))
+    with pytest.raises(LookupError, match="not been built for 2023"):
+        Analysis.of_marts(warehouse, Period.of_year(2023))
+
+
 def test_report_mode_agrees_with_the_declared_checks(spark, data_dir, sql):
     outcomes = queries.build_with_tests(spark, data_dir)
     expected = sql.query(

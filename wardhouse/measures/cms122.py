@@ -93,18 +93,18 @@ def merge_evidence(pieces: DataFrame, keys: Sequence[str], **more: str) -> DataF
     return summarize(pieces, keys, **_EVIDENCE, **more)
 
 
+def _diagnoses(staged: Records, terminology: Terminology | None) -> DataFrame:
+    """Where the patients are the dimension, the diagnosis is its is_diabetic and conditions are not read."""
+    if "is_diabetic" in staged[PATIENT].columns:
+        return staged[PATIENT].where("is_diabetic")
+    return active_diagnoses(staged[CONDITION], terminology)
+
+
 def evidence_pieces(
     staged: Records, terminology: Terminology, period: Period, keys: Sequence[str] = ("patient_id",)
 ) -> DataFrame:
-    """What each relevant record contributes to the evidence, with its `keys` columns.
-
-    Where the patients are the dimension, the diagnosis is its is_diabetic and conditions are not read.
-    """
-    patients = staged[PATIENT]
-    if "is_diabetic" in patients.columns:
-        diagnoses = patients.where("is_diabetic")
-    else:
-        diagnoses = active_diagnoses(staged[CONDITION], terminology)
+    """What each relevant record contributes to the evidence, with its `keys` columns."""
+    patients, diagnoses = staged[PATIENT], _diagnoses(staged, terminology)
     living_adult = f"{is_living_adult(period)} AS is_living_adult"
     pieces = [
         patients.selectExpr(*keys, "true AS is_staged", living_adult, "is_deceased", "birth_date"),
@@ -151,17 +151,26 @@ def measure(staged: Records, terminology: Terminology, period: Period) -> DataFr
     )
 
 
-def eligibility(staged: Records, terminology: Terminology, period: Period) -> DataFrame:
-    """Every patient row with its age, qualifying_encounters and outcome: the first rule it fails."""
-    known = evidence(staged, terminology, period).select("patient_id", "is_diabetic", "qualifying_encounters")
+def eligibility(staged: Records, terminology: Terminology | None, period: Period) -> DataFrame:
+    """Every patient row with its age, qualifying_encounters and outcome: the first rule it fails.
+
+    Where the patients are the dimension, no terminology is needed.
+    """
+    pieces = [
+        _diagnoses(staged, terminology).selectExpr("patient_id", "true AS is_diagnosis"),
+        qualifying_encounters(staged[ENCOUNTER], period).selectExpr("patient_id", "false AS is_diagnosis"),
+    ]
+    counts = {"is_diabetic": "bool_or(is_diagnosis)", "qualifying_encounters": "count_if(NOT is_diagnosis)"}
+    known = summarize(stack(pieces), ["patient_id"], **counts)
+    patients = staged[PATIENT].drop("is_diabetic")
     exclusions = {
         "not_diabetic": "is_diabetic IS NOT TRUE",
         "deceased": "is_deceased",
         "age": f"NOT {is_of_age(period)}",
         "no_encounter": "qualifying_encounters = 0",
     }
-    return lookup(staged[PATIENT], known, ["patient_id"]).selectExpr(
-        *staged[PATIENT].columns,
+    return lookup(patients, known, ["patient_id"]).selectExpr(
+        *patients.columns,
         f"{period.age()} AS age",
         "coalesce(qualifying_encounters, 0) AS qualifying_encounters",
         f"{first_label(exclusions, 'eligible')} AS outcome",

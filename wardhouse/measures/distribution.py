@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from wardhouse.functions.sql import percent
 from wardhouse.measures.cms122 import POOR_CONTROL_ABOVE
 from wardhouse.measures.period import Period
-from wardhouse.measures.reports import BENCHMARK_PCT, flagged_hba1c, rate
+from wardhouse.measures.reports import flagged_hba1c
 from wardhouse.operators.frames import summarize
 from wardhouse.operators.quantiles import describe
 from wardhouse.operators.skew import lookup
@@ -33,9 +33,6 @@ class Component(NamedTuple):
         scale = math.log(max(self.weight, math.ulp(0))) - math.log(self.std_dev)
         return f"({scale!r}D - pow(({value} - {self.mean!r}D) / {self.std_dev!r}D, 2) / 2)"
 
-    def share_above(self, limit: float) -> float:
-        return self.weight * math.erfc((limit - self.mean) / (self.std_dev * math.sqrt(2))) / 2
-
 
 # The HbA1c distribution expected of diabetic adults: a controlled and a poorly controlled group.
 EXPECTED_MIXTURE = (Component("controlled", 0.7, 7.0, 0.8), Component("poor", 0.3, 10.5, 1.5))
@@ -113,27 +110,3 @@ def fit_mixture(values: DataFrame, iterations: int = 20) -> DataFrame:
         fitted = [(*component, value_count) for component in mixture]
     schema = "component string, weight double, mean_value double, std_dev double, value_count bigint"
     return literal_rows(values.sparkSession, fitted, schema)
-
-
-def scenarios(measure: DataFrame) -> DataFrame:
-    """The rate as observed, as it would be if tested patients followed `EXPECTED_MIXTURE`, and nationally.
-
-    Patients without a result stay in the numerator in both of the first two scenarios.
-    """
-    poor_share = sum(component.share_above(POOR_CONTROL_ABOVE) for component in EXPECTED_MIXTURE)
-    return (
-        rate(measure)
-        .selectExpr("*", "no_result + absent_result AS untested")
-        .selectExpr(
-            f"""stack(3,
-                'observed', denominator, untested, poor_control,
-                'expected', denominator, untested, floor((denominator - untested) * {poor_share!r}D),
-                'benchmark', NULL, NULL, NULL
-            ) AS (scenario, denominator, untested, poor_control)"""
-        )
-        .selectExpr(
-            "*",
-            "untested + poor_control AS numerator",
-            f"IF(scenario = 'benchmark', {BENCHMARK_PCT}D, {percent('numerator', 'denominator')}) AS rate_pct",
-        )
-    )

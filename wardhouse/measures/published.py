@@ -1,19 +1,16 @@
 """Both measures by the logic of their published Clinical Quality Language definitions.
 
 The warehouse simplifies those definitions. Here their population criteria are restated as Spark
-jobs, independently of the measure modules, to list the patients on whom the simplification matters.
+jobs, independently of the measure modules, to list the cases in which the simplification matters.
+Patient references of every common form are followed, and any coding of a concept may match.
 
 CMS122v12 differs from the warehouse in that it takes the exact age at the period's end, does not
-exclude the deceased, needs a diagnosis that prevailed during the period and a visit wholly inside
-it, accepts amended and corrected results, matches any coding of a concept, counts a result without
-a value as poor control, and excludes hospice care, palliative care and frail, very ill patients.
+exclude the deceased, needs a diagnosis that prevailed during the period and a qualifying visit
+wholly inside it, accepts amended and corrected results, counts a result without a value as poor
+control, and excludes hospice care, palliative care and frail, very ill patients.
 
-CMS111v11 counts inpatient stays of at most 120 days that end in the period and begin at most an
-hour after an ED visit ends.
-
-Where the charts cannot answer a criterion, the nearest thing stands in: qualifying visits go by
-encounter class, long-term care residence and frailty devices are not checked, and CMS111 is
-compared by its episodes, because no chart records the decision to admit that it measures from.
+CMS111v11 counts ED visits that end at most an hour before an inpatient stay, which lasts at most
+120 days and ends in the period. It measures from the decision to admit, not from arrival.
 """
 
 from dataclasses import replace
@@ -26,166 +23,218 @@ from wardhouse.measures import cms111, cms122
 from wardhouse.measures.period import Period
 from wardhouse.operators.frames import stack, summarize
 from wardhouse.operators.timeline import with_next_event
-from wardhouse.staging import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Model, Staged
+from wardhouse.sources.schemas import literal_rows
+from wardhouse.staging import CONDITION, ENCOUNTER, MEDICATION_REQUEST, OBSERVATION, PATIENT, Model, Staged
 from wardhouse.staging.condition import ACTIVE_STATUSES
+from wardhouse.staging.procedure import PROCEDURE
 from wardhouse.terminology.value_sets import DIABETES, ED_VISIT, HBA1C, Terminology
 
-# Value sets by the flag that they give. Those that a release does not hold match nothing.
-CONDITION_SETS = {
-    "diabetes": DIABETES,
-    "hospice": "2.16.840.1.113883.3.464.1003.1165",
-    "palliative": "2.16.840.1.113883.3.464.1003.1167",
-    "frailty": "2.16.840.1.113883.3.464.1003.113.12.1074",
-    "advanced_illness": "2.16.840.1.113883.3.464.1003.110.12.1082",
-}
-ENCOUNTER_SETS = {
-    "emergency": ED_VISIT,
-    "hospice": "2.16.840.1.113883.3.464.1003.1003",
-    "palliative": "2.16.840.1.113883.3.464.1003.101.12.1090",
-    "frailty": "2.16.840.1.113883.3.464.1003.101.12.1088",
-}
+# The further value sets that the criteria use, by their value_set_name.
+VISIT_SET = "qualifying_visit"
+EXCLUSION_SETS = ("hospice", "palliative_care", "frailty", "advanced_illness")
 RESULT_STATUSES = ("final", "amended", "corrected")
 FRAILTY_MIN_AGE = 66
 MAX_STAY_DAYS = 120
 
+_CODING = "code string, system string"
+_COLUMNS = ("measure", "patient_id", "warehouse_result", "published_result", "cause", "encounter_id")
+
 
 def _unabridged(model: Model, codings: str | None, *columns: str) -> Model:
-    """A model without staging's drop rules, and with all `codings` of its concept."""
+    """A model without staging's drop rules, with all `codings` of its concept and its subject in any form."""
     extended = {**model.columns, "codings": codings}
+    if model != PATIENT:
+        extended["patient_id"] = fhir.patient_target(fhir.text("subject.reference"))
     plain = replace(model, name=f"all_{model.name}", columns=extended, drop_rules={}, collapses=False, fan_out=None)
     return plain.only("patient_id", *columns, *(["codings"] if codings else []))
 
 
-_CODING = "code string, system string"
 _CODE_CODINGS = fhir.items("code.coding", _CODING)
 _TYPE_CODINGS = f"flatten(array_compact({fhir.items('type', f'coding array<struct<{_CODING}>>')}.coding))"
+_DRUG_CODINGS = fhir.items("medicationCodeableConcept.coding", _CODING)
+_CONDITION_TIMES = ("onset_datetime", "abatement_datetime", "recorded_date")
 
 _PATIENTS = _unabridged(PATIENT, None, "birth_date")
-_CONDITIONS = _unabridged(
-    CONDITION, _CODE_CODINGS, "clinical_status", "verification_status", "onset_datetime", "abatement_datetime"
-)
+_CONDITIONS = _unabridged(CONDITION, _CODE_CODINGS, "clinical_status", "verification_status", *_CONDITION_TIMES)
 _ENCOUNTERS = _unabridged(
     ENCOUNTER, _TYPE_CODINGS, "encounter_id", "status", "encounter_class_code", "encounter_start", "encounter_end"
 )
 _OBSERVATIONS = _unabridged(
     OBSERVATION, _CODE_CODINGS, "observation_id", "status", "effective_datetime", "value_quantity"
 )
+_PROCEDURES = _unabridged(PROCEDURE, _CODE_CODINGS, "status", "performed_start")
+_PRESCRIPTIONS = _unabridged(MEDICATION_REQUEST, _DRUG_CODINGS, "status", "authored_on")
 
-INPUTS = (*cms122.EVIDENCE_INPUTS, cms111.INPUT, _PATIENTS, _CONDITIONS, _ENCOUNTERS, _OBSERVATIONS)
+INPUTS = (
+    *cms122.EVIDENCE_INPUTS,
+    cms111.INPUT,
+    *(_PATIENTS, _CONDITIONS, _ENCOUNTERS, _OBSERVATIONS, _PROCEDURES, _PRESCRIPTIONS),
+)
 
 
-def _per_coding(rows: DataFrame, terminology: Terminology, value_sets: dict[str, str]) -> DataFrame:
-    rows = rows.selectExpr("*", "inline_outer(codings)")
+def _per_coding(rows: DataFrame, terminology: Terminology, **value_sets: str) -> DataFrame:
+    rows = rows.selectExpr("* EXCEPT (codings)", "inline_outer(codings)")
     for name, oid in value_sets.items():
         rows = terminology.flag(rows, name, oid, "code", "system")
     return rows
 
 
-def _finished_encounters(staged: Staged, terminology: Terminology) -> DataFrame:
-    return _per_coding(staged[_ENCOUNTERS].where("status = 'finished'"), terminology, ENCOUNTER_SETS)
-
-
-def _during(period: Period, moment: str) -> str:
-    """The definitions compare instants, and the period is taken in UTC."""
-    return period.contains(f"CAST({moment} AS DATE)")
-
-
-def cms122_criteria(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
-    """Per patient_id: which of the published criteria hold, and the last HbA1c of the period."""
-    prevailing = staged[_CONDITIONS].where(
-        f"""(verification_status IS NULL OR verification_status NOT IN ('refuted', 'entered-in-error'))
-        AND CAST(onset_datetime AS DATE) <= DATE '{period.end}'
-        AND coalesce(abatement_datetime >= DATE '{period.start}', {one_of("clinical_status", ACTIVE_STATUSES)})"""
-    )
-    overlapping = _finished_encounters(staged, terminology).where(
-        f"CAST(encounter_start AS DATE) <= DATE '{period.end}' AND encounter_end >= DATE '{period.start}'"
-    )
-    is_visit = f"""{one_of("encounter_class_code", cms122.QUALIFYING_CLASSES)}
-        AND {_during(period, "encounter_start")} AND {_during(period, "encounter_end")}"""
-    is_result = one_of("status", RESULT_STATUSES)
-    tests = staged[_OBSERVATIONS].where(f"{is_result} AND {_during(period, 'effective_datetime')}")
-    pieces = [
-        staged[_PATIENTS].selectExpr("patient_id", f"timestampdiff(YEAR, birth_date, DATE '{period.end}') AS age"),
-        _per_coding(prevailing, terminology, CONDITION_SETS).select("patient_id", *CONDITION_SETS),
-        overlapping.selectExpr("patient_id", "hospice", "palliative", "frailty", f"{is_visit} AS visit"),
-        _per_coding(tests, terminology, {"hba1c": HBA1C})
-        .where("hba1c")
-        .selectExpr("patient_id", "struct(effective_datetime, observation_id, value_quantity) AS test"),
-    ]
-    frail_and_ill = f"max(age) >= {FRAILTY_MIN_AGE} AND bool_or(frailty) AND bool_or(advanced_illness)"
-    return summarize(
-        stack(pieces).where("patient_id IS NOT NULL"),
-        ["patient_id"],
-        meets_age=flag(f"bool_or(age BETWEEN {cms122.MIN_AGE} AND {cms122.MAX_AGE})"),
-        has_diabetes=flag("bool_or(diabetes)"),
-        has_visit=flag("bool_or(visit)"),
-        is_excluded=flag(f"bool_or(hospice OR palliative) OR {frail_and_ill}"),
-        last_value="max(test).value_quantity",
-    )
-
-
-def cms111_episodes(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
-    """The inpatient stays in the published measure's initial population."""
-    encounters = _finished_encounters(staged, terminology).where("patient_id <> ''")
-    stays = encounters.where(
-        f"""encounter_class_code = 'IMP' AND {_during(period, "encounter_end")}
-        AND date_diff(encounter_end, encounter_start) BETWEEN 0 AND {MAX_STAY_DAYS}"""
-    ).selectExpr("patient_id", "encounter_id", "encounter_start", "encounter_start - INTERVAL 1 HOUR AS hour_before")
-    departures = encounters.where("emergency").selectExpr("patient_id", "encounter_end AS ed_departure")
-    matched = with_next_event(stays.distinct(), departures, "patient_id", "hour_before", "ed_departure")
-    return matched.where("ed_departure <= encounter_start")
-
-
-def _cms122_differences(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
-    warehouse_result = {
-        "not_in_population": f"({cms122.IS_ELIGIBLE}) IS NOT TRUE",
-        "numerator": f"({cms122.NUMERATOR_REASON}) IS NOT NULL",
-    }
-    published_result = {
-        "not_in_population": "(meets_age AND has_diabetes AND has_visit) IS NOT TRUE",
-        "excluded": "is_excluded",
-        "numerator": f"last_value IS NULL OR last_value > {cms122.POOR_CONTROL_ABOVE}",
-    }
-    causes = {
-        "dropped_by_staging": "is_staged IS NOT TRUE",
-        "diagnosis": "is_diabetic <> has_diabetes",
-        "death": "is_living_adult <> meets_age AND is_deceased",
-        "age": "is_living_adult <> meets_age",
-        "visit": "(qualifying_encounters > 0) <> has_visit",
-        "exclusion": "is_excluded",
-    }
-    both = cms122_criteria(staged, terminology, period).join(
-        cms122.evidence(staged, terminology, period), "patient_id", "left"
-    )
-    return both.selectExpr(
-        "'CMS122' AS measure",
-        "patient_id",
-        f"{first_label(warehouse_result, 'denominator')} AS warehouse_result",
-        f"{first_label(published_result, 'denominator')} AS published_result",
-        f"{first_label(causes, 'hba1c_result')} AS cause",
-    )
-
-
-def _cms111_differences(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
-    admitted = cms111.emergency_visits(staged[ENCOUNTER], terminology, period).where("admitted")
-    episodes = cms111_episodes(staged, terminology, period).selectExpr("patient_id", "true AS published")
-    causes = {
-        "unresolved_patient": "patient_id = ''",
-        "stay_not_in_warehouse_measure": "count(published) > count(admitted)",
-        "admitted_after_more_than_an_hour": "bool_or(admission_start > ed_departure + INTERVAL 1 HOUR)",
-        "emergency_by_class_only": "bool_or(NOT by_value_set)",
-    }
-    return summarize(
-        stack([admitted, episodes]),
-        ["patient_id"],
-        warehouse_result="'episodes: ' || count(admitted)",
-        published_result="'episodes: ' || count(published)",
-        cause=first_label(causes, "stay_not_in_published_population"),
-    ).selectExpr("'CMS111' AS measure", "*")
-
-
-def differences(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
-    """One row per measure and patient whose two results differ, with the first criterion that does."""
-    terminology.prefetch([HBA1C, *CONDITION_SETS.values(), *ENCOUNTER_SETS.values()])
-    compared = stack(compare(staged, terminology, period) for compare in (_cms122_differences, _cms111_differences))
-    return compared.where("warehouse_result <> published_result")
+class Validation:
+    """The comparison for one period, over the staged `INPUTS`.
+
+    `criteria_sets` is a value-set table with the `VISIT_SET` and the `EXCLUSION_SETS`, and
+    `decisions` has an encounter_id and decided_at per decision to admit. Either may be empty: visits
+    then qualify by their class, nobody is excluded, and CMS111 is compared by its population alone.
+    """
+
+    def __init__(
+        self, staged: Staged, terminology: Terminology, criteria_sets: DataFrame, decisions: DataFrame, period: Period
+    ):
+        self._staged, self._terminology, self._period = staged, terminology, period
+        self._by_name = Terminology(criteria_sets.withColumn("value_set_oid", criteria_sets.value_set_name), terminology.crosswalk)
+        wanted = one_of("value_set_oid", [VISIT_SET, *EXCLUSION_SETS])
+        self._known_sets = self._by_name.members().where(wanted).selectExpr("collect_set(value_set_oid)").first()[0]
+        self._by_name.prefetch([VISIT_SET, *EXCLUSION_SETS])
+        self._decisions = None if decisions.isEmpty() else decisions
+        self._encounters = staged[_ENCOUNTERS].where("status = 'finished'")
+
+    def differences(self) -> DataFrame:
+        """One row per CMS122 patient and per CMS111 visit whose two results differ, with the first cause.
+
+        Each criterion that could not be evaluated has a row without a patient, which names it as the cause.
+        """
+        missing = [("CMS122", name) for name in (VISIT_SET, *EXCLUSION_SETS) if name not in self._known_sets]
+        # No chart says whether a patient lives in long-term care.
+        missing.append(("CMS122", "long_term_care"))
+        if self._decisions is None:
+            missing.append(("CMS111", "decision_to_admit"))
+        unevaluated = literal_rows(self._encounters.sparkSession, missing, "measure string, cause string")
+        compared = stack([self._compare_cms122(), self._compare_cms111()]).where("warehouse_result <> published_result")
+        return stack([compared, unevaluated.selectExpr("*", "'not_evaluated' AS published_result")]).select(*_COLUMNS)
+
+    def cms122_criteria(self) -> DataFrame:
+        """Per patient_id: which of the published criteria hold, and the last HbA1c of the period."""
+        staged, period = self._staged, self._period
+        prevailing = staged[_CONDITIONS].where(
+            f"""(verification_status IS NULL OR verification_status NOT IN ('refuted', 'entered-in-error'))
+            AND CAST(onset_datetime AS DATE) <= DATE '{period.end}'
+            AND coalesce(abatement_datetime >= DATE '{period.start}', {one_of("clinical_status", ACTIVE_STATUSES)})"""
+        )
+        inside = self._encounters.where(f"{self._during('encounter_start')} AND {self._during('encounter_end')}")
+        by_class = one_of("encounter_class_code", cms122.QUALIFYING_CLASSES)
+        is_result = f"{one_of('status', RESULT_STATUSES)} AND {self._during('effective_datetime')}"
+        pieces = [
+            staged[_PATIENTS].selectExpr("patient_id", f"timestampdiff(YEAR, birth_date, DATE '{period.end}') AS age"),
+            _per_coding(prevailing, self._terminology, diabetes=DIABETES).select("patient_id", "diabetes"),
+            _per_coding(inside, self._by_name, by_type=VISIT_SET).selectExpr(
+                "patient_id", f"{'by_type' if VISIT_SET in self._known_sets else by_class} AS visit"
+            ),
+            self._exclusion_evidence(),
+            _per_coding(staged[_OBSERVATIONS].where(is_result), self._terminology, hba1c=HBA1C)
+            .where("hba1c")
+            .selectExpr("patient_id", "struct(effective_datetime, observation_id, value_quantity) AS test"),
+        ]
+        frail_and_ill = f"max(age) >= {FRAILTY_MIN_AGE} AND bool_or(frailty) AND bool_or(advanced_illness)"
+        return summarize(
+            stack(pieces).where("patient_id IS NOT NULL"),
+            ["patient_id"],
+            meets_age=flag(f"bool_or(age BETWEEN {cms122.MIN_AGE} AND {cms122.MAX_AGE})"),
+            has_diabetes=flag("bool_or(diabetes)"),
+            has_visit=flag("bool_or(visit)"),
+            is_excluded=flag(f"bool_or(hospice OR palliative_care) OR {frail_and_ill}"),
+            last_value="max(test).value_quantity",
+        )
+
+    def cms111_episodes(self) -> DataFrame:
+        """The ED visits of the published population, with `decided_at`, the last decision to admit during each."""
+        encounters = self._encounters.where("patient_id <> ''")
+        stays = encounters.where(
+            f"""encounter_class_code = 'IMP' AND {self._during("encounter_end")}
+            AND date_diff(encounter_end, encounter_start) BETWEEN 0 AND {MAX_STAY_DAYS}"""
+        ).selectExpr("patient_id", "encounter_start AS stay_start")
+        visits = (
+            _per_coding(encounters, self._terminology, emergency=ED_VISIT)
+            .where("emergency")
+            .selectExpr("patient_id", "encounter_id", "encounter_start AS ed_arrival", "encounter_end AS ed_departure")
+        )
+        followed = with_next_event(visits.distinct(), stays, "patient_id", "ed_departure", "stay_start")
+        episodes = followed.where("stay_start <= ed_departure + INTERVAL 1 HOUR").drop("stay_start")
+        if self._decisions is None:
+            return episodes.selectExpr("*", "timestamp(NULL) AS decided_at")
+        # With time reversed, the next decision is the last one before the departure.
+        backwards = episodes.selectExpr("*", "-unix_micros(ed_departure) AS departed")
+        decisions = self._decisions.selectExpr("encounter_id", "-unix_micros(decided_at) AS decided")
+        during_visit = "IF(timestamp_micros(-decided) >= ed_arrival, timestamp_micros(-decided), NULL) AS decided_at"
+        decided = with_next_event(backwards, decisions, "encounter_id", "departed", "decided")
+        return decided.selectExpr(*episodes.columns, during_visit)
+
+    def _during(self, moment: str) -> str:
+        """The definitions compare instants, and the period is taken in UTC."""
+        return self._period.contains(f"CAST({moment} AS DATE)")
+
+    def _exclusion_evidence(self) -> DataFrame:
+        """Which of the exclusion sets each visit, procedure, diagnosis and prescription of the period is in."""
+        kinds = {
+            _ENCOUNTERS: ("status = 'finished'", "encounter_start"),
+            _PROCEDURES: ("status = 'completed'", "performed_start"),
+            _CONDITIONS: ("verification_status = 'confirmed'", "recorded_date"),
+            _PRESCRIPTIONS: ("status = 'active'", "authored_on"),
+        }
+        records = stack(
+            self._staged[model].where(f"{counts} AND {self._during(moment)}").select("patient_id", "codings")
+            for model, (counts, moment) in kinds.items()
+        )
+        flagged = _per_coding(records, self._by_name, **{name: name for name in EXCLUSION_SETS})
+        return flagged.select("patient_id", *EXCLUSION_SETS)
+
+    def _compare_cms122(self) -> DataFrame:
+        warehouse_result = {
+            "not_in_population": f"({cms122.IS_ELIGIBLE}) IS NOT TRUE",
+            "numerator": f"({cms122.NUMERATOR_REASON}) IS NOT NULL",
+        }
+        published_result = {
+            "not_in_population": "(meets_age AND has_diabetes AND has_visit) IS NOT TRUE",
+            "excluded": "is_excluded",
+            "numerator": f"last_value IS NULL OR last_value > {cms122.POOR_CONTROL_ABOVE}",
+        }
+        causes = {
+            "dropped_by_staging": "is_staged IS NOT TRUE",
+            "diagnosis": "is_diabetic <> has_diabetes",
+            "death": "is_living_adult <> meets_age AND is_deceased",
+            "age": "is_living_adult <> meets_age",
+            "visit": "(qualifying_encounters > 0) <> has_visit",
+            "exclusion": "is_excluded",
+        }
+        evidence = cms122.evidence(self._staged, self._terminology, self._period)
+        both = self.cms122_criteria().join(evidence, "patient_id", "left")
+        return both.selectExpr(
+            "'CMS122' AS measure",
+            "patient_id",
+            f"{first_label(warehouse_result, 'denominator')} AS warehouse_result",
+            f"{first_label(published_result, 'denominator')} AS published_result",
+            f"{first_label(causes, 'hba1c_result')} AS cause",
+        )
+
+    def _compare_cms111(self) -> DataFrame:
+        def result(is_member: str, start: str) -> str:
+            minutes = f"coalesce({fhir.minutes_between(start, 'ed_departure')} || ' minutes', 'not_measured')"
+            measured = "'in_population'" if self._decisions is None else minutes
+            return f"IF(count({is_member}) > 0, {measured}, 'not_in_population')"
+
+        visits = cms111.emergency_visits(self._staged[ENCOUNTER], self._terminology, self._period)
+        admitted = visits.where("admitted").withColumnRenamed("ed_encounter_id", "encounter_id")
+        causes = {
+            "unresolved_patient": "patient_id = ''",
+            "stay_not_in_warehouse_measure": "count(admitted) = 0",
+            "measured_from_decision": "max(decided_at) IS NOT NULL",
+            "no_decision_during_visit": "count(published) > 0",
+            "admitted_after_more_than_an_hour": "bool_or(admission_start > ed_departure + INTERVAL 1 HOUR)",
+            "emergency_by_class_only": "bool_or(NOT by_value_set)",
+        }
+        return summarize(
+            stack([admitted, self.cms111_episodes().selectExpr("*", "true AS published")]),
+            ["patient_id", "encounter_id", "ed_arrival", "ed_departure"],
+            warehouse_result=result("admitted", "ed_arrival"),
+            published_result=result("published", "max(decided_at)"),
+            cause=first_label(causes, "stay_not_in_published_population"),
+        ).selectExpr("'CMS111' AS measure", "*")

@@ -1,4 +1,8 @@
-"""The measures and their reports over the live bundles in `data_dir`, for any measurement period."""
+"""The measures and their reports over the live bundles in `data_dir`, for any measurement period.
+
+Where `data_dir` is a warehouse whose marts are built for the period, the rate, funnel, breakdown,
+audit, strata, summary and histogram describe those marts and do not read the bundles.
+"""
 
 from collections.abc import Sequence
 
@@ -8,22 +12,24 @@ from wardhouse.charts import open_charts
 from wardhouse.ingestion.stages import ORGANIZATION, PRACTITIONER
 from wardhouse.marts import providers, star
 from wardhouse.measures import backfill, cms111, cms122, distribution, published, reports
+from wardhouse.measures.analysis import Analysis, built_period
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.quality.gates import PLAUSIBLE_HBA1C
-from wardhouse.sources.tables import open_tables, open_target
+from wardhouse.sources.tables import open_tables, open_target, read_optional
 from wardhouse.staging import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, flatten, live_bundles, stage
 from wardhouse.staging.observation import LAB_SYSTEM
 from wardhouse.terminology.releases import unpack_release
 from wardhouse.terminology.value_sets import Terminology
 
 
-def _cms122(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    return cms122.measure(*open_charts(spark, data_dir, *cms122.INPUTS), period)
-
-
-def _latest_values(spark: SparkSession, data_dir: str, period: Period, lab_system: str) -> DataFrame:
-    staged, terminology = open_charts(spark, data_dir, *cms122.INPUTS, reports.flag_input(lab_system))
-    return distribution.latest_values(cms122.measure(staged, terminology, period), staged[OBSERVATION], period)
+def _analysis(spark: SparkSession, data_dir: str, period: Period, lab_system: str | None = None) -> Analysis:
+    """From the marts if `data_dir` has them for the period. Only reports on HbA1c tests need a `lab_system`."""
+    tables = open_tables(spark, data_dir)
+    if built_period(tables) == period:
+        return Analysis.of_marts(tables, period, lab_system or LAB_SYSTEM)
+    extras = [reports.flag_input(lab_system)] if lab_system else []
+    staged, terminology = open_charts(spark, data_dir, *cms122.INPUTS, *extras)
+    return Analysis(staged, cms122.measure(staged, terminology, period), period, terminology)
 
 
 def _emergency_visits(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
@@ -35,7 +41,8 @@ def cms122_measure(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Write the diabetes measure: which eligible patients have poor or unknown HbA1c control, and why."""
-    return open_target(spark, target).replace("cms122_measure", _cms122(spark, data_dir, period))
+    measure = cms122.measure(*open_charts(spark, data_dir, *cms122.INPUTS), period)
+    return open_target(spark, target).replace("cms122_measure", measure)
 
 
 def cms111_measure(
@@ -48,27 +55,24 @@ def cms111_measure(
 
 def cms122_rate(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The poor-control rate with its components, next to the national benchmark."""
-    return reports.rate(_cms122(spark, data_dir, period))
+    return _analysis(spark, data_dir, period).rate()
 
 
 def cms122_funnel(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The patients left after each denominator rule, checked against the measure's row count."""
-    staged, terminology = open_charts(spark, data_dir, *cms122.INPUTS)
-    eligibility = cms122.eligibility(staged, terminology, period)
-    return reports.funnel(eligibility, cms122.measure(staged, terminology, period), period)
+    return _analysis(spark, data_dir, period).funnel()
 
 
 def cms122_numerator_breakdown(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The denominator split by numerator pathway, with each pathway's share."""
-    return reports.numerator_breakdown(_cms122(spark, data_dir, period))
+    return _analysis(spark, data_dir, period).numerator_breakdown()
 
 
 def cms122_pathway_audit(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, lab_system: str = LAB_SYSTEM
 ) -> DataFrame:
     """Each measure patient's pathway, checked against an independent count of their HbA1c tests."""
-    staged, terminology = open_charts(spark, data_dir, *cms122.EVIDENCE_INPUTS, reports.flag_input(lab_system))
-    return reports.pathway_audit(cms122.patient_outcomes(staged, terminology, period), staged[OBSERVATION], period)
+    return _analysis(spark, data_dir, period, lab_system).pathway_audit()
 
 
 def cms122_eligibility(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -80,7 +84,7 @@ def cms122_eligibility(spark: SparkSession, data_dir: str, period: Period = DEFA
 
 def cms122_stratified(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The poor-control rate by gender, race, ethnicity and age band, with all subtotals."""
-    return reports.stratified(_cms122(spark, data_dir, period), period)
+    return reports.stratified(_analysis(spark, data_dir, period).measure, period)
 
 
 def cms122_by_practitioner(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -92,8 +96,8 @@ def cms122_by_practitioner(spark: SparkSession, data_dir: str, period: Period =
 
 
 def cms122_scenarios(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The observed rate beside the one that a typical HbA1c distribution would give, and the benchmark."""
-    return distribution.scenarios(_cms122(spark, data_dir, period))
+    """The observed rate beside the rates if revised, preliminary or only plausible results counted."""
+    return reports.scenarios(*open_charts(spark, data_dir, *cms122.EVIDENCE_INPUTS), period)
 
 
 def latest_hba1c(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -106,14 +110,14 @@ def hba1c_summary(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, lab_system: str = LAB_SYSTEM
 ) -> DataFrame:
     """Count, mean, median, range and share above 9 % of the denominator patients' latest HbA1c."""
-    return distribution.summary(_latest_values(spark, data_dir, period, lab_system))
+    return _analysis(spark, data_dir, period, lab_system).summary()
 
 
 def hba1c_histogram(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, lab_system: str = LAB_SYSTEM
 ) -> DataFrame:
     """A density histogram of the denominator patients' latest HbA1c values."""
-    return distribution.histogram(_latest_values(spark, data_dir, period, lab_system))
+    return _analysis(spark, data_dir, period, lab_system).histogram()
 
 
 def hba1c_mixture_fit(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -155,4 +159,7 @@ def value_set_release_impact(spark: SparkSession, data_dir: str, period: Period
 
 def cql_measure_validation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The patients on whom the warehouse's measures differ from their published definitions, and why."""
-    return published.differences(*open_charts(spark, data_dir, *published.INPUTS), period)
+    tables = open_tables(spark, data_dir)
+    criteria_sets, decisions = (read_optional(tables, name) for name in ("measure_value_sets", "admit_decisions"))
+    staged, terminology = open_charts(spark, data_dir, *published.INPUTS)
+    return published.Validation(staged, terminology, criteria_sets, decisions, period).differences()

@@ -8,15 +8,24 @@ from wardhouse.marts.providers import with_provider_name
 from wardhouse.measures import cms122
 from wardhouse.measures.period import Period
 from wardhouse.operators.frames import summarize
-from wardhouse.staging import ENCOUNTER, Model, Staged, observation_model
+from wardhouse.quality.gates import PLAUSIBLE_HBA1C
+from wardhouse.staging import ENCOUNTER, OBSERVATION, Model, Staged, observation_model
 from wardhouse.staging.observation import HBA1C_CODES
-from wardhouse.terminology.value_sets import Terminology
+from wardhouse.terminology.value_sets import HBA1C, Terminology
 
 # The national poor-control rate that CMS published for 2024, in percent.
 BENCHMARK_PCT = 27.3
 
 ATTRIBUTION_INPUT = ENCOUNTER.only("encounter_id", "encounter_start", "practitioner_npi", repeats_matter=False)
 
+# Which HbA1c tests count: the measure's own rule, and rules that each make up for one kind of data problem.
+RESULT_RULES = {
+    "observed": "status = 'final'",
+    "with_revised_results": "status IN ('final', 'amended', 'corrected')",
+    "with_preliminary_results": "status IN ('final', 'preliminary')",
+    "plausible_values_only": f"status = 'final' AND value_quantity BETWEEN {PLAUSIBLE_HBA1C[0]} AND {PLAUSIBLE_HBA1C[1]}",
+}
+
 _RATE = {
     "denominator": "count(*)",
     "numerator": "count_if(in_numerator)",
@@ -123,6 +132,22 @@ def by_practitioner(outcomes: DataFrame, encounters: DataFrame, practitioners: D
     return named.select("practitioner_npi", "practitioner_name", *_RATE)
 
 
+def scenarios(staged: Staged, terminology: Terminology, period: Period) -> DataFrame:
+    """The rate of the same denominator under each of the `RESULT_RULES`, which shows what it depends on."""
+    in_period = staged[OBSERVATION].where(period.contains("effective_local_date"))
+    tests = terminology.keep(in_period, HBA1C, *OBSERVATION.code_columns)
+    last = {name: f"max(IF({rule}, {cms122.RESULT}, NULL))" for name, rule in RESULT_RULES.items()}
+    patients = cms122.patient_outcomes(staged, terminology, period).select("patient_id")
+    judged = patients.join(summarize(tests, ["patient_id"], **last), "patient_id", "left")
+    reasons = judged.unpivot([], list(RESULT_RULES), "scenario", "result").selectExpr(
+        "scenario", f"{cms122.NUMERATOR_REASON} AS reason", "reason IS NOT NULL AS in_numerator"
+    )
+    pathways = {"untested": "count_if(reason <> 'POOR_CONTROL')", "poor_control": "count_if(reason = 'POOR_CONTROL')"}
+    return summarize(reasons, ["scenario"], **_RATE, **pathways).select(
+        "scenario", "denominator", *pathways, "numerator", "rate_pct"
+    )
+
+
 def release_impact(staged: Staged, old: Terminology, new: Terminology, period: Period) -> DataFrame:
     """The staged patients whose diabetic flag or measure outcome differs between two releases."""
     outcome = f"IF({cms122.IS_ELIGIBLE}, coalesce({cms122.NUMERATOR_REASON}, 'CONTROLLED'), 'NOT_ELIGIBLE')"

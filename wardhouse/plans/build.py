@@ -5,20 +5,21 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from wardhouse.marts import star
-from wardhouse.measures import cms111, cms122
+from wardhouse.measures import analysis, cms111, cms122
 from wardhouse.measures.period import Period
 from wardhouse.operators.frames import stack, summarize
 from wardhouse.session import in_parallel
 from wardhouse.sources.keyed_table import current_rows
 from wardhouse.sources.schemas import literal_rows
 from wardhouse.sources.warehouse import Commit, Warehouse
-from wardhouse.staging import CONDITION, ENCOUNTER, MODELS, OBSERVATION, PATIENT, Staged, observation_model
+from wardhouse.staging import CONDITION, MODELS, OBSERVATION, PATIENT, Model, Staged, observation_model
 from wardhouse.staging.model import combined_rows
 from wardhouse.staging.observation import LAB_SYSTEM
 from wardhouse.terminology.value_sets import Terminology
 
 STAGED_TABLE = "staged_resources"
 VALUE_SETS = "ref_value_sets"
+_COLLAPSING = [model for model in MODELS if model.collapses]
 
 # Each mart with what it is built from. A layer's marts need only earlier layers and are built together.
 LAYERS = (
@@ -29,16 +30,27 @@ LAYERS = (
 MARTS = tuple(mart for layer in LAYERS for mart in layer)
 
 
+def _collapsed_table(model: Model) -> str:
+    return f"{model.name}_rows"
+
+
 def write_staging(bundles: DataFrame, warehouse: Warehouse, lab_system: str = LAB_SYSTEM) -> Staged:
-    """Parse the bundles once into the table behind the staging views, and return those views."""
+    """Parse the bundles once into the tables behind the staging views, and return those views.
+
+    Repeated rows are collapsed here, so that no reader of a view has to shuffle it.
+    """
     models = [observation_model(lab_system) if model == OBSERVATION else model for model in MODELS]
-    warehouse.replace(STAGED_TABLE, combined_rows(bundles, models), partition_by="resource_type")
+    with warehouse.commit() as commit:
+        parsed = Staged(commit.replace(STAGED_TABLE, combined_rows(bundles, models), "resource_type"), models)
+        in_parallel(commit.spark, lambda model: commit.replace(_collapsed_table(model), parsed[model]), _COLLAPSING)
     return staging_views(warehouse)
 
 
 def staging_views(warehouse: Warehouse) -> Staged:
     """The five staging models as last written, each also offered to SQL as a view of its name."""
     staged = Staged(warehouse.read(STAGED_TABLE), MODELS)
+    for model in _COLLAPSING:
+        staged[model] = staged.stored[model] = warehouse.read(_collapsed_table(model))
     for name, rows in staged.by_name().items():
         rows.createOrReplaceTempView(name)
     return staged
@@ -73,9 +85,8 @@ class MartBuild:
             return star.patient_dimension(self._staged[PATIENT], self._staged[CONDITION], self._terminology)
         if mart == "cms111_measure":
             return cms111.measure(self.models["fact_encounter"], self._terminology, self._period)
-        parents = {PATIENT: "dim_patient", ENCOUNTER: "fact_encounter", OBSERVATION: "fact_observation"}
-        records = {model: self.models[name] for model, name in parents.items()}
-        return cms122.measure(records, self._terminology, self._period)
+        records = {model: self.models[name] for model, name in analysis.PARENT_MARTS.items()}
+        return analysis.stamped(cms122.measure(records, self._terminology, self._period), self._period)
 
 
 def write_marts(

@@ -10,6 +10,7 @@ from wardhouse.ingestion.stages import receive_export
 from wardhouse.ingestion.supersession import supersede
 from wardhouse.marts.star import DIAGNOSIS_INPUT
 from wardhouse.measures import cms111, cms122
+from wardhouse.measures.analysis import Analysis
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.plans import build
 from wardhouse.plans.checked_build import write_checked_marts
@@ -33,6 +34,15 @@ def build_marts(
     return build.model_sizes(build.write_marts(staged, Terminology.of(tables), warehouse, period))
 
 
+def analysis_from_marts(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, target: str | None = None
+) -> DataFrame:
+    """Build the marts once, and answer the six validation reports of the diabetes measure from them alone."""
+    tables, warehouse = open_tables(spark, data_dir), open_target(spark, target)
+    build.write_marts(build.write_staging(live_bundles(tables), warehouse), Terminology.of(tables), warehouse, period)
+    return Analysis.of_marts(warehouse, period).all_metrics()
+
+
 def build_with_tests(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
