@@ -17,13 +17,17 @@ _LISTED = Model(
     },
     drop_rules={"no_diagnosis": f"NOT {fhir.has_element('diagnosis')}", **ENCOUNTER.drop_rules},
 )
+_CONDITION_KEY = ["patient_id", "condition_id"]
 _DESCRIPTION = (*CONDITION.code_columns, "condition_display")
 
-INPUTS = (_LISTED, CONDITION.only("condition_id", *_DESCRIPTION, "loaded_at"))
+INPUTS = (_LISTED, CONDITION.only(*_CONDITION_KEY, *_DESCRIPTION, "loaded_at"))
 
 
 def bridge(staged: Staged) -> DataFrame:
-    """Each distinct diagnosis of a staged encounter, with its condition's code as last loaded."""
+    """Each distinct diagnosis of a staged encounter, with its condition's code as last loaded.
+
+    Ids repeat across patients, so only a condition of the encounter's own, known patient is matched.
+    """
     listed = (
         staged[_LISTED]
         .selectExpr("*", "posexplode(diagnoses) AS (place, item)")
@@ -35,6 +39,7 @@ def bridge(staged: Staged) -> DataFrame:
             "split_part(item.condition.reference, 'urn:uuid:', 2) AS condition_id",
         )
     )
-    conditions = last_per_key(staged[CONDITION], ["condition_id"], ["loaded_at", *_DESCRIPTION])
-    linked = lookup(listed, conditions, ["condition_id"])
+    of_known_patients = staged[CONDITION].where("patient_id <> ''")
+    conditions = last_per_key(of_known_patients, _CONDITION_KEY, ["loaded_at", *_DESCRIPTION])
+    linked = lookup(listed, conditions, _CONDITION_KEY)
     return linked.selectExpr(*listed.columns, "loaded_at IS NOT NULL AS is_resolved", *_DESCRIPTION).distinct()
