@@ -55,7 +55,8 @@ def test_facility_times_interpolate_and_equal_medians_share_a_rank(report):
         patient_id, start = f"{facility} {minutes}", m.at(arrival[:19])
         end = (start + timedelta(minutes=minutes)).strftime("%Y-%m-%dT%H:%M:%S") + arrival[19:]
         site = ... if facility is None else {"reference": facility}
-        return [m.encounter(patient_id, arrival, end, "EMER", serviceProvider=site), m.encounter(patient_id, end, end, "IMP")]
+        visit = m.encounter(patient_id, arrival, end, "EMER", serviceProvider=site)
+        return [visit, m.encounter(patient_id, end, end, "IMP")]
 
     assert report(
         "cms111_facility_report",
@@ -138,9 +139,9 @@ def test_results_around_a_treatment_include_their_bounds(report):
         return start + timedelta(days, seconds)
 
     def treated(patient_id, *results):
-        later, cancelled = after(9).isoformat(), m.prescription(patient_id, "2020-01-01", status="cancelled")
-        prescriptions = [m.prescription(patient_id, start.isoformat(), status="stopped"), m.prescription(patient_id, later)]
-        return [cancelled, *prescriptions, *(m.hba1c(patient_id, value, at.isoformat()) for value, at in results)]
+        written = {"cancelled": after(-900), "stopped": start, "active": after(9)}
+        prescriptions = [m.prescription(patient_id, at.isoformat(), status=status) for status, at in written.items()]
+        return [*prescriptions, *(m.hba1c(patient_id, value, at.isoformat()) for value, at in results)]
 
     assert report(
         "hba1c_around_treatment",
@@ -188,9 +189,10 @@ def test_care_gaps_look_back_from_the_last_day_of_the_year(report):
 def test_an_empty_reference_is_an_orphan_and_a_missing_one_is_not(report):
     dropped = [m.patient("dropped", telecom=...), m.encounter("a", id="planned", status="planned")]
     orphans = [*[m.hba1c("dropped", 7)] * 2, m.condition("a", encounter={"reference": "urn:uuid:planned"})]
+    orphans.append(m.prescription("a", subject=UNRESOLVED))
     assert report(
         "orphan_references",
-        [m.patient("a"), m.encounter("a"), *dropped, *orphans, m.hba1c(None, 7), m.prescription("a", subject=UNRESOLVED)],
+        [m.patient("a"), m.encounter("a"), *dropped, *orphans, m.hba1c(None, 7)],
         [m.patient("a")],
         raw_organizations=[m.raw_row(provider("Organization", "north", "North", "1"), is_superseded=True)],
     ) == exactly(
@@ -239,8 +241,9 @@ def test_reconciliation_gives_the_first_finding_that_applies(spark, tmp_path):
 
 def test_daily_health_counts_equal_rows_once_and_names_unreadable_errors(report):
     # Deliberately broken error payloads.
-    errors = ['{"error_type": "Timeout"}', '{"error_type": "Timeout", "n": 2}', '{"error_type": 5}', '{"error_type": "Cu']
-    manifest = [manifest_row("a", "PARTIAL", 3, 1, "2025-01-01T23:59:59")] * 2 + [manifest_row("b", "PENDING", None, None)]
+    errors = ['{"error_type": "Timeout"}', '{"error_type":"Timeout"}', '{"error_type": 5}', '{"error_type": "Cu']
+    manifest = [manifest_row("a", "PARTIAL", 3, 1, "2025-01-01T23:59:59")] * 2
+    manifest += [manifest_row("b", "PENDING", None, None)]
     manifest += [manifest_row("c", "FAILED", 0, when="2025-01-02", error_message=error) for error in errors]
     assert report("load_health_daily", load_manifest=manifest) == exactly(
         (date(2025, 1, 1), "patient", 2, 0, 1, 1, 3, 1, 25, ()),
@@ -274,7 +277,8 @@ def test_a_diagnosis_is_never_that_of_another_patient(report):
         "encounter_diagnoses",
         [m.encounter("a", id="e", diagnosis=listed), m.condition("a", "asthma", id="c")],
         [m.condition("b", "cancer", id="c"), m.condition("x", "gout", id="c", subject=UNRESOLVED)],
-        [m.encounter("z", id="f", diagnosis=listed[:1]), m.encounter("y", id="g", diagnosis=listed[:1], subject=UNRESOLVED)],
+        [m.encounter("z", id="f", diagnosis=listed[:1])],
+        [m.encounter("y", id="g", diagnosis=listed[:1], subject=UNRESOLVED)],
     ) == exactly(
         ("e", "a", 1, "AD", "c", True, "asthma", m.CLINICAL_SYSTEM, None),
         ("e", "a", 2, None, "", False, None, None, None),

@@ -103,7 +103,8 @@ def test_bytes_that_are_no_text_are_quarantined(warehouse, folders):
 
 def test_empty_files_and_long_foreign_names_are_accounted_for(spark, tmp_path):
     foreign, chart = "Карта пациента " * 8, m.document(m.patient("a"))
-    files = {f"{foreign}.json": chart, f"{foreign}.lines.json": f"{chart}\r\n\r\n7\r\n", "none.json": "", "none.lines.json": ""}
+    files = {f"{foreign}.json": chart, f"{foreign}.lines.json": f"{chart}\r\n\r\n7\r\n"}
+    files |= {"none.json": "", "none.lines.json": ""}
     folder = m.write_tables(tmp_path, stage_files=[m.delivery(*file) for file in files.items()])
     rejects = queries.rejected_documents(spark, folder, str(tmp_path / "warehouse")).collect()
     assert sorted(map(tuple, rejects)) == [

@@ -114,7 +114,9 @@ def test_element_definitions_apply_to_every_parent_on_their_path(spark, tmp_path
     folder = m.write_charts(
         tmp_path,
         [{"resourceType": "Claim", "id": "c", **claim} for claim in claims],
-        profile_elements=[{"profile": "own", "resource_type": "Claim", "path": path, **it} for path, it in definitions.items()],
+        profile_elements=[
+            {"profile": "own", "resource_type": "Claim", "path": path, **it} for path, it in definitions.items()
+        ],
     )
     found = queries.profile_conformance(spark, folder).collect()
     assert {(row.profile, row.violation_count, row.resource_count) for row in found} == {("own", 1, 5)}

@@ -57,4 +57,5 @@ def set_flags(
     neighbours = {
         f"{folder}/{name}" for folder in folders for name in Folder(commit.spark, folder).names() if name[0] not in "._"
     }
-    commit.swap_parts(stage.table, [*folders, *flags_per_file], [*sorted(neighbours - set(flags_per_file)), *replacements])
+    untouched = sorted(neighbours - set(flags_per_file))
+    commit.swap_parts(stage.table, [*folders, *flags_per_file], [*untouched, *replacements])

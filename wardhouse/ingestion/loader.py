@@ -98,7 +98,8 @@ class Loader:
         """A load per stage, for the listed files that the file history does not know."""
         self._seed_history()
         history = self.warehouse.read("file_history")
-        files = materialize(listing.files.join(history.selectExpr(*_FILE, "true AS is_handled").distinct(), _FILE, "left"))
+        handled = history.selectExpr(*_FILE, "true AS is_handled").distinct()
+        files = materialize(listing.files.join(handled, _FILE, "left"))
         figures = summarize(
             stack([files, history.select("stage_name", "datetime_loaded")]),
             ["stage_name"],
@@ -129,7 +130,8 @@ class Loader:
         with warehouse.commit() as commit:
             for stage in STAGES:
                 if parts := warehouse.parts(stage.table, added_after=warehouse.progress(f"{stage.table} files")):
-                    unknown.append(warehouse.read(stage.table, paths=parts).selectExpr("*", f"'{stage.name}' AS stage_name"))
+                    raw = warehouse.read(stage.table, paths=parts)
+                    unknown.append(raw.selectExpr("*", f"'{stage.name}' AS stage_name"))
                     commit.mark(f"{stage.table} files", warehouse.version)
             if unknown:
                 rows = stack(unknown).withColumnRenamed("source_filename", "file_name")

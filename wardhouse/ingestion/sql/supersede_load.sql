@@ -1,7 +1,8 @@
 WITH brought AS (
     SELECT DISTINCT stage_name, resource ->> '$.id' AS subject_id
     FROM (
-        SELECT stage_name, unnest(json_extract(CASE WHEN reason IS NULL THEN body END, '$.entry[*].resource')) AS resource
+        SELECT stage_name,
+               unnest(json_extract(CASE WHEN reason IS NULL THEN body END, '$.entry[*].resource')) AS resource
         FROM new_documents
     )
     WHERE (resource ->> '$.resourceType') = upper(stage_name[1]) || stage_name[2:]

@@ -92,7 +92,7 @@ def receive_export(export: Tables, warehouse: Warehouse) -> dict[Stage, str]:
 
 
 class Listing(NamedTuple):
-    """JSON `files` as `LandedFiles.listing` gives them, each with its stage_name, and the `source` to read them from."""
+    """JSON `files` as `LandedFiles.listing` gives them, each with its stage_name, and their `source`."""
 
     source: LandedFiles
     files: DataFrame

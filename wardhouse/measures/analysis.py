@@ -59,7 +59,8 @@ class Analysis:
         return reports.rate(self.measure)
 
     def funnel(self) -> DataFrame:
-        return reports.funnel(cms122.eligibility(self.records, self.terminology, self.period), self.measure, self.period)
+        eligibility = cms122.eligibility(self.records, self.terminology, self.period)
+        return reports.funnel(eligibility, self.measure, self.period)
 
     def numerator_breakdown(self) -> DataFrame:
         return reports.numerator_breakdown(self.measure)
@@ -76,7 +77,8 @@ class Analysis:
 
     def all_metrics(self) -> DataFrame:
         """All six reports as rows of (report, item, metric, value). The audit is counted per pathway."""
-        audit = summarize(self.pathway_audit(), ["pathway"], patients="count(*)", inconsistent="count_if(NOT consistent)")
+        counts = {"patients": "count(*)", "inconsistent": "count_if(NOT consistent)"}
+        audit = summarize(self.pathway_audit(), ["pathway"], **counts)
         itemized = {
             "cms122_rate": self.rate().withColumn("item", F.lit("all")),
             "cms122_funnel": self.funnel().withColumnRenamed("step_number", "item"),

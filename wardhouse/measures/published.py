@@ -91,7 +91,8 @@ class Validation:
         self, staged: Staged, terminology: Terminology, criteria_sets: DataFrame, decisions: DataFrame, period: Period
     ):
         self._staged, self._terminology, self._period = staged, terminology, period
-        self._by_name = Terminology(criteria_sets.withColumn("value_set_oid", criteria_sets.value_set_name), terminology.crosswalk)
+        named_sets = criteria_sets.withColumn("value_set_oid", criteria_sets.value_set_name)
+        self._by_name = Terminology(named_sets, terminology.crosswalk)
         wanted = one_of("value_set_oid", [VISIT_SET, *EXCLUSION_SETS])
         self._known_sets = self._by_name.members().where(wanted).selectExpr("collect_set(value_set_oid)").first()[0]
         self._by_name.prefetch([VISIT_SET, *EXCLUSION_SETS])

@@ -23,7 +23,7 @@ RESULT_RULES = {
     "observed": "status = 'final'",
     "with_revised_results": "status IN ('final', 'amended', 'corrected')",
     "with_preliminary_results": "status IN ('final', 'preliminary')",
-    "plausible_values_only": f"status = 'final' AND value_quantity BETWEEN {PLAUSIBLE_HBA1C[0]} AND {PLAUSIBLE_HBA1C[1]}",
+    "plausible_values_only": "status = 'final' AND value_quantity BETWEEN {} AND {}".format(*PLAUSIBLE_HBA1C),
 }
 
 _RATE = {

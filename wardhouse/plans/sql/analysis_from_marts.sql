@@ -14,7 +14,8 @@ WITH reported AS (
            to_json({bin_start: bin_start, bin_end: bin_end, value_count: value_count, density: density})
     FROM hba1c_histogram
     UNION ALL
-    SELECT 'cms122_pathway_audit', pathway, to_json({patients: count(*), inconsistent: count(*) FILTER (NOT consistent)})
+    SELECT 'cms122_pathway_audit', pathway,
+           to_json({patients: count(*), inconsistent: count(*) FILTER (NOT consistent)})
     FROM cms122_pathway_audit GROUP BY pathway
 )
 SELECT report, item, metric, CAST(metrics ->> metric AS DOUBLE) AS value

@@ -164,7 +164,10 @@ class Warehouse:
         return self._catalog["progress"].get(job, -1)
 
     def read(self, table: str, schema: str | StructType | None = None, paths: list[str] | None = None) -> DataFrame:
-        """The table as it is now, or some `paths` of it. An unwritten one is empty if its schema is standard or given."""
+        """The table as it is now, or some `paths` of it.
+
+        One not yet written is empty, if its schema is standard or given.
+        """
         if entry := self._catalog["tables"].get(table):
             schema = StructType.fromJson(entry["schema"])
         elif schema is None and table not in SCHEMAS:

@@ -10,12 +10,16 @@ from wardhouse.staging.resources import whole_resources
 _LOOP = "sequence(1, 32)"
 
 
+def _node(path: str, value: str) -> str:
+    return f"struct({path} AS path, {value} AS value, {fhir.json_kind(value)} AS kind)"
+
+
 def _descend(level: str) -> str:
     """One level down: the `level`'s open containers are replaced by their children, and scalars become leaves."""
-    of_object = f"""transform({fhir.members("node.value")}, member ->
-        struct(concat_ws('.', node.path, member.key) AS path, member.value AS value, {fhir.json_kind("member.value")} AS kind))"""
-    of_array = f"""transform({fhir.elements("node.value")}, element ->
-        struct(node.path || '[]' AS path, element AS value, {fhir.json_kind("element")} AS kind))"""
+    member = _node("concat_ws('.', node.path, member.key)", "member.value")
+    element = _node("node.path || '[]'", "element")
+    of_object = f"transform({fhir.members('node.value')}, member -> {member})"
+    of_array = f"transform({fhir.elements('node.value')}, element -> {element})"
     children = f"flatten(transform({level}.open, node -> IF(node.kind = 'object', {of_object}, {of_array})))"
     is_container = "child.kind IN ('object', 'array')"
     leaves = f"transform(filter(children, child -> NOT {is_container}), child -> child.kind || ' ' || child.path)"

@@ -118,7 +118,8 @@ class TopicSubscriptions(StreamJob):
             f"IF(topic = {quoted(it.topic)} AND ({it.criteria}), {quoted(it.subscriber)}, NULL)"
             for it in self.subscriptions
         )
-        return events.selectExpr("*", f"explode(array_compact(CAST(array({interested}) AS array<string>))) AS subscriber")
+        subscribers = f"array_compact(CAST(array({interested}) AS array<string>))"
+        return events.selectExpr("*", f"explode({subscribers}) AS subscriber")
 
     def _registered_matches(self, events: DataFrame) -> DataFrame:
         """Each event looks up the subscriptions to its own resource and those to its whole topic."""
