@@ -44,8 +44,8 @@ def test_the_sample_corpus_meets_its_targets(spark, data_dir):
 
 def test_excess_is_reshared_until_no_source_is_over(spark):
     random = Random(1)
-    counts = {"a": 2, "b": 25, "c": 300, "d": 60, None: 9}
-    rows = [(n, prose(random, random.randrange(40)), "en", source) for n, source in enumerate(Counter(counts).elements())]
+    sources = Counter({"a": 2, "b": 25, "c": 300, "d": 60, None: 9}).elements()
+    rows = [(n, prose(random, random.randrange(40)), "en", source) for n, source in enumerate(sources)]
     found = cyclic_plan(documents_of(spark, rows)).collect()
     assert_sound(found, rows)
     assert {row.source for row in found if row.target == 3 * row.source_size} == {"a", "b", "d", None}
@@ -60,7 +60,8 @@ def test_a_source_without_weight_gets_nothing(spark):
 def test_the_chance_of_being_drawn_follows_quality(spark):
     documents = documents_of(spark, numbered(["word"] * 8000))
     quality = F.expr("CASE doc_id % 4 WHEN 0 THEN 4 WHEN 1 THEN 1 WHEN 2 THEN 0 END")
-    drawn = Counter(row.doc_id % 4 for row in cyclic_plan(documents, budget_share=0.2, quality=quality).collect() if row.taken)
+    plan = cyclic_plan(documents, budget_share=0.2, quality=quality)
+    drawn = Counter(row.doc_id % 4 for row in plan.collect() if row.taken)
     assert set(drawn) == {0, 1}
     assert 1 - drawn[0] / 2000 == pytest.approx((1 - drawn[1] / 2000) ** 4, abs=0.06)
 
@@ -79,7 +80,8 @@ def test_odd_rows(odd_documents):
     assert_sound(plan, odd_rows())
     mix = mix_sources(odd_documents, repeating_weights(odd_documents, [5, 2, 1]))
     assert mix.columns == odd_documents.columns
-    assert Counter(row.doc_id for row in mix.collect()) == Counter(row.doc_id for row in plan for _ in range(row.repeats))
+    planned = Counter(row.doc_id for row in plan for _ in range(row.repeats))
+    assert Counter(row.doc_id for row in mix.collect()) == planned
 
 
 def test_no_documents(no_documents):

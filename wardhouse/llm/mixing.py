@@ -8,7 +8,7 @@ of their keys until the prefix sum of their sizes reaches the budget.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.columns import apply_decisions, doc_id, row_key, words
@@ -30,33 +30,30 @@ def lexical_variety(text_words: Column) -> Column:
 
 def repeating_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Rows of (source, weight) that deal out `cycle` again and again to the sources by code point, null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(each) for each in cycle]), rank % len(cycle))
-    return documents.select("source").distinct().select("source", weight.alias("weight"))
+    order = F.asc_nulls_last("source")
+    ranges = documents.select("source").distinct().repartitionByRange(order)
+    sources = materialize(ranges.withColumns({"range": F.spark_partition_id(), "whole": F.lit(0)}))
+    ranked = with_sum_before(sources, "rank", F.lit(1), "whole", F.col("range"), [order])
+    weight = F.get(F.lit([float(each) for each in cycle]), (F.col("rank") % len(cycle)).cast("int"))
+    return ranked.select("source", weight.alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Add `target` to one row of (source, source_size) per source.
 
     The budget is shared by weight. No target exceeds `max_epochs` times its source, and the excess
-    is shared again. So all others get one common rate per unit of weight: with the sources ordered
-    by how soon they fill up, it is the best rate that any tail of them gets from what is left for it.
+    is shared again until no further source is full. Each sharing is one aggregate over the sources.
     """
     positive = summarize(weights.where("weight > 0"), ["source"], weight="max(CAST(weight AS DOUBLE))")
-    weighed = join_null_safe(sizes, positive, ["source"], "left").withColumn(
-        "most", F.when(F.isnotnull("weight"), F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    )
-    by_filling = Window.orderBy(F.col("most") / F.col("weight"), "source")
-    head = by_filling.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def in_head(column: str) -> Column:
-        return F.coalesce(F.sum(column).over(head), F.lit(0.0))
-
-    words_left = budget_share * F.sum("source_size").over(whole) - in_head("most")
-    rated = weighed.withColumn("rate", F.try_divide(words_left, F.sum("weight").over(whole) - in_head("weight")))
-    target = F.least("most", F.col("weight") * F.max("rate").over(whole))
-    return rated.select("source", "source_size", target.alias("target"))
+    weighed = materialize(join_null_safe(sizes, positive, ["source"], "left").fillna({"weight": 0.0}))
+    most, rate = F.col("source_size") * float(max_epochs), 0.0
+    while True:
+        is_full = F.col("weight") * rate >= most
+        words_left = budget_share * F.sum("source_size") - F.sum(F.when(is_full, most).otherwise(0.0))
+        next_rate = weighed.agg(F.try_divide(words_left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        if next_rate is None or next_rate <= rate:
+            return weighed.select("source", "source_size", F.least(most, F.col("weight") * rate).alias("target"))
+        rate = next_rate
 
 
 def _log_key(quality: Column, seed: int) -> Column:
@@ -87,9 +84,8 @@ def plan_mix(
     weight = F.col("given") if isinstance(quality, Column) else quality(F.col("words"))
     # A band of this width holds under one task's share of a source, whatever the quality weights are.
     bands_per_unit = _BANDS_PER_TASK * shuffle_partitions(documents.sparkSession)
-    keyed = materialize(
-        split.withColumns({"size": F.size("words").cast("long"), "log_key": _log_key(weight, seed)}).drop("words", "given")
-    ).withColumn("band", F.floor(F.col("log_key") * bands_per_unit))
+    drawn = split.withColumns({"size": F.size("words").cast("long"), "log_key": _log_key(weight, seed)})
+    keyed = materialize(drawn.drop("words", "given")).withColumn("band", F.floor(F.col("log_key") * bands_per_unit))
 
     bands = materialize(summarize(keyed, ["source", "band"], size="sum(size)"))
     targets = source_targets(summarize(bands, ["source"], source_size="sum(size)"), weights, budget_share, max_epochs)

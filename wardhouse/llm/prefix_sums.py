@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def with_sum_before(
-    rows: DataFrame, name: str, value: Column, group: str, band: Column, order: Sequence[str]
+    rows: DataFrame, name: str, value: Column, group: str, band: Column, order: Sequence[Column | str]
 ) -> DataFrame:
     """Add `name`: the sum of `value` over the rows of the same `group` that come earlier in `order`.
 
