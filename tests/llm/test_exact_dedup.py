@@ -39,7 +39,7 @@ def test_overflowing_buckets_are_partitioned_again(spark, everything_hot, monkey
     pool = [prose(random, 30) for _ in range(150)]
     rows = numbered(random.choice([pool[0], random.choice(pool)]) + " " * random.randrange(3) for _ in range(600))
     depths, partition = [], exact_dedup._partition
-    monkeypatch.setattr(exact_dedup, "_partition", lambda *arguments: depths.append(arguments[2]) or partition(*arguments))
+    monkeypatch.setattr(exact_dedup, "_partition", lambda *given: depths.append(given[2]) or partition(*given))
     assert found_groups(documents_of(spark, rows).repartition(8), bucket_bytes=3000) == plain_groups(rows)
     assert max(depths) >= 2
 

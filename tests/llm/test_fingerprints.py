@@ -21,7 +21,8 @@ def plain_fingerprint(text: str | None) -> bytes:
     digests = [shake_128(line.encode()).digest(80) for line in (text or "").split("\n") if line]
     uniform = [sum(int.from_bytes(each[at : at + 8], "little") for each in digests) for at in range(0, 64, 8)]
     signs = [sum(2 * (each[64 + lane // 8] >> 7 - lane % 8 & 1) - 1 for each in digests) for lane in range(128)]
-    return b"".join([*((n % 2**64).to_bytes(8, "little") for n in uniform), *((n % 2**16).to_bytes(2, "little") for n in signs)])
+    lanes = [(total, 8) for total in uniform] + [(total, 2) for total in signs]
+    return b"".join((total % 256**width).to_bytes(width, "little") for total, width in lanes)
 
 
 def test_order_does_not_matter_but_multiplicity_does(spark):
@@ -35,7 +36,8 @@ def test_paragraphs_are_inserted_and_deleted_without_the_rest_of_the_text(spark)
     changed = updated_fingerprint(fingerprint_of(F.lit("a\nb\nb\nc")), F.lit("b\nc"), F.lit("d"))
     emptied = updated_fingerprint(changed, F.lit("d\nb\na"), F.lit(None))
     from_nothing = updated_fingerprint(F.lit(None), F.lit(None), F.lit("x"))
-    found = spark.range(1).select(changed, emptied, from_nothing, likeness(emptied, F.lit(None)), likeness(emptied, changed))
+    likenesses = [likeness(emptied, F.lit(None)), likeness(emptied, changed)]
+    found = spark.range(1).select(changed, emptied, from_nothing, *likenesses)
     assert tuple(found.first()) == (plain_fingerprint("a\nb\nd"), EMPTY, plain_fingerprint("x"), 1, 0)
 
 

@@ -38,7 +38,7 @@ def texts_of(spark, rows) -> list[str]:
         (
             '<header>site</header><div id="cookieNotice">cookies</div><article><header><h1>title</h1></header>'
             '<p>body</p><p class="ad-slot">buy</p><aside>more</aside></article><div>stray</div>'
-            '<section class="comments"><article>a very long reader comment, far longer than the body</article></section>',
+            '<section class="comments"><article>a reader comment, far longer than the body</article></section>',
             ["title", "body"],
         ),
     ],
@@ -52,7 +52,8 @@ def test_importance_follows_the_entropy_of_layouts_and_blocks(spark):
     template = [(1, 0, [7])] * 4
     article = [(2, 0, [page]) for page in range(4)]
     rotating = [(3, page % 2, [page % 2]) for page in range(4)]
-    branches = literal_rows(spark, [*template, *article, *rotating, (4, 0, [1])], "node long, style long, blocks array<long>")
+    rows = [*template, *article, *rotating, (4, 0, [1])]
+    branches = literal_rows(spark, rows, "node long, style long, blocks array<long>")
     found = {row.node: (row.presentation, row.content, row.importance) for row in node_importance(branches).collect()}
     assert found == {1: pytest.approx((0, 0, 0.25)), 2: pytest.approx((0, 1, 1)), 3: pytest.approx((0.5, 0.5, 0.8125))}
 
@@ -73,14 +74,16 @@ def test_the_style_tree_finds_a_template_that_its_markup_does_not_name(spark, ho
 
 
 def test_a_site_of_copies_keeps_its_article(spark):
-    rows = [(n, f"http://mirror.example/{n}", "<div>welcome</div><article><p>the same</p></article>") for n in range(50)]
+    page = "<div>welcome</div><article><p>the same</p></article>"
+    rows = [(n, f"http://mirror.example/{n}", page) for n in range(50)]
     assert texts_of(spark, rows) == ["the same"] * 50
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, data_dir):
     def article(page: str) -> str:
         blocks = re.split("<h1>|<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", each)).split()) for each in blocks)))
+        plain = (html.unescape(re.sub("<.*?>", "", each)).split() for each in blocks)
+        return "\n\n".join(" ".join(words) for words in plain if words)
 
     texts = [(row["page_id"], row["url"], article(row["html"])) for row in sample_table(data_dir, "pages")]
     assert sorted(map(tuple, page_texts(spark, data_dir).collect())) == sorted((*row, len(row[2])) for row in texts)

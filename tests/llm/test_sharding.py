@@ -54,7 +54,7 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
         for file in sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
         for doc_id in pq.read_table(file)["doc_id"].to_pylist()
     ]
-    assert written == [(row.shard, row.doc_id) for row in assign_shards(documents, 3).orderBy("shard", "slot").collect()]
+    assert written == assign_shards(documents, 3).orderBy("shard", "slot").select("shard", "doc_id").collect()
 
 
 def test_odd_rows(odd_documents):

@@ -54,7 +54,8 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, everything_hot, dis
     for step in [4] * 15 + [5] + [4] * 15 + [1] * 5:
         fingerprints.append(flipped(random, fingerprints[-1], range(64), step))
     rows = list(zip(random.sample(range(10_000), len(fingerprints)), fingerprints, strict=True))
-    signed = literal_rows(spark, [(n, (bits + 2**63) % 2**64 - 2**63) for n, bits in rows], "doc_id long, fingerprint long")
+    as_longs = [(doc_id, (bits + 2**63) % 2**64 - 2**63) for doc_id, bits in rows]
+    signed = literal_rows(spark, as_longs, "doc_id long, fingerprint long")
     assert unsigned(group_fingerprints(signed, distance, bucket_limit)) == plain_groups(rows, distance)
 
 

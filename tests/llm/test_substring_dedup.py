@@ -40,7 +40,7 @@ def test_matching_statistics_equal_a_count_of_all_substrings(random, alphabet, l
     source = Random(random.random())
     text = [*source.choices(range(alphabet + 1), [0.05] + [1] * alphabet, k=source.randrange(700)), SEPARATOR]
     stream = text[source.randrange(len(text)) :] + source.choices(range(alphabet + 3), k=40)
-    counts = Counter(tuple(text[start:stop]) for stop in range(len(text)) for start in range(max(stop - limit, 0), stop))
+    counts = Counter(tuple(text[start:end]) for end in range(len(text)) for start in range(max(end - limit, 0), end))
 
     def longest(start: int) -> int:
         prefixes = (tuple(stream[start:stop]) for stop in range(start + 1, min(start + limit, len(stream)) + 1))
@@ -71,7 +71,8 @@ def test_copies_edits_and_crowded_passages_match_a_count_of_all_windows(spark, e
     texts += [" ".join(word if random.random() > 0.02 else prose(random, 1) for word in original) for _ in range(14)]
     texts += [prose(random, 90)] * 30 + [(prose(random, 17) + " ") * 40, prose(random, 900, 2), prose(random, 300)]
     rows = numbered(texts)
-    assert found_removal(documents_of(spark, rows), window=window, shard_words=shard_words) == plain_removal(rows, window)
+    found = found_removal(documents_of(spark, rows), window=window, shard_words=shard_words)
+    assert found == plain_removal(rows, window)
 
 
 def test_odd_rows(odd_documents):

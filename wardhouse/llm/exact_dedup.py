@@ -134,10 +134,11 @@ def exact_duplicate_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTE
     Texts are equal if they are identical without their ASCII white space, which is also the form
     that text_sha256 digests; null, empty and blank texts are one group. Exactly one row of a group
     is kept, even among repeated rows: the one with most code points, then the least doc_id, null last.
-    `bucket_bytes` is what a task holds at once, beyond which only the last three texts of a bucket go.
+    `bucket_bytes` bounds the content that a task holds at once, unless single texts are nearly as large.
     """
     settled = _settle(_first_spill(documents, bucket_bytes), bucket_bytes, 0)
-    return settled.selectExpr("doc_id", "keep_id", "group_size", "record = keep_record AS kept", "text_sha256", "row_key")
+    kept = "record = keep_record AS kept"
+    return settled.selectExpr("doc_id", "keep_id", "group_size", kept, "text_sha256", "row_key")
 
 
 def drop_exact_duplicates(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

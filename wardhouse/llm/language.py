@@ -78,8 +78,8 @@ class ContextTree:
                 below = shorter.counts[np.searchsorted(shorter.grams, _shortened(grams[here], depth - 1))]
             else:
                 below = np.ones(len(here), np.int64)
-            sums = (np.add.reduceat(values, starts) for values in (counts[here], below))
-            self._levels.append(_Level(grams[here], counts[here], contexts, next(sums), kinds, next(sums)))
+            total, shadow = (np.add.reduceat(values, starts) for values in (counts[here], below))
+            self._levels.append(_Level(grams[here], counts[here], contexts, total, kinds, shadow))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The exact number of bits that each gram's last byte takes after its context."""
@@ -120,7 +120,8 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for language in batch["lang"].unique():
             grams, _ = _grams(batch["text"].filter(pc.equal(batch["lang"], language)).to_pylist(), order)
             for start in range(0, len(grams), _BYTES_AT_ONCE):
-                distinct, counts = np.unique(_shortened(grams[start : start + _BYTES_AT_ONCE], order), return_counts=True)
+                some = _shortened(grams[start : start + _BYTES_AT_ONCE], order)
+                distinct, counts = np.unique(some, return_counts=True)
                 counted = {"lang": pa.repeat(language, len(distinct)), "gram": distinct, "count": counts}
                 yield pa.record_batch(counted).filter(distinct & 0xFF != _FILLER)
 
@@ -172,7 +173,8 @@ class LanguageModels:
             names, trees = pa.array([*shared.value, UNDETERMINED]), None
             for batch in sliced(batches, "text", _BYTES_AT_ONCE):
                 trees = trees or [ContextTree(*statistics) for statistics in shared.value.values()]
-                bits = text_code_lengths(trees, order, batch["text"].to_pylist()) if trees else np.zeros((len(batch), 1))
+                texts = batch["text"].to_pylist()
+                bits = text_code_lengths(trees, order, texts) if trees else np.zeros((len(texts), 1))
                 decided = batch["has_letter"].to_numpy(zero_copy_only=False) & bool(trees)
                 shortest = bits.min(axis=1)
                 yield pa.record_batch(
@@ -184,5 +186,5 @@ class LanguageModels:
                     }
                 )
 
-        texts = documents.select(doc_id(), utf8().alias("text"), or_empty().rlike(r"\p{L}").alias("has_letter"))
-        return texts.mapInArrow(identified, "doc_id long, lang_pred string, score double, bits double")
+        rows = documents.select(doc_id(), utf8().alias("text"), or_empty().rlike(r"\p{L}").alias("has_letter"))
+        return rows.mapInArrow(identified, "doc_id long, lang_pred string, score double, bits double")

@@ -124,6 +124,6 @@ def extract_main_text(pages: DataFrame, keep_ratio: float = KEEP_RATIO) -> DataF
         for batch in sliced(batches, "html"):
             rated_pages = zip(_read(batch), batch["importance"].to_pylist(), strict=True)
             texts = [main_text(blocks, dict(importance or ()), keep_ratio) for blocks, importance in rated_pages]
-            yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
+            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     return keyed.join(ratings, "page", "left").mapInArrow(pruned, "page_id long, url string, text string")

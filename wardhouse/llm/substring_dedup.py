@@ -89,32 +89,31 @@ def _routes(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
     # The document leads, so that all anchors of a copied text choose their home in the same copy.
     place = f"shiftleft(row_key.hash, {_HOME_BITS}) | (start DIV {_HOME_WORDS})"
     crowd = shard_words // (_HOME_WORDS + window)
-    recurring = materialize(
-        summarize(stretches, ["anchor"], occurrences="count(*)", home=f"IF(count(*) > {crowd}, NULL, min({place}))")
-        .where("occurrences > 1")
-    )
+    home = f"IF(count(*) > {crowd}, NULL, min({place}))"
+    anchors = summarize(stretches, ["anchor"], occurrences="count(*)", home=home)
+    recurring = materialize(anchors.where("occurrences > 1"))
     routed = salted_join(stretches, recurring, ["anchor"], "inner", hot_among(recurring, ["anchor"], "occurrences"))
     return materialize(summarize(routed, ["row_key"], routes="array_sort(collect_set(struct(start, windows, home)))"))
 
 
-def _merged(routes: list[dict]) -> list[dict]:
-    """The ordered routes, with neighbours that have the same home joined into one."""
-    merged = routes[:1]
-    for route in routes[1:]:
-        last = merged[-1]
-        if route["home"] is not None and (route["home"], route["start"]) == (last["home"], last["start"] + last["windows"]):
-            last["windows"] += route["windows"]
-        else:
-            merged.append(route)
+def _merged(routes: pa.StructArray) -> list[tuple[int, int, int | None]]:
+    """The start, windows and home of ordered routes, with neighbours that have the same home joined into one."""
+    merged, continuation = [], None
+    for start, windows, home in zip(*(field.to_pylist() for field in routes.flatten()), strict=True):
+        stop = start + windows
+        if home is not None and (start, home) == continuation:
+            start = merged.pop()[0]
+        merged.append((start, stop - start, home))
+        continuation = (stop, home)
     return merged
 
 
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
         cut = []
-        for document, (text, routes) in enumerate(zip(batch["text"].to_pylist(), batch["routes"].to_pylist(), strict=True)):
-            words = text.split()
-            for start, windows, home in map(dict.values, _merged(routes)):
+        for document, (text, routes) in enumerate(zip(batch["text"], batch["routes"], strict=True)):
+            words = text.as_py().split()
+            for start, windows, home in _merged(routes.values):
                 cut.append((document, start, windows, home, b" ".join(words[start : start + windows + window - 1])))
         documents, starts, windows, homes, passages = zip(*cut, strict=True)
         yield pa.record_batch(
@@ -143,7 +142,7 @@ def _distinct_passages(routed: DataFrame, window: int) -> DataFrame:
         .selectExpr("*", "split(CAST(passage AS STRING), ' ') AS words")
         .selectExpr("*", "explode(sequence(0, windows - 1)) AS skipped")
         .withColumn("passage", F.expr(f"CAST(array_join(slice(words, skipped + 1, {window}), ' ') AS BINARY)"))
-        .selectExpr("passage", "row_key", "start + skipped AS start", "1 AS windows", "xxhash64(passage) AS home", "copies")
+        .withColumns({"start": F.expr("start + skipped"), "windows": F.lit(1), "home": F.xxhash64("passage")})
     )
     return passages.where("home IS NOT NULL").unionByName(counted(single_windows))
 
@@ -220,6 +219,7 @@ def remove_repeated_passages(
     routes = _routes(texts, window, shard_words)
     routed = texts.join(routes, "row_key", "left")
 
+    # An estimate: a passage has about twice as many words as windows, and a crowded window travels alone.
     words = f"aggregate(routes, 0L, (sum, route) -> sum + route.windows * IF(route.home IS NULL, {window}, 2))"
     routed_words = routes.agg(F.sum(F.expr(words))).first()[0] or 0
     shards = max(ceil(routed_words / shard_words), shuffle_partitions(documents.sparkSession))
