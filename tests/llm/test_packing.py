@@ -47,6 +47,11 @@ def test_encoding_by_words_gives_the_tokenizers_ids(encoder, plain_ids, texts):
     assert ids.tolist() == [each for text in texts for each in plain_ids(text)]
 
 
+def test_every_letter_is_spelled_as_the_tokenizer_spells_it(encoder, plain_ids):
+    text = " ".join(f"a{chr(code_point)}b" for code_point in range(0x530))
+    assert encoder.encode([text.encode()])[0].tolist() == plain_ids(text)
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 7, 50])
 def test_differencing_matches_the_method_on_full_tuples(count):
     sizes = Random(count).sample(range(1, 10**9), 40)
@@ -84,7 +89,7 @@ def test_the_sample_corpus_is_covered_once_with_little_padding(spark, data_dir,
 def test_sequences_of_many_pools_are_assembled_and_padded(spark):
     random = Random(1)
     documents = documents_of(spark, numbered(prose(random, random.randrange(40)) for _ in range(200))).repartition(3)
-    pieces = pack_documents(documents, capacity=48, max_padding=0.3, pool_tokens=100)
+    pieces = pack_documents(documents, capacity=48, max_padding=0.3, pool_bytes=2000)
     joined = {}
     for piece in sorted(pieces.collect(), key=lambda row: row.offset):
         joined[piece.sequence_id] = joined.get(piece.sequence_id, b"") + piece.ids
@@ -98,7 +103,7 @@ def test_odd_rows(odd_documents, plain_ids):
     pieces = pack_documents(odd_documents).collect()
     sequence_lengths(pieces, 1024)
     assert Counter(
-        (piece.doc_id, *placed) for piece in pieces for placed in enumerate(np.frombuffer(piece.ids, "<u4"), piece.start)
+        (row.doc_id, *placed) for row in pieces for placed in enumerate(np.frombuffer(row.ids, "<u4"), row.start)
     ) == Counter((doc_id, *placed) for doc_id, text, *_ in odd_rows() for placed in enumerate([*plain_ids(text), 0]))
 
 

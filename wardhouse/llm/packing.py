@@ -7,7 +7,7 @@ for as long as one exceeds the capacity. Pools are formed inside each input part
 text is tokenized once and nothing is shuffled.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from wardhouse.llm.arrays import offsets_of, ranges, sliced
 from wardhouse.llm.columns import doc_id, utf8
 from wardhouse.llm.tokens import Encoder, read_vocabulary
+from wardhouse.operators.frames import summarize
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 0
 MAX_PADDING = 0.01
-POOL_TOKENS = 4_000_000
-_POOL_DOCUMENTS = 100_000
+POOL_BYTES = 8 << 20
 _COUNTS_TO_TRY = 8
 _SEQUENCE_BITS = 32
 _PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -111,22 +111,6 @@ class _Tokenized(NamedTuple):
     doc_tokens: np.ndarray
 
 
-def _pools(parts: Iterable[_Tokenized], pool_tokens: int) -> Iterator[_Tokenized]:
-    def joined(held: list[_Tokenized]) -> _Tokenized:
-        doc_ids, ids, doc_tokens = zip(*held, strict=True)
-        return _Tokenized(pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(doc_tokens))
-
-    held, tokens, documents = [], 0, 0
-    for part in parts:
-        held.append(part)
-        tokens, documents = tokens + len(part.ids), documents + len(part.doc_ids)
-        if tokens >= pool_tokens or documents >= _POOL_DOCUMENTS:
-            yield joined(held)
-            held, tokens, documents = [], 0, 0
-    if held:
-        yield joined(held)
-
-
 def _piece_rows(pool: _Tokenized, pieces: Pieces, sequence: np.ndarray) -> pa.RecordBatch:
     ids = pool.ids.astype("<u4").tobytes()
     first_bytes = 4 * (offsets_of(pool.doc_tokens)[pieces.document] + pieces.start)
@@ -151,15 +135,15 @@ def pack_documents(
     capacity: int = CAPACITY,
     end_id: int = END_OF_DOCUMENT,
     max_padding: float = MAX_PADDING,
-    pool_tokens: int = POOL_TOKENS,
+    pool_bytes: int = POOL_BYTES,
 ) -> DataFrame:
     """One row per piece: doc_id, start, length, ids, doc_tokens, sequence_id and offset.
 
     A document is its token ids and then `end_id`, so a null or empty text is one token, and a
     repeated row is packed again. Every id lies in exactly one piece, whose `ids` are little-endian
     32-bit integers. A sequence holds at most `capacity` ids, at offsets without gaps; its id is
-    unique, but ids are not consecutive. A pool of about `pool_tokens` leaves unfilled at most the
-    share `max_padding` of its tokens, or less than one sequence.
+    unique, but ids are not consecutive. A pool, which is one Arrow batch or about `pool_bytes` of its
+    text, leaves unfilled at most the share `max_padding` of its tokens, or less than one sequence.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -167,14 +151,14 @@ def pack_documents(
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokenized]:
         encoder = None
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", pool_bytes):
             encoder = encoder or Encoder(vocabulary.value)
             ids, counts = encoder.encode(batch["text"].to_pylist())
             yield _Tokenized(batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        for pool in _pools(tokenized(batches), pool_tokens):
+        for pool in tokenized(batches):
             pieces, sequence = plan_pool(pool.doc_tokens, capacity, max_padding)
             yield _piece_rows(pool, pieces, next_id + sequence)
             next_id += int(sequence[-1]) + 1
@@ -189,9 +173,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int
 
     The ids are padded to `capacity`, unless their number is a power of two.
     """
-    ordered = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    )
+    parts = "array_sort(collect_list(struct(offset, doc_id, ids)))"
+    ordered = summarize(pieces, ["sequence_id"], length="sum(length)", parts=parts)
     padded_bytes = f"CAST(4 * IF(bit_count(length) = 1, length, {capacity}) AS INT)"
     joined = "aggregate(parts.ids, X'', (so_far, ids) -> concat(so_far, ids))"
     return ordered.selectExpr(

@@ -2,7 +2,8 @@
 
 import json
 import os
-from itertools import chain
+import re
+from codecs import charmap_decode
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,11 @@ from tokenizers import Tokenizer
 from wardhouse.llm.arrays import offsets_of, ranges
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-_REMEMBERED_CHUNKS = 500_000
-_LONGEST_REMEMBERED_BYTES = 64
+# A word of Latin or Cyrillic letters needs no splitting and goes straight to the tokenizer's model.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+# How a byte-level model spells bytes: visible Latin-1 characters as they are, the others from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 _OTHER, _SPACE, _BREAK, _ALPHANUMERIC, _PUNCTUATION = range(5)
 
 
@@ -67,23 +71,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_at_words(json.loads(vocabulary))
-        self._known: dict[bytes, bytes] = {}
-
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        """The ids of each chunk, packed as 32-bit integers."""
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        found = list(map(self._known.get, chunks))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        texts = [chunks[index].decode(errors="replace") for index in missing]
-        encoded = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        packed, end = np.fromiter(chain.from_iterable(encoded), np.int32).tobytes(), 0
-        for index, ids in zip(missing, encoded, strict=True):
-            start, end = end, end + 4 * len(ids)
-            found[index] = packed[start:end]
-            if len(chunks[index]) <= _LONGEST_REMEMBERED_BYTES:
-                self._known[chunks[index]] = found[index]
-        return found
+
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks, each encoded by itself, and the number of ids of each."""
+        ids, ends, merge = [], [0], self._tokenizer.model.tokenize
+        for chunk in chunks.to_pylist():
+            text = chunk.decode(errors="replace")
+            if self._by_words and _ONE_WORD.fullmatch(text):
+                ids += [token.id for token in merge(charmap_decode(chunk, "strict", _BYTE_SYMBOLS)[0])]
+            else:
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return np.array(ids, np.int32), np.diff(ends)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 `texts`, one text after the other, and the number of ids of each."""
@@ -96,7 +95,6 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         distinct = chunks.dictionary_encode()
-        packed = self._encode_chunks(distinct.dictionary.to_pylist())
-        sizes, which = np.fromiter(map(len, packed), np.int64) // 4, distinct.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets_of(sizes)[which], sizes[which])]
+        (distinct_ids, sizes), which = self._encode_chunks(distinct.dictionary), distinct.indices.to_numpy()
+        ids = distinct_ids[ranges(offsets_of(sizes)[which], sizes[which])]
         return ids, np.diff(offsets_of(sizes[which])[np.searchsorted(cuts, text_offsets)])
