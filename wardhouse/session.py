@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "262144",
     # One bundle can take megabytes, and a reader batch has to fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A batch of long texts is held off the heap by the JVM and again by each Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Stored resources are read back whole, and splitting them into columns doubles the cost of writing.
     "spark.sql.variant.inferShreddingSchema": "false",
     # Tables divided by resource type are written without sorting the rows first.
