@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.sources.scratch import materialize
+
 # Words are runs of anything but ASCII white space, which is also how `bytes.split` cuts.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+ROW_KEY = "struct<id: long, hash: long>"
 
 
 def doc_id() -> Column:
@@ -26,9 +29,8 @@ def words(text: Column | str = "text") -> Column:
 
 def row_key() -> Column:
     """A join key that is never null and that rows share only if both their id and their text are equal."""
-    return F.struct(
-        F.coalesce(doc_id(), F.lit(0)).alias("id"), F.xxhash64(doc_id(), or_empty()).alias("hash")
-    ).alias("row_key")
+    # With the type that it has when stored, no join needs a cast, which would cost a shuffle.
+    return F.struct(F.coalesce(doc_id(), F.lit(0)), F.xxhash64(doc_id(), or_empty())).cast(ROW_KEY).alias("row_key")
 
 
 def apply_decisions(documents: DataFrame, decisions: DataFrame, times: Column) -> DataFrame:
@@ -37,6 +39,9 @@ def apply_decisions(documents: DataFrame, decisions: DataFrame, times: Column) -
     `decisions` has a `row_key` for each input row. Where rows repeat an id and a text, their
     decisions add up and one of those rows stands for all.
     """
-    wanted = decisions.groupBy("row_key").agg(F.sum(times.cast("int")).alias("times")).where("times > 0")
-    rows = documents.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    totals = decisions.groupBy("row_key").agg(F.sum(times.cast("int")).alias("times"), F.count("*").alias("rows"))
+    wanted = materialize(totals.where("times > 0"))
+    rows = documents.select(row_key(), F.struct("*").alias("row"))
+    if not wanted.where("rows > 1").isEmpty():
+        rows = rows.dropDuplicates(["row_key"])
     return rows.join(wanted, "row_key").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wardhouse.llm.arrays import sliced
-from wardhouse.llm.columns import WHITE_SPACE, apply_decisions, doc_id, or_empty, row_key, utf8
+from wardhouse.llm.columns import ROW_KEY, WHITE_SPACE, apply_decisions, doc_id, or_empty, row_key, utf8
 from wardhouse.operators.frames import summarize
 from wardhouse.operators.skew import hot_among, salted_join
 from wardhouse.session import shuffle_partitions
@@ -31,8 +31,8 @@ _BUCKETS_PER_TASK = 8
 
 _PREFERENCE = [("chars", "descending"), ("doc_id", "ascending"), ("record", "ascending")]
 _VERDICT = ["keep_record", "keep_id", "group_size"]
-_SPILL_SCHEMA = """
-    record long, doc_id long, row_key struct<id: long, hash: long>, chars int, content binary, text_sha256 string,
+_SPILL_SCHEMA = f"""
+    record long, doc_id long, row_key {ROW_KEY}, chars int, content binary, text_sha256 string,
     bytes long, is_final boolean, keep_record long, keep_id long, group_size long
 """
 

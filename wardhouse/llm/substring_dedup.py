@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wardhouse.llm.arrays import encode_words, offsets_of, ranges, sliced, true_runs
-from wardhouse.llm.columns import doc_id, row_key, utf8
+from wardhouse.llm.columns import ROW_KEY, doc_id, row_key, utf8
 from wardhouse.llm.fm_index import SEPARATOR, FmIndex
 from wardhouse.operators.frames import summarize
 from wardhouse.operators.skew import hot_among, salted_join
@@ -41,7 +41,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 # A stretch is a number of consecutive windows of one document, from the one at word `start`.
-_STRETCH = "row_key struct<id: long, hash: long>, start int, windows int"
+_STRETCH = f"row_key {ROW_KEY}, start int, windows int"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, stop: int>>, text binary"
 
 
