@@ -6,8 +6,10 @@ Fingerprints therefore meet in one bucket for each choice of b - d blocks, and t
 distance is verified there. No link is lost and no group has to fit in a task:
 
 * documents with equal fingerprints count as one, however many they are;
-* a crowded bucket is split by the same principle, over the bits in which its members still differ;
-* a task emits a spanning forest of what it has verified, not the pairs.
+* a task emits a spanning forest of what it has verified, not the pairs;
+* a crowded bucket is first verified in slices, which links most of a group of near copies;
+* members left outside its main group then meet every slice or, if they are many, the bucket is
+  split by the pigeonhole principle again, over the bits in which its members still differ.
 """
 
 from collections.abc import Iterator
@@ -82,8 +84,8 @@ def _finer_masks(max_distance: int) -> str:
 
 
 def _in_buckets(rows: DataFrame, masks: Column) -> DataFrame:
-    masked = rows.select("fingerprint", F.explode(masks).alias("mask"))
-    return masked.selectExpr("fingerprint", "mask", "fingerprint & mask AS block")
+    masked = rows.select("fingerprint", "root", F.explode(masks).alias("mask"))
+    return masked.selectExpr("*", "fingerprint & mask AS block")
 
 
 def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -109,27 +111,66 @@ def _spanning_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Ite
             close = position[np.bitwise_count(bits[position] ^ bits[position + gap]) <= max_distance]
             _unite(root, node_of[close], node_of[close + gap])
         linked = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"fingerprint": nodes[linked], "other": nodes[root[linked]]})
+        yield pa.record_batch({"fingerprint": nodes[linked], "root": nodes[root[linked]]})
 
 
-def _links(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
-    """Edges that connect exactly those of the distinct, stored `fingerprints` that a chain of close pairs does."""
-    masks = F.lit(block_masks(fingerprints.count(), max_distance)).cast("array<long>")
-    entries, settled = _in_buckets(fingerprints, masks), []
-    # A bucket above this size varies in over `max_distance` bits, so every finer mask gains a bit.
-    limit = max(bucket_limit, 2**max_distance)
+def _own_slice(limit: int) -> str:
+    return f"pmod(xxhash64(fingerprint, mask), ceil(size / {limit}))"
+
+
+def _rooted(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `root`, a fingerprint that stands for all that `links` connect."""
+    roots = connected_components(links, "fingerprint", "root").withColumnRenamed("node", "fingerprint")
+    joined = classes.join(roots, "fingerprint", "left")
+    return materialize(joined.selectExpr(*classes.columns, "coalesce(component, fingerprint) AS root"))
+
+
+def _with_bucket(entries: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
+    return salted_join(entries, buckets, _BUCKET, how, hot_among(buckets, _BUCKET, "size"))
+
+
+def _unsettled_slices(entries: DataFrame, max_distance: int, limit: int) -> Iterator[DataFrame]:
+    """Slices of crowded buckets in which every close pair meets whose fingerprints have different roots."""
     while True:
-        buckets = summarize(entries, _BUCKET, size="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)")
-        crowded = materialize(buckets.where(f"size > {limit}").withColumn("finer", F.expr(_finer_masks(max_distance))))
-        if crowded.isEmpty():
-            settled.append(entries)
-            break
-        marked = salted_join(entries, crowded, _BUCKET, "left", hot_among(crowded, _BUCKET, "size"))
-        settled.append(marked.where("finer IS NULL"))
+        groups = summarize(
+            entries, [*_BUCKET, "root"], copies="count(*)", ored="bit_or(fingerprint)", anded="bit_and(fingerprint)"
+        )
+        buckets = summarize(
+            groups,
+            _BUCKET,
+            size="sum(copies)",
+            outsiders="sum(copies) - max(copies)",
+            main_root="max(struct(copies, root)).root",
+            varying="bit_or(ored) ^ bit_and(anded)",
+        )
+        finer = F.expr(f"IF(outsiders > {limit}, {_finer_masks(max_distance)}, NULL)")
+        mixed = materialize(buckets.where("outsiders > 0").withColumn("finer", finer))
+        marked = _with_bucket(entries, mixed, "inner")
+        slices = f"IF(root = main_root, array({_own_slice(limit)}), sequence(0, ceil(size / {limit}) - 1))"
+        yield marked.where("finer IS NULL").withColumn("slice", F.explode(F.expr(slices)))
+        if mixed.where("finer IS NOT NULL").isEmpty():
+            return
         entries = materialize(_in_buckets(marked, F.col("finer")).distinct())
-    shared = stack(summarize(level, _BUCKET, members="collect_list(fingerprint)") for level in settled)
-    verify = partial(_spanning_links, max_distance)
-    return shared.where("size(members) > 1").select("members").mapInArrow(verify, "fingerprint long, other long")
+
+
+def _link_classes(classes: DataFrame, max_distance: int, limit: int) -> DataFrame:
+    """Give stored rows of distinct fingerprints the same `root` exactly if a chain of close pairs connects them."""
+
+    def links(*placed: DataFrame) -> DataFrame:
+        lists = stack(summarize(each, [*_BUCKET, "slice"], members="collect_list(fingerprint)") for each in placed)
+        shared = lists.where("size(members) > 1").select("members")
+        return shared.mapInArrow(partial(_spanning_links, max_distance), "fingerprint long, root long")
+
+    masks = F.lit(block_masks(classes.count(), max_distance)).cast("array<long>")
+    entries = _in_buckets(classes.withColumn("root", F.col("fingerprint")), masks)
+    crowded = materialize(summarize(entries, _BUCKET, size="count(*)").where(f"size > {limit}"))
+    in_slices = _with_bucket(entries, crowded, "left").withColumn("slice", F.expr(_own_slice(limit)))
+    rooted = _rooted(classes, links(in_slices))
+    if crowded.isEmpty():
+        return rooted
+    in_crowds = _with_bucket(_in_buckets(rooted, masks), crowded, "left_semi")
+    missed = links(*_unsettled_slices(in_crowds, max_distance, limit))
+    return _rooted(classes, missed.unionByName(rooted.select("fingerprint", "root")))
 
 
 def group_fingerprints(
@@ -143,12 +184,8 @@ def group_fingerprints(
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     rows = materialize(fingerprinted)
     classes = materialize(summarize(rows, ["fingerprint"], first_id="min(doc_id)", copies="count(*)"))
-    roots = connected_components(_links(classes, max_distance, bucket_limit), "fingerprint", "other")
-    rooted = materialize(
-        classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").selectExpr(
-            "fingerprint", "first_id", "coalesce(component, fingerprint) AS root"
-        )
-    )
+    # A bucket above this size varies in over `max_distance` bits, so every finer mask gains a bit.
+    rooted = _link_classes(classes, max_distance, max(bucket_limit, 2**max_distance))
     names = lookup(rooted, summarize(rooted, ["root"], component_id="min(first_id)"), ["root"], "inner")
     hot = hot_among(classes, ["fingerprint"], "copies")
     return salted_join(rows, names.select("fingerprint", "component_id"), ["fingerprint"], "inner", hot)
