@@ -60,7 +60,7 @@ def test_importance_follows_the_entropy_of_layouts_and_blocks(spark):
 
 def test_the_style_tree_finds_a_template_that_its_markup_does_not_name(spark, hot_and_cold):
     random = Random(1)
-    slogan, notice, adverts = prose(random, 8), prose(random, 300), [prose(random, 20) for _ in range(3)]
+    slogan, notice, adverts = prose(random, 8), prose(random, 300), [prose(random, 20) for _ in range(12)]
     articles = [["Summary", *(prose(random, 25) for _ in range(random.randint(1, 4)))] for _ in range(40)]
     articles += articles[:1] * 20
     pages = [
@@ -73,6 +73,12 @@ def test_the_style_tree_finds_a_template_that_its_markup_does_not_name(spark, ho
     assert texts_of(spark, rows) == [*map("\n\n".join, articles), slogan]
 
 
+def test_a_branch_of_middling_importance_stays_only_inside_the_main_one():
+    blocks = read_blocks("site", "<div><p>the long text of the page<ul><li>listed</ul></div><div>beside</div>")
+    importance = {branch.node: 0.5 for branch, _ in blocks[1:]}
+    assert main_text(blocks, importance, KEEP_RATIO) == "the long text of the page\n\nlisted"
+
+
 def test_a_site_of_copies_keeps_its_article(spark):
     page = "<div>welcome</div><article><p>the same</p></article>"
     rows = [(n, f"http://mirror.example/{n}", page) for n in range(50)]

@@ -4,6 +4,7 @@ A branch is a layout element, such as a `div`, a list or a table cell, named by
 root of the site. Headings and paragraphs are not branches; they are the content of the nearest one.
 """
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -57,11 +58,14 @@ class Branch:
     """A layout element. `node` is the same on every page of the site that has an element at this path.
 
     `furniture` counts the elements on the path that call themselves a menu, an advert or the like.
+    `texts` are its own blocks; the page's blocks from `start` to before `stop` lie in it at any depth.
     """
 
     node: int
     furniture: int = 0
     in_article: bool = False
+    start: int = 0
+    stop: float = math.inf
     children: list[str] = field(default_factory=list)
     siblings: dict[str, int] = field(default_factory=dict)
     texts: list[str] = field(default_factory=list)
@@ -117,9 +121,11 @@ class _Reader:
             self.end_block()
         # The end of an inline element never ends a block that was opened inside it.
         while self._open_tags[tag] and (is_block or self._stack[-1].tag != self._stack[-1].block_tag):
-            closed = self._stack.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+            closed = self._stack.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.branch is not self._stack[-1].branch:
+                closed.branch.stop = len(self.blocks)
+            if closed.tag == tag:
                 return
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -142,8 +148,7 @@ class _Reader:
         self._stack.append(_Open(tag, block_tag, branch, is_muted, is_link or (tag == "a" and "href" in attributes)))
         self._open_tags[tag] += 1
 
-    @staticmethod
-    def _branch(parent: Branch, tag: str, words: list[str]) -> Branch:
+    def _branch(self, parent: Branch, tag: str, words: list[str]) -> Branch:
         """The branch that holds the text of a block element that starts in `parent`."""
         label = ".".join([tag, *words])
         parent.children.append(label)
@@ -154,7 +159,8 @@ class _Reader:
         ordinal = parent.siblings[label] = parent.siblings.get(label, 0) + 1
         is_article = tag in ARTICLE_TAGS or not ARTICLE_WORDS.isdisjoint(words)
         in_article = (parent.in_article or is_article) and not is_furniture
-        return Branch(_node(f"{label}#{ordinal}", parent.node), parent.furniture + is_furniture, in_article)
+        node = _node(f"{label}#{ordinal}", parent.node)
+        return Branch(node, parent.furniture + is_furniture, in_article, start=len(self.blocks))
 
 
 def read_blocks(site: str, html: str) -> list[tuple[Branch, str]]:

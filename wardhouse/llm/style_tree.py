@@ -24,7 +24,9 @@ from wardhouse.operators.frames import summarize
 from wardhouse.operators.skew import hot_among, salted_join
 from wardhouse.sources.scratch import materialize
 
-KEEP_RATIO = 0.6
+# The share of the main branch's importance that a branch needs to stay, beside it and inside it.
+KEEP_RATIO = 0.9
+KEEP_RATIO_INSIDE = 0.3
 LEAST_IMPORTANCE = 0.15
 ARTICLE_WEIGHT = 3.0
 FURNITURE_WEIGHT = 0.1
@@ -96,16 +98,22 @@ def main_text(blocks: list[tuple[Branch, str]], importance: Mapping[int, float],
             scores[branch] = score
     if not scores:
         return ""
-    least = keep_ratio * scores[max(scores, key=lambda branch: scores[branch] * chars[branch])]
-    return "\n\n".join(text for branch, text in blocks if scores.get(branch, -1.0) >= least)
+    main = max(scores, key=lambda branch: scores[branch] * chars[branch])
+
+    def stays(branch: Branch) -> bool:
+        is_inside = (main.start <= branch.start and branch.stop <= main.stop) or (main.in_article and branch.in_article)
+        return scores.get(branch, -1.0) >= scores[main] * (KEEP_RATIO_INSIDE if is_inside else keep_ratio)
+
+    return "\n\n".join(text for branch, text in blocks if stays(branch))
 
 
 def extract_main_text(pages: DataFrame, keep_ratio: float = KEEP_RATIO) -> DataFrame:
     """One row per row of `pages` (page_id, url, html): page_id, url and the main `text`.
 
-    Blocks are joined by an empty line. A branch stays if it has `keep_ratio` of the importance of
-    the branch with the most important text. Null html, or a page of furniture only, gives an empty
-    text; a page without a host is judged by its markup alone. Repeated rows get the same text.
+    Blocks are joined by an empty line. A page's main branch is the one with the most important text,
+    and a branch beside it stays if it has `keep_ratio` of its importance. Null html, or a page of
+    furniture only, gives an empty text; a page without a host is judged by its markup alone.
+    Repeated rows get the same text.
     """
     keyed = pages.select(
         F.xxhash64("page_id", "url", "html").alias("page"),
