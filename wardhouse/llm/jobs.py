@@ -102,3 +102,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many words lie in a 35-word passage that occurs twice, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+JOBS = (
+    page_texts,
+    language_predictions,
+    toxicity_scores,
+    exact_duplicates,
+    near_duplicates,
+    repeated_passages,
+    source_mix,
+    packed_pieces,
+    shard_assignments,
+)
