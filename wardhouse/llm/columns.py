@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.frames import summarize
 from wardhouse.sources.scratch import materialize
 
 # Words are runs of anything but ASCII white space, which is also how `bytes.split` cuts.
@@ -33,13 +34,13 @@ def row_key() -> Column:
     return F.struct(F.coalesce(doc_id(), F.lit(0)), F.xxhash64(doc_id(), or_empty())).cast(ROW_KEY).alias("row_key")
 
 
-def apply_decisions(documents: DataFrame, decisions: DataFrame, times: Column) -> DataFrame:
+def apply_decisions(documents: DataFrame, decisions: DataFrame, times: str, input_rows: str = "1") -> DataFrame:
     """Each of the `documents`, with all its columns, as many `times` as an operator has decided.
 
-    `decisions` has a `row_key` for each input row. Where rows repeat an id and a text, their
-    decisions add up and one of those rows stands for all.
+    Each decision has a `row_key` and speaks for `input_rows` rows; both counts are SQL. Where rows
+    repeat an id and a text, their decisions add up and one of those rows stands for all.
     """
-    totals = decisions.groupBy("row_key").agg(F.sum(times.cast("int")).alias("times"), F.count("*").alias("rows"))
+    totals = summarize(decisions, ["row_key"], times=f"sum(int({times}))", rows=f"sum({input_rows})")
     wanted = materialize(totals.where("times > 0"))
     rows = documents.select(row_key(), F.struct("*").alias("row"))
     if not wanted.where("rows > 1").isEmpty():

@@ -143,4 +143,4 @@ def exact_duplicate_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTE
 
 def drop_exact_duplicates(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """The kept document of each group of equal texts, with all its columns."""
-    return apply_decisions(documents, exact_duplicate_groups(documents, bucket_bytes), F.col("kept"))
+    return apply_decisions(documents, exact_duplicate_groups(documents, bucket_bytes), times="kept")

@@ -105,4 +105,4 @@ def plan_mix(
 
 def mix_sources(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """The mix itself: each document, with all its columns, as often as `plan_mix` takes it."""
-    return apply_decisions(documents, plan_mix(documents, weights, **options), F.col("repeats"))
+    return apply_decisions(documents, plan_mix(documents, weights, **options), times="repeats")

@@ -211,5 +211,5 @@ def drop_near_duplicates(
     Groups without any doc_id keep one document per fingerprint.
     """
     leaders = near_duplicate_groups(documents, shingle_words, max_distance).where("doc_id <=> component_id")
-    chosen = summarize(leaders, ["component_id", "fingerprint"], row_key="min(row_key)")
-    return apply_decisions(documents, chosen, F.lit(1))
+    chosen = summarize(leaders, ["component_id", "fingerprint"], row_key="min(row_key)", repeats="count(*)")
+    return apply_decisions(documents, chosen, times="1", input_rows="repeats")
