@@ -7,8 +7,8 @@ such that equal windows of words always meet in the same one:
    window whose anchor occurs once in the corpus is unique and goes nowhere.
 2. All windows of a recurring anchor get one home. Neighbouring anchors mostly share their home, so
    a copied text travels as a few long passages and not as many windows.
-3. Identical passages are counted before they move and are indexed once. Windows of an anchor that
-   would overflow a shard are dealt out by their own words instead.
+3. Identical passages are counted before they move and are indexed once. An anchor so frequent that
+   it would overflow a shard has no home; its windows are counted in the same way, one by one.
 4. Each shard indexes its passages and streams them through the index. Positions whose matching
    statistic, counting only what occurs twice, reaches the window length are reported as intervals.
 
@@ -42,6 +42,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 # A stretch is a number of consecutive windows of one document, from the one at word `start`.
 _STRETCH = f"row_key {ROW_KEY}, start int, windows int"
+_PASSAGE = f"{_STRETCH}, home long, passage binary"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, stop: int>>, text binary"
 
 
@@ -67,32 +68,35 @@ def _anchored_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Itera
             continue
         word_hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64)
         grams, anchor_at = _window_anchors(word_hashes[ids], window)
-        offsets = offsets_of(lengths)
-        windows = ranges(offsets[:-1], np.maximum(lengths - window + 1, 0))
-        changes = np.flatnonzero(np.diff(anchor_at[windows], prepend=-1))
-        starts = windows[changes]
-        document = np.searchsorted(offsets, starts, side="right") - 1
+        counts = np.maximum(lengths - window + 1, 0)
+        position = anchor_at[ranges(offsets_of(lengths)[:-1], counts)]
+        moved = np.flatnonzero(np.diff(position, prepend=-1))
+        document = np.searchsorted(offsets_of(counts), moved, side="right") - 1
+        start, anchor = moved - offsets_of(counts)[document], grams[position[moved]].view(np.int64)
+        # In periodic text the anchor moves but stays the same. One stretch then stands for many occurrences.
+        first = np.flatnonzero(np.diff([document, start // _HOME_WORDS, anchor], prepend=-1).any(axis=0))
         yield pa.record_batch(
             {
-                "row_key": batch["row_key"].take(document),
-                "start": (starts - offsets[document]).astype(np.int32),
-                "windows": np.diff(changes, append=len(windows)).astype(np.int32),
-                "anchor": grams[anchor_at[starts]].view(np.int64),
+                "row_key": batch["row_key"].take(document[first]),
+                "start": start[first].astype(np.int32),
+                "windows": np.diff(moved[first], append=len(position)).astype(np.int32),
+                "anchor": anchor[first],
+                "occurrences": np.diff(first, append=len(moved)).astype(np.int32),
             }
         )
 
 
 def _routes(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
     """Per document, its stretches whose anchor recurs, each with the anchor's home, or null if it is crowded."""
-    anchored = partial(_anchored_stretches, window)
-    stretches = materialize(texts.select("row_key", "text").mapInArrow(anchored, f"{_STRETCH}, anchor long"))
+    schema = f"{_STRETCH}, anchor long, occurrences int"
+    stretches = materialize(texts.select("row_key", "text").mapInArrow(partial(_anchored_stretches, window), schema))
     # The document leads, so that all anchors of a copied text choose their home in the same copy.
     place = f"shiftleft(row_key.hash, {_HOME_BITS}) | (start DIV {_HOME_WORDS})"
     crowd = shard_words // (_HOME_WORDS + window)
     home = f"IF(count(*) > {crowd}, NULL, min({place}))"
-    anchors = summarize(stretches, ["anchor"], occurrences="count(*)", home=home)
-    recurring = materialize(anchors.where("occurrences > 1"))
-    routed = salted_join(stretches, recurring, ["anchor"], "inner", hot_among(recurring, ["anchor"], "occurrences"))
+    anchors = summarize(stretches, ["anchor"], occurrences="sum(occurrences)", stretches="count(*)", home=home)
+    recurring = materialize(anchors.where("occurrences > 1").drop("occurrences"))
+    routed = salted_join(stretches, recurring, ["anchor"], "inner", hot_among(recurring, ["anchor"], "stretches"))
     return materialize(summarize(routed, ["row_key"], routes="array_sort(collect_set(struct(start, windows, home)))"))
 
 
@@ -127,24 +131,22 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-def _distinct_passages(routed: DataFrame, window: int) -> DataFrame:
-    """Each passage once, with its home and number of copies, and its place if it has only one."""
+def _counted(passages: DataFrame) -> DataFrame:
+    """Each passage once, with its home and number of copies. Its place means something only if it has one copy."""
+    anywhere = {name: f"min({name})" for name in ("start", "windows", "home")}
+    row = "struct(min(row_key.id) AS id, min(row_key.hash) AS hash)"
+    return summarize(passages, ["passage"], row_key=row, **anywhere, copies="sum(copies)")
 
-    def counted(passages: DataFrame) -> DataFrame:
-        anywhere = {name: f"min({name})" for name in ("start", "windows", "home")}
-        row = "struct(min(row_key.id) AS id, min(row_key.hash) AS hash)"
-        return summarize(passages, ["passage"], row_key=row, **anywhere, copies="sum(copies)")
 
-    cut = routed.mapInArrow(partial(_cut_passages, window), f"{_STRETCH}, home long, passage binary")
-    passages = counted(cut.withColumn("copies", F.lit(1)))
-    single_windows = (
-        passages.where("home IS NULL")
-        .selectExpr("*", "split(CAST(passage AS STRING), ' ') AS words")
+def _unique_windows(crowded: DataFrame, window: int) -> DataFrame:
+    """A vote of -1 for each window of the `crowded` passages that has no copy. Its copies could only be among them."""
+    windows = (
+        crowded.selectExpr("*", "split(CAST(passage AS STRING), ' ') AS words")
         .selectExpr("*", "explode(sequence(0, windows - 1)) AS skipped")
-        .withColumn("passage", F.expr(f"CAST(array_join(slice(words, skipped + 1, {window}), ' ') AS BINARY)"))
-        .withColumns({"start": F.expr("start + skipped"), "windows": F.lit(1), "home": F.xxhash64("passage")})
+        .withColumn("passage", F.expr(f"array_join(slice(words, skipped + 1, {window}), ' ')"))
+        .withColumns({"start": F.expr("start + skipped"), "windows": F.lit(1)})
     )
-    return passages.where("home IS NOT NULL").unionByName(counted(single_windows))
+    return _counted(windows).where("copies = 1").selectExpr("row_key", "start", "windows", "-1 AS vote")
 
 
 def _search_shard(window: int, shard: pa.Table) -> pa.Table:
@@ -219,15 +221,17 @@ def remove_repeated_passages(
     routes = _routes(texts, window, shard_words)
     routed = texts.join(routes, "row_key", "left")
 
-    # An estimate: a passage has about twice as many words as windows, and a crowded window travels alone.
-    words = f"aggregate(routes, 0L, (sum, route) -> sum + route.windows * IF(route.home IS NULL, {window}, 2))"
-    routed_words = routes.agg(F.sum(F.expr(words))).first()[0] or 0
-    shards = max(ceil(routed_words / shard_words), shuffle_partitions(documents.sparkSession))
+    cut = routed.where("routes IS NOT NULL").mapInArrow(partial(_cut_passages, window), _PASSAGE)
+    passages = _counted(cut.withColumn("copies", F.lit(1)))
+    # A passage has roughly twice as many words as windows.
+    routed_words = routes.selectExpr("2 * sum(aggregate(routes.windows, 0L, (sum, more) -> sum + more))").first()[0]
+    shards = max(ceil((routed_words or 0) / shard_words), shuffle_partitions(documents.sparkSession))
     findings = (
-        _distinct_passages(routed.where("routes IS NOT NULL"), window)
+        passages.where("home IS NOT NULL")
         .withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(lambda shard: _search_shard(window, shard), f"{_STRETCH}, vote int")
+        .unionByName(_unique_windows(passages.where("home IS NULL"), window))
     )
 
     # Every routed window starts with one vote, which stands where its passage has exact copies.
