@@ -62,6 +62,16 @@ def test_the_single_steps_and_streams(spark, tmp_path, release, capsys):
     assert "_merge" not in capsys.readouterr().out
 
 
+def test_an_optional_table_is_loaded_and_one_load_supersedes(spark, data_dir, warehouse, capsys):
+    assert main(["load-table", warehouse.root, f"{data_dir}/subscriptions.parquet", "subscriptions"]) == 0
+    warehouse.refresh()
+    assert warehouse.read("subscriptions").count() == len(m.read_rows(data_dir, "subscriptions"))
+    rows = [m.raw_row(m.patient("a"), load_id=load_id) for load_id in ("kept", "replaced")]
+    warehouse.replace("raw_bundles", spark.createDataFrame(m.arrow_table("raw_bundles", rows)))
+    assert main(["supersede", warehouse.root, "--load-id", "kept"]) == 0
+    assert "1 documents superseded" in capsys.readouterr().out
+
+
 def test_an_option_that_a_job_lacks_is_refused(data_dir):
     with pytest.raises(SystemExit, match="stg_patient takes no oid"):
         main(["job", "stg_patient", data_dir, "--oid", "5.5"])

@@ -21,6 +21,7 @@ from wardhouse.plans.scheduled import GATES, ScheduledRun
 from wardhouse.quality import gates
 from wardhouse.quality.checks import ChecksFailed
 from wardhouse.session import build_session
+from wardhouse.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.staging import flatten, live_bundles
 from wardhouse.staging.observation import LAB_SYSTEM
@@ -91,6 +92,12 @@ def load_terminology(args: Namespace) -> None:
     releases.install_release(releases.read_release(warehouse.spark, args.release), warehouse)
 
 
+def load_table(args: Namespace) -> None:
+    """Replace one of the optional tables with Parquet data."""
+    warehouse = _warehouse(args)
+    warehouse.replace(args.name, warehouse.spark.read.schema(SCHEMAS[args.name]).parquet(args.parquet))
+
+
 def ingest(args: Namespace) -> None:
     """Load the stages' new files into the raw tables, and flag what they supersede."""
     warehouse = _warehouse(args)
@@ -203,6 +210,7 @@ def _parser() -> ArgumentParser:
 
     add("put", put, "export", "stages")
     add("load-terminology", load_terminology, "warehouse", "release")
+    add("load-table", load_table, "warehouse", "parquet").add_argument("name", choices=OPTIONAL_TABLES)
     ingesting = add("ingest", ingest, "warehouse", "stages")
     add("supersede", flag_replaced, "warehouse").add_argument("--load-id")
     gating = add("gate", gate, "warehouse")

@@ -9,7 +9,7 @@ from wardhouse.operators.timeline import Timeline, total
 
 
 def _interpolated(fraction: float) -> str:
-    position = f"({fraction}D * (_below + copies + _above - 1))"
+    position = f"({fraction}D * (_count - 1))"
     lower, upper = (
         f"max(IF({rounded}({position}) BETWEEN _below AND _below + copies - 1, value, NULL))"
         for rounded in ("floor", "ceil")
@@ -32,7 +32,7 @@ def describe(
     counts = summarize(values, [*keys, "_whole", "value"], copies="count(*)")
     ranked = Timeline.of(counts, list(keys) or ["_whole"], ["value"])
     return summarize(
-        ranked.before(_below=total("copies")).after(_above=total("copies")).rows,
+        ranked.before(_below=total("copies")).overall("_count", "sum(copies)").rows,
         keys,
         value_count="coalesce(sum(copies), 0)",
         mean_value="sum(value * copies) / sum(copies)",

@@ -83,6 +83,14 @@ class Timeline:
         """Add the named aggregates over the key's rows that come after each row."""
         return self._scan(aggregates, "DESC")
 
+    def overall(self, name: str, aggregate: str) -> Self:
+        """Add an SQL aggregate over all of the key's rows, which needs no further sort."""
+        cold = self._cold.selectExpr("*", f"{aggregate} OVER (PARTITION BY {', '.join(self._keys)}) AS {name}")
+        if self._sliced is None:
+            return replace(self, _cold=cold)
+        of_hot_keys = F.broadcast(summarize(self._sliced, self._keys, **{name: aggregate}))
+        return replace(self, _cold=cold, _sliced=join_null_safe(self._sliced, of_hot_keys, self._keys))
+
     def _map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(self, _cold=step(self._cold), _sliced=None if self._sliced is None else step(self._sliced))
 

@@ -61,16 +61,19 @@ class LandedFiles:
 
         A file is one text, or one per non-blank line where its `by_line` column is true.
         """
-        whole_count, oldest, line_paths = chosen.selectExpr(
+        whole_count, oldest, largest, line_paths = chosen.selectExpr(
             "count_if(NOT by_line)",
             "min(unix_micros(modified_at)) FILTER (WHERE NOT by_line)",
+            "max(size_bytes) FILTER (WHERE NOT by_line)",
             "collect_list(path) FILTER (WHERE by_line AND size_bytes > 0)",
         ).first()
         whole = chosen.where("NOT by_line")
         texts = [whole.where("size_bytes = 0").selectExpr("file_name", "1L AS position", "X'' AS content")]
         if oldest is not None:
-            # This filter is applied to the index, so that files of earlier loads are not even opened.
-            recent = self._files.where(f"_metadata.file_modification_time >= timestamp_micros({oldest})")
+            # This filter is applied to the index, so that older and larger files are not even opened.
+            recent = self._files.where(
+                f"_metadata.file_modification_time >= timestamp_micros({oldest}) AND _metadata.file_size <= {largest}"
+            )
             named = recent.join(_beside_content(whole.select("path", "file_name"), whole_count), "path")
             texts.append(named.selectExpr("file_name", "1L AS position", "content"))
         if line_paths:

@@ -51,6 +51,7 @@ SCHEMAS = {
         ends_at timestamp
     """,
 }
+OPTIONAL_TABLES = ("measure_value_sets", "admit_decisions", "profile_elements", "subscriptions")
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
