@@ -119,6 +119,15 @@ def test_empty_files_and_long_foreign_names_are_accounted_for(spark, tmp_path):
     assert warehouse.read("load_manifest").where("stage_name = 'patient'").first().file_count == 4
 
 
+def test_senders_may_drop_files_of_awkward_names(warehouse, folders):
+    stems = ("2025-04-01T10:00", "a%20b+c #?", "Карта [1]")
+    names = {f"{stem}{suffix}" for stem in stems for suffix in (".json", ".lines.json")}
+    for name in names:
+        Path(folders[PATIENT], name).write_text("{}")
+    Loader(warehouse).ingest(folders)
+    assert {row.source_filename for row in warehouse.read("raw_bundles").collect()} == {*names, "charts.lines.json"}
+
+
 def test_a_load_reads_its_files_without_python(spark, folders):
     source, files = list_stages(spark, folders)
     texts = source.read_texts(files.selectExpr("*", "endswith(file_name, '.lines.json') AS by_line"))

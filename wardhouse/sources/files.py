@@ -18,6 +18,8 @@ from wardhouse.sources.uploads import sender_name
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Up to this many paths are sent to every task, which spares shuffling the files' content.
 MAX_BROADCAST_PATHS = 1_000_000
+# Senders write no checksum files, and Hadoop's search for one fails on a name with a colon.
+_RAW_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def plain_path(uri: str) -> str:
@@ -45,8 +47,8 @@ class LandedFiles:
 
     def __init__(self, spark: SparkSession, paths: Iterable[str]):
         self._spark = spark
-        reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-        self._files = reader.load([literal_path(path) for path in paths])
+        reader = spark.read.options(**_RAW_LOCAL_FILES, recursiveFileLookup=True).schema(BINARY_FILE_SCHEMA)
+        self._files = reader.load([literal_path(path) for path in paths], "binaryFile")
 
     def listing(self) -> DataFrame:
         """Rows of path, file_name, size_bytes and modified_at, which is null for an empty file."""
@@ -83,7 +85,8 @@ class LandedFiles:
     def _numbered_lines(self, paths: list[str]) -> DataFrame:
         """Spark splits large files among tasks. A first pass counts the lines of each split to number them."""
         lines = (
-            self._spark.read.text([literal_path(path) for path in paths], lineSep="\n")
+            self._spark.read.options(**_RAW_LOCAL_FILES)
+            .text([literal_path(path) for path in paths], lineSep="\n")
             .where(r"value RLIKE r'\S'")
             .selectExpr(
                 "_metadata.file_path AS uri",
