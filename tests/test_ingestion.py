@@ -200,7 +200,7 @@ def test_supersession_costs_what_the_load_costs_and_keeps_the_clustering(warehou
     assert [row.raw_id for row in supersede(warehouse).collect()] == ["old 03"]
     assert len(set(clustered.inputFiles()) - set(warehouse.read("raw_bundles").inputFiles())) == 1
 
-    monkeypatch.setattr(flags, "FLAGS_PER_ROUND", 12)
+    monkeypatch.setattr(flags, "FLAGS_PER_BATCH", 12)
     add_load(warehouse, [m.raw_row(m.patient(f"p{n}"), loaded="2025-03-01") for n in range(0, 80, 2)])
     assert supersede(warehouse).count() == 40
     old = warehouse.read("raw_bundles").where("startswith(raw_bundle_id, 'old')")

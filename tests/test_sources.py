@@ -124,6 +124,20 @@ def test_a_batch_reads_and_compacts_only_the_buckets_of_its_keys(spark, warehous
     assert ids(table.read()) == list(range(200))
 
 
+def test_compaction_leaves_a_large_old_part_alone_and_keeps_what_hides_its_rows(spark, warehouse):
+    warehouse.max_parts = 2
+    table = KeyedTable(warehouse, "keyed", ["id"])
+    with warehouse.commit() as commit:
+        table.merge(commit, spark.range(40_000))
+    bulk = set(warehouse.parts("keyed"))
+    for _ in range(2):
+        with warehouse.commit() as commit:
+            table.merge(commit, spark.range(0), deleted_keys=spark.range(7, 8))
+    table.compact()
+    assert bulk < set(warehouse.parts("keyed")) and len(warehouse.parts("keyed")) == len(bulk) + 1
+    assert table.read().count() == 39_999
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_a_scope_takes_only_its_own(spark):
     kept = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -22,7 +22,8 @@ def recluster(warehouse: Warehouse, stage: Stage) -> DataFrame:
     data_files = max(math.ceil(stored_bytes / DATA_FILE_BYTES), spark.sparkContext.defaultParallelism)
     order = ["source_filename", stage.id_column]
     clustered = warehouse.read(stage.table).repartitionByRange(data_files, *order).sortWithinPartitions(*order)
-    return warehouse.rewrite(stage.table, clustered)
+    warehouse.rewrite(stage.table, warehouse.parts(stage.table), clustered)
+    return warehouse.read(stage.table)
 
 
 def layout_report(raw: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from wardhouse.sources.files import plain_path
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.warehouse import Commit, Warehouse
 
-# Data files are rewritten in rounds with about this many flags, whose ids are sent to every task.
-FLAGS_PER_ROUND = 2_000_000
+# Data files are rewritten in batches with about this many flags, whose ids are sent to every task.
+FLAGS_PER_BATCH = 2_000_000
 
 
 def live_rows(warehouse: Warehouse, stage: Stage) -> DataFrame:
@@ -27,10 +27,10 @@ def live_rows(warehouse: Warehouse, stage: Stage) -> DataFrame:
     )
 
 
-def _rounds(flags_per_file: dict[str, int]) -> Iterator[list[str]]:
+def _batches(flags_per_file: dict[str, int]) -> Iterator[list[str]]:
     files, flags = [], 0
     for file, count in sorted(flags_per_file.items()):
-        if files and flags + count > FLAGS_PER_ROUND:
+        if files and flags + count > FLAGS_PER_BATCH:
             yield files
             files, flags = [], 0
         files.append(file)
@@ -47,7 +47,7 @@ def set_flags(
     shuffled, any clustering is kept, and all other data files stay where they are.
     """
     replacements = []
-    for files in _rounds(flags_per_file):
+    for files in _batches(flags_per_file):
         ids = outdated.where(F.col("data_file").between(files[0], files[-1])).select("raw_id")
         raw = warehouse.read(stage.table, paths=files).withColumn("origin", F.md5("_metadata.file_path"))
         marked = raw.join(F.broadcast(ids), F.col(stage.id_column) == F.col("raw_id"), "left")

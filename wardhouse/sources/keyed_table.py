@@ -47,17 +47,26 @@ class BucketedTable:
         return lookup(rows, wanted.select(self.keys).distinct(), self.keys, "left_semi")
 
     def compact(self) -> None:
-        """Rewrite those buckets in which many small parts have piled up."""
-        buckets = self._parts_by_bucket().values()
-        if crowded := [part for parts in buckets if len(parts) > self.warehouse.max_parts for part in parts]:
-            with self.warehouse.commit() as commit:
-                commit.swap_parts(self.name, crowded, self._write(commit, self._folded(crowded)))
+        """Merge the small parts of those buckets in which many have piled up."""
+        of_whole_buckets, recent = [], []
+        for parts in self._parts_by_bucket().values():
+            piled_up = self.warehouse.piled_up(parts)
+            (of_whole_buckets if piled_up == parts else recent).extend(piled_up)
+        with self.warehouse.commit() as commit:
+            for parts, rows_of in ((of_whole_buckets, self._folded), (recent, self._stored)):
+                if parts:
+                    commit.swap_parts(self.name, parts, self._write(commit, rows_of(parts)))
+
+    def _stored(self, parts: list[str]) -> DataFrame:
+        return self.warehouse.read(self.name, paths=parts)
 
     def _rows_of(self, parts: list[str]) -> DataFrame:
-        return self.warehouse.read(self.name, paths=parts)
+        """What readers see of whole buckets."""
+        return self._stored(parts)
 
     def _folded(self, parts: list[str]) -> DataFrame:
-        return self._rows_of(parts)
+        """What has to be stored of whole buckets."""
+        return self._stored(parts)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(self._buckets))
@@ -94,7 +103,7 @@ class KeyedTable(BucketedTable):
         return self.warehouse.progress(f"{self.name} merges")
 
     def _rows_of(self, parts: list[str]) -> DataFrame:
-        changes = super()._rows_of(parts)
+        changes = self._stored(parts)
         rows = changes.where("NOT _deleted")
         if self._last_merge() > 0:
             # Merge 0 holds the bulk of the table and hides nothing, so it stays out of this side.

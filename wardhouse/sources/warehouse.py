@@ -208,15 +208,23 @@ class Warehouse:
         with self.commit() as commit:
             return commit.replace(table, rows, partition_by)
 
-    def rewrite(self, table: str, same_rows: DataFrame) -> DataFrame:
-        """Store a table's own rows anew, in another layout, and return the table."""
-        if parts := self.parts(table):
+    def rewrite(self, table: str, parts: list[str], same_rows: DataFrame) -> None:
+        """Store the rows of some `parts` of a table anew, as one part in another layout."""
+        if parts:
             with self.commit() as commit:
                 same_rows.write.parquet(path := commit.new_folder(table))
                 commit.swap_parts(table, parts, [path])
-        return self.read(table)
+
+    def piled_up(self, parts: list[str]) -> list[str]:
+        """Of too many parts, oldest first, those to merge. One that outweighs all after it is left alone."""
+        if len(parts) <= self.max_parts:
+            return []
+        sizes, kept = [Folder(self.spark, part).size_bytes() for part in parts], 0
+        while kept < self.max_parts // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return parts[kept:]
 
     def compact(self, table: str) -> None:
-        """Rewrite a table as one part once many small appends have piled up."""
-        if len(self.parts(table)) > self.max_parts:
-            self.rewrite(table, self.read(table))
+        """Merge a table's small parts once many have piled up."""
+        if parts := self.piled_up(self.parts(table)):
+            self.rewrite(table, parts, self.read(table, paths=parts))

@@ -32,7 +32,7 @@ def _leaves(resource: str) -> str:
     state = "struct<open array<struct<path string, value variant, kind string>>, leaves array<string>>"
     start = f"CAST(struct(array(struct(NULL, {resource}, 'object')), array()) AS {state})"
     inner = f"aggregate({_LOOP}, upper, (level, step) -> IF(size(level.open) = 0, level, {_descend('level')}))"
-    return f"aggregate({_LOOP}, {start}, (upper, round) -> IF(size(upper.open) = 0, upper, {inner})).leaves"
+    return f"aggregate({_LOOP}, {start}, (upper, lap) -> IF(size(upper.open) = 0, upper, {inner})).leaves"
 
 
 def profile_fields(bundles: DataFrame) -> DataFrame:
