@@ -27,7 +27,7 @@ from wardhouse.sources.scratch import materialize
 
 BUCKET_BYTES = 32 << 20
 _RECORD_OVERHEAD_BYTES = 256
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK = 32
 
 _PREFERENCE = [("chars", "descending"), ("doc_id", "ascending"), ("record", "ascending")]
 _VERDICT = ["keep_record", "keep_id", "group_size"]
