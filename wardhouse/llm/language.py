@@ -137,8 +137,9 @@ class LanguageModels:
     def train(cls, documents: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> Self:
         """Count the contexts of up to `order` bytes in every whole text whose `lang` is not null.
 
-        The trees keep the `max_grams` grams that have the greatest share of their own language. That
-        bounds what is collected and broadcast; rarer grams are coded through escapes.
+        The trees keep up to `max_grams` grams, those with the greatest share of their own language, and
+        none with a share under one in `max_grams`. That bounds what is ranked, collected and
+        broadcast; rarer grams are coded through escapes.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -151,9 +152,9 @@ class LanguageModels:
         )
         grams = materialize(summarize(suffixes, ["lang", "depth", "gram"], count="sum(count)"))
         sizes = summarize(grams.where("depth = 0"), ["lang"], size="sum(count)")
+        frequent = lookup(grams, sizes, ["lang"], "inner").where(f"count / size >= 1 / {max_grams}")
         # A gram's shorter forms are at least as frequent and sort before it, so the trees stay whole.
-        ranked = lookup(grams, sizes, ["lang"], "inner").orderBy(F.expr("count / size").desc(), "depth", "lang", "gram")
-        kept = ranked.limit(max_grams).toArrow()
+        kept = frequent.orderBy(F.expr("count / size").desc(), "depth", "lang", "gram").limit(max_grams).toArrow()
         statistics = {}
         for language in sorted(kept["lang"].unique().to_pylist()):
             own = kept.filter(pc.equal(kept["lang"], language))
