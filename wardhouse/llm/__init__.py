@@ -2,6 +2,7 @@
 
 Every operator takes a DataFrame with `doc_id` and `text` and reads only the columns that it names,
 so other columns never clash. A null text counts as empty, a null `doc_id` is carried along, every
-input row counts even if it repeats another, and an empty table gives an empty result.
+input row counts even if it repeats another, and an empty table gives an empty result. A text of any
+length is processed whole, with memory in proportion to that one text.
 `wardhouse.llm.jobs` applies the operators to a folder of tables.
 """

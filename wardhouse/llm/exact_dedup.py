@@ -30,7 +30,7 @@ _RECORD_OVERHEAD_BYTES = 256
 _BUCKETS_PER_TASK = 32
 
 _PREFERENCE = [("chars", "descending"), ("doc_id", "ascending"), ("record", "ascending")]
-_VERDICT = ["keep_record", "keep_id", "group_size"]
+_OUTCOME = ["keep_record", "keep_id", "group_size"]
 _SPILL_SCHEMA = f"""
     record long, doc_id long, row_key {ROW_KEY}, chars int, content binary, text_sha256 string,
     bytes long, is_final boolean, keep_record long, keep_id long, group_size long
@@ -96,7 +96,7 @@ def _first_spill(documents: DataFrame, bucket_bytes: int) -> DataFrame:
 
 
 def _partition(records: DataFrame, bucket_bytes: int, depth: int) -> DataFrame:
-    """The final verdict on each of the spilled `records`."""
+    """The final decision on each of the spilled `records`."""
     total = records.agg(F.sum("bytes")).first()[0] or 0
     count = max(ceil(2 * total / bucket_bytes), _BUCKETS_PER_TASK * shuffle_partitions(records.sparkSession))
     hashed = records.withColumn("bucket", F.expr(f"pmod(xxhash64(text_sha256, {depth}), {count})"))
@@ -119,13 +119,13 @@ def _partition(records: DataFrame, bucket_bytes: int, depth: int) -> DataFrame:
 
 
 def _settle(spill: DataFrame, bucket_bytes: int, depth: int) -> DataFrame:
-    """Decide the records that still hold content, and pass their verdicts to the copies that point at them.
+    """Decide the records that still hold content, and pass the outcome to the copies that point at them.
 
     Only records of one slice point at the same one, so the join has no hot key.
     """
     decided = _partition(spill.where("record = keep_record"), bucket_bytes, depth)
-    verdicts = decided.selectExpr("record AS pointer", *_VERDICT)
-    return spill.withColumn("pointer", F.col("keep_record")).drop(*_VERDICT).join(verdicts, "pointer").drop("pointer")
+    outcomes = decided.selectExpr("record AS pointer", *_OUTCOME)
+    return spill.withColumn("pointer", F.col("keep_record")).drop(*_OUTCOME).join(outcomes, "pointer").drop("pointer")
 
 
 def exact_duplicate_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -135,6 +135,7 @@ def exact_duplicate_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTE
     that text_sha256 digests; null, empty and blank texts are one group. Exactly one row of a group
     is kept, even among repeated rows: the one with most code points, then the least doc_id, null last.
     `bucket_bytes` bounds the content that a task holds at once, unless single texts are nearly as large.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     settled = _settle(_first_spill(documents, bucket_bytes), bucket_bytes, 0)
     kept = "record = keep_record AS kept"

@@ -99,7 +99,11 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """One row per input row: doc_id and fingerprint. Nothing is shuffled."""
+    """One row per input row: doc_id and fingerprint. Nothing is shuffled.
+
+    A null or empty text has `EMPTY`, and repeated rows have equal fingerprints.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
+    """
     return documents.select(doc_id(), fingerprint_of("text").alias("fingerprint"))
 
 

@@ -166,7 +166,8 @@ class LanguageModels:
 
         The score is the language's posterior probability under equal priors; of tied languages the
         first by name wins. A text that is null or has no letter, like any text if no language has
-        been learned, is `UNDETERMINED` with a score of 0 and null bits. Nothing is shuffled.
+        been learned, is `UNDETERMINED` with a score of 0 and null bits. Repeated rows agree.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
         """
         order, shared = self.order, documents.sparkSession.sparkContext.broadcast(self.statistics)
 

@@ -23,6 +23,10 @@ _GREATEST_QUALITY = 1e9
 _BANDS_PER_TASK = 2
 
 
+def _source() -> Column:
+    return F.col("source").cast("string")
+
+
 def lexical_variety(text_words: Column) -> Column:
     """A quality weight from 0 to 1 that is low for repetitive texts and hardly depends on length."""
     return F.pow(F.log(F.size(F.array_distinct(text_words)) + 2) / F.log(F.size(text_words) + 2), 4)
@@ -31,7 +35,7 @@ def lexical_variety(text_words: Column) -> Column:
 def repeating_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Rows of (source, weight) that deal out `cycle` again and again to the sources by code point, null last."""
     order = F.asc_nulls_last("source")
-    ranges = documents.select("source").distinct().repartitionByRange(order)
+    ranges = documents.select(_source()).distinct().repartitionByRange(order)
     sources = materialize(ranges.withColumns({"range": F.spark_partition_id(), "whole": F.lit(0)}))
     ranked = with_sum_before(sources, "rank", F.lit(1), "whole", F.col("range"), [order])
     weight = F.get(F.lit([float(each) for each in cycle]), (F.col("rank") % len(cycle)).cast("int"))
@@ -78,9 +82,11 @@ def plan_mix(
     most `max_epochs` times, and a source misses its target by half a document at most. `quality`
     is a column, or a function of the array of words; where it is null or not positive, the document
     is drawn last. The same rows and `seed` give the same mix, however they are partitioned.
+    A null or blank text has size 0. Repeated rows draw the same key and are taken one after the other.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     given = quality if isinstance(quality, Column) else F.lit(None)
-    split = documents.select(doc_id(), "source", row_key(), words().alias("words"), given.alias("given"))
+    split = documents.select(doc_id(), _source(), row_key(), words().alias("words"), given.alias("given"))
     weight = F.col("given") if isinstance(quality, Column) else quality(F.col("words"))
     # A band of this width holds under one task's share of a source, whatever the quality weights are.
     bands_per_unit = _BANDS_PER_TASK * shuffle_partitions(documents.sparkSession)

@@ -144,6 +144,8 @@ def pack_documents(
     32-bit integers. A sequence holds at most `capacity` ids, at offsets without gaps; its id is
     unique, but ids are not consecutive. A pool, which is one Arrow batch or about `pool_bytes` of its
     text, leaves unfilled at most the share `max_padding` of its tokens, or less than one sequence.
+    Pieces of equal length are placed in the order of doc_id, null first.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

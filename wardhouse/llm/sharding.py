@@ -61,7 +61,8 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
 
     doc_id and the shard count alone decide the shard, so equal texts need not share one. Slots
     count from 0 without gaps, in an order shuffled by `seed`; repeated rows get neighbouring slots.
-    Texts are never shuffled, and no shard has to fit in a task.
+    A null text is empty and a null doc_id goes where 0 does. No shard has to fit in a task.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     placed = materialize(
         documents.select(

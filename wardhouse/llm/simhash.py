@@ -52,7 +52,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def simhash(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
     """A long whose bits are those set in over half of the XXH64 hashes of the text's word shingles.
 
-    A to Z count as lower case. A text of too few words is one shingle, and one without words gives 0.
+    A tied bit is 0, and A to Z count as lower case. A text of too few words is one shingle, and a
+    null one or one without words gives 0.
     """
 
     @F.arrow_udf("long")
@@ -198,6 +199,7 @@ def near_duplicate_groups(
 
     Texts without words have fingerprint 0 and are linked like any others. A null doc_id never names
     a group, so component_id is null only for a group in which all ids are. Texts are never shuffled.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     fingerprints = documents.select(doc_id(), row_key(), simhash("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(fingerprints, max_distance)
@@ -208,7 +210,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of near duplicates, the one document with the least doc_id, with all its columns.
 
-    Groups without any doc_id keep one document per fingerprint.
+    Of repeated rows one stays. Groups without any doc_id keep one document per fingerprint.
     """
     leaders = near_duplicate_groups(documents, shingle_words, max_distance).where("doc_id <=> component_id")
     chosen = summarize(leaders, ["component_id", "fingerprint"], row_key="min(row_key)", repeats="count(*)")

@@ -113,7 +113,8 @@ def extract_main_text(pages: DataFrame, keep_ratio: float = KEEP_RATIO) -> DataF
     Blocks are joined by an empty line. A page's main branch is the one with the most important text,
     and a branch beside it stays if it has `keep_ratio` of its importance. Null html, or a page of
     furniture only, gives an empty text; a page without a host is judged by its markup alone.
-    Repeated rows get the same text.
+    Of tied branches the first is the main one, and repeated rows get the same text.
+    Pages of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     keyed = pages.select(
         F.xxhash64("page_id", "url", "html").alias("page"),

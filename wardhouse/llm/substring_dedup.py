@@ -212,8 +212,9 @@ def remove_repeated_passages(
 
     A word goes if it lies in `window` consecutive words that also start anywhere else in the input,
     in the same document or a repeated row too. Every occurrence goes. Kept words are joined by one
-    space, and a text shorter than the window keeps all. `shard_words` is the typical size of an
-    index, which never changes the result.
+    space, and a text shorter than the window keeps all; a null one has no words. `shard_words` is the
+    typical size of an index, which never changes the result.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -229,10 +229,14 @@ class Lexicon:
 
 
 def score_documents(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per input row: doc_id and score. Nothing is shuffled."""
+    """One row per input row: doc_id and score. Nothing is shuffled.
+
+    A null or empty text gets the lowest score, and repeated rows get equal ones.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
+    """
     return documents.select(doc_id(), lexicon.score().alias("score"))
 
 
 def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below `threshold`, with all their columns."""
+    """The documents that score below `threshold`, with all their columns. One that ties with it goes."""
     return documents.where(lexicon.score() < threshold)
