@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before has kept, and the folder of the
-corpus's tables. All but the last return documents with their columns unchanged. A null text counts
-as empty, and an empty table passes through every stage.
+corpus's tables. All but the last return documents with their columns unchanged, extra ones
+too. Texts of any length are read whole, and a null one counts as empty. A null doc_id is carried
+along, a null source is a source, one of repeated rows survives either deduplication, and an empty
+table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
