@@ -116,6 +116,13 @@ def test_a_well_formed_document_that_cannot_be_read_is_an_error(spark):
         whole_resources(raw).count()
 
 
+def test_a_chart_nested_too_deeply_is_rejected_by_a_load_and_stops_staging(spark):
+    raw = bundles(spark, m.raw_row(raw_bundle='{"entry":[{"resource":{"x":' + "[" * 50_000 + "]" * 50_000 + "}}]}"))
+    assert not with_entry_count(raw, "raw_bundle").first().is_json
+    with pytest.raises(Exception, match="too deeply nested"):
+        flatten(raw, PATIENT).count()
+
+
 def test_copies_collapse_whatever_their_key_order(spark):
     resources = [m.patient("a"), m.encounter("a")]
     resorted = json.dumps(json.loads(m.document(*resources)), sort_keys=True, indent=1)

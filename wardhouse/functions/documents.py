@@ -3,7 +3,7 @@
 Spark's parsers stop after the first value and accept whatever follows, so two documents run
 together would pass as one. Here the text is parsed as the first element of an array whose second
 element marks the end. No sender can know the key of either, so that mark lands in second place
-only if the text is exactly one value. Nesting deeper than 1,000 levels counts as malformed.
+only if the text is exactly one value.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,46 +12,56 @@ from secrets import token_hex
 from pyspark.sql import DataFrame
 
 _START_KEY, _END_KEY = (f"{end}_{token_hex(8)}" for end in ("start", "end"))
-_STRICT_JSON = """map(
+_STRICT_JSON = """
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'irregular'
-)"""
+"""
+_WITHOUT_LIMITS = f"{_STRICT_JSON}, 'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647'"
 _ANY_ENTRIES = "entry array<variant>"
-_TOO_LARGE = "a well-formed document cannot be read, because a wanted part of it is too large for a VARIANT"
+_TOO_LARGE = "a well-formed document is too large or too deeply nested to be read"
 
 
-def with_document(rows: DataFrame, text: str, fields: str, looser: Sequence[str] = ()) -> DataFrame:
+def with_document(
+    rows: DataFrame, text: str, fields: str, looser: Sequence[str] = (), required: bool = False
+) -> DataFrame:
     """Parse the SQL expression `text`, and add two columns.
 
     is_json tells whether the text is one well-formed JSON value. document is a struct of the
     declared `fields` if that value is an object, and null otherwise. A member of another shape
     than declared is null and leaves the others intact. The parser does not guarantee that, so the
     rare irregular document is read again with each of the `looser` declarations, which take parts
-    of it as VARIANTs, until one fits. A well-formed document that none fits is an error.
+    of it as VARIANTs, until one fits.
+
+    None fits an object that is nested over 1,000 levels deep or has a wanted value of over 128 MB.
+    That is an error if the document is `required`, and otherwise it counts as malformed.
     """
     wrapped = f"""concat('{{"{_START_KEY}":[', {text}, ',{{"{_END_KEY}":1}}]}}')"""
 
     def outcome(element: str) -> str:
         return f"struct<{_START_KEY} array<{element}>, irregular string>"
 
-    def parsed(element: str) -> str:
-        return f"from_json({wrapped}, '{outcome(element)}', {_STRICT_JSON})"
+    def parsed(element: str, options: str = _STRICT_JSON) -> str:
+        return f"from_json({wrapped}, '{outcome(element)}', map({options}))"
+
+    def reaches_end(result: str) -> str:
+        return f"get({result}.{_START_KEY}, 1).{_END_KEY} IS NOT NULL"
 
     exact, *fallbacks = [*(f"struct<{each}, {_END_KEY} int>" for each in (fields, *looser)), "variant"]
-    is_well_formed = f"contains(get({parsed('string')}.{_START_KEY}, 1), '{_END_KEY}')"
     retries = [f"try_cast({parsed(element)} AS {outcome(exact)})" for element in fallbacks]
-    retries.append(f"IF({is_well_formed}, raise_error('{_TOO_LARGE}'), NULL)")
+    if required:
+        is_object = reaches_end(parsed(f"struct<{_END_KEY} int>", _WITHOUT_LIMITS))
+        retries.append(f"IF({is_object}, raise_error('{_TOO_LARGE}'), NULL)")
     # Each attempt is a step of its own, so that it is computed once and only where the last one failed.
     rows = rows.selectExpr("*", f"{parsed(exact)} AS _read")
     for retry in retries:
         rows = rows.selectExpr("* EXCEPT (_read)", f"IF(_read.irregular IS NULL, _read, {retry}) AS _read")
-    is_json = f"get(_read.{_START_KEY}, 1).{_END_KEY} IS NOT NULL"
+    is_json = f"{reaches_end('_read')} AND _read.irregular IS NULL"
     document = f"IF({is_json}, get(_read.{_START_KEY}, 0), NULL)"
     return rows.selectExpr("* EXCEPT (_read)", f"{is_json} AS is_json", f"{document} AS document")
 
 
 def with_bundle(rows: DataFrame, text: str, resource: Mapping[str, str] | None = None) -> DataFrame:
-    """`with_document` for a bundle: document.entry.resource has the fields and types `resource`, or is a VARIANT.
+    """A required bundle, whose document.entry.resource has the fields and types `resource` or is a VARIANT.
 
     A misshapen field or entry costs only itself, and unwanted fields may have any size.
     """
@@ -60,8 +70,9 @@ def with_bundle(rows: DataFrame, text: str, resource: Mapping[str, str] | None =
         return f"entry array<struct<resource struct<{', '.join(map(' '.join, types.items()))}>>>"
 
     if resource is None:
-        return with_document(rows, text, "entry array<struct<resource variant>>", [_ANY_ENTRIES])
-    return with_document(rows, text, entries(resource), [entries(dict.fromkeys(resource, "variant")), _ANY_ENTRIES])
+        return with_document(rows, text, "entry array<struct<resource variant>>", [_ANY_ENTRIES], required=True)
+    any_fields = entries(dict.fromkeys(resource, "variant"))
+    return with_document(rows, text, entries(resource), [any_fields, _ANY_ENTRIES], required=True)
 
 
 def with_entry_count(rows: DataFrame, text: str) -> DataFrame:
