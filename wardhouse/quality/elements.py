@@ -90,7 +90,7 @@ def broken_definitions(fields: str) -> str:
     parents = f"aggregate(it.parent_keys, array({fields}), (objects, step) -> {descend})"
     is_variant = "startswith(field.key, it.name) AND substr(field.key, length(it.name) + 1, 1) BETWEEN 'A' AND 'Z'"
     is_member = f"IF(it.is_choice, {is_variant}, field.key = it.name) AND NOT is_variant_null(field.value)"
-    kind, values = fhir.json_kind("item"), _values("members")
+    kind = fhir.json_kind("item")
     has_other_type = f"""CASE
         WHEN it.value_type IN ('string', 'boolean', 'object') THEN {kind} <> it.value_type
         WHEN it.value_type = 'decimal' THEN {kind} <> 'number'
@@ -98,14 +98,16 @@ def broken_definitions(fields: str) -> str:
         WHEN it.value_type = 'time' THEN {fhir.instant("item", of=fhir.ROW)} IS NULL
     END"""
     rules = {
-        "'required'": f"it.min_count > 0 AND size({values}) < it.min_count",
-        "IF(it.is_choice, 'one_choice', 'cardinality')": f"size({values}) > it.max_count",
+        "'required'": "size(items) < it.min_count",
+        "IF(it.is_choice, 'one_choice', 'cardinality')": "size(items) > it.max_count",
         "'json_kind'": f"""exists(members, item -> ({kind} = 'array') <> it.is_array)
-            OR exists({values}, item -> {has_other_type})""",
-        "'binding'": f"""it.allowed_codes IS NOT NULL
-            AND exists({values}, item -> array_contains(it.allowed_codes, CAST(item AS STRING)) IS NOT TRUE)""",
+            OR exists(items, item -> {has_other_type})""",
+        "'binding'": """it.allowed_codes IS NOT NULL
+            AND exists(items, item -> array_contains(it.allowed_codes, CAST(item AS STRING)) IS NOT TRUE)""",
     }
-    of_parent = f"array({', '.join(f'IF({is_broken}, {rule}, NULL)' for rule, is_broken in rules.items())})"
+    checked = f"array({', '.join(f'IF({is_broken}, {rule}, NULL)' for rule, is_broken in rules.items())})"
+    absent = "array(IF(it.min_count > 0, 'required', NULL))"
+    of_parent = f"IF(size(members) = 0, {absent}, transform(array({_values('members')}), items -> {checked})[0])"
     per_parent = f"transform({parents}, parent -> filter(parent, field -> {is_member}).value)"
     broken = f"array_compact(flatten(transform({per_parent}, members -> {of_parent})))"
     label = "struct(it.profile AS profile, it.path AS element, broken AS rule, 'error' AS severity)"
