@@ -187,3 +187,13 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path, piece_b
     found = landed.read_texts(landed.listing().withColumn("by_line", F.lit(True))).collect()
     assert {row.file_name for row in found} == {"big [1]+{2}.json"}
     assert sorted((row.position, row.content.decode()) for row in found) == list(enumerate(filter(str.strip, lines), 1))
+
+
+def test_lines_are_never_misnumbered_if_the_splits_change_between_the_passes(spark, tmp_path):
+    (tmp_path / "big").write_text("line\n" * 100)
+    session = spark.newSession()
+    landed = LandedFiles(session, [str(tmp_path)])
+    texts = landed.read_texts(landed.listing().withColumn("by_line", F.lit(True)))
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    with pytest.raises(Exception, match="changed while"):
+        texts.collect()

@@ -47,6 +47,8 @@ def _defaults(spark: SparkSession) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
     # Left alone, a file stream starts one task per landed file just to look up its size.
     by_size = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(2 * cores, 16))}
+    # Left alone, this follows the live executors, and two scans of one file could be split differently.
+    by_size["spark.sql.files.minPartitionNum"] = str(cores)
     if is_local(spark):
         by_size["spark.sql.shuffle.partitions"] = str(cores)
     return DEFAULT_SETTINGS | by_size

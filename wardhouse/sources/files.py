@@ -95,14 +95,16 @@ class LandedFiles:
                 "CAST(value AS BINARY) AS line",
             )
         )
-        counted = summarize(lines, ["uri", "split"], first_serial="min(serial)", lines="count(*)")
-        lines_before = "sum(lines) OVER (PARTITION BY uri ORDER BY split) - lines"
-        name = sender_name(plain_path("uri"))
         splits = materialize(
-            counted.selectExpr("uri", "split", f"{lines_before} - first_serial + 1 AS shift", f"{name} AS file_name")
+            summarize(lines, ["uri", "split"], first_serial="min(serial)", lines="count(*)").selectExpr(
+                "*",
+                "sum(lines) OVER (PARTITION BY uri ORDER BY split) - lines AS lines_before",
+                f"{sender_name(plain_path('uri'))} AS file_name",
+            )
         )
+        in_split, changed = "serial - first_serial + 1", "raise_error(uri || ' changed while it was being loaded')"
         return lines.join(_beside_content(splits, splits.count()), ["uri", "split"], "left").selectExpr(
             "file_name",
-            "serial + shift AS position",
+            f"IF({in_split} BETWEEN 1 AND lines, lines_before + {in_split}, {changed}) AS position",
             "IF(endswith(line, X'0D'), substr(line, 1, length(line) - 1), line) AS content",
         )
