@@ -41,6 +41,12 @@ def texts_of(spark, rows) -> list[str]:
             '<section class="comments"><article>a reader comment, far longer than the body</article></section>',
             ["title", "body"],
         ),
+        (
+            "<div class=a>hello</div><div class=b><h1>title</h1></div><div class=c>lead</div>"
+            "<div class=d>the first paragraph</div><ul><li>item</ul><div class=d>the last</div>"
+            "<div class=e><div><p>reader<p>nice</div><div><p>other<p>no</div></div>",
+            ["title", "lead", "the first paragraph", "item", "the last"],
+        ),
     ],
     ids=lambda value: str(value)[:30],
 )

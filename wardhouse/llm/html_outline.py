@@ -34,9 +34,10 @@ IMPLIED_ENDS = {
 }
 # Words by which classes, ids and roles commonly name page furniture and articles.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright discussion footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -57,11 +58,13 @@ _OVERLONG_NUMBER = re.compile(r"&#\d{64,};?")
 class Branch:
     """A layout element. `node` is the same on every page of the site that has an element at this path.
 
+    `kind` is shared by elements whose paths differ only in which of several like siblings they take.
     `furniture` counts the elements on the path that call themselves a menu, an advert or the like.
     `texts` are its own blocks; the page's blocks from `start` to before `stop` lie in it at any depth.
     """
 
     node: int
+    kind: int = 0
     furniture: int = 0
     in_article: bool = False
     start: int = 0
@@ -71,6 +74,12 @@ class Branch:
     texts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
+    def encloses(self, other: "Branch") -> bool:
+        return self.start <= other.start and other.stop <= self.stop
+
+    def has_title(self) -> bool:
+        return any(label.partition(".")[0] == "h1" for label in self.children)
+
 
 class _Open(NamedTuple):
     tag: str
@@ -159,8 +168,8 @@ class _Reader:
         ordinal = parent.siblings[label] = parent.siblings.get(label, 0) + 1
         is_article = tag in ARTICLE_TAGS or not ARTICLE_WORDS.isdisjoint(words)
         in_article = (parent.in_article or is_article) and not is_furniture
-        node = _node(f"{label}#{ordinal}", parent.node)
-        return Branch(node, parent.furniture + is_furniture, in_article, start=len(self.blocks))
+        node, kind = _node(f"{label}#{ordinal}", parent.node), _node(label, parent.kind)
+        return Branch(node, kind, parent.furniture + is_furniture, in_article, start=len(self.blocks))
 
 
 def read_blocks(site: str, html: str) -> list[tuple[Branch, str]]:

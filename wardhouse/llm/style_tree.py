@@ -6,7 +6,8 @@ template; what varies is important. The trees of all hosts are one table of node
 aggregation, so that a host may have any share of the pages.
 
 Entropy says nothing about a site of one page, and reader comments or rotating adverts vary as much
-as articles do. So a node's importance is weighted by what its markup calls it and by its links.
+as articles do. So a node's importance is weighted by what its markup calls it and by its links,
+and the article is taken to run from its title to the last branch that is like its main one.
 """
 
 from collections import Counter
@@ -81,11 +82,8 @@ def node_importance(branches: DataFrame) -> DataFrame:
     return entropies.selectExpr("*", f"round(1 - {sameness} * (pages - 1) / pages, 9) AS importance")
 
 
-def main_text(blocks: list[tuple[Branch, str]], importance: Mapping[int, float], keep_ratio: float) -> str:
-    """The blocks whose branch is nearly as important as the page's main one. A node of one page has importance 1."""
-    chars: Counter[Branch] = Counter()
-    for branch, text in blocks:
-        chars[branch] += len(text)
+def _weighted(chars: Mapping[Branch, int], importance: Mapping[int, float]) -> dict[Branch, float]:
+    """The weighted importance of those branches that are not plainly noise. A node of one page has importance 1."""
     # Furniture may wrap the whole article, but nothing in deeper furniture than the article is part of it.
     wrapping = min((branch.furniture for branch in chars if branch.in_article), default=0)
     scores = {}
@@ -96,15 +94,28 @@ def main_text(blocks: list[tuple[Branch, str]], importance: Mapping[int, float],
             scores[branch] = ARTICLE_WEIGHT * score
         elif score >= LEAST_IMPORTANCE:
             scores[branch] = score
-    if not scores:
-        return ""
-    main = max(scores, key=lambda branch: scores[branch] * chars[branch])
+    return scores
 
-    def stays(branch: Branch) -> bool:
-        is_inside = (main.start <= branch.start and branch.stop <= main.stop) or (main.in_article and branch.in_article)
-        return scores.get(branch, -1.0) >= scores[main] * (KEEP_RATIO_INSIDE if is_inside else keep_ratio)
 
-    return "\n\n".join(text for branch, text in blocks if stays(branch))
+def main_text(blocks: list[tuple[Branch, str]], importance: Mapping[int, float], keep_ratio: float) -> str:
+    """A page's blocks without its branches of low importance, and without what precedes or follows its article."""
+    chars: Counter[Branch] = Counter()
+    for branch, text in blocks:
+        chars[branch] += len(text)
+    if not (scores := _weighted(chars, importance)):
+        return ""
+    main = max(scores, key=lambda branch: scores[branch] * chars[branch])
+    inside = {branch for branch in scores if main.encloses(branch) or (main.in_article and branch.in_article)}
+    important = {
+        branch
+        for branch, score in scores.items()
+        if score >= scores[main] * (KEEP_RATIO_INSIDE if branch in inside else keep_ratio)
+    }
+    body = {branch for branch in important if branch in inside or branch.kind == main.kind or branch.encloses(main)}
+    places = [place for place, (branch, _) in enumerate(blocks) if branch in body]
+    titles = (branch.start for branch in important if branch.start <= places[0] and branch.has_title())
+    article = blocks[max(titles, default=places[0]) : places[-1] + 1]
+    return "\n\n".join(text for branch, text in article if branch in important)
 
 
 def extract_main_text(pages: DataFrame, keep_ratio: float = KEEP_RATIO) -> DataFrame:
