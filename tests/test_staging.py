@@ -217,6 +217,13 @@ def test_the_field_profile_follows_nested_arrays(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [("a[][]", "number", 2, 1), ("a[][].b", "null", 1, 1)]
 
 
+def test_the_field_profile_tells_keys_from_values_whatever_they_hold(spark, tmp_path):
+    resource = {'a":1': 'b":2\\', "7\t": [-1.5e-300, "8", 10**50], "": ":", "é\\": [False, None, ""]}
+    text = m.document(resource).replace("-1.5e-300", "1e999, -1e999, -1.5e-300")
+    found = queries.field_profile(spark, m.write_tables(tmp_path, raw_bundles=[m.raw_row(raw_bundle=text)])).collect()
+    assert {row[2:4]: row.leaf_count for row in found} == Counter(leaves(json.loads(text)["entry"][0]["resource"], ""))
+
+
 def test_the_field_profile_reaches_any_depth_without_python(spark, tmp_path):
     deep = '{"entry":[{"resource":' + '{"a":' * 300 + "true" + "}" * 300 + "}]}"
     found = queries.field_profile(spark, m.write_tables(tmp_path, raw_bundles=[m.raw_row(raw_bundle=deep)]))

@@ -10,6 +10,17 @@ from wardhouse.staging.resources import whole_resources
 _LOOP = "sequence(1, 32)"
 
 
+def _skeleton(text: str) -> str:
+    """Compact JSON text with every string value emptied and every number made 0.
+
+    Keys, strings and numbers all get a tab, which JSON text never holds; only a number's becomes 0.
+    """
+    rest_of_string = r'(?:[^"\\]++|\\.)*+"'
+    tokens = f'("{rest_of_string}:)|("){rest_of_string}|[-0-9][-+.\\w]*+'
+    marked = rf"regexp_replace({text}, r'{tokens}', '$1$2$2\t')"
+    return rf"""replace(replace(replace({marked}, '":\t', '":'), '"\t', '"'), '\t', '0')"""
+
+
 def _node(path: str, value: str) -> str:
     return f"struct({path} AS path, {value} AS value, {fhir.json_kind(value)} AS kind)"
 
@@ -38,13 +49,21 @@ def _leaves(resource: str) -> str:
 def profile_fields(bundles: DataFrame) -> DataFrame:
     """Per source system, resource type, path and JSON type: the leaves, and the resources with one.
 
-    Each resource is expanded level by level inside its row, so tasks send on only their counts per path.
+    Most resources share their structure with many others, so equal skeletons are counted first. Each
+    is then expanded level by level inside its row.
     """
     group = ["source_system", "resource_type"]
-    walked = whole_resources(bundles).selectExpr(*group, f"sort_array({_leaves('whole')}) AS leaves")
+    # A number beyond the range of a double is written like a string, so its resource is expanded as it is.
+    expanded = f"IF(contains(text, 'Infinity'), {_leaves('whole')}, NULL) AS expanded"
+    resources = whole_resources(bundles).selectExpr("*", "to_json(whole) AS text")
+    skeletons = resources.selectExpr(*group, f"{_skeleton('text')} AS skeleton", expanded)
+    walked = summarize(skeletons, skeletons.columns, copies="count(*)").selectExpr(
+        *group, "copies", f"sort_array(coalesce(expanded, {_leaves('parse_json(skeleton)')})) AS leaves"
+    )
     marked = "transform(leaves, (leaf, place) -> struct(leaf, leaf IS DISTINCT FROM get(leaves, place - 1)))"
-    each_leaf = walked.selectExpr(*group, f"inline_outer({marked}) AS (leaf, is_first)").where("leaf IS NOT NULL")
-    counted = summarize(each_leaf, [*group, "leaf"], leaf_count="count(*)", resource_count="count_if(is_first)")
+    each_leaf = walked.selectExpr("*", f"inline_outer({marked}) AS (leaf, is_first)").where("leaf IS NOT NULL")
+    counts = {"leaf_count": "sum(copies)", "resource_count": "sum(IF(is_first, copies, 0))"}
+    counted = summarize(each_leaf, [*group, "leaf"], **counts)
     return counted.selectExpr(
         *group,
         "substr(leaf, instr(leaf, ' ') + 1) AS path",
