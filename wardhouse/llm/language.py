@@ -126,6 +126,24 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch(counted).filter(distinct & 0xFF != _FILLER)
 
 
+def _most_frequent(grams: DataFrame, count: int) -> DataFrame:
+    """The `count` stored grams with the greatest share of their language.
+
+    A histogram of the shares first finds roughly where they end, so that the rest are never sorted.
+    """
+    sizes = summarize(grams.where("depth = 0"), ["lang"], size="sum(count)")
+    rated = lookup(grams, sizes, ["lang"], "inner").selectExpr(
+        *grams.columns, "count / size AS share", "ceil(-4 * log2(share)) AS rarity"
+    )
+    reached, rarest = 0, 0
+    for rarest, more in sorted(rated.groupBy("rarity").count().collect()):
+        if (reached := reached + more) >= count:
+            break
+    # A gram's shorter forms are at least as frequent and sort before it, so the trees stay whole.
+    ranked = rated.where(f"rarity <= {rarest}").orderBy(F.desc("share"), "depth", "lang", "gram")
+    return ranked.limit(count).select(grams.columns)
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """For each language, the depths, grams and counts of its context tree."""
@@ -137,9 +155,8 @@ class LanguageModels:
     def train(cls, documents: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> Self:
         """Count the contexts of up to `order` bytes in every whole text whose `lang` is not null.
 
-        The trees keep up to `max_grams` grams, those with the greatest share of their own language, and
-        none with a share under one in `max_grams`. That bounds what is ranked, collected and
-        broadcast; rarer grams are coded through escapes.
+        The trees keep the `max_grams` grams that have the greatest share of their own language. That
+        bounds what is collected and broadcast; rarer grams are coded through escapes.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -151,10 +168,7 @@ class LanguageModels:
             .withColumn("gram", F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)"))
         )
         grams = materialize(summarize(suffixes, ["lang", "depth", "gram"], count="sum(count)"))
-        sizes = summarize(grams.where("depth = 0"), ["lang"], size="sum(count)")
-        frequent = lookup(grams, sizes, ["lang"], "inner").where(f"count / size >= 1 / {max_grams}")
-        # A gram's shorter forms are at least as frequent and sort before it, so the trees stay whole.
-        kept = frequent.orderBy(F.expr("count / size").desc(), "depth", "lang", "gram").limit(max_grams).toArrow()
+        kept = _most_frequent(grams, max_grams).toArrow()
         statistics = {}
         for language in sorted(kept["lang"].unique().to_pylist()):
             own = kept.filter(pc.equal(kept["lang"], language))
