@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import offsets_of, ranges, sliced
 from wardhouse.llm.columns import doc_id, utf8

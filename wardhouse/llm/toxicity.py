@@ -116,7 +116,8 @@ def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         distinct = [dict.fromkeys(folding.words(text.decode(errors="replace"))) for text in batch["text"].to_pylist()]
         hashes = (map(xxh3_64_digest, map(str.encode, words)) for words in distinct)
         signatures = [b"".join(nsmallest(_SIGNATURE_WORDS, each)) for each in hashes]
-        yield pa.record_batch({"toxic": batch["toxic"], "signature": signatures, "words": list(map(" ".join, distinct))})
+        joined = list(map(" ".join, distinct))
+        yield pa.record_batch({"toxic": batch["toxic"], "signature": signatures, "words": joined})
 
 
 def _term_counts(examples: DataFrame) -> tuple[DataFrame, int, int]:
