@@ -66,6 +66,13 @@ def test_the_chance_of_being_drawn_follows_quality(spark):
     assert 1 - drawn[0] / 2000 == pytest.approx((1 - drawn[1] / 2000) ** 4, abs=0.06)
 
 
+def test_shorter_documents_fill_the_gap_before_one_that_does_not_fit(spark):
+    documents = documents_of(spark, numbered(["long " * 700] + ["short " * 10] * 30))
+    drawn_first = F.expr("IF(doc_id = 0, 1e9, 1)")
+    plan = cyclic_plan(documents, budget_share=0.25, quality=drawn_first).collect()
+    assert sum(row.taken for row in plan) == 250
+
+
 def test_only_the_seed_changes_the_draw(spark):
     documents = documents_of(spark, numbered(f"text number {n}" for n in range(200)))
 

@@ -3,7 +3,8 @@
 Each source gets a budget of words. It is first repeated in as many complete epochs as fit. For
 the rest, every document draws an exponential key divided by its quality weight (Efraimidis and
 Spirakis, "Weighted Random Sampling with a Reservoir", 2006), and documents are taken in the order
-of their keys until the prefix sum of their sizes reaches the budget.
+of their keys until the prefix sum of their sizes reaches the budget. Documents are never cut, so
+the gap before the first one that does not fit is filled with shorter ones, in the same order.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,6 +22,7 @@ MAX_EPOCHS = 3
 _LEAST_QUALITY = 1e-9
 _GREATEST_QUALITY = 1e9
 _BANDS_PER_TASK = 2
+_BAND = ["source", "band"]
 
 
 def _source() -> Column:
@@ -67,6 +69,26 @@ def _log_key(quality: Column, seed: int) -> Column:
     return F.log(-F.log(uniform) / F.least(F.greatest(known, F.lit(_LEAST_QUALITY)), F.lit(_GREATEST_QUALITY)))
 
 
+def _with_source_facts(rows: DataFrame, facts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add one row of `facts` per source. They travel by way of its `bands`, so a large source is no hot key."""
+    return join_null_safe(rows, join_null_safe(bands.select(_BAND), facts, ["source"]), _BAND)
+
+
+def _with_draw(budgeted: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add `is_drawn`, such that the drawn sizes of a source add up to nearly its `room`."""
+
+    def in_key_order(rows: DataFrame, band: Column) -> DataFrame:
+        return with_sum_before(rows, "before", F.col("size"), "source", band, ["log_key", "row_key"])
+
+    fits = F.expr("before < room AND before + size <= room")
+    ranked = materialize(in_key_order(budgeted, F.col("band")).withColumn("is_drawn", fits).drop("before"))
+    gaps = summarize(ranked, ["source"], gap="max(room) - sum(IF(is_drawn, size, 0))")
+    waiting = _with_source_facts(ranked.where("NOT is_drawn"), gaps, bands)
+    short_first = in_key_order(waiting, F.expr("struct(size > gap AS is_long, band)"))
+    fillers = short_first.withColumn("is_drawn", F.expr("before + size / 2 < gap"))
+    return ranked.where("is_drawn").unionByName(fillers.select(ranked.columns))
+
+
 def plan_mix(
     documents: DataFrame,
     weights: DataFrame,
@@ -93,16 +115,13 @@ def plan_mix(
     drawn = split.withColumns({"size": F.size("words").cast("long"), "log_key": _log_key(weight, seed)})
     keyed = materialize(drawn.drop("words", "given")).withColumn("band", F.floor(F.col("log_key") * bands_per_unit))
 
-    bands = materialize(summarize(keyed, ["source", "band"], size="sum(size)"))
+    bands = materialize(summarize(keyed, _BAND, size="sum(size)"))
     targets = source_targets(summarize(bands, ["source"], source_size="sum(size)"), weights, budget_share, max_epochs)
-    # Targets reach the documents by way of their bands, so a large source is not joined in one task.
-    band_targets = join_null_safe(bands.drop("size"), targets, ["source"])
-    ranked = with_sum_before(keyed, "before", F.col("size"), "source", F.col("band"), ["log_key", "row_key"])
-
-    epochs = "coalesce(floor(try_divide(target, source_size)), 0)"
-    is_drawn = f"before + size / 2 < target - {epochs} * source_size"
-    planned = join_null_safe(ranked, band_targets, ["source", "band"]).withColumn(
-        "repeats", F.expr(f"CAST({epochs} + IF({is_drawn}, 1, 0) AS INT)")
+    budgets = targets.selectExpr(
+        "*", "coalesce(floor(try_divide(target, source_size)), 0) AS epochs", "target - epochs * source_size AS room"
+    )
+    planned = _with_draw(_with_source_facts(keyed, budgets, bands), bands).withColumn(
+        "repeats", F.expr("int(epochs) + int(is_drawn)")
     )
     return planned.selectExpr(
         "doc_id", "source", "size", "source_size", "target", "repeats", "size * repeats AS taken", "row_key"
