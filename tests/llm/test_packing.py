@@ -5,6 +5,7 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,14 +43,14 @@ def sequence_lengths(pieces: list, capacity: int) -> list[int]:
 @settings(deadline=None, database=None, derandomize=True, max_examples=600)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=12).map("".join), max_size=5))
 def test_encoding_by_words_gives_the_tokenizers_ids(encoder, plain_ids, texts):
-    ids, counts = encoder.encode([text.encode() for text in texts])
+    ids, counts = encoder.encode(pa.array(texts, pa.binary()))
     assert counts.tolist() == [len(plain_ids(text)) for text in texts]
     assert ids.tolist() == [each for text in texts for each in plain_ids(text)]
 
 
 def test_every_letter_is_spelled_as_the_tokenizer_spells_it(encoder, plain_ids):
     text = " ".join(f"a{chr(code_point)}b" for code_point in range(0x530))
-    assert encoder.encode([text.encode()])[0].tolist() == plain_ids(text)
+    assert encoder.encode(pa.array([text], pa.binary()))[0].tolist() == plain_ids(text)
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 7, 50])

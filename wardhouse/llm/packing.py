@@ -111,16 +111,15 @@ class _Tokenized(NamedTuple):
 
 
 def _piece_rows(pool: _Tokenized, pieces: Pieces, sequence: np.ndarray) -> pa.RecordBatch:
-    ids = pool.ids.astype("<u4").tobytes()
-    first_bytes = 4 * (offsets_of(pool.doc_tokens)[pieces.document] + pieces.start)
-    byte_spans = zip(first_bytes.tolist(), (first_bytes + 4 * pieces.length).tolist(), strict=True)
+    firsts = offsets_of(pool.doc_tokens)[pieces.document] + pieces.start
+    spans = map(slice, firsts.tolist(), (firsts + pieces.length).tolist())
     tokens_before = offsets_of(pieces.length)[:-1]
     return pa.record_batch(
         {
             "doc_id": pool.doc_ids.take(pieces.document),
             "start": pieces.start,
             "length": pieces.length,
-            "ids": pa.array((ids[start:stop] for start, stop in byte_spans), pa.binary()),
+            "ids": pa.array((pool.ids[span].astype("<u4").tobytes() for span in spans), pa.binary()),
             "doc_tokens": pool.doc_tokens[pieces.document],
             "sequence_id": sequence,
             "offset": tokens_before - tokens_before[np.searchsorted(sequence, sequence)],
@@ -154,7 +153,7 @@ def pack_documents(
         encoder = None
         for batch in sliced(batches, "text", pool_bytes):
             encoder = encoder or Encoder(vocabulary.value)
-            ids, counts = encoder.encode(batch["text"].to_pylist())
+            ids, counts = encoder.encode(batch["text"])
             yield _Tokenized(batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

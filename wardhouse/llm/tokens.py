@@ -3,16 +3,19 @@
 import json
 import os
 import re
+from array import array
 from codecs import charmap_decode
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardhouse.llm.arrays import offsets_of, ranges
+from wardhouse.llm.arrays import offsets_of, ranges, slice_bounds
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+_SLICE_BYTES = 1 << 19
 # A word of Latin or Cyrillic letters needs no splitting and goes straight to the tokenizer's model.
 _ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
 # How a byte-level model spells bytes: visible Latin-1 characters as they are, the others from U+0100 on.
@@ -72,29 +75,40 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_words = _splits_at_words(json.loads(vocabulary))
 
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut wherever that cannot change their ids, and the offsets of each text's chunks."""
+        data = b"".join(texts.to_pylist())
+        text_offsets = offsets_of(pc.binary_length(texts).to_numpy())
+        is_cut = _safe_cuts(data) if self._by_words else np.zeros(len(data) + 1, bool)
+        # What follows a text's last byte belongs to the next text and justifies no cut.
+        is_cut[text_offsets - 1] = False
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        return chunks, np.searchsorted(cuts, text_offsets)
+
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all chunks, each encoded by itself, and the number of ids of each."""
-        ids, ends, merge = [], [0], self._tokenizer.model.tokenize
+        """The ids of all chunks, each encoded by itself, and the offsets of each chunk's ids."""
+        ids, offsets, merge = array("i"), array("i", [0]), self._tokenizer.model.tokenize
         for chunk in chunks.to_pylist():
             text = chunk.decode(errors="replace")
             if self._by_words and _ONE_WORD.fullmatch(text):
-                ids += [token.id for token in merge(charmap_decode(chunk, "strict", _BYTE_SYMBOLS)[0])]
+                ids.fromlist([token.id for token in merge(charmap_decode(chunk, "strict", _BYTE_SYMBOLS)[0])])
             else:
-                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
-            ends.append(len(ids))
-        return np.array(ids, np.int32), np.diff(ends)
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all UTF-8 `texts`, one text after the other, and the number of ids of each."""
-        data = b"".join(texts)
-        text_offsets = offsets_of(np.fromiter(map(len, texts), np.int64))
-        is_cut = _safe_cuts(data) if self._by_words else np.zeros(len(data) + 1, bool)
-        # What follows a text's last byte belongs to the next text and justifies no cut.
-        is_cut[text_offsets - 1] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        distinct = chunks.dictionary_encode()
-        (distinct_ids, sizes), which = self._encode_chunks(distinct.dictionary), distinct.indices.to_numpy()
-        ids = distinct_ids[ranges(offsets_of(sizes)[which], sizes[which])]
-        return ids, np.diff(offsets_of(sizes[which])[np.searchsorted(cuts, text_offsets)])
+                ids.fromlist(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            offsets.append(len(ids))
+        return np.asarray(ids), np.asarray(offsets)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all binary UTF-8 `texts`, one text after the other, and the number of ids of each."""
+        # The work goes slice by slice, to keep its arrays small, but all slices share one dictionary.
+        cut = [self._chunks(texts[bounds]) for bounds in slice_bounds(texts, _SLICE_BYTES)]
+        distinct = pa.chunked_array([chunks for chunks, _ in cut], pa.binary()).combine_chunks().dictionary_encode()
+        distinct_ids, offsets = self._encode_chunks(distinct.dictionary)
+        ids, counts, done = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+        for chunks, text_offsets in cut:
+            which, done = distinct.indices[done : done + len(chunks)].to_numpy(), done + len(chunks)
+            sizes = offsets[which + 1] - offsets[which]
+            ids.append(distinct_ids[ranges(offsets[which], sizes)])
+            counts.append(np.diff(offsets_of(sizes)[text_offsets]))
+        return np.concatenate(ids), np.concatenate(counts)
