@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import prose, sample_table, with_clashing_columns
 from wardhouse.llm.html_outline import read_blocks
 from wardhouse.llm.jobs import page_texts
-from wardhouse.llm.style_tree import KEEP_RATIO, extract_main_text, main_text, node_importance
+from wardhouse.llm.style_tree import KEEP_RATIO, Rating, extract_main_text, main_text, node_importance
 from wardhouse.sources.schemas import literal_rows
 
 PAGES = "page_id long, url string, html string"
@@ -35,6 +35,12 @@ def texts_of(spark, rows) -> list[str]:
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<nav>menu</nav><article></article><footer>legal</footer>", []),
         ("<form><nav>menu</nav><main><p>wrapped</p></main></form>", ["wrapped"]),
+        ("<form><nav>menu</nav><div><h1>title</h1><p>body</div><footer>legal</footer></form>", ["title", "body"]),
+        ("<div><h1>title</h1><p>body<form><h2>sign up</h2><p>for our letter</form></div>", ["title", "body"]),
+        ('<article class="post tag-social-media has-comments"><p>body</article>', ["body"]),
+        ('<div class="layout-with-sidebar"><div><p>body</div><div class="sidebar">more</div></div>', ["body"]),
+        ('<article><h2 id="related-work">Related work</h2><p>body</article>', ["Related work", "body"]),
+        ('<article><pre><code>x = 1 <span class="comment"># one</span></code></pre></article>', ["x = 1 # one"]),
         (
             '<header>site</header><div id="cookieNotice">cookies</div><article><header><h1>title</h1></header>'
             '<p>body</p><p class="ad-slot">buy</p><aside>more</aside></article><div>stray</div>'
@@ -81,8 +87,53 @@ def test_the_style_tree_finds_a_template_that_its_markup_does_not_name(spark, ho
 
 def test_a_branch_of_middling_importance_stays_only_inside_the_main_one():
     blocks = read_blocks("site", "<div><p>the long text of the page<ul><li>listed</ul></div><div>beside</div>")
-    importance = {branch.node: 0.5 for branch, _ in blocks[1:]}
-    assert main_text(blocks, importance, KEEP_RATIO) == "the long text of the page\n\nlisted"
+    ratings = {branch.node: Rating(importance=0.5) for branch, _ in blocks[1:]}
+    assert main_text(blocks, ratings, KEEP_RATIO) == "the long text of the page\n\nlisted"
+
+
+def on_one_site(pages) -> list[tuple]:
+    return [(n, f"https://news.example/{n}", page) for n, page in enumerate(pages)]
+
+
+def test_a_slot_of_fixed_layout_goes_although_its_text_never_repeats(spark):
+    random = Random(3)
+    articles = [[prose(random, 20) for _ in range(2 + n % 4)] for n in range(20)]
+    pages = [
+        f"<div><h1>{title}</h1><p>{'<p>'.join(body)}</div><div>{prose(random, 9)}</div>" for title, *body in articles
+    ]
+    assert texts_of(spark, on_one_site(pages)) == list(map("\n\n".join, articles))
+
+
+def test_sections_beside_the_main_one_stay_if_their_layout_varies_too(spark):
+    random = Random(4)
+    articles = [[[prose(random, 20) for _ in range(random.randint(1, 4))] for _ in range(3)] for _ in range(20)]
+    pages = ["".join(f"<div><p>{'<p>'.join(section)}</div>" for section in sections) for sections in articles]
+    assert texts_of(spark, on_one_site(pages)) == ["\n\n".join(map("\n\n".join, sections)) for sections in articles]
+
+
+def test_a_subtree_that_is_mostly_template_goes_with_its_varying_parts(spark):
+    random = Random(5)
+    fixed, articles = prose(random, 40), [(prose(random, 5), prose(random, 60)) for _ in range(20)]
+    pages = [
+        f"<div class=a><div><h1>{title}</h1></div><div>{fixed}</div><div>{prose(random, 6)}</div></div>"
+        f"<div class=b><p>{body}</div>"
+        for title, body in articles
+    ]
+    assert texts_of(spark, on_one_site(pages)) == list(map("\n\n".join, articles))
+
+
+def test_pages_merge_although_their_classes_name_their_topics(spark):
+    random = Random(6)
+    fixed, bodies = prose(random, 10), [prose(random, 60) for _ in range(20)]
+    pages = [f'<div class="x tag-{"a" * n}"><p>{body}<div>{fixed}</div></div>' for n, body in enumerate(bodies, 1)]
+    assert texts_of(spark, on_one_site(pages)) == bodies
+
+
+def test_a_much_copied_article_keeps_the_list_that_no_other_has(spark):
+    random = Random(7)
+    bodies, copied = [prose(random, 30) for _ in range(20)], prose(random, 30)
+    pages = [f"<div><p>{body}</div>" for body in bodies] + [f"<div><p>{copied}<ul><li>listed</ul></div>"] * 10
+    assert texts_of(spark, on_one_site(pages)) == bodies + [f"{copied}\n\nlisted"] * 10
 
 
 def test_a_site_of_copies_keeps_its_article(spark):

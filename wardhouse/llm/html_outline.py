@@ -7,14 +7,17 @@ root of the site. Headings and paragraphs are not branches; they are the content
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
 # HTML elements by the part that they play in a page.
 TEXT_TAGS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LAYOUT_TAGS = frozenset(
     """article aside blockquote center details dialog div dl fieldset figure footer form header hgroup main menu nav
     ol search section table tbody td tfoot th thead tr ul""".split()
@@ -40,6 +43,8 @@ FURNITURE_WORDS = frozenset(
     subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# From one of these words on, a class tells an element's state or topic, as in "has-sidebar", and not what it is.
+QUALIFIER_WORDS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -54,19 +59,26 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_NUMBER = re.compile(r"&#\d{64,};?")
 
 
+@dataclass(slots=True)
+class _Form:
+    holds_title: bool = False
+
+
 @dataclass(slots=True, eq=False)
 class Branch:
     """A layout element. `node` is the same on every page of the site that has an element at this path.
 
     `kind` is shared by elements whose paths differ only in which of several like siblings they take.
-    `furniture` counts the elements on the path that call themselves a menu, an advert or the like.
+    `named_furniture` counts the elements on the path that call themselves a menu, a form or the like.
     `texts` are its own blocks; the page's blocks from `start` to before `stop` lie in it at any depth.
     """
 
     node: int
     kind: int = 0
-    furniture: int = 0
+    named_furniture: int = 0
     in_article: bool = False
+    parent: "Branch | None" = field(default=None, repr=False)
+    form: "_Form | None" = None
     start: int = 0
     stop: float = math.inf
     children: list[str] = field(default_factory=list)
@@ -74,6 +86,11 @@ class Branch:
     texts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
+    @property
+    def furniture(self) -> int:
+        """How deep in furniture the branch lies. Some sites wrap the whole page in a form, which is none."""
+        return self.named_furniture - bool(self.form and self.form.holds_title)
+
     def encloses(self, other: "Branch") -> bool:
         return self.start <= other.start and other.stop <= self.stop
 
@@ -89,12 +106,18 @@ class _Open(NamedTuple):
     is_link: bool
 
 
-def _names(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _naming_words(name: str) -> Iterator[str]:
+    return takewhile(lambda word: word not in QUALIFIER_WORDS, map(str.lower, _NAME_WORD.findall(name)))
+
+
+def _names(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """The words by which an element's class, id and role say what it is, and whether it is hidden."""
     found = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(found[name] for name in ("class", "id", "role") if name in found)
+    # A heading's id is usually made from its text.
+    naming = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+    names = " ".join(found[name] for name in naming if name in found).split()
     is_hidden = "hidden" in found or ("style" in found and bool(_INVISIBLE.search(found["style"])))
-    return [word.lower() for word in _NAME_WORD.findall(named)] if named else [], is_hidden
+    return [word for name in names for word in _naming_words(name)], is_hidden
 
 
 def _node(name: str, parent: int = 0) -> int:
@@ -148,11 +171,12 @@ class _Reader:
         if tag in EMPTY_TAGS or (tag in UNREAD_TAGS and attributes.endswith("/")):
             return
         _, block_tag, branch, is_muted, is_link = self._stack[-1]
-        words, is_hidden = _names(attributes) if attributes else ([], False)
+        words, is_hidden = _names(tag, attributes) if attributes else ([], False)
         if is_block:
             block_tag, branch = tag, self._branch(branch, tag, words)
         elif not FURNITURE_WORDS.isdisjoint(words):
-            is_hidden = True
+            # In program text, a class such as "comment" only chooses a colour.
+            is_hidden = is_hidden or not (self._open_tags["pre"] or self._open_tags["code"])
         is_muted = is_muted or is_hidden or tag in UNREAD_TAGS
         self._stack.append(_Open(tag, block_tag, branch, is_muted, is_link or (tag == "a" and "href" in attributes)))
         self._open_tags[tag] += 1
@@ -161,6 +185,8 @@ class _Reader:
         """The branch that holds the text of a block element that starts in `parent`."""
         label = ".".join([tag, *words])
         parent.children.append(label)
+        if tag == "h1" and parent.form:
+            parent.form.holds_title = True
         is_title = tag == "header" and parent.in_article
         is_furniture = (tag in FURNITURE_TAGS and not is_title) or not FURNITURE_WORDS.isdisjoint(words)
         if tag in TEXT_TAGS and not is_furniture:
@@ -169,7 +195,8 @@ class _Reader:
         is_article = tag in ARTICLE_TAGS or not ARTICLE_WORDS.isdisjoint(words)
         in_article = (parent.in_article or is_article) and not is_furniture
         node, kind = _node(f"{label}#{ordinal}", parent.node), _node(label, parent.kind)
-        return Branch(node, kind, parent.furniture + is_furniture, in_article, start=len(self.blocks))
+        form = _Form() if tag == "form" and not parent.form else parent.form
+        return Branch(node, kind, parent.named_furniture + is_furniture, in_article, parent, form, len(self.blocks))
 
 
 def read_blocks(site: str, html: str) -> list[tuple[Branch, str]]:

@@ -3,15 +3,19 @@
 After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003). The pages
 of a host are merged into one tree. What is laid out alike and says the same on many pages is
 template; what varies is important. The trees of all hosts are one table of nodes, built by
-aggregation, so that a host may have any share of the pages.
+aggregation, so that a host may have any share of the pages. On each page, importance is then
+composed over the subtrees beside the main branch, and one that is mostly template goes as a whole.
 
 Entropy says nothing about a site of one page, and reader comments or rotating adverts vary as much
 as articles do. So a node's importance is weighted by what its markup calls it and by its links,
-and the article is taken to run from its title to the last branch that is like its main one.
+and the article is taken to run from its title to the last branch that is like its main one. A branch
+whose layout never varies, beside a main one whose layout does, is a slot of the template and not like it.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,11 +36,23 @@ LEAST_IMPORTANCE = 0.15
 ARTICLE_WEIGHT = 3.0
 FURNITURE_WEIGHT = 0.1
 LINK_WEIGHT = 0.1
+LEAST_SUBTREE_IMPORTANCE = 0.5
+# A layout is rigid if, over this many pages or more, its entropy stays below this many nats.
+RIGID_PAGES = 5
+RIGID_ENTROPY = 0.1
 
 _OUTLINE = "struct<node: long, style: long, blocks: array<long>>"
 _OUTLINE_TYPE = pa.struct({"node": pa.int64(), "style": pa.int64(), "blocks": pa.list_(pa.int64())})
 
 
+class Rating(NamedTuple):
+    """What the style tree knows of a node. The defaults are those of a node that only one page has."""
+
+    importance: float = 1.0
+    pages: int = 1
+    is_rigid: bool = False
+
+
 def host(url: Column | str) -> Column:
     """The lower-case host of a URL, with or without a scheme; empty if it has none."""
     return F.lower(F.regexp_extract(or_empty(url), r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
@@ -65,7 +81,7 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def node_importance(branches: DataFrame) -> DataFrame:
-    """The style trees: for each node on two pages or more, its pages, presentation, content and importance.
+    """The style trees: for each node on two pages or more, its presentation, its content and its `Rating`.
 
     Presentation is the entropy of the node's layouts. Content is one minus the mean entropy of its
     distinct blocks over the pages. Both are to the base of the node's page count, so from 0 to 1.
@@ -79,17 +95,53 @@ def node_importance(branches: DataFrame) -> DataFrame:
         "node", "pages", "1 - layout_repeats / ln(pages) AS presentation", "1 - block_repeats / ln(pages) AS content"
     )
     sameness = "(1 - presentation) * (1 - content)"
-    return entropies.selectExpr("*", f"round(1 - {sameness} * (pages - 1) / pages, 9) AS importance")
+    return entropies.selectExpr(
+        "*",
+        f"round(1 - {sameness} * (pages - 1) / pages, 9) AS importance",
+        f"pages >= {RIGID_PAGES} AND presentation * ln(pages) < {RIGID_ENTROPY} AS is_rigid",
+    )
 
 
-def _weighted(chars: Mapping[Branch, int], importance: Mapping[int, float]) -> dict[Branch, float]:
-    """The weighted importance of those branches that are not plainly noise. A node of one page has importance 1."""
+def _subtrees(branches: Iterable[Branch], main: Branch) -> dict[Branch, list[Branch]]:
+    """The `branches` by their outermost ancestor that does not hold `main`. Those that hold it are left out."""
+    trunk, above = set(), main
+    while above:
+        trunk.add(above)
+        above = above.parent
+    top_of: dict[Branch, Branch] = {}
+    subtrees: dict[Branch, list[Branch]] = {}
+    for branch in branches:
+        if branch in trunk:
+            continue
+        path = [branch]
+        while path[-1] not in top_of and path[-1].parent not in trunk:
+            path.append(path[-1].parent)
+        top_of |= dict.fromkeys(path, top_of.get(path[-1], path[-1]))
+        subtrees.setdefault(top_of[branch], []).append(branch)
+    return subtrees
+
+
+def _composed(
+    chars: Mapping[Branch, int], rated: Mapping[Branch, Rating], main: Branch, inside: set[Branch]
+) -> dict[Branch, float]:
+    """Each branch's importance in the light of its subtree, once the main branch and those `inside` it are known."""
+    importance = {branch: rating.importance for branch, rating in rated.items()}
+    for members in _subtrees((branch for branch in chars if branch not in inside), main).values():
+        mean = sum(importance[branch] * chars[branch] for branch in members) / sum(map(chars.get, members))
+        if mean < LEAST_SUBTREE_IMPORTANCE:
+            importance |= {branch: min(mean, importance[branch]) for branch in members if not branch.has_title()}
+    # What most articles lack is no template, however often the few that have it were copied.
+    return importance | {branch: 1.0 for branch in inside if 2 * rated[branch].pages < rated[main].pages}
+
+
+def _weighted(chars: Mapping[Branch, int], importance: Mapping[Branch, float]) -> dict[Branch, float]:
+    """The weighted importance of those branches that are not plainly noise."""
     # Furniture may wrap the whole article, but nothing in deeper furniture than the article is part of it.
     wrapping = min((branch.furniture for branch in chars if branch.in_article), default=0)
     scores = {}
     for branch, size in chars.items():
         unlinked = 1 - (1 - LINK_WEIGHT) * min(1, branch.link_chars / size) ** 2
-        score = importance.get(branch.node, 1.0) * unlinked * FURNITURE_WEIGHT**branch.furniture
+        score = importance[branch] * unlinked * FURNITURE_WEIGHT**branch.furniture
         if branch.in_article and branch.furniture == wrapping:
             scores[branch] = ARTICLE_WEIGHT * score
         elif score >= LEAST_IMPORTANCE:
@@ -97,27 +149,36 @@ def _weighted(chars: Mapping[Branch, int], importance: Mapping[int, float]) -> d
     return scores
 
 
-def main_text(blocks: list[tuple[Branch, str]], importance: Mapping[int, float], keep_ratio: float) -> str:
+def main_text(blocks: list[tuple[Branch, str]], ratings: Mapping[int, Rating], keep_ratio: float) -> str:
     """A page's blocks without its branches of low importance, and without what precedes or follows its article."""
     chars: Counter[Branch] = Counter()
     for branch, text in blocks:
         chars[branch] += len(text)
-    if not (scores := _weighted(chars, importance)):
+    rated = {branch: ratings.get(branch.node) or Rating() for branch in chars}
+    if not (scores := _weighted(chars, {branch: rating.importance for branch, rating in rated.items()})):
         return ""
     main = max(scores, key=lambda branch: scores[branch] * chars[branch])
-    inside = {branch for branch in scores if main.encloses(branch) or (main.in_article and branch.in_article)}
+    inside = {branch for branch in chars if main.encloses(branch) or (main.in_article and branch.in_article)}
+    scores = _weighted(chars, _composed(chars, rated, main, inside))
     important = {
         branch
         for branch, score in scores.items()
         if score >= scores[main] * (KEEP_RATIO_INSIDE if branch in inside else keep_ratio)
     }
-    body = {branch for branch in important if branch in inside or branch.kind == main.kind or branch.encloses(main)}
+    alike = {each for each in important if each.kind == main.kind and rated[each].is_rigid <= rated[main].is_rigid}
+    body = {branch for branch in important if branch in inside or branch in alike or branch.encloses(main)}
     places = [place for place, (branch, _) in enumerate(blocks) if branch in body]
     titles = (branch.start for branch in important if branch.start <= places[0] and branch.has_title())
     article = blocks[max(titles, default=places[0]) : places[-1] + 1]
     return "\n\n".join(text for branch, text in article if branch in important)
 
 
+def _by_node(ratings: pa.ListArray) -> Iterator[dict[int, Rating]]:
+    nodes, *fields = (column.to_pylist() for column in ratings.flatten().flatten())
+    entries = zip(nodes, map(Rating, *fields), strict=True)
+    return (dict(islice(entries, count or 0)) for count in ratings.value_lengths().to_pylist())
+
+
 def extract_main_text(pages: DataFrame, keep_ratio: float = KEEP_RATIO) -> DataFrame:
     """One row per row of `pages` (page_id, url, html): page_id, url and the main `text`.
 
@@ -138,12 +199,12 @@ def extract_main_text(pages: DataFrame, keep_ratio: float = KEEP_RATIO) -> DataF
     branches = materialize(outlines.select("page", F.inline("outline")))
     nodes = materialize(node_importance(branches))
     rated = salted_join(branches.select("page", "node"), nodes, ["node"], "inner", hot_among(nodes, ["node"], "pages"))
-    ratings = summarize(rated, ["page"], importance="map_from_entries(collect_set(struct(node, importance)))")
+    ratings = summarize(rated, ["page"], ratings=f"collect_set(struct(node, {', '.join(Rating._fields)}))")
 
     def pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "html"):
-            rated_pages = zip(_read(batch), batch["importance"].to_pylist(), strict=True)
-            texts = [main_text(blocks, dict(importance or ()), keep_ratio) for blocks, importance in rated_pages]
+            rated_pages = zip(_read(batch), _by_node(batch["ratings"]), strict=True)
+            texts = [main_text(blocks, by_node, keep_ratio) for blocks, by_node in rated_pages]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     return keyed.join(ratings, "page", "left").mapInArrow(pruned, "page_id long, url string, text string")
