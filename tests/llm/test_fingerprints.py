@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from hashlib import shake_128
 from random import Random
@@ -18,7 +19,7 @@ from wardhouse.sources.schemas import literal_rows
 
 
 def plain_fingerprint(text: str | None) -> bytes:
-    digests = [shake_128(line.encode()).digest(80) for line in (text or "").split("\n") if line]
+    digests = [shake_128(line.encode()).digest(80) for line in re.findall(r"[^\r\n]+", text or "")]
     uniform = [sum(int.from_bytes(each[at : at + 8], "little") for each in digests) for at in range(0, 64, 8)]
     signs = [sum(2 * (each[64 + lane // 8] >> 7 - lane % 8 & 1) - 1 for each in digests) for lane in range(128)]
     lanes = [(total, 8) for total in uniform] + [(total, 2) for total in signs]
@@ -32,6 +33,12 @@ def test_order_does_not_matter_but_multiplicity_does(spark):
     assert len({*found, EMPTY}) == 5
 
 
+def test_order_does_not_matter_with_any_line_ending(spark):
+    texts = ["a\r\nb", "b\r\n\r\na", "b\ra"]
+    found = fingerprint_documents(documents_of(spark, numbered(texts))).collect()
+    assert {row.fingerprint for row in found} == {plain_fingerprint("a\nb")}
+
+
 def test_paragraphs_are_inserted_and_deleted_without_the_rest_of_the_text(spark):
     changed = updated_fingerprint(fingerprint_of(F.lit("a\nb\nb\nc")), F.lit("b\nc"), F.lit("d"))
     emptied = updated_fingerprint(changed, F.lit("d\nb\na"), F.lit(None))

@@ -3,7 +3,8 @@
 Every paragraph, meaning a non-empty line, is hashed to a wide vector, and a document's fingerprint
 is the sum of those vectors modulo powers of two (Bellare and Micciancio, "A New Paradigm for
 Collision-free Hashing", 1997). So the order of paragraphs does not matter, and inserting or
-deleting one is an addition or a subtraction that needs no other paragraph.
+deleting one is an addition or a subtraction that needs no other paragraph. A line's ending, be it
+LF, CR or both, is not part of it.
 
 The vector has two parts. Eight uniform lanes modulo 2^64 make accidental equality negligible. 128
 lanes of +1 or -1 modulo 2^16 stay small when summed, so the cosine of two sums estimates the share
@@ -35,7 +36,7 @@ def _lanes(fingerprint: bytes | bytearray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _paragraphs(text: bytes) -> Iterable[bytes]:
-    return filter(None, text.split(b"\n"))
+    return filter(None, text.splitlines())
 
 
 def _combine(fingerprint: bytes, operation: np.ufunc, paragraphs: Iterable[bytes]) -> bytes:
