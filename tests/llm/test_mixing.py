@@ -82,6 +82,18 @@ def test_only_the_seed_changes_the_draw(spark):
     assert drawn(documents, 0) == drawn(documents.repartition(5), 0) != drawn(documents, 1)
 
 
+def test_a_document_that_two_sources_hold_is_mixed_under_each(spark):
+    documents = documents_of(spark, [(1, "one two", "en", "a"), (1, "one two", "en", "b")])
+    assert sorted(mix_sources(documents, repeating_weights(documents, [1])).collect()) == sorted(documents.collect())
+
+
+def test_a_much_repeated_row_is_written_by_many_tasks(spark, everything_hot):
+    documents = documents_of(spark, [(None, "one two", "en", "a")] * 200)
+    mix = mix_sources(documents, repeating_weights(documents, [1]))
+    by_task = Counter(task for (task,) in mix.select(F.spark_partition_id()).collect())
+    assert by_task.total() == 200 and max(by_task.values()) < 70
+
+
 def test_odd_rows(odd_documents):
     plan = cyclic_plan(odd_documents).collect()
     assert_sound(plan, odd_rows())

@@ -1,9 +1,13 @@
 """What all operators mean by a document's text, its words and its identity."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.frames import summarize
+from wardhouse.operators.skew import hot_key_rows
+from wardhouse.session import shuffle_partitions
 from wardhouse.sources.scratch import materialize
 
 # Words are runs of anything but ASCII white space, which is also how `bytes.split` cuts.
@@ -28,21 +32,38 @@ def words(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD_PATTERN), 0)
 
 
-def row_key() -> Column:
-    """A join key that is never null and that rows share only if both their id and their text are equal."""
+def row_key(*more: Column) -> Column:
+    """A join key that is never null and that rows share only if their id, their text and any `more` are equal."""
+    digest = F.xxhash64(doc_id(), or_empty(), *more)
     # With the type that it has when stored, no join needs a cast, which would cost a shuffle.
-    return F.struct(F.coalesce(doc_id(), F.lit(0)), F.xxhash64(doc_id(), or_empty())).cast(ROW_KEY).alias("row_key")
+    return F.struct(F.coalesce(doc_id(), F.lit(0)), digest).cast(ROW_KEY).alias("row_key")
+
+
+def _in_portions(decided: DataFrame, limit: int) -> DataFrame:
+    """Deal out the rows that are wanted over `limit` times, so that no task has to write all their copies."""
+    portions = (
+        decided.where(f"times > {limit}")
+        .withColumn("done", F.expr(f"explode(sequence(0, times - 1, {limit}))"))
+        .repartition(shuffle_partitions(decided.sparkSession), "row_key", "done")
+        .withColumn("times", F.expr(f"least({limit}, times - done)"))
+    )
+    return decided.where(f"times <= {limit}").unionByName(portions.drop("done"))
 
 
-def apply_decisions(documents: DataFrame, decisions: DataFrame, times: str, input_rows: str = "1") -> DataFrame:
+def apply_decisions(
+    documents: DataFrame, decisions: DataFrame, times: str, input_rows: str = "1", keyed_by: Sequence[Column] = ()
+) -> DataFrame:
     """Each of the `documents`, with all its columns, as many `times` as an operator has decided.
 
-    Each decision has a `row_key` and speaks for `input_rows` rows; both counts are SQL. Where rows
-    repeat an id and a text, their decisions add up and one of those rows stands for all.
+    Each decision has a `row_key(*keyed_by)` and speaks for `input_rows` rows; both counts are SQL.
+    Where rows share that key, their decisions add up and one of those rows stands for all.
     """
     totals = summarize(decisions, ["row_key"], times=f"sum(int({times}))", rows=f"sum({input_rows})")
     wanted = materialize(totals.where("times > 0"))
-    rows = documents.select(row_key(), F.struct("*").alias("row"))
-    if not wanted.where("rows > 1").isEmpty():
-        rows = rows.dropDuplicates(["row_key"])
-    return rows.join(wanted, "row_key").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+    limit = hot_key_rows(documents.sparkSession)
+    has_repeats, has_crowds = wanted.selectExpr("any(rows > 1)", f"any(times > {limit})").first()
+    rows = documents.select(row_key(*keyed_by), F.struct("*").alias("row"))
+    decided = (rows.dropDuplicates(["row_key"]) if has_repeats else rows).join(wanted, "row_key")
+    if has_crowds:
+        decided = _in_portions(decided, limit)
+    return decided.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

@@ -108,7 +108,7 @@ def plan_mix(
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     given = quality if isinstance(quality, Column) else F.lit(None)
-    split = documents.select(doc_id(), _source(), row_key(), words().alias("words"), given.alias("given"))
+    split = documents.select(doc_id(), _source(), row_key(_source()), words().alias("words"), given.alias("given"))
     weight = F.col("given") if isinstance(quality, Column) else quality(F.col("words"))
     # A band of this width holds under one task's share of a source, whatever the quality weights are.
     bands_per_unit = _BANDS_PER_TASK * shuffle_partitions(documents.sparkSession)
@@ -130,4 +130,4 @@ def plan_mix(
 
 def mix_sources(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """The mix itself: each document, with all its columns, as often as `plan_mix` takes it."""
-    return apply_decisions(documents, plan_mix(documents, weights, **options), times="repeats")
+    return apply_decisions(documents, plan_mix(documents, weights, **options), times="repeats", keyed_by=[_source()])
