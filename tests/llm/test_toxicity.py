@@ -45,6 +45,12 @@ def test_density_sums_the_heaviest_term_of_each_word_outside_exceptions(spark):
     assert values(spark, weights, lexicon.density()) == pytest.approx(expected)
 
 
+def test_the_digit_one_stands_for_any_l_of_a_term_or_an_exception(spark):
+    lexicon = Lexicon({"kill yourself": 1.0, "clown": 1.0, "idiot": 1.0}, ["clown fish"])
+    matched = {"ki11 yourself": True, "k1l1 yourse1f": True, "c1own": True, "c1own fish": False, "ldlot": False}
+    assert [density > 0 for density in values(spark, matched, lexicon.density())] == list(matched.values())
+
+
 def test_the_score_follows_density_over_the_whole_text(spark):
     filler = "plain words " * 2000
     texts = ["you stupid idiot", filler + "you stupid idiot", filler + "idiot " * 100, "empty the trash can"]

@@ -74,26 +74,35 @@ _PRIOR_PULL = 0.02
 
 
 class _Matcher:
+    """The digit 1 folds to i but stands for l as well, so the automaton reads every l as i and hits are confirmed."""
+
     def __init__(self, terms: Mapping[str, float], exceptions: Sequence[str]):
         self._folding = Folding()
         patterns: dict[str, float | None] = {self._pattern(term): weight for term, weight in terms.items()}
-        # The digit 1 folds to i but stands for l as well.
-        patterns = {pattern.replace("l", "i"): weight for pattern, weight in patterns.items()} | patterns
         self._automaton = Automaton()
         for pattern, weight in (patterns | dict.fromkeys(map(self._pattern, exceptions))).items():
             if pattern.strip():
-                self._automaton.add_word(pattern, (len(pattern), weight))
+                key = pattern.replace("l", "i")
+                self._automaton.add_word(key, [*self._automaton.get(key, ()), (pattern, weight)])
         self._automaton.make_automaton()
 
     def _pattern(self, term: str) -> str:
         return " " + " ".join(self._folding.words(term)) + ("" if term.endswith("*") else " ")
 
+    def _matches(self, folded: str) -> Iterator[tuple[int, int, float | None]]:
+        """The first and last position of each match, and its weight, or None for an exception."""
+        for end, patterns in self._automaton.iter(folded.replace("l", "i")) if self._automaton else ():
+            for pattern, weight in patterns:
+                start = end - len(pattern) + 1
+                found = folded[start : end + 1]
+                if found == pattern or all(seen in (wanted, "i") for seen, wanted in zip(found, pattern, strict=True)):
+                    yield start, end, weight
+
     def density(self, text: bytes) -> float:
         """Matched weight per hundred words. Of the terms that start at one word, the heaviest counts."""
         words = self._folding.words(text.decode(errors="replace"))
         weights, excused = {}, set()
-        for end, (length, weight) in self._automaton.iter(f" {' '.join(words)} ") if self._automaton else ():
-            start = end - length + 1
+        for start, end, weight in self._matches(f" {' '.join(words)} "):
             if weight is None:
                 excused.update(range(start, end))
             else:
