@@ -5,6 +5,8 @@ unresolved references share the id '', and one hospital can see most of a region
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,44 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if rows.isStreaming else hot_among(summarize(rows, keys, _rows="count(*)"), keys, "_rows")
 
 
+@dataclass(frozen=True)
+class Salted:
+    """Rows whose hot keys are salted once, so that any number of joins on those keys shuffle them once."""
+
+    _rows: DataFrame
+    _keys: list[str]
+    _hot: DataFrame | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, spread_by: Sequence[str] | None = None
+    ) -> Self:
+        """Salt the rows of each `hot` key.
+
+        The salt hashes the columns `spread_by`, by default all, and the number of the row's partition,
+        which parts exact copies. Unlike a random salt, it is the same when a lost task runs again.
+        """
+        if hot is not None:
+            spread = F.xxhash64(*(spread_by or rows.columns), F.spark_partition_id())
+            salt = F.coalesce(F.pmod(spread, "_salts").cast("int"), F.lit(0))
+            rows = join_null_safe(rows, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+        return cls(rows, list(keys), hot)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows if self._hot is None else self._rows.drop("_salt")
+
+    def join(self, table: DataFrame, how: str) -> Self:
+        """Join to a `table` whose rows of hot keys are repeated for each salt."""
+        keys = self._keys
+        if self._hot is not None:
+            every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+            table = table.join(self._hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+            keys = [*keys, "_salt"]
+        joined = self._rows.join(table, keys, how)
+        return replace(self, _rows=joined.selectExpr(*dict.fromkeys(self._rows.columns + joined.columns)))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -56,21 +96,8 @@ def salted_join(
     hot: DataFrame | None,
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Join with the rows of each `hot` key salted, and its `table` rows repeated for each salt.
-
-    The salt hashes the columns `spread_by`, by default all, and the number of the row's partition,
-    which parts exact copies. Unlike a random salt, it is the same when a lost task runs again.
-    """
-    if hot is None:
-        joined = rows.join(table, list(keys), how)
-    else:
-        spread = F.xxhash64(*(spread_by or rows.columns), F.spark_partition_id())
-        salt = F.coalesce(F.pmod(spread, "_salts").cast("int"), F.lit(0))
-        every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-        salted = join_null_safe(rows, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-        repeated = table.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_salts")
-        joined = salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-    return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
+    """One join of `Salted` rows."""
+    return Salted.of(rows, keys, hot, spread_by).join(table, how).rows
 
 
 def lookup(
