@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.frames import summarize
-from wardhouse.operators.skew import hot_key_rows
+from wardhouse.operators.skew import hot_key_rows, hot_keys
 from wardhouse.session import shuffle_partitions
 from wardhouse.sources.scratch import materialize
 
@@ -39,6 +39,11 @@ def row_key(*more: Column) -> Column:
     return F.struct(F.coalesce(doc_id(), F.lit(0)), digest).cast(ROW_KEY).alias("row_key")
 
 
+def much_repeated(rows: DataFrame, key: str, id_column: str) -> DataFrame | None:
+    """The hot values of a `key` made from id and text. The texts are read for this only if some id is hot."""
+    return None if hot_keys(rows, [id_column]) is None else hot_keys(rows, [key])
+
+
 def _in_portions(decided: DataFrame, limit: int) -> DataFrame:
     """Deal out the rows that are wanted over `limit` times, so that no task has to write all their copies."""
     portions = (

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wardhouse.llm.arrays import sliced
-from wardhouse.llm.columns import or_empty, utf8
+from wardhouse.llm.columns import much_repeated, or_empty, utf8
 from wardhouse.llm.html_outline import Branch, read_blocks
 from wardhouse.operators.frames import summarize
 from wardhouse.operators.skew import hot_among, salted_join
@@ -207,4 +207,5 @@ def extract_main_text(pages: DataFrame, keep_ratio: float = KEEP_RATIO) -> DataF
             texts = [main_text(blocks, by_node, keep_ratio) for blocks, by_node in rated_pages]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    return keyed.join(ratings, "page", "left").mapInArrow(pruned, "page_id long, url string, text string")
+    with_ratings = salted_join(keyed, ratings, ["page"], "left", much_repeated(keyed, "page", "page_id"), ["page"])
+    return with_ratings.mapInArrow(pruned, "page_id long, url string, text string")

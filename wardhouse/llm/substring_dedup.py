@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wardhouse.llm.arrays import encode_words, offsets_of, ranges, sliced, true_runs
-from wardhouse.llm.columns import ROW_KEY, doc_id, row_key, utf8
+from wardhouse.llm.columns import ROW_KEY, doc_id, much_repeated, row_key, utf8
 from wardhouse.llm.fm_index import SEPARATOR, FmIndex
 from wardhouse.operators.frames import summarize
-from wardhouse.operators.skew import hot_among, salted_join
+from wardhouse.operators.skew import Salted, hot_among, salted_join
 from wardhouse.session import shuffle_partitions
 from wardhouse.sources.scratch import materialize
 
@@ -220,9 +220,10 @@ def remove_repeated_passages(
         raise ValueError("a window has at least one word")
     texts = documents.select(row_key(), doc_id(), utf8().alias("text"))
     routes = _routes(texts, window, shard_words)
-    routed = texts.join(routes, "row_key", "left")
+    hot = much_repeated(texts, "row_key", "doc_id")
+    routed = Salted.of(texts, ["row_key"], hot, ["row_key"]).join(routes, "left")
 
-    cut = routed.where("routes IS NOT NULL").mapInArrow(partial(_cut_passages, window), _PASSAGE)
+    cut = routed.rows.where("routes IS NOT NULL").mapInArrow(partial(_cut_passages, window), _PASSAGE)
     passages = _counted(cut.withColumn("copies", F.lit(1)))
     # A passage has roughly twice as many words as windows.
     routed_words = routes.selectExpr("2 * sum(aggregate(routes.windows, 0L, (sum, more) -> sum + more))").first()[0]
@@ -239,7 +240,7 @@ def remove_repeated_passages(
     # So no answer has to travel back to the members of a large group of copies.
     found = summarize(findings, ["row_key"], found="collect_list(struct(start, windows, vote))")
     presumed = "transform(routes, route -> struct(route.start AS start, route.windows AS windows, 1 AS vote))"
-    voted = routed.join(found, "row_key", "left").selectExpr(
+    voted = routed.join(found, "left").rows.selectExpr(
         "doc_id", "text", f"concat({presumed}, coalesce(found, array())) AS votes"
     )
     cleaned = voted.mapInArrow(partial(_remove_covered, window), _RESULT)
