@@ -1,7 +1,7 @@
 import pytest
 
 from tests import made_up as m
-from wardhouse.quality import checks, gates, queries
+from wardhouse.quality import checks, elements, gates, queries
 from wardhouse.quality.audits import UnreadableValues
 from wardhouse.sources.schemas import literal_rows
 
@@ -129,3 +129,30 @@ def test_element_definitions_apply_to_every_parent_on_their_path(spark, tmp_path
         ("item.value[x]", "json_kind"): 4,
         ("created", "json_kind"): 4,
     }
+
+
+def test_definitions_are_not_joined_to_every_resource(spark, tmp_path):
+    found = queries.profile_conformance(spark, m.write_charts(tmp_path, [m.patient("a", name="Bob")]))
+    assert [(row.element, row.rule) for row in found.collect()] == [("name", "json_kind")]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_definitions_share_one_visit_to_their_parent():
+    root = elements.Element()
+    for profile in ("first", "second"):
+        root.define(elements.Definition(profile, "item.code", 1, None, None, None, None))
+    (item,) = root.children.values()
+    assert [it.profile for it in item.fields["code"].definitions] == ["first", "second"]
+
+
+def test_findings_stay_with_their_entry_in_an_irregular_bundle(spark, tmp_path):
+    # Made-up bundles, deliberately misshapen or cut off.
+    claims = [f'{{"resource": {{"resourceType": "Claim", "id": "c", "use": {use}}}}}' for use in ("1.0", "true", "2")]
+    texts = [f'{{"entry": [7, null, {{"resource": "text"}}, {", ".join(claims)}]}}', f'{{"entry": [{claims[2]}', "[]"]
+    folder = m.write_tables(
+        tmp_path,
+        raw_bundles=[m.raw_row(raw_bundle=text) for text in texts],
+        profile_elements=[{"profile": "own", "resource_type": "Claim", "path": "use", "allowed_codes": ["1", "true"]}],
+    )
+    (row,) = queries.profile_conformance(spark, folder).collect()
+    assert (row.rule, row.violation_count, row.resource_count, row.example_entry_index) == ("binding", 1, 3, 5)

@@ -14,8 +14,7 @@ from wardhouse.functions import fhir
 from wardhouse.functions.sql import one_of, percent
 from wardhouse.operators.frames import summarize
 from wardhouse.quality import bindings
-from wardhouse.quality.elements import R4, broken_definitions, definitions_by_type
-from wardhouse.staging import whole_resources
+from wardhouse.quality.elements import R4, checked_resources, definitions_by_type
 
 QI_CORE = "QI-Core"
 
@@ -92,7 +91,7 @@ _NEEDS_NO_VALUE = _given("dataAbsentReason", "component", "hasMember")
 COMMON_RULES = (
     Rule(R4, "resourceType", "required", "resource_type IS NULL"),
     Rule(R4, "resourceType", "binding", f"NOT {one_of('resource_type', bindings.RESOURCE_TYPES)}"),
-    Rule(R4, "resourceType", "unchecked", "resource_type IS NOT NULL AND definitions IS NULL", "information"),
+    Rule(R4, "resourceType", "unchecked", "resource_type IS NOT NULL AND NOT is_defined", "information"),
     Rule(QI_CORE, "id", "must_support", "resource_id IS NULL", "warning"),
     Rule(R4, "id", "format", f"NOT {_matches('id', _ID_FORMAT)}"),
 )
@@ -193,12 +192,13 @@ RULES = {
 
 
 def _broken_rules(rules: Sequence[Rule]) -> str:
+    """The label of each rule if it is broken, and else null. Dropping nulls here would keep it from being compiled."""
     labels = (
         f"IF({is_broken}, struct('{profile}' AS profile, '{element}' AS element, '{kind}' AS rule,"
         f" '{severity}' AS severity), NULL)"
         for profile, element, kind, is_broken, severity in rules
     )
-    return f"array_compact(array({', '.join(labels)}))"
+    return f"array({', '.join(labels)})"
 
 
 def violations(raw: DataFrame, profile_elements: DataFrame) -> DataFrame:
@@ -211,15 +211,13 @@ def violations(raw: DataFrame, profile_elements: DataFrame) -> DataFrame:
     built_in = f"{_broken_rules(COMMON_RULES)}, CASE resource_type {by_type} ELSE array() END"
     shape = ", ".join(map(" ".join, fhir.resource_fields(built_in).items()))
     group, label = ["source_system", "resource_type"], ["profile", "element", "rule", "severity"]
-    resources = whole_resources(raw).join(definitions_by_type(profile_elements), "resource_type", "left")
+    resources = checked_resources(raw, definitions_by_type(profile_elements))
     # Each resource also counts under a null label, which gives the number of resources of its group.
-    labelled = resources.selectExpr(
-        "*", f"{fhir.node('whole', fhir.ROW, f'struct<{shape}>')} AS resource", f"{fhir.members('whole')} AS fields"
-    ).selectExpr(
+    labelled = resources.selectExpr("*", f"{fhir.node('whole', fhir.ROW, f'struct<{shape}>')} AS resource").selectExpr(
         *group,
         "struct(raw_id, entry_index) AS place",
-        f"inline_outer(array_distinct(concat(array(NULL), {built_in}, {broken_definitions('fields')})))",
-    )
+        f"array_distinct(concat(array(NULL), {built_in}, broken_definitions)) AS labels",
+    ).selectExpr(*group, "place", "inline_outer(labels)")
     counted = summarize(labelled, [*group, *label], violation_count="count(*)", example="min(place)")
     return counted.selectExpr(
         "* EXCEPT (example)",

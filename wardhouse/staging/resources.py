@@ -15,15 +15,18 @@ def live_bundles(tables: Tables) -> DataFrame:
     return tables.read("raw_bundles").where("NOT is_superseded")
 
 
-def _entries(raw: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
+def _entries(raw: DataFrame, fields: dict[str, str] | None = None, per_entry: str | None = None) -> DataFrame:
     parsed = with_bundle(raw, "raw_bundle", fields)
     lineage = [
         "datetime_loaded AS loaded_at" if column == "datetime_loaded" else column
         for column in raw.columns
-        if column != "raw_bundle"
+        if column not in ("raw_bundle", per_entry)
     ]
     # For an inner explode Spark adds a filter on the array's size, which would repeat the parsing.
-    return parsed.selectExpr(*lineage, "posexplode_outer(document.entry.resource) AS (entry_index, resource)")
+    if per_entry is None:
+        return parsed.selectExpr(*lineage, "posexplode_outer(document.entry.resource) AS (entry_index, resource)")
+    zipped = f"posexplode_outer(arrays_zip(document.entry.resource, {per_entry})) AS (entry_index, pair)"
+    return parsed.selectExpr(*lineage, zipped).selectExpr("* EXCEPT (pair)", "pair.*")
 
 
 def select_resources(raw: DataFrame, *select_list: str, where: str = "true", keep_empty: bool = False) -> DataFrame:
@@ -41,9 +44,12 @@ def select_resources(raw: DataFrame, *select_list: str, where: str = "true", kee
     return entries.selectExpr("*", *identity).where(where).selectExpr(*select_list)
 
 
-def whole_resources(raw: DataFrame) -> DataFrame:
-    """Every resource as the VARIANT `whole`, with the columns that `select_resources` offers."""
-    entries = _entries(raw).withColumnRenamed("resource", "whole")
+def whole_resources(raw: DataFrame, per_entry: str | None = None) -> DataFrame:
+    """Every resource as the VARIANT `whole`, with the columns that `select_resources` offers.
+
+    `per_entry` names an array column with a value for each entry, of which a resource gets its own.
+    """
+    entries = _entries(raw, per_entry=per_entry).withColumnRenamed("resource", "whole")
     return entries.where(f"{fhir.node('whole', fhir.ROW, 'struct<>')} IS NOT NULL").selectExpr(
         "*",
         f"{fhir.text('whole.resourceType', fhir.ROW)} AS resource_type",
