@@ -34,7 +34,8 @@ def sender_name(path: str) -> str:
     return f"coalesce(try_url_decode({encoded}), substring_index({path}, '/', -1))"
 
 
-def _connect(folder: str) -> tuple[fs.FileSystem, str]:
+def arrow_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """A folder's URI as a file system that Python tasks can use, and its path there."""
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), folder.removeprefix("file:")
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
@@ -49,7 +50,7 @@ def _create_files(files: DataFrame, fill: Callable[[pa.NativeFile, dict, Callabl
     """
 
     def create(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connect, created = cache(_connect), 0
+        connect, created = cache(arrow_folder), 0
         for file in (file for batch in batches for file in batch.to_pylist()):
             system, root = connect(file["folder"])
             shard = f"{root}/{hashlib.sha256(file['file_name'].encode()).hexdigest()[:2]}"

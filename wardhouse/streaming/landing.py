@@ -3,13 +3,15 @@
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.manifest import STATUS_BY_COUNTS
 from wardhouse.ingestion.stages import JSON_SUFFIX, list_routed, raw_rows
 from wardhouse.operators.frames import stack, summarize
-from wardhouse.sources.files import BINARY_FILE_SCHEMA, plain_path
+from wardhouse.sources.discovery import find_files
 from wardhouse.sources.folders import Folder
+from wardhouse.sources.scratch import materialize, scratch_scope
 from wardhouse.sources.warehouse import Commit
 from wardhouse.streaming.job import StreamJob
 
@@ -19,37 +21,58 @@ MAX_FILES_PER_BATCH = 100_000
 class FileIngestion(StreamJob):
     """Loads each file name once, from its earliest delivery, and leaves the files in place.
 
-    Each batch is one load of the `Loader`, for just the files that the stream has found, under an id
-    that is the same if the batch is repeated. Spark lists and remembers all files of the folder,
-    so a large deployment lands them in dated folders and watches the recent ones. Every folder has
-    a stream of its own, and all share the warehouse's file history, so an old folder can be caught
-    up at any time and no late file is lost.
+    On each trigger, tasks list the folder and match it against the job's table of the paths found
+    so far. New files are entered there in numbered batches, oldest first. Each batch is one load of
+    the `Loader`, with the same id and the same files if it is repeated. Every folder has a stream
+    of its own, and all share the warehouse's file history, so a large deployment can land files in
+    dated folders, watch the recent ones and catch up an old one at any time.
     """
 
     def __init__(self, loader: Loader, landing_folder: str):
         super().__init__(loader.warehouse)
         self.loader = loader
         self.landing_folder = Folder(loader.warehouse.spark, landing_folder).uri
-        self.name = f"file_ingestion_{sha256(self.landing_folder.encode()).hexdigest()[:12]}"
+        self.name = f"landed_files_{sha256(self.landing_folder.encode()).hexdigest()[:12]}"
 
     def source(self, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-        """The paths of the JSON files in the landing folder, oldest first."""
+        """One row per trigger, which calls for a look at the landing folder."""
         Folder(self.warehouse.spark, self.landing_folder).create()
-        reader = self.warehouse.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}")
-        # A file that is moved in keeps its old time stamp, and must not be passed over for its age.
-        reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-        return reader.load(self.landing_folder).select("path")
+        triggers = self.warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+        return triggers.option("numPartitions", 1).load().selectExpr(f"{max_files_per_batch:d} AS max_files")
 
     def apply(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
-        self.loader.ingest_as(f"{self.name}-{batch_id}", list_routed(self.warehouse.spark, self._paths(batch_id)))
+        self._load_entered()
+        max_files = batch.first().max_files
+        files = find_files(self.warehouse.spark, self.landing_folder).where(f"endswith(path, '{JSON_SUFFIX}')")
+        new = materialize(files.join(self._entered(), "path", "left_anti"))
+        for taken in range(0, new.count(), max_files):
+            waiting = new.join(self._entered(), "path", "left_anti") if taken else new
+            self._enter(waiting.orderBy(F.asc_nulls_last("modified_at"), "path").limit(max_files))
+            self._load_entered()
 
-    def _paths(self, batch_id: int) -> list[str]:
-        """A batch's files as the stream has logged them. Unlike the batch's rows, the log has the empty ones."""
-        log = Folder(self.warehouse.spark, f"{self.checkpoint_folder}/sources/0")
-        name = str(batch_id) if log.has(str(batch_id)) else f"{batch_id}.compact"
-        entries = self.warehouse.spark.read.schema("path string, batchId bigint").json(f"{log.uri}/{name}")
-        return entries.where(f"batchId = {batch_id}").selectExpr(f"collect_list({plain_path('path')})").first()[0]
+    def _entered(self) -> DataFrame:
+        return self.warehouse.read(self.name, "path string, batch bigint")
+
+    def _enter(self, files: DataFrame) -> None:
+        number = self.warehouse.progress(f"{self.name} entered") + 1
+        with self.warehouse.commit() as commit:
+            commit.append(self.name, files.selectExpr("path", f"{number}L AS batch"))
+            commit.mark(f"{self.name} entered", number)
+
+    def _load_entered(self) -> None:
+        """Load the last batch that was entered, unless that has been done."""
+        number = self.warehouse.progress(f"{self.name} entered")
+        if number > self.warehouse.progress(f"{self.name} loaded"):
+            paths = self._entered().where(f"batch = {number}").selectExpr("collect_list(path)").first()[0]
+            self.loader.ingest_as(f"{self.name}-{number}", list_routed(self.warehouse.spark, paths))
+            with self.warehouse.commit() as commit:
+                commit.mark(f"{self.name} loaded", number)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """A repeated trigger does no harm, so none is marked, and one that finds nothing publishes nothing."""
+        with scratch_scope(self.warehouse.spark), self.warehouse.commit() as commit:
+            self.apply(commit, batch, batch_id)
+        self.compact()
 
     def result(self) -> DataFrame:
         """One row per file that a load has handled, with its documents counted in the raw tables and the quarantine."""
