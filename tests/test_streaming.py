@@ -225,3 +225,14 @@ def test_registered_subscriptions_filter_by_resource_sender_state_event_and_time
         *(("moved", name) for name in ("everything", "from february", "this patient", "updates")),
         *(("new", name) for name in ("everything", "oregon", "this patient", "until february")),
     ]
+
+
+def files_per_part(job):
+    return {len(job.warehouse.read(job.name, paths=[part]).inputFiles()) for part in job.warehouse.parts(job.name)}
+
+
+def test_a_batch_of_daily_counts_writes_one_file_per_bucket(sender):
+    visits = [m.encounter("a", f"2024-03-{day:02}", kind=kind) for day in range(1, 29) for kind in ("AMB", "EMER")]
+    sender.deliver([m.raw_row(*visits)])
+    job = sender.run(DailyEncounters)
+    assert (job.result().count(), files_per_part(job)) == (56, {1})

@@ -72,7 +72,10 @@ class BucketedTable:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(self._buckets))
 
     def _write(self, commit: Commit, rows: DataFrame) -> list[str]:
-        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        rows = rows.withColumn("bucket", self._bucket())
+        # A stateful stream turns adaptive execution off. The hint is then ignored, and every task writes every bucket.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        placed = rows.hint("rebalance", "bucket") if is_adaptive else rows.repartition("bucket")
         return commit.write_divided(self.name, placed, "bucket")
 
     def _parts_by_bucket(self) -> dict[int, list[str]]:
