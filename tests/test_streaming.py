@@ -236,3 +236,9 @@ def test_a_batch_of_daily_counts_writes_one_file_per_bucket(sender):
     sender.deliver([m.raw_row(*visits)])
     job = sender.run(DailyEncounters)
     assert (job.result().count(), files_per_part(job)) == (56, {1})
+
+
+def test_a_batch_of_current_bundles_writes_one_file_per_bucket(sender):
+    sender.deliver([m.raw_row(m.patient(f"p{n}")) for n in range(60)])
+    job = sender.run(CurrentBundles)
+    assert (job.result().count(), files_per_part(job)) == (60, {1})
