@@ -242,3 +242,9 @@ def test_a_batch_of_current_bundles_writes_one_file_per_bucket(sender):
     sender.deliver([m.raw_row(m.patient(f"p{n}")) for n in range(60)])
     job = sender.run(CurrentBundles)
     assert (job.result().count(), files_per_part(job)) == (60, {1})
+
+
+def test_a_batch_of_latest_results_writes_one_file_per_bucket(sender, terminology):
+    sender.deliver([m.raw_row(m.hba1c(f"p{n}", 7)) for n in range(60)])
+    job = sender.run(LatestHba1c, terminology)
+    assert (job.result().count(), files_per_part(job)) == (60, {1})
