@@ -12,7 +12,7 @@ from wardhouse.ingestion.stages import PATIENT, stage_folders
 from wardhouse.measures.analysis import Analysis
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.plans import build, queries
-from wardhouse.plans.checked_build import write_checked_marts
+from wardhouse.plans.checked_build import BuildReport, write_checked_marts
 from wardhouse.plans.scheduled import ScheduledRun
 from wardhouse.quality.checks import ChecksFailed
 from wardhouse.quality.gates import GateFailed
@@ -150,3 +150,16 @@ def test_a_gate_keeps_halting_until_it_passes_or_is_waived(spark, empty_dir, tmp
         (3, "marts", "success", 1),
     ]
     assert json.loads(log[1].details)["results"][0] == {"check_name": "row_count", "observed": 1, "success": False}
+
+
+def test_a_tested_build_collapses_repeated_rows_once_for_all_their_readers(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def record(staged, terminology, *_, **__):
+        for rows in (staged[model] for model in MODELS if model.collapses):
+            seen.append((rows.count(), "Aggregate" in rows._jdf.queryExecution().optimizedPlan().toString()))
+        return BuildReport(terminology)
+
+    monkeypatch.setattr(queries, "write_checked_marts", record)
+    queries.build_with_tests(spark, m.write_charts(tmp_path, [m.patient("a"), m.encounter("a")] * 2))
+    assert seen == [(1, False)] * 4

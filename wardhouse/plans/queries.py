@@ -50,6 +50,7 @@ def build_with_tests(
     'report' builds everything. Returns how each model fared in each mode.
     """
     staged, terminology = open_charts(spark, data_dir, *MODELS)
+    staged.store_collapsed()
 
     def run(mode: str) -> list[tuple]:
         warehouse = open_target(spark, target and f"{target}/{mode}")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.sql import aliased, first_label, one_of
+from wardhouse.session import in_parallel
 from wardhouse.sources.scratch import materialize
 from wardhouse.staging.resources import select_resources
 
@@ -138,6 +139,14 @@ class Staged(dict[Model, DataFrame]):
         }
         super().__init__({model: model.finish(rows) for model, rows in self.stored.items()})
 
+    def store_collapsed(self) -> None:
+        """Collapse repeated rows now and store the outcome, for a job that reads each model many times."""
+        collapsing = [model for model in self if model.collapses]
+        if collapsing:
+            written = in_parallel(self[collapsing[0]].sparkSession, lambda model: materialize(self[model]), collapsing)
+            for model, rows in zip(collapsing, written, strict=True):
+                self[model] = self.stored[model] = rows
+
     def by_name(self) -> dict[str, DataFrame]:
         return {model.name: rows for model, rows in self.items()}
 
