@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests import made_up as m
 from tests.comparison import assert_same_rows, records
-from wardhouse.ingestion import flags, queries, supersession
+from wardhouse.ingestion import clustering, flags, queries, supersession
 from wardhouse.ingestion.clustering import recluster
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.stages import ORGANIZATION, PATIENT, PRACTITIONER, list_stages, raw_rows, stage_folders
@@ -247,3 +247,12 @@ def test_reclustering_keeps_all_rows_in_files_of_disjoint_ranges(spark, data_dir
 def test_one_huge_source_file_is_spread_over_data_files(spark, tmp_path):
     folder = m.write_tables(tmp_path, raw_bundles=[m.raw_row(source_filename="all.lines.json") for _ in range(200)])
     assert queries.recluster_raw_bundles(spark, folder).first().data_file_count > 1
+
+
+def test_clustered_files_are_sized_by_their_documents_however_well_those_compress(warehouse, monkeypatch):
+    file_count = 3 * warehouse.spark.sparkContext.defaultParallelism
+    add_load(warehouse, [m.raw_row(raw_bundle="{}".ljust(10_000)) for _ in range(10 * file_count)])
+    monkeypatch.setattr(clustering, "DATA_FILE_BYTES", 100_000)
+    ranges = name_ranges(recluster(warehouse, PATIENT))
+    assert len(ranges) == file_count
+    assert all(last < first for (_, last), (first, _) in pairwise(ranges))

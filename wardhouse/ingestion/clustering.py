@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from wardhouse.ingestion.stages import Stage
 from wardhouse.operators.frames import summarize
-from wardhouse.sources.folders import Folder
 from wardhouse.sources.warehouse import Warehouse
 
+# The bytes of documents in one data file before compression, which is how its task holds them to sort them.
 DATA_FILE_BYTES = 128 << 20
 
 
@@ -17,11 +17,11 @@ def recluster(warehouse: Warehouse, stage: Stage) -> DataFrame:
 
     Ranges are cut on the row id too, which spreads one huge source file over several data files.
     """
-    spark = warehouse.spark
-    stored_bytes = sum(Folder(spark, part).size_bytes() for part in warehouse.parts(stage.table))
-    data_files = max(math.ceil(stored_bytes / DATA_FILE_BYTES), spark.sparkContext.defaultParallelism)
+    raw = warehouse.read(stage.table)
+    document_bytes = raw.selectExpr("coalesce(sum(octet_length(raw_bundle)), 0)").first()[0]
+    data_files = max(math.ceil(document_bytes / DATA_FILE_BYTES), warehouse.spark.sparkContext.defaultParallelism)
     order = ["source_filename", stage.id_column]
-    clustered = warehouse.read(stage.table).repartitionByRange(data_files, *order).sortWithinPartitions(*order)
+    clustered = raw.repartitionByRange(data_files, *order).sortWithinPartitions(*order)
     warehouse.rewrite(stage.table, warehouse.parts(stage.table), clustered)
     return warehouse.read(stage.table)
 
