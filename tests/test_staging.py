@@ -248,3 +248,14 @@ def test_values_of_the_wrong_kind_spoil_nothing_else(spark, tmp_path):
     statements = PlainSql(folder)
     for model in MODELS:
         assert_same_rows(flatten(live_bundles(open_tables(spark, folder)), model), statements.result(model.name))
+
+
+def test_references_are_cut_like_split_part_without_splitting_them(spark):
+    texts = [None, "", "|", "a|", "|a", "a||b", "a|b|c", "urn:", "urn:uuid:", "xurn:uuid:é", "urn:uuid:aurn:uuid:b"]
+    rows = spark.createDataFrame([(text,) for text in texts], "reference string")
+    cut = rows.selectExpr("*", "struct(struct(reference) AS subject) AS resource").selectExpr(
+        fhir.uuid_target("subject"), fhir.identifier_target("reference")
+    )
+    split = rows.selectExpr("split_part(reference, 'urn:uuid:', 2)", "split_part(reference, '|', 2)")
+    assert list(map(tuple, cut.collect())) == list(map(tuple, split.collect()))
+    assert "split" not in cut._jdf.queryExecution().optimizedPlan().toString().lower()

@@ -146,9 +146,14 @@ def minutes_between(start: str, end: str) -> str:
     return f"(floor(unix_seconds({end}) / 60) - floor(unix_seconds({start}) / 60))"
 
 
+def _second_part(value: str, mark: str) -> str:
+    """Like `split_part(value, mark, 2)`, which compiles a regular expression for every row."""
+    return f"substring_index(substring_index({value} || '{mark}', '{mark}', 2), '{mark}', -1)"
+
+
 def uuid_target(path: str, of: str = "resource") -> str:
     """The id in a `urn:uuid:<id>` reference, or '' for a reference of another form."""
-    return f"split_part({text(f'{path}.reference', of)}, 'urn:uuid:', 2)"
+    return _second_part(text(f"{path}.reference", of), "urn:uuid:")
 
 
 def reference_form(reference: str) -> str:
@@ -173,7 +178,7 @@ def patient_target(reference: str) -> str:
 
 def identifier_target(reference: str) -> str:
     """The value in the text `<Type>?identifier=<system>|<value>`, or '' for another form."""
-    return f"split_part({reference}, '|', 2)"
+    return _second_part(reference, "|")
 
 
 def coding(concept: str, field: str = "code") -> str:
