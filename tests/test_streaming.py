@@ -12,6 +12,7 @@ from tests import made_up as m
 from tests.comparison import assert_same_rows
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.stages import RAW_TABLES, raw_rows
+from wardhouse.session import STATE_PARTITIONS_SETTING
 from wardhouse.sources.keyed_table import current_rows
 from wardhouse.sources.tables import open_tables
 from wardhouse.sources.warehouse import Warehouse
@@ -248,3 +249,36 @@ def test_a_batch_of_latest_results_writes_one_file_per_bucket(sender, terminolog
     sender.deliver([m.raw_row(m.hba1c(f"p{n}", 7)) for n in range(60)])
     job = sender.run(LatestHba1c, terminology)
     assert (job.result().count(), files_per_part(job)) == (60, {1})
+
+
+@pytest.fixture
+def wide_sender(spark, tmp_path):
+    """A sender whose session has many more shuffle partitions than cores."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3 * stores_for_the_cores(spark))
+    return Sender(session, tmp_path)
+
+
+def stores_for_the_cores(spark):
+    return max(2 * spark.sparkContext.defaultParallelism, 16)
+
+
+def state_stores(sender, job):
+    return len(list((sender.folder / "warehouse" / "streams" / job.name / "state" / "0").glob("[0-9]*")))
+
+
+def test_current_bundles_keep_stores_and_buckets_by_cores_not_by_shuffle_partitions(spark, wide_sender):
+    wide_sender.deliver([m.raw_row(*(m.patient(f"p{n}") for n in range(500)))])
+    job, expected = wide_sender.run(CurrentBundles), stores_for_the_cores(spark)
+    assert (job.result().count(), state_stores(wide_sender, job)) == (500, expected)
+    assert len(job.warehouse.parts(job.name)) <= expected
+    assert wide_sender.spark.conf.get("spark.sql.shuffle.partitions") == str(3 * expected)
+
+
+def test_a_resumed_stream_keeps_the_number_of_stores_that_was_chosen_at_first(wide_sender):
+    for stores in (3, 5):
+        wide_sender.spark.conf.set(STATE_PARTITIONS_SETTING, stores)
+        wide_sender.deliver([m.raw_row(*(m.patient(f"p{n}") for n in range(60)))])
+        job = wide_sender.run(CurrentBundles)
+    assert [row.bundles_seen for row in job.result().collect()] == [2] * 60
+    assert (state_stores(wide_sender, job), len(job.warehouse.parts(job.name))) == (3, 6)

@@ -1,8 +1,10 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,6 +39,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+STATE_PARTITIONS_SETTING = "spark.wardhouse.statePartitions"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_overriding = RLock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one machine's JVM."""
@@ -50,7 +56,7 @@ def _defaults(spark: SparkSession) -> dict[str, str]:
     # Left alone, this follows the live executors, and two scans of one file could be split differently.
     by_size["spark.sql.files.minPartitionNum"] = str(cores)
     if is_local(spark):
-        by_size["spark.sql.shuffle.partitions"] = str(cores)
+        by_size[_SHUFFLE_PARTITIONS] = str(cores)
     return DEFAULT_SETTINGS | by_size
 
 
@@ -76,7 +82,29 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the cluster wants a shuffle to be spread."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The number of stores that share the state of a new stream.
+
+    Every batch opens and saves each of them, however little it holds. So they follow the cores,
+    and not the shuffle partitions, which are chosen for whole tables.
+    """
+    by_cores = min(max(2 * spark.sparkContext.defaultParallelism, 16), shuffle_partitions(spark))
+    return int(spark.conf.get(STATE_PARTITIONS_SETTING, str(by_cores)))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Set the session's shuffle partitions for the block. A stream that is started inside keeps them."""
+    with _overriding:
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(partitions))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:

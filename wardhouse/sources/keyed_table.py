@@ -16,15 +16,15 @@ MAX_BUCKETS = 256
 class BucketedTable:
     """Rows that are appended, and looked up by `keys`, which are never null. The first key decides the bucket.
 
-    The number of buckets is that of the session's shuffle partitions when the table is first written.
+    The number of `buckets` is fixed when the table is first written, by default to the session's shuffle partitions.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], buckets: int | None = None):
         self.warehouse = warehouse
         self.name = name
         self.keys = list(keys)
         recorded = warehouse.progress(f"{name} buckets")
-        self._buckets = recorded if recorded > 0 else min(shuffle_partitions(warehouse.spark), MAX_BUCKETS)
+        self._buckets = recorded if recorded > 0 else min(buckets or shuffle_partitions(warehouse.spark), MAX_BUCKETS)
 
     def exists(self) -> bool:
         return self.name in self.warehouse.tables()

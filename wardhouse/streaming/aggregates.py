@@ -11,11 +11,11 @@ from wardhouse.operators.frames import summarize
 from wardhouse.quality import gates
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.staging import ENCOUNTER, flatten, select_resources, subjects
-from wardhouse.streaming.job import UpsertJob
+from wardhouse.streaming.job import RunningAggregate
 from wardhouse.terminology.value_sets import Terminology
 
 
-class CurrentBundles(UpsertJob):
+class CurrentBundles(RunningAggregate):
     """Each patient's newest bundle. An older one that arrives late is counted but replaces nothing."""
 
     name = "current_bundles"
@@ -35,7 +35,7 @@ class CurrentBundles(UpsertJob):
         )
 
 
-class LatestHba1c(UpsertJob):
+class LatestHba1c(RunningAggregate):
     """Each patient's latest HbA1c value in the live bundles, and when their control was first poor."""
 
     name = "latest_hba1c"
@@ -64,7 +64,7 @@ def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-class DailyEncounters(UpsertJob):
+class DailyEncounters(RunningAggregate):
     """Encounters per day, facility and class. The ids seen are kept for good, so a resent one counts once."""
 
     name = "daily_encounters"
@@ -82,7 +82,7 @@ class DailyEncounters(UpsertJob):
         return summarize(unseen, self.keys, encounter_count="count(*)")
 
 
-class LoadQuality(UpsertJob):
+class LoadQuality(RunningAggregate):
     """The row-level checks of both quality gates, counted per load while its bundles arrive."""
 
     name = "load_quality"

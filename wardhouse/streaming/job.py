@@ -4,8 +4,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardhouse.session import shuffling_into, state_partitions
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.keyed_table import KeyedTable
 from wardhouse.sources.schemas import SCHEMAS
@@ -64,8 +65,11 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with a trigger such as `processingTime='1 minute'`."""
+        return self._writer(source, **trigger).start()
+
+    def _writer(self, source: DataFrame, **trigger) -> DataStreamWriter:
         writer = self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_folder)
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_folder)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that has arrived, then stop."""
@@ -88,9 +92,9 @@ class UpsertJob(StreamJob):
     keys: Sequence[str]
     output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, buckets: int | None = None):
         super().__init__(warehouse)
-        self.table = KeyedTable(warehouse, self.name, self.keys)
+        self.table = KeyedTable(warehouse, self.name, self.keys, buckets)
 
     def apply(self, commit: Commit, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(commit, batch)
@@ -100,3 +104,19 @@ class UpsertJob(StreamJob):
 
     def compact(self) -> None:
         self.table.compact()
+
+
+class RunningAggregate(UpsertJob):
+    """An upsert job whose groups Spark keeps as state. Its stores and buckets number `state_partitions`.
+
+    A job that is resumed keeps the numbers with which it began.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._partitions = state_partitions(warehouse.spark)
+        super().__init__(warehouse, self._partitions)
+
+    def start(self, source: DataFrame, **trigger) -> StreamingQuery:
+        writer = self._writer(source, **trigger)
+        with shuffling_into(source.sparkSession, self._partitions):
+            return writer.start()
