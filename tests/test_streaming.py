@@ -282,3 +282,14 @@ def test_a_resumed_stream_keeps_the_number_of_stores_that_was_chosen_at_first(wi
         job = wide_sender.run(CurrentBundles)
     assert [row.bundles_seen for row in job.result().collect()] == [2] * 60
     assert (state_stores(wide_sender, job), len(job.warehouse.parts(job.name))) == (3, 6)
+
+
+def test_latest_results_keep_stores_by_cores_not_by_shuffle_partitions(spark, wide_sender, terminology):
+    wide_sender.deliver([m.raw_row(*(m.hba1c(f"p{n}", 7) for n in range(500)))])
+    job = wide_sender.run(LatestHba1c, terminology)
+    assert (job.result().count(), state_stores(wide_sender, job)) == (500, stores_for_the_cores(spark))
+
+
+def test_latest_results_parse_only_the_fields_that_they_use(sender, warehouse, terminology):
+    plan = LatestHba1c(warehouse, terminology).transform(sender.feed.read())._jdf.queryExecution().analyzed().toString()
+    assert "valueQuantity" in plan and "dataAbsentReason" not in plan

@@ -46,7 +46,9 @@ class LatestHba1c(RunningAggregate):
         self.terminology = terminology
 
     def transform(self, source: DataFrame) -> DataFrame:
-        tests = cms122.final_hba1c(flatten(source.where("NOT is_superseded"), cms122.RESULT_INPUT), self.terminology)
+        columns = ("patient_id", "status", "effective_datetime", "value_quantity", *cms122.RESULT_INPUT.code_columns)
+        model = self.terminology.narrow(cms122.RESULT_INPUT.only(*columns))
+        tests = cms122.final_hba1c(flatten(source.where("NOT is_superseded"), model), self.terminology)
         latest, limit = "max(struct(effective_datetime, value_quantity))", cms122.POOR_CONTROL_ABOVE
         return summarize(
             tests.where("patient_id <> '' AND effective_datetime IS NOT NULL AND value_quantity IS NOT NULL"),
