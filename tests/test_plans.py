@@ -7,6 +7,7 @@ from tests import brute_force
 from tests import made_up as m
 from tests.comparison import PlainSql, assert_same_rows
 from wardhouse.catalog import jobs
+from wardhouse.ingestion import supersession
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.stages import PATIENT, stage_folders
 from wardhouse.measures.analysis import Analysis
@@ -15,7 +16,7 @@ from wardhouse.plans import build, queries
 from wardhouse.plans.checked_build import BuildReport, write_checked_marts
 from wardhouse.plans.scheduled import ScheduledRun
 from wardhouse.quality.checks import ChecksFailed
-from wardhouse.quality.gates import GateFailed
+from wardhouse.quality.gates import GateFailed, check_raw
 from wardhouse.sources.tables import clone_tables, open_tables
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.staging import MODELS, live_bundles
@@ -163,3 +164,31 @@ def test_a_tested_build_collapses_repeated_rows_once_for_all_their_readers(spark
     monkeypatch.setattr(queries, "write_checked_marts", record)
     queries.build_with_tests(spark, m.write_charts(tmp_path, [m.patient("a"), m.encounter("a")] * 2))
     assert seen == [(1, False)] * 4
+
+
+def store_bundles(warehouse, *rows):
+    with warehouse.commit() as commit:
+        commit.append("raw_bundles", warehouse.spark.createDataFrame(m.arrow_table("raw_bundles", list(rows))))
+
+
+def test_the_raw_gate_parses_new_bundles_for_supersession_too(tmp_path, warehouse, monkeypatch):
+    older, newer = m.raw_row(m.patient("a"), id="older"), m.raw_row(m.patient("a"), loaded="2025-02-01")
+    store_bundles(warehouse, older, newer)
+    with pytest.raises(GateFailed, match="row_count"):
+        ScheduledRun(Loader(warehouse), stage_folders(str(tmp_path / "stages")), "run").attempt()
+    monkeypatch.setattr(supersession, "subjects", lambda *_: pytest.fail("the bundles were parsed again"))
+    assert [row.raw_id for row in supersession.supersede(warehouse).collect()] == ["older"]
+
+
+def test_the_raw_gate_counts_indexed_new_and_unreadable_bundles_alike(warehouse):
+    # Made-up documents, deliberately broken.
+    texts = [None, "{", "[]", '{"entry":{}}', '{"entry":[1]}', m.document(), m.document(m.patient("a"))]
+    too_deep = '{"entry":[{"resource":{"x":' + "[" * 2_000 + "]" * 2_000 + "}}]}"
+    for added, expected in ((texts, [7, 1, 0, 5]), ([*texts, too_deep], [15, 2, 14, 11])):
+        store_bundles(warehouse, *(m.raw_row(id=f"row {n}", raw_bundle=text) for n, text in enumerate(added)))
+        counted, others = supersession.count_entries_and_index(warehouse, PATIENT)
+        found = check_raw(others, counted=counted).collect()
+        assert [row.observed for row in found] == expected
+        assert found == check_raw(warehouse.read("raw_bundles")).collect()
+    with pytest.raises(Exception, match="too deeply nested"):
+        supersession.supersede(warehouse)

@@ -197,3 +197,16 @@ def test_lines_are_never_misnumbered_if_the_splits_change_between_the_passes(spa
     session.conf.set("spark.sql.files.maxPartitionBytes", 100)
     with pytest.raises(Exception, match="changed while"):
         texts.collect()
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    most_tasks = 4 * spark.sparkContext.defaultParallelism
+    for n in range(3 * most_tasks):
+        (tmp_path / f"{n}.json").write_text(str(n))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1)
+    landed = LandedFiles(session, [str(tmp_path)])
+    texts = landed.read_texts(landed.listing().withColumn("by_line", F.lit(False)))
+    found = texts.select("content", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(row.content) for row in found) == list(range(3 * most_tasks))
+    assert len({row.task for row in found}) <= most_tasks

@@ -21,6 +21,24 @@ _ANY_ENTRIES = "entry array<variant>"
 _TOO_LARGE = "a well-formed document is too large or too deeply nested to be read"
 
 
+def _outcome(element: str) -> str:
+    return f"struct<{_START_KEY} array<{element}>, irregular string>"
+
+
+def _parsed(text: str, element: str, options: str = _STRICT_JSON) -> str:
+    wrapped = f"""concat('{{"{_START_KEY}":[', {text}, ',{{"{_END_KEY}":1}}]}}')"""
+    return f"from_json({wrapped}, '{_outcome(element)}', map({options}))"
+
+
+def _reaches_end(result: str) -> str:
+    return f"get({result}.{_START_KEY}, 1).{_END_KEY} IS NOT NULL"
+
+
+def is_object_of_any_size(text: str) -> str:
+    """SQL for whether `text` is one well-formed JSON object, however large or deeply nested."""
+    return _reaches_end(_parsed(text, f"struct<{_END_KEY} int>", _WITHOUT_LIMITS))
+
+
 def with_document(
     rows: DataFrame, text: str, fields: str, looser: Sequence[str] = (), required: bool = False
 ) -> DataFrame:
@@ -35,33 +53,23 @@ def with_document(
     None fits an object that is nested over 1,000 levels deep or has a wanted value of over 128 MB.
     That is an error if the document is `required`, and otherwise it counts as malformed.
     """
-    wrapped = f"""concat('{{"{_START_KEY}":[', {text}, ',{{"{_END_KEY}":1}}]}}')"""
-
-    def outcome(element: str) -> str:
-        return f"struct<{_START_KEY} array<{element}>, irregular string>"
-
-    def parsed(element: str, options: str = _STRICT_JSON) -> str:
-        return f"from_json({wrapped}, '{outcome(element)}', map({options}))"
-
-    def reaches_end(result: str) -> str:
-        return f"get({result}.{_START_KEY}, 1).{_END_KEY} IS NOT NULL"
-
     exact, *fallbacks = [*(f"struct<{each}, {_END_KEY} int>" for each in (fields, *looser)), "variant"]
-    retries = [f"try_cast({parsed(element)} AS {outcome(exact)})" for element in fallbacks]
+    retries = [f"try_cast({_parsed(text, element)} AS {_outcome(exact)})" for element in fallbacks]
     if required:
-        is_object = reaches_end(parsed(f"struct<{_END_KEY} int>", _WITHOUT_LIMITS))
-        retries.append(f"IF({is_object}, raise_error('{_TOO_LARGE}'), NULL)")
+        retries.append(f"IF({is_object_of_any_size(text)}, raise_error('{_TOO_LARGE}'), NULL)")
     # Each attempt is a step of its own, so that it is computed once and only where the last one failed.
-    rows = rows.selectExpr("*", f"{parsed(exact)} AS _read")
+    rows = rows.selectExpr("*", f"{_parsed(text, exact)} AS _read")
     for retry in retries:
         rows = rows.selectExpr("* EXCEPT (_read)", f"IF(_read.irregular IS NULL, _read, {retry}) AS _read")
-    is_json = f"{reaches_end('_read')} AND _read.irregular IS NULL"
+    is_json = f"{_reaches_end('_read')} AND _read.irregular IS NULL"
     document = f"IF({is_json}, get(_read.{_START_KEY}, 0), NULL)"
     return rows.selectExpr("* EXCEPT (_read)", f"{is_json} AS is_json", f"{document} AS document")
 
 
-def with_bundle(rows: DataFrame, text: str, resource: Mapping[str, str] | None = None) -> DataFrame:
-    """A required bundle, whose document.entry.resource has the fields and types `resource` or is a VARIANT.
+def with_bundle(
+    rows: DataFrame, text: str, resource: Mapping[str, str] | None = None, required: bool = True
+) -> DataFrame:
+    """A bundle, whose document.entry.resource has the fields and types `resource` or is a VARIANT.
 
     A misshapen field or entry costs only itself, and unwanted fields may have any size.
     """
@@ -70,9 +78,9 @@ def with_bundle(rows: DataFrame, text: str, resource: Mapping[str, str] | None =
         return f"entry array<struct<resource struct<{', '.join(map(' '.join, types.items()))}>>>"
 
     if resource is None:
-        return with_document(rows, text, "entry array<struct<resource variant>>", [_ANY_ENTRIES], required=True)
+        return with_document(rows, text, "entry array<struct<resource variant>>", [_ANY_ENTRIES], required)
     any_fields = entries(dict.fromkeys(resource, "variant"))
-    return with_document(rows, text, entries(resource), [any_fields, _ANY_ENTRIES], required=True)
+    return with_document(rows, text, entries(resource), [any_fields, _ANY_ENTRIES], required)
 
 
 def with_entry_count(rows: DataFrame, text: str) -> DataFrame:

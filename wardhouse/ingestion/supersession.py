@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.documents import is_object_of_any_size
 from wardhouse.ingestion.flags import live_rows, set_flags
 from wardhouse.ingestion.stages import STAGES, Stage
 from wardhouse.operators.frames import stack, summarize
@@ -21,11 +22,12 @@ from wardhouse.operators.timeline import Timeline, lowest
 from wardhouse.session import in_parallel
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Commit, Warehouse
-from wardhouse.staging import subjects
+from wardhouse.staging import outlines, subjects
 
 _JOB = "supersession"
 _SUBJECT = ["stage_name", "subject_id"]
 _ROW = ["stage_name", "raw_id"]
+_DOCUMENT = ["raw_id", "load_id", "datetime_loaded"]
 _SUBJECT_SCHEMA = "raw_id string, load_id string, datetime_loaded timestamp, subject_id string"
 
 
@@ -77,22 +79,53 @@ def _subject_table(stage: Stage) -> str:
     return f"{stage.table}_subjects"
 
 
+def _unindexed_parts(warehouse: Warehouse, stage: Stage) -> list[str]:
+    return warehouse.parts(stage.table, added_after=warehouse.progress(_subject_table(stage)))
+
+
+def _documents(warehouse: Warehouse, stage: Stage, parts: list[str]) -> DataFrame:
+    raw = warehouse.read(stage.table, paths=parts).withColumnRenamed(stage.id_column, "raw_id")
+    return raw.select(*_DOCUMENT, "raw_bundle")
+
+
+def _add_subjects(warehouse: Warehouse, commit: Commit, stage: Stage, parts: list[str], found: DataFrame) -> None:
+    write = commit.replace if parts == warehouse.parts(stage.table) else commit.append
+    write(_subject_table(stage), found)
+    commit.mark(_subject_table(stage), warehouse.version)
+
+
 def _index_new_documents(warehouse: Warehouse) -> None:
     """Bring the subject tables up to date by parsing the raw rows that have been added since they last were."""
 
     def index(stage: Stage) -> None:
-        table = _subject_table(stage)
-        if parts := warehouse.parts(stage.table, added_after=warehouse.progress(table)):
-            raw = warehouse.read(stage.table, paths=parts).withColumnRenamed(stage.id_column, "raw_id")
-            found = subjects(raw.select("raw_id", "load_id", "datetime_loaded", "raw_bundle"), stage.resource_type)
-            write = commit.replace if parts == warehouse.parts(stage.table) else commit.append
-            write(table, found)
-            commit.mark(table, warehouse.version)
+        if parts := _unindexed_parts(warehouse, stage):
+            found = subjects(_documents(warehouse, stage, parts), stage.resource_type)
+            _add_subjects(warehouse, commit, stage, parts, found)
 
     with warehouse.commit() as commit:
         in_parallel(warehouse.spark, index, STAGES)
 
 
+def count_entries_and_index(warehouse: Warehouse, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """Count the entries of a stage's new documents, and let the same parse fill its subject table.
+
+    Returns the id and entry_count of those, and the id and raw_bundle of all the stage's other rows.
+    No raw row changes. A document that is too large to be read leaves the subject table as it is,
+    so that it fails the next supersession and not the caller.
+    """
+    parts = _unindexed_parts(warehouse, stage)
+    older = _documents(warehouse, stage, sorted(set(warehouse.parts(stage.table)) - set(parts)))
+    outlined = materialize(outlines(_documents(warehouse, stage, parts), stage.resource_type))
+    unread = outlined.where("NOT is_read").select(older.columns)
+    if parts and not unread.where(is_object_of_any_size("raw_bundle")).count():
+        with warehouse.commit() as commit:
+            found = outlined.selectExpr(*_DOCUMENT, "explode(subject_ids) AS subject_id")
+            _add_subjects(warehouse, commit, stage, parts, found)
+    row_id = f"raw_id AS {stage.id_column}"
+    counted = outlined.where("is_read").selectExpr(row_id, "entry_count")
+    return counted, stack([older, unread]).selectExpr(row_id, "raw_bundle")
+
+
 def _indexed(warehouse: Warehouse, added_after: int = -1) -> DataFrame:
     def of(stage: Stage) -> DataFrame:
         table = _subject_table(stage)

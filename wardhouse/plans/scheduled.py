@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from wardhouse.functions.sql import quoted
 from wardhouse.ingestion.loader import Loader
 from wardhouse.ingestion.manifest import error_payload
-from wardhouse.ingestion.stages import Stage, list_stages
-from wardhouse.ingestion.supersession import flag_superseded
+from wardhouse.ingestion.stages import PATIENT, Stage, list_stages
+from wardhouse.ingestion.supersession import count_entries_and_index, flag_superseded
 from wardhouse.measures.period import DEFAULT_PERIOD, Period
 from wardhouse.plans import build
 from wardhouse.quality import gates
@@ -95,8 +95,8 @@ class ScheduledRun:
         return of_this_run.selectExpr("sum(rows_loaded)").collect()[0][0], None
 
     def _raw_gate(self, _: Commit) -> StepResult:
-        bundles = self.loader.warehouse.read("raw_bundles")
-        return 0, gates.enforce("raw_gate", gates.check_raw(bundles, self.raw_row_bounds))
+        counted, others = count_entries_and_index(self.loader.warehouse, PATIENT)
+        return 0, gates.enforce("raw_gate", gates.check_raw(others, self.raw_row_bounds, counted))
 
     def _supersede(self, commit: Commit) -> StepResult:
         return flag_superseded(self.loader.warehouse, commit).count(), None

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wardhouse.functions.documents import with_entry_count
-from wardhouse.operators.frames import summarize
+from wardhouse.operators.frames import stack, summarize
 from wardhouse.staging import OBSERVATION, select_resources
 
 # The row counts that each gate expects, both ends included. Set them to fit the deployment.
@@ -61,13 +61,19 @@ def enforce(gate: str, evaluated: DataFrame) -> dict:
     return {"checkpoint_name": gate, "evaluated": len(results), "successful": successful, "results": results}
 
 
-def check_raw(bundles: DataFrame, row_bounds: tuple[int, int] = RAW_ROW_BOUNDS) -> DataFrame:
-    """The raw gate's checks: volume, missing documents, repeated ids and bundles without entries."""
+def check_raw(
+    bundles: DataFrame, row_bounds: tuple[int, int] = RAW_ROW_BOUNDS, counted: DataFrame | None = None
+) -> DataFrame:
+    """The raw gate's checks: volume, missing documents, repeated ids and bundles without entries.
+
+    `counted` has the raw_bundle_id and entry_count of further bundles, whose documents have been read already.
+    """
+    rows = with_entry_count(bundles, "raw_bundle").selectExpr("*", "raw_bundle IS NULL AS is_missing")
     per_id = summarize(
-        with_entry_count(bundles, "raw_bundle"),
+        rows if counted is None else stack([rows, counted]),
         ["raw_bundle_id"],
         copies="count(*)",
-        missing="count_if(raw_bundle IS NULL)",
+        missing="count_if(is_missing)",
         empty="count_if(entry_count = 0)",
     )
     return evaluate(

@@ -22,6 +22,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Bundles compress tenfold and are costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "262144",
+    # A split of the usual size holds over a gigabyte of JSON, and the last few such tasks idle the cluster for minutes.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # One bundle can take megabytes, and a reader batch has to fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A batch of long texts is held off the heap by the JVM and again by each Python worker.

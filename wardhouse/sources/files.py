@@ -18,6 +18,8 @@ from wardhouse.sources.uploads import sender_name
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Up to this many paths are sent to every task, which spares shuffling the files' content.
 MAX_BROADCAST_PATHS = 1_000_000
+# Each task that reads landed files writes a data file, so it takes about this many files or bytes.
+FILES_PER_TASK, BYTES_PER_TASK = 1_000, 128 * 2**20
 # Senders write no checksum files, and Hadoop's search for one fails on a name with a colon.
 _RAW_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -54,7 +56,9 @@ class LandedFiles:
         """Rows of path, file_name, size_bytes and modified_at, which is null for an empty file."""
         # A scan passes over empty files, so all paths are taken from the index that it has built.
         indexed = literal_rows(self._spark, [(uri,) for uri in _input_files(self._files)], "uri string")
-        both = stack([indexed.selectExpr(f"{plain_path('uri')} AS path"), self._files.drop("content")])
+        # No file is opened for its size and time, so one task per core is enough.
+        described = self._files.drop("content").coalesce(self._spark.sparkContext.defaultParallelism)
+        both = stack([indexed.selectExpr(f"{plain_path('uri')} AS path"), described])
         files = summarize(both, ["path"], size_bytes="coalesce(max(length), 0)", modified_at="max(modificationTime)")
         return files.selectExpr("*", f"{sender_name('path')} AS file_name")
 
@@ -63,8 +67,9 @@ class LandedFiles:
 
         A file is one text, or one per non-blank line where its `by_line` column is true.
         """
-        whole_count, oldest, largest, line_paths = chosen.selectExpr(
+        whole_count, whole_bytes, oldest, largest, line_paths = chosen.selectExpr(
             "count_if(NOT by_line)",
+            "sum(size_bytes) FILTER (WHERE NOT by_line)",
             "min(unix_micros(modified_at)) FILTER (WHERE NOT by_line)",
             "max(size_bytes) FILTER (WHERE NOT by_line)",
             "collect_list(path) FILTER (WHERE by_line AND size_bytes > 0)",
@@ -76,6 +81,8 @@ class LandedFiles:
             recent = self._files.where(
                 f"_metadata.file_modification_time >= timestamp_micros({oldest}) AND _metadata.file_size <= {largest}"
             )
+            least_tasks = 4 * self._spark.sparkContext.defaultParallelism
+            recent = recent.coalesce(max(whole_count // FILES_PER_TASK, whole_bytes // BYTES_PER_TASK, least_tasks))
             named = recent.join(_beside_content(whole.select("path", "file_name"), whole_count), "path")
             texts.append(named.selectExpr("file_name", "1L AS position", "content"))
         if line_paths:

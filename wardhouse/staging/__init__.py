@@ -6,7 +6,7 @@ from wardhouse.staging.medication_request import MEDICATION_REQUEST
 from wardhouse.staging.model import Model, Staged, flatten, stage
 from wardhouse.staging.observation import OBSERVATION, observation_model
 from wardhouse.staging.patient import PATIENT
-from wardhouse.staging.resources import live_bundles, select_resources, subjects, whole_resources
+from wardhouse.staging.resources import live_bundles, outlines, select_resources, subjects, whole_resources
 
 MODELS = (PATIENT, ENCOUNTER, CONDITION, OBSERVATION, MEDICATION_REQUEST)
 CLINICAL_MODELS = (ENCOUNTER, CONDITION, OBSERVATION, MEDICATION_REQUEST)
@@ -24,6 +24,7 @@ __all__ = [
     "flatten",
     "live_bundles",
     "observation_model",
+    "outlines",
     "select_resources",
     "stage",
     "subjects",

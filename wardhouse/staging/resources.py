@@ -9,6 +9,8 @@ from wardhouse.functions import fhir
 from wardhouse.functions.documents import with_bundle
 from wardhouse.sources.tables import Tables
 
+_IDENTITY_FIELDS = {"resourceType": "string", "id": "string"}
+
 
 def live_bundles(tables: Tables) -> DataFrame:
     """The patient bundles that no later load has replaced."""
@@ -57,12 +59,30 @@ def whole_resources(raw: DataFrame, per_entry: str | None = None) -> DataFrame:
     )
 
 
+def _subject_ids(resource_type: str) -> str:
+    ids = fhir.pick("document.entry.resource", f"item.resourceType = '{resource_type}'", "item.id")
+    return f"array_distinct(array_compact({ids}))"
+
+
 def subjects(raw: DataFrame, resource_type: str = "Patient") -> DataFrame:
     """Whom each raw row is about: one row per distinct non-null `subject_id` of that resource type.
 
     The raw row's columns are kept, except for its document.
     """
-    parsed = with_bundle(raw, "raw_bundle", {"resourceType": "string", "id": "string"})
-    ids = fhir.pick("document.entry.resource", f"item.resourceType = '{resource_type}'", "item.id")
+    parsed = with_bundle(raw, "raw_bundle", _IDENTITY_FIELDS)
     lineage = [column for column in raw.columns if column != "raw_bundle"]
-    return parsed.selectExpr(*lineage, f"explode(array_distinct(array_compact({ids}))) AS subject_id")
+    return parsed.selectExpr(*lineage, f"explode({_subject_ids(resource_type)}) AS subject_id")
+
+
+def outlines(raw: DataFrame, resource_type: str = "Patient") -> DataFrame:
+    """Each raw row with its entry_count and, as the array subject_ids, its `subjects`, both from one parse.
+
+    raw_bundle is null unless the document could not be read, which is left for the caller to judge.
+    """
+    return with_bundle(raw, "raw_bundle", _IDENTITY_FIELDS, required=False).selectExpr(
+        *(column for column in raw.columns if column != "raw_bundle"),
+        "is_json AS is_read",
+        "IF(is_json, NULL, raw_bundle) AS raw_bundle",
+        "coalesce(array_size(document.entry), 0L) AS entry_count",
+        f"{_subject_ids(resource_type)} AS subject_ids",
+    )
